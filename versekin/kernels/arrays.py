@@ -15,10 +15,11 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.astype(np.float64, copy=False).reshape(len(vectors), -1)
 
 
-def to_lists(matrix: np.ndarray) -> pa.ListArray:
-    """The rows of a matrix as a column of lists."""
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+def to_lists(matrix: np.ndarray, kept: np.ndarray | None = None) -> pa.ListArray:
+    """The rows of a matrix as a column of lists, optionally only the entries under a mask."""
+    lengths = np.full(len(matrix), matrix.shape[1]) if kept is None else kept.sum(axis=1)
+    offsets = np.append(0, lengths.cumsum()).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, matrix.ravel() if kept is None else matrix[kept])
 
 
 def unit_rows(matrix: np.ndarray, zero_length: float = 1e-12) -> np.ndarray:
@@ -71,6 +72,18 @@ class SparseRows:
         lengths = np.bincount(self.owners()[kept], minlength=len(self))
         return SparseRows(lengths, (np.cumsum(wanted) - 1)[self.slots[kept]], self.weights[kept])
 
+    def sorted_by(self, keys: np.ndarray) -> SparseRows:
+        """Each row's entries in ascending order of their keys, ties in their present order."""
+        order = np.arange(len(keys))
+        for _, entries, row_keys in SparseRows(self.lengths, order.copy(), keys).by_length(2**16):
+            order[entries] = np.take_along_axis(entries, row_keys.argsort(kind="stable"), axis=1)
+        return SparseRows(self.lengths, self.slots[order], self.weights[order])
+
+    def slot_lists(self, kept: np.ndarray) -> pa.ListArray:
+        """Each row's slots as a list, given a mask over the entries."""
+        offsets = np.append(0, kept.cumsum())[np.append(self.starts, len(kept))]
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), self.slots[kept].astype(np.int32))
+
     def dense(self, width: int) -> np.ndarray:
         """The rows as a full matrix."""
         matrix = np.zeros((len(self), width))

@@ -7,64 +7,63 @@ from collections.abc import Iterator
 import numpy as np
 
 from versekin.kernels.arrays import chunks, spans
+from versekin.kernels.pairs import Pairs, distinct
 
-_QUERIES_AT_ONCE = 128
+_PRODUCTS_AT_ONCE = 2**22
 _FLOAT32_SLACK = 1e-4
 
 
-def best_matches(
+def contenders(
     queries: np.ndarray,
+    floors: np.ndarray,
     candidates: np.ndarray,
     tags: np.ndarray,
     barred: tuple[np.ndarray, np.ndarray],
     count: int,
-    steps: float,
-    one_per_tag: bool = False,
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Yield (query rows, candidate rows, dot products) for each query's ``count`` best matches.
+) -> Iterator[Pairs]:
+    """Yield, for some queries at a time, the few pairs that may be among a query's ``count`` best.
 
-    Products are compared in ``steps`` and ties go to the earlier candidate. ``barred`` pairs query
-    rows, in ascending order, with the tags of the candidates that they must not be offered.
-    Single precision finds the few candidates that stand a chance; double precision ranks them.
+    They include its best under ``count`` different tags, but nothing clearly below its floor.
+    ``barred`` pairs query rows, in ascending order, with tags that they must not be offered.
+    Single precision finds these pairs, and their products are then taken in double precision.
     """
-    by_tag = np.argsort(tags, kind="stable")
-    tags, candidates = tags[by_tag], candidates[by_tag]
-    rough_candidates = candidates.astype(np.float32)
-    band_starts = np.unique(np.searchsorted(tags, tags[:: max(1, len(tags) // (6 * count))]))
+    by_tag = np.argsort(tags)
+    tags, rough_candidates = tags[by_tag], candidates.astype(np.float32)[by_tag]
+    band_starts = np.unique(np.searchsorted(tags, tags[:: max(1, len(tags) // (3 * count))]))
     barred_rows, barred_tags = barred
     barred_starts = np.searchsorted(tags, barred_tags)
     barred_lengths = np.searchsorted(tags, barred_tags, side="right") - barred_starts
 
-    for part in chunks(len(queries), _QUERIES_AT_ONCE):
-        rough = queries[part].astype(np.float32) @ rough_candidates.T
+    shape = (min(len(queries), max(256, _PRODUCTS_AT_ONCE // len(tags))), len(tags))
+    products, passing = np.empty(shape, dtype=np.float32), np.empty(shape, dtype=bool)
+    for part in chunks(len(queries), shape[0]):
+        some = queries[part]
+        rough = np.matmul(some.astype(np.float32), rough_candidates.T, out=products[: len(some)])
         bars = slice(*np.searchsorted(barred_rows, [part.start, part.stop]))
         offsets = (barred_rows[bars] - part.start) * len(tags)
         rough.ravel()[spans(offsets + barred_starts[bars], barred_lengths[bars])] = -np.inf
 
-        columns = _contenders(rough, band_starts, count)
-        products = queries[part] @ candidates[columns].T
-        # One exact number orders by product and then by position, however many products tie.
-        merit = np.rint(products * steps) * len(tags) - by_tag[columns]
-        merit[np.isinf(rough.take(columns, axis=1))] = -np.inf
-        if one_per_tag:
-            _, starts, sizes = np.unique(tags[columns], return_index=True, return_counts=True)
-            tag_best = np.repeat(np.maximum.reduceat(merit, starts, axis=1), sizes, axis=1)
-            merit[merit < tag_best] = -np.inf
-        rows, places = np.nonzero((merit >= _nth_highest(merit, count)) & (merit > -np.inf))
-        yield rows + part.start, by_tag[columns[places]], products[rows, places]
+        floor = np.maximum(floors[part], _proven_floor(rough, band_starts, count)) - _FLOAT32_SLACK
+        passed = np.greater(rough, floor.astype(np.float32)[:, None], out=passing[: len(some)])
+        rows, places = np.divmod(np.flatnonzero(passed), len(tags))
+        columns = by_tag[places]
+        yield Pairs(rows + part.start, columns, _exact_products(some, candidates, rows, columns))
 
 
-def _contenders(rough: np.ndarray, band_starts: np.ndarray, count: int) -> np.ndarray:
-    """The columns that may be among some row's best.
-
-    No tag spans two bands, so the best values of ``count`` bands prove that a row has that many
-    matches, with different tags, at or above the lowest of them.
-    """
-    floor = _nth_highest(np.maximum.reduceat(rough, band_starts, axis=1), count)
-    return np.flatnonzero((rough >= floor - _FLOAT32_SLACK).any(axis=0))
+def _proven_floor(rough: np.ndarray, band_starts: np.ndarray, count: int) -> np.ndarray | float:
+    """A product that each row reaches under ``count`` different tags, as no tag spans two bands."""
+    if len(band_starts) < count:
+        return -np.inf
+    return np.partition(np.maximum.reduceat(rough, band_starts, axis=1), -count)[:, -count]
 
 
-def _nth_highest(values: np.ndarray, n: int) -> np.ndarray:
-    if values.shape[1] < n:
-        return np.full((len(values), 1), -np.inf, dtype=values.dtype)
-    return np.partition(values, -n, axis=1)[:, -n, None]
+def _exact_products(
+    queries: np.ndarray, candidates: np.ndarray, rows: np.ndarray, columns: np.ndarray
+) -> np.ndarray:
+    """Pair by pair, unless the pairs lie so thick that a full matrix product is cheaper."""
+    used, places = distinct(columns, len(candidates))
+    if 40 * len(rows) >= len(queries) * len(used):
+        return (queries @ candidates[used].T)[rows, places]
+    return np.concatenate(
+        [np.vecdot(queries[rows[part]], candidates[columns[part]]) for part in chunks(len(rows), 128)]
+    )

@@ -31,18 +31,18 @@ def means(tallies: np.ndarray, centres: np.ndarray) -> np.ndarray:
 def starting_centres(
     sample: np.ndarray, count: int, steps: int, random: np.random.Generator
 ) -> np.ndarray:
-    """Up to ``count`` distinct centres: drawn by k-means++, then improved on the sample."""
-    squares = np.einsum("pd,pd->p", sample, sample)
-    gaps = np.full(len(sample), np.inf)
-    chosen = [0]
-    while len(chosen) < count:
-        last = chosen[-1]
-        gaps = np.minimum(gaps, squares + squares[last] - 2 * (sample @ sample[last]))
-        odds = np.cumsum(np.where(gaps > 1e-12, gaps, 0))
-        if not odds[-1]:
-            break
-        chosen.append(np.searchsorted(odds, random.random() * odds[-1], side="right"))
-    centres = sample[chosen]
+    """Up to ``count`` distinct centres, improved by ``steps`` of k-means on the sample.
+
+    They are drawn as in k-means++, but in growing batches, so that thousands take few draws.
+    """
+    points = np.unique(sample, axis=0)
+    centres = drawn = points[random.integers(len(points), size=1)]
+    gaps = np.full(len(points), np.inf)
+    while len(centres) < min(count, len(points)):
+        gaps = np.minimum(gaps, ((points - drawn[nearest_centre(points, drawn)]) ** 2).sum(axis=1))
+        batch = min(1 + len(centres) // 8, min(count, len(points)) - len(centres))
+        drawn = random.choice(points, batch, replace=False, p=gaps / gaps.sum())
+        centres = np.vstack([centres, drawn])
     for _ in range(steps):
         centres = means(tally(sample, nearest_centre(sample, centres), len(centres)), centres)
     return centres

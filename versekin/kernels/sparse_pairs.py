@@ -6,10 +6,8 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from versekin.kernels.arrays import SparseRows, chunks, spans
-
-# Rows of the left block, rows of the right block, and the cosine of each such pair.
-Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
+from versekin.kernels.arrays import SparseRows, chunks
+from versekin.kernels.pairs import Pairs, distinct
 
 _ROWS_AT_ONCE = 256
 _MAX_DENSE_ENTRIES = 2**22
@@ -38,7 +36,7 @@ def close_pairs(
         if same_block:
             rows, columns = rows[rows < columns], columns[rows < columns]
         cosines = pair_products(left, right, width, rows, columns)
-        yield select((rows, columns, cosines), cosines > min_cosine)
+        yield Pairs(rows, columns, cosines).select(cosines > min_cosine)
 
 
 def on_shared_slots(left: SparseRows, right: SparseRows) -> tuple[SparseRows, SparseRows, int]:
@@ -60,7 +58,7 @@ def pair_products(
     crowded = np.bincount(rows)[rows] > len(right) / 10
     for chosen, method in ((crowded, _multiply_out), (~crowded, _look_up)):
         pairs = np.flatnonzero(chosen)
-        owners, places = _distinct(rows[pairs], len(left))
+        owners, places = distinct(rows[pairs], len(left))
         for part in chunks(len(owners), max(1, _MAX_DENSE_ENTRIES // width)):
             span = slice(*np.searchsorted(places, [part.start, part.stop]))
             products[pairs[span]] = method(
@@ -69,20 +67,6 @@ def pair_products(
     return products
 
 
-def best_per_row(pairs: Pairs, count: int, steps: float) -> Pairs:
-    """Each row's ``count`` best pairs: by cosine in ``steps``, then by the lower column."""
-    rows, columns, cosines = pairs
-    order = np.lexsort((columns, -np.rint(cosines * steps), rows))
-    sizes = np.bincount(rows)
-    return select(pairs, order[spans(np.cumsum(sizes) - sizes, np.minimum(sizes, count))])
-
-
-def select(pairs: Pairs, chosen: np.ndarray) -> Pairs:
-    """The pairs picked out by a mask or by positions."""
-    rows, columns, cosines = pairs
-    return rows[chosen], columns[chosen], cosines[chosen]
-
-
 def _fold(
     left: SparseRows, right: SparseRows, width: int, min_cosine: float
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -120,7 +104,7 @@ def _multiply_out(
 ) -> np.ndarray:
     used = _uses(left, width)
     matrix = left.narrowed(used).dense(used.sum())
-    partners, places = _distinct(columns, len(right))
+    partners, places = distinct(columns, len(right))
     products = [
         matrix @ right.take(partners[part]).narrowed(used).dense(used.sum()).T
         for part in chunks(len(partners), max(1, _MAX_DENSE_ENTRIES // width))
@@ -130,9 +114,3 @@ def _multiply_out(
 
 def _uses(block: SparseRows, width: int) -> np.ndarray:
     return np.bincount(block.slots, minlength=width) > 0
-
-
-def _distinct(values: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values, all below ``limit``, and each value's place among them."""
-    present = np.bincount(values, minlength=limit) > 0
-    return np.flatnonzero(present), (np.cumsum(present) - 1)[values]

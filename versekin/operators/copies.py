@@ -20,17 +20,14 @@ def fingerprint(columns: Sequence[str]) -> Column:
 
 
 def search_without_crowds(
-    vectors: DataFrame,
-    count: int,
-    content: Sequence[str],
-    k: int,
-    search: Callable[[DataFrame, int], DataFrame],
+    vectors: DataFrame, count: int, k: int, search: Callable[[DataFrame, int], DataFrame]
 ) -> DataFrame:
     """Give all ``count`` rows their top-``k`` list while searching only ``k + 1`` copies of each.
 
     Ties go to the lower id, so later copies of a vector appear in nobody's list, and each has the
     same list as copy number ``k + 1``. ``search`` receives the remaining rows and their number.
     """
+    content = [name for name in vectors.columns if name != "id"]
     marks = vectors.select("id", fingerprint(content).alias("mark"))
     last_needed = top_k(marks, ["mark"], ["id"], k + 1).where(F.col("rank") == k + 1)
     crowds = lookup(marks, last_needed.select("mark", F.col("id").alias("stand_in")), ["mark"])

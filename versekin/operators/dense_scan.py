@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -10,19 +9,20 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from versekin.defaults import LIST_LENGTH
 from versekin.functions.scores import COSINE_STEPS
-from versekin.functions.vectors import constant_array
 from versekin.kernels.arrays import to_matrix
-from versekin.kernels.dense_best import best_matches
+from versekin.kernels.dense_best import contenders
+from versekin.kernels.pairs import Pairs
 from versekin.operators import tiles
 from versekin.operators.ordering import closest_first, top_k
 from versekin.operators.shuffles import cores, lookup
 
-BLOCK_ROWS = 16384
+BLOCK_ROWS = 32768
+NO_FLOOR = -2.0
 
 
 @dataclass(frozen=True)
@@ -47,20 +47,23 @@ class DenseScan:
     ) -> DataFrame:
         """Compare the rows of equal ``bucket``, given both sides' row counts by bucket.
 
-        The result has up to ``k`` rows (id, similar_id, cosine, tag) per query and tile.
+        The result has up to ``k`` rows (id, similar_id, cosine, tag) per query and tile. Queries
+        may carry a ``floor``: a cosine at which they already have enough matches.
         """
-        wanted = math.ceil(cores(queries) / len(query_counts))
-        sizes = np.column_stack([query_counts, candidate_counts]).astype(np.int64)
-        shapes = np.array([tiles.grid_shape(*size, self.block_rows, wanted) for size in sizes])
-        left, right = (constant_array(side, "bigint")[F.col("bucket")] for side in shapes.T)
+        grid = tiles.Grid.sized(query_counts, candidate_counts, self.block_rows, cores(queries))
+        return self.run_on(grid, queries, candidates)
 
+    def run_on(self, grid: tiles.Grid, queries: DataFrame, candidates: DataFrame) -> DataFrame:
+        """The same, on a grid that the caller has laid out."""
         schema = f"{tiles.match_schema(queries, candidates)}, tag bigint"
-        candidates = candidates.select("bucket", F.col("id").alias("similar_id"), "tag", "vector")
-        grid = tiles.grid(queries.select("bucket", "id", "tag", "vector"), candidates, left, right)
+        floor = F.col("floor") if "floor" in queries.columns else F.lit(NO_FLOOR)
+        queries = queries.select("bucket", "id", "tag", "vector", floor.alias("floor"))
+        candidates = candidates.selectExpr("bucket", "id AS similar_id", "tag", "vector")
+        rows = grid.tiles(queries, candidates)
         if self.barred is not None:
-            grid = grid.unionByName(self._bars(candidates, left, right), allowMissingColumns=True)
+            rows = rows.unionByName(self._bars(grid, candidates), allowMissingColumns=True)
         search = partial(_search_tile, k=self.k, one_per_tag=self.one_per_tag)
-        return tiles.search_tiles(grid, search, schema, int((sizes * shapes[:, ::-1]).sum()))
+        return tiles.search_tiles(rows, search, schema, grid.rows)
 
     def rank(self, matches: DataFrame) -> DataFrame:
         """Merge the tiles' matches into one list per query: (id, similar_id, cosine, tag, rank)."""
@@ -68,13 +71,11 @@ class DenseScan:
             matches = top_k(matches, ["id", "tag"], closest_first(), 1)
         return top_k(matches, ["id"], closest_first(), self.k)
 
-    def _bars(self, candidates: DataFrame, left: Column, right: Column) -> DataFrame:
-        """Send each bar only to the tiles that hold its tag, so no query's bars are ever gathered."""
-        homes = candidates.select("tag", "bucket", tiles.block_of("similar_id", right).alias("home"))
-        tile = tiles.grid_tile(tiles.block_of("id", left), F.col("home"), right)
-        return lookup(self.barred, homes.distinct(), ["tag"]).select(
-            "bucket", "id", "tag", tile.alias("tile"), F.lit(tiles.BARRED).alias("side")
-        )
+    def _bars(self, grid: tiles.Grid, candidates: DataFrame) -> DataFrame:
+        """Send each bar only to the tiles that hold its tag; a query's bars are never gathered."""
+        homes = candidates.select("tag", "bucket", grid.right_block().alias("home")).distinct()
+        placement = {"tile": grid.tile_for(F.col("home")), "side": F.lit(tiles.BARRED)}
+        return lookup(self.barred, homes, ["tag"]).withColumns(placement).drop("home")
 
 
 def _search_tile(tile: pa.Table, k: int, one_per_tag: bool) -> Iterator[pa.Table]:
@@ -85,21 +86,16 @@ def _search_tile(tile: pa.Table, k: int, one_per_tag: bool) -> Iterator[pa.Table
     bars = pa.concat_tables([queries, tiles.side_of(tile, tiles.BARRED, "id")])
     bars = pa.table({"row": pc.index_in(bars["id"], queries["id"]), "tag": bars["tag"]})
     bars = bars.drop_null().sort_by("row")
-    found = best_matches(
+    tags = candidates["tag"].to_numpy()
+    found = contenders(
         to_matrix(queries["vector"]),
+        queries["floor"].to_numpy(),
         to_matrix(candidates["vector"]),
-        candidates["tag"].to_numpy(),
+        tags,
         (bars["row"].to_numpy().astype(np.int64), bars["tag"].to_numpy()),
         k,
-        COSINE_STEPS,
-        one_per_tag,
-    )
-    rows, columns, cosines = map(np.concatenate, zip(*found))
-    yield pa.table(
-        {
-            "id": queries["id"].take(rows),
-            "similar_id": candidates["similar_id"].take(columns),
-            "cosine": cosines,
-            "tag": candidates["tag"].take(columns),
-        }
     )
+    groups = np.unique(tags, return_inverse=True)[1] if one_per_tag else None
+    best = Pairs.joined(pairs.best(k, COSINE_STEPS, groups) for pairs in found)
+    matches = tiles.matches(best, queries["id"], candidates["similar_id"])
+    yield matches.append_column("tag", [tags[best.columns]])

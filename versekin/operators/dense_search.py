@@ -26,7 +26,8 @@ def nearest(queries: DataFrame, candidates: DataFrame, scan: DenseScan = DenseSc
     queries, n_queries = checkpoint_counted(queries.select("id", "tag", "vector"))
     n_candidates = candidates.count()
     if n_queries > scan.block_rows and n_candidates > _INDEX_FROM_BLOCKS * scan.block_rows:
-        return VectorIndex.build(candidates, n_candidates).exact(queries, scan).drop("tag")
+        index = VectorIndex.build(candidates, n_candidates, cell_rows=scan.block_rows // 2)
+        return index.exact(queries, scan).drop("tag")
     sides = (side.withColumn("bucket", F.lit(0)) for side in (queries, candidates))
     return scan.rank(scan.run(*sides, [n_queries], [n_candidates])).drop("tag")
 
@@ -38,11 +39,11 @@ def approximate_neighbours(
     scan = DenseScan(k)
 
     def search(rows: DataFrame, count: int) -> DataFrame:
-        index = VectorIndex.build(rows, count).calibrated(scan, recall)
-        return index.approximate(rows, scan).drop("tag")
+        tagged = rows.withColumn("tag", F.col("id"))
+        index = VectorIndex.build(tagged, count).calibrated(scan, recall)
+        return index.approximate(tagged, scan).drop("tag")
 
-    tagged, count = checkpoint_counted(vectors.select("id", F.col("id").alias("tag"), "vector"))
-    return search_without_crowds(tagged, count, ["vector"], k, search)
+    return search_without_crowds(*checkpoint_counted(vectors.select("id", "vector")), k, search)
 
 
 def build_index(vectors: DataFrame, k: int = LIST_LENGTH, recall: float = RECALL) -> VectorIndex:

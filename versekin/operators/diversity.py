@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from versekin.functions.scores import COSINE_STEPS
-from versekin.kernels.arrays import chunks, to_matrix
+from versekin.kernels.arrays import chunks, to_lists, to_matrix
 
 
 def diversify(pools: DataFrame, k: int, relevance: float) -> DataFrame:
@@ -52,5 +52,4 @@ def _pick(cosines: pa.ListArray, vectors: pa.ListArray, k: int, relevance: float
         free[pools, places[:, turn]] = False
         overlap = np.maximum(overlap, np.einsum("pmd,pd->pm", members, members[pools, places[:, turn]]))
         merit = relevance * closeness - (1 - relevance) * overlap
-    offsets = np.append(0, np.minimum(sizes, k).cumsum()).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, places[np.arange(k) < sizes[:, None]])
+    return to_lists(places, np.arange(k) < sizes[:, None])

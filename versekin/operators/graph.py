@@ -19,7 +19,7 @@ from versekin.operators.shuffles import broadcast_if_small, lookup
 from versekin.sources.workspace import checkpoint, checkpoint_counted, stage
 
 _STEPS_PER_CHECKPOINT = 5
-_BATCHES_PER_CONTRACTION = 200
+_BATCHES_PER_COLLAPSE = 200
 
 
 def nodes_of(links: DataFrame) -> DataFrame:
@@ -39,13 +39,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Each song with the lowest id that any chain of links joins it to, as ``label``.
 
     Edges point from the higher id to the lower and are rewired until every component is a star.
-    Each pass contracts what a task can see and then re-hangs every song's higher neighbours on its
+    Each pass collapses what a task can see and then re-hangs every song's higher neighbours on its
     lowest one (Kiveris et al. 2014), so even a long chain needs only logarithmically many passes.
     """
     ends = ["song_id", "similar_id"]
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     while True:
-        edges = stage(_contract(_contract(edges).repartition("high").sortWithinPartitions("high")))
+        edges = stage(_collapse(_collapse(edges).repartition("high").sortWithinPartitions("high")))
         around = edges.selectExpr("stack(2, high, low, low, low) AS (node, parent)").groupBy("node")
         around = around.agg(F.min("parent").alias("lowest"), F.max("parent").alias("highest"))
         around = checkpoint(around)
@@ -158,19 +158,19 @@ def _pass_rank_on(ranks: DataFrame, graph: DataFrame, damping: float) -> DataFra
     )
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def _collapse(edges: DataFrame) -> DataFrame:
     """Replace each connected piece within a bounded run of edges by a star around its lowest id."""
 
-    def contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = iter(batches)
-        while run := list(islice(batches, _BATCHES_PER_CONTRACTION)):
+        while run := list(islice(batches, _BATCHES_PER_COLLAPSE)):
             ends = np.array([column.to_numpy() for column in pa.Table.from_batches(run).columns])
             ids, ends = np.unique(ends, return_inverse=True)
             root = _lowest_connected(ends.reshape(2, -1), len(ids))
             leaves = root != np.arange(len(ids))
             yield pa.record_batch({"high": ids[leaves], "low": ids[root[leaves]]})
 
-    return edges.mapInArrow(contract, "high bigint, low bigint")
+    return edges.mapInArrow(to_stars, "high bigint, low bigint")
 
 
 def _lowest_connected(ends: np.ndarray, n_nodes: int) -> np.ndarray:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from versekin.defaults import LIST_LENGTH
-from versekin.functions.names import NAME_COLUMNS, name_tag
+from versekin.functions.names import NAME_COLUMNS, NAME_SEPARATOR, display_name, name_tag
 from versekin.functions.scores import cosine_distance, euclidean_to_cosine, match_score, reported
 from versekin.functions.vectors import dot
 from versekin.operators.catalog import label_similar, name_catalog
@@ -100,6 +100,18 @@ class Recommender:
         columns = ["display_name", *ANSWER_COLUMNS]
         return stored.select(columns).unionByName(live.select(columns))
 
+    def answer_one(self, name: str) -> DataFrame:
+        """The recommendations for one display name, in the order in which they are shown.
+
+        The name's possible artists are pushed down to both scans, which can then skip most files.
+        """
+        cuts = [at for at in range(len(name)) if name.startswith(NAME_SEPARATOR, at)]
+        is_named = F.col("artist").isin([name[:at] for at in cuts]) & (display_name() == name)
+        stored = self.neighbours.where(is_named)
+        routes = Recommender(stored, self.vectors.where(is_named)).routes()
+        answers = Recommender(stored, self.vectors).answer_names(routes, routes)
+        return checkpoint(answers).orderBy("rank", "song_id")
+
 
 def route(requests: DataFrame, routes: DataFrame) -> DataFrame:
     """Add each request's song and ``served_by``, which is "unknown" for names without a route."""

@@ -12,11 +12,15 @@ import math
 from dataclasses import dataclass
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from versekin.functions.vectors import constant_array
+from versekin.kernels.arrays import SparseRows
 from versekin.operators.shuffles import lookup
+from versekin.sources.workspace import checkpoint
 
 
 @dataclass(frozen=True)
@@ -65,17 +69,29 @@ SIGNATURES = (
 )
 
 
+def slot_count(vectors: DataFrame) -> int:
+    """One more than the highest slot in use."""
+    return (vectors.agg(F.max(F.array_max("slots"))).first()[0] or 0) + 1
+
+
 def heaviest_slots(width: int) -> Column:
     """A vector's ``width`` heaviest slots, heaviest first."""
-    ranked = F.sort_array(F.arrays_zip("weights", "slots"), asc=False)
-    return F.slice(ranked, 1, width).getField("slots")
+
+    @F.arrow_udf("array<int>")
+    def heaviest(slots: pa.Array, weights: pa.Array) -> pa.Array:
+        vectors = SparseRows.from_arrow(slots, weights)
+        places = np.arange(len(vectors.slots)) - np.repeat(vectors.starts, vectors.lengths)
+        return vectors.sorted_by(-vectors.weights).slot_lists(places < width)
+
+    return heaviest("slots", "weights")
 
 
 def measure_recall(pairs: DataFrame, vectors: DataFrame) -> dict[Signature, float]:
     """The share of the given (id, similar_id) pairs that each signature would bring together."""
     widest = max(signature.width for signature in SIGNATURES)
-    heaviest = vectors.select("id", heaviest_slots(widest).alias("own"))
-    sides = lookup(lookup(pairs, heaviest, ["id"]), heaviest.toDF("similar_id", "other"), ["similar_id"])
+    heaviest = checkpoint(vectors.select("id", heaviest_slots(widest).alias("own")))
+    sides = lookup(pairs, heaviest, ["id"])
+    sides = lookup(sides, heaviest.toDF("similar_id", "other"), ["similar_id"])
 
     def recall(signature: Signature) -> Column:
         own, other = (F.slice(side, 1, signature.width) for side in ("own", "other"))

@@ -1,0 +1,73 @@
+"""An exact similarity self-join through an inverted index of slots.
+
+Each vector picks a few *key* slots, such that the squared weights of its other slots sum to less
+than the threshold. By the Cauchy-Schwarz inequality, two vectors that share only such other slots
+are not close. It is therefore enough to join every vector's keys to the vectors that hold them.
+Keys are picked for much weight and few holders, so the long lists of common words are not visited.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from versekin.functions.vectors import constant_array
+from versekin.kernels.arrays import SparseRows
+from versekin.operators.shuffles import cores
+from versekin.operators.signatures import slot_count
+from versekin.operators.sparse_scan import SparseScan
+from versekin.operators.tiles import Grid
+from versekin.operators.totals import by_number
+from versekin.sources.workspace import checkpoint
+
+_ENERGY_SLACK = 1e-6
+
+
+class SlotJoin:
+    """Both sides of the join, with the slot as ``bucket``, and their row counts by slot."""
+
+    def __init__(self, vectors: DataFrame, scan: SparseScan):
+        self.scan = scan
+        n_slots = slot_count(vectors)
+        tagged = vectors if "tag" in vectors.columns else vectors.withColumn("tag", F.col("id"))
+        holding = tagged.select("*", F.explode("slots").alias("bucket"))
+        (holders,) = by_number(holding, "bucket", n_slots, F.count("*"))
+        self.asking = (
+            checkpoint(tagged.withColumn("keys", _key_slots(holders, scan.min_cosine)))
+            .select("*", F.posexplode("keys").alias("place", "bucket"))
+            .select(*tagged.columns, "bucket", F.slice("keys", 1, F.col("place")).alias("earlier"))
+        )
+        (self.n_asking,) = by_number(self.asking, "bucket", n_slots, F.count("*"))
+        is_key = constant_array(self.n_asking > 0, "boolean")[F.col("bucket")]
+        self.holding = holding.where(is_key).withColumn("earlier", F.col("slots"))
+        self.n_holding = holders * (self.n_asking > 0)
+
+    @property
+    def comparisons(self) -> float:
+        """How many pairs of vectors the join would look at."""
+        return self.n_asking @ self.n_holding
+
+    def run(self, block_rows: int) -> DataFrame:
+        """The scan's matches, each once, although both vectors of a pair may find it."""
+        grid = Grid.sized(self.n_asking, self.n_holding, block_rows, cores(self.asking))
+        found = self.scan.between(self.asking, self.holding, grid, both_ways=True)
+        pair = ["id", "similar_id"]
+        if self.scan.k is None:
+            found = found.withColumns({"id": F.least(*pair), "similar_id": F.greatest(*pair)})
+        return found.groupBy(pair).agg(F.max("cosine").alias("cosine"))
+
+
+def _key_slots(holders: np.ndarray, min_cosine: float) -> Column:
+    """What remains of a vector once the least useful slots have used up the threshold."""
+
+    @F.arrow_udf("array<int>")
+    def keys(slots: pa.Array, weights: pa.Array) -> pa.Array:
+        vectors = SparseRows.from_arrow(slots, weights)
+        vectors = vectors.sorted_by(vectors.weights**2 / holders[vectors.slots])
+        running = np.append(0, np.cumsum(vectors.weights**2))
+        energy = running[1:] - np.repeat(running[vectors.starts], vectors.lengths)
+        return vectors.slot_lists(energy > min_cosine - _ENERGY_SLACK)
+
+    return keys("slots", "weights")

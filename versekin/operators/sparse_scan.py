@@ -1,114 +1,87 @@
-"""Exact comparison of sparse unit vectors, (id, slots, weights), one tile at a time."""
+"""Exact comparison of the sparse unit vectors, (id, slots, weights), that share a ``bucket``."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from versekin.kernels import sparse_pairs
 from versekin.kernels.arrays import SparseRows
-from versekin.kernels.sparse_pairs import Pairs
+from versekin.kernels.pairs import Pairs
+from versekin.kernels.sparse_pairs import close_pairs, on_shared_slots, pair_products
 from versekin.operators import tiles
-from versekin.operators.shuffles import cores
 
-BLOCK_ROWS = 8192
 
+@dataclass(frozen=True)
+class SparseScan:
+    """Finds (id, similar_id, cosine) above ``min_cosine``: all, or each row's ``k`` best per tile.
 
-def search_columns(vectors: DataFrame) -> DataFrame:
-    """Only what a search has to shuffle."""
-    return vectors.select([c for c in ("id", "tag", "slots", "weights") if c in vectors.columns])
-
-
-def scan_within(
-    vectors: DataFrame, blocks: Column, tile_rows: int, min_cosine: float, k: int | None, steps: float
-) -> DataFrame:
-    """Find the close pairs inside each ``bucket`` as (id, similar_id, cosine).
-
-    With ``k``, every tile gives the ``k`` best matches of each of its rows; without, it gives all
-    its pairs, each in one order. Rows that lie in several buckets name those below the present
-    one in ``earlier``, and a pair is reported only by the first bucket that it shares. If rows
-    have a ``tag``, those with equal tags are not paired.
+    Two optional columns rule pairs out. Rows with equal ``tag`` are not paired. Neither are rows
+    whose ``earlier`` arrays overlap, which lets a pair that shares several buckets be reported by
+    the first of them only.
     """
-    search = partial(_search_tile, min_cosine=min_cosine, k=k, steps=steps, both_ways=True)
-    schema = tiles.match_schema(vectors, vectors)
-    return tiles.search_tiles(tiles.triangle(vectors, blocks), search, schema, tile_rows)
-
-
-def scan_between(
-    queries: DataFrame,
-    candidates: DataFrame,
-    sizes: tuple[int, int],
-    min_cosine: float,
-    k: int | None,
-    steps: float,
-    block_rows: int = BLOCK_ROWS,
-) -> DataFrame:
-    """Find each query's close candidates, at most ``k`` per tile, as (id, similar_id, cosine)."""
-    left, right = tiles.grid_shape(*sizes, block_rows, cores(queries))
-    asking, offered = (search_columns(s).withColumn("bucket", F.lit(0)) for s in (queries, candidates))
-    grid = tiles.grid(asking, offered.withColumnRenamed("id", "similar_id"), F.lit(left), F.lit(right))
-    search = partial(_search_tile, min_cosine=min_cosine, k=k, steps=steps, both_ways=False)
-    schema = tiles.match_schema(queries, candidates)
-    return tiles.search_tiles(grid, search, schema, sizes[0] * right + sizes[1] * left)
-
-
-def _search_tile(
-    tile: pa.Table, min_cosine: float, k: int | None, steps: float, both_ways: bool
-) -> Iterator[pa.Table]:
-    right_id = "id" if both_ways else "similar_id"
-    left = right = tiles.side_of(tile, tiles.BOTH, "id")
-    if not len(left):
-        left = tiles.side_of(tile, tiles.LEFT, "id")
-        right = tiles.side_of(tile, tiles.RIGHT, right_id)
-    if not len(left) or not len(right):
-        return
-    blocks = [SparseRows.from_arrow(side["slots"], side["weights"]) for side in (left, right)]
-    found = sparse_pairs.close_pairs(*blocks, min_cosine, same_block=left is right)
-    if "tag" in tile.column_names:
-        own, other = left["tag"].to_numpy(), right["tag"].to_numpy()
-        found = (sparse_pairs.select(pairs, own[pairs[0]] != other[pairs[1]]) for pairs in found)
-    if "earlier" in tile.column_names:
-        found = map(_first_meetings(left["earlier"], right["earlier"]), found)
-    if k is None:
-        yield from (_with_ids(pairs, left["id"], right[right_id]) for pairs in found)
-        return
 
-    best = partial(sparse_pairs.best_per_row, count=k, steps=steps)
-    forward, backward = [], []
-    for rows, columns, cosines in found:
-        forward.append(best((rows, columns, cosines)))
+    min_cosine: float
+    steps: float
+    k: int | None
+
+    def within(self, vectors: DataFrame, blocks: Column, tile_rows: int) -> DataFrame:
+        """Compare any two rows of a bucket once. Without ``k``, a pair appears in one order."""
+        search = partial(self._search_tile, both_ways=True)
+        schema = tiles.match_schema(vectors, vectors)
+        return tiles.search_tiles(tiles.triangle(vectors, blocks), search, schema, tile_rows)
+
+    def between(
+        self, queries: DataFrame, candidates: DataFrame, grid: tiles.Grid, both_ways: bool = False
+    ) -> DataFrame:
+        """Compare queries with candidates. ``both_ways`` adds each candidate's ``k`` best too."""
+        rows = grid.tiles(queries, candidates.withColumnRenamed("id", "similar_id"))
+        search = partial(self._search_tile, both_ways=both_ways)
+        return tiles.search_tiles(rows, search, tiles.match_schema(queries, candidates), grid.rows)
+
+    def _search_tile(self, tile: pa.Table, both_ways: bool) -> Iterator[pa.Table]:
+        right_id = "similar_id" if "similar_id" in tile.column_names else "id"
+        left = right = tiles.side_of(tile, tiles.BOTH, "id")
+        if not len(left):
+            left = tiles.side_of(tile, tiles.LEFT, "id")
+            right = tiles.side_of(tile, tiles.RIGHT, right_id)
+        if not len(left) or not len(right):
+            return
+        found = self._allowed_pairs(left, right)
+        if self.k is None:
+            yield from (tiles.matches(pairs, left["id"], right[right_id]) for pairs in found)
+            return
+
+        best = partial(Pairs.best, count=self.k, steps=self.steps)
+        forward, backward = [], []
+        for pairs in found:
+            forward.append(best(pairs))
+            if both_ways:
+                backward.append(best(pairs.flipped()))
+        yield tiles.matches(Pairs.joined(forward), left["id"], right[right_id])
         if both_ways:
-            backward.append(best((columns, rows, cosines)))
-    yield _with_ids(_joined(forward), left["id"], right[right_id])
-    if both_ways:
-        yield _with_ids(best(_joined(backward)), right["id"], left["id"])
+            yield tiles.matches(best(Pairs.joined(backward)), right[right_id], left["id"])
+
+    def _allowed_pairs(self, left: pa.Table, right: pa.Table) -> Iterator[Pairs]:
+        blocks = [SparseRows.from_arrow(side["slots"], side["weights"]) for side in (left, right)]
+        found = close_pairs(*blocks, self.min_cosine, same_block=left is right)
+        if "tag" in left.column_names:
+            own, other = left["tag"].to_numpy(), right["tag"].to_numpy()
+            found = (pairs.select(own[pairs.rows] != other[pairs.columns]) for pairs in found)
+        if "earlier" in left.column_names:
+            found = map(_first_meetings(left["earlier"], right["earlier"]), found)
+        return found
 
 
 def _first_meetings(left: pa.ChunkedArray, right: pa.ChunkedArray) -> Callable[[Pairs], Pairs]:
     """A filter that keeps the pairs whose lists of earlier buckets have nothing in common."""
     sides = [SparseRows.from_arrow(earlier) for earlier in (left, right)]
     buckets = np.union1d(sides[0].slots, sides[1].slots)
-    shared = sparse_pairs.on_shared_slots(
-        *(SparseRows(side.lengths, np.searchsorted(buckets, side.slots), side.weights) for side in sides)
+    shared = on_shared_slots(
+        *(SparseRows(s.lengths, np.searchsorted(buckets, s.slots), s.weights) for s in sides)
     )
-
-    def keep(pairs: Pairs) -> Pairs:
-        rows, columns, _ = pairs
-        return sparse_pairs.select(pairs, sparse_pairs.pair_products(*shared, rows, columns) == 0)
-
-    return keep
-
-
-def _joined(parts: list[Pairs]) -> Pairs:
-    rows, columns, cosines = map(np.concatenate, zip(*parts))
-    return rows, columns, cosines
-
-
-def _with_ids(pairs: Pairs, ids: pa.ChunkedArray, similar_ids: pa.ChunkedArray) -> pa.Table:
-    rows, columns, cosines = pairs
-    return pa.table({"id": ids.take(rows), "similar_id": similar_ids.take(columns), "cosine": cosines})
+    return lambda pairs: pairs.select(pair_products(*shared, pairs.rows, pairs.columns) == 0)

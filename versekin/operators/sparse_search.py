@@ -17,24 +17,29 @@ from versekin.operators.copies import search_without_crowds
 from versekin.operators.ordering import closest_first, top_k
 from versekin.operators.sampling import draw_sample
 from versekin.operators.shuffles import broadcast_if_small, cores, lookup
-from versekin.operators.signatures import Signature, measure_recall
-from versekin.operators.sparse_scan import BLOCK_ROWS, scan_between, scan_within, search_columns
+from versekin.operators.signatures import Signature, measure_recall, slot_count
+from versekin.operators.slot_join import SlotJoin
+from versekin.operators.sparse_scan import SparseScan
 from versekin.sources.workspace import checkpoint_counted
 
 log = logging.getLogger(__name__)
 
-# Up to this many blocks, comparing everything is faster than working out what to skip.
+BLOCK_ROWS = 8192
+
+# Signatures pay for their trial on more blocks than this.
 _FEW_BLOCKS = 4
-_TRIAL_QUERIES = 2000
+# The slot join copies a vector once per slot, which beats once per block on more than this.
+_MANY_BLOCKS = 64
+_TRIAL_QUERIES = 1000
 
 
 @dataclass(frozen=True)
 class SparseSearch:
     """A search for vectors whose cosine exceeds ``min_cosine``. Zero vectors take no part.
 
-    Every cosine reported is exact. Without ``recall`` no match is missed either, and the
-    arithmetic grows with the square of the corpus. With it, a large corpus is first split by the
-    cheapest signature that finds that share of the true matches in a trial on the corpus itself.
+    Every cosine reported is exact, and without ``recall`` no match is missed. A small corpus is
+    compared block by block. A large one is joined on the cheapest signature that finds the share
+    ``recall`` of the true matches in a trial on the corpus itself, or else exactly on its slots.
 
     If the rows have a ``tag`` column, those with equal tags never match.
     """
@@ -50,10 +55,10 @@ class SparseSearch:
         return cls(euclidean_to_cosine(max_distance), SQUARED_DISTANCE_STEPS, **options)
 
     def pairs(self, vectors: DataFrame) -> DataFrame:
-        """All close pairs of different rows as (id, similar_id, cosine), with the lower id first."""
+        """All close pairs of different rows as (id, similar_id, cosine), the lower id first."""
         found = self._self_join(*_searchable(vectors), k=None)
         ends = ["id", "similar_id"]
-        return found.select(F.least(*ends), F.greatest(*ends), "cosine").toDF(*ends, "cosine")
+        return found.withColumns({"id": F.least(*ends), "similar_id": F.greatest(*ends)})
 
     def neighbours(self, vectors: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
         """Each row's ``k`` closest other rows as (id, similar_id, cosine, rank)."""
@@ -62,9 +67,9 @@ class SparseSearch:
             return self.rank(self._self_join(rows, count, k), k)
 
         vectors, count = _searchable(vectors)
-        if self._is_small(count):
+        if count <= _FEW_BLOCKS * self.block_rows:
             return search(vectors, count)
-        return search_without_crowds(vectors, count, ["slots", "weights"], k, search)
+        return search_without_crowds(vectors, count, k, search)
 
     def matches(self, queries: DataFrame, candidates: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
         """Each query's ``k`` closest candidates, exactly, as (id, similar_id, cosine, rank).
@@ -72,68 +77,73 @@ class SparseSearch:
         The candidates are read twice, so they should be stored or checkpointed.
         """
         queries, n_queries = _searchable(queries)
-        sizes = (n_queries, candidates.count())
-        candidates = candidates.where(is_nonzero("weights"))
-        return self.rank(self._scan(queries, candidates, sizes, k), k)
+        offered = _search_columns(candidates).where(is_nonzero("weights"))
+        return self.rank(self._scan(queries, offered, n_queries, candidates.count(), k), k)
 
     def rank(self, matches: DataFrame, k: int) -> DataFrame:
         """Keep and number the ``k`` best matches of each id."""
         return top_k(matches, ["id"], closest_first(self.steps), k)
 
-    def trial(self, vectors: DataFrame, count: int, k: int | None) -> dict[Signature, float]:
-        """The recall of every signature, judged by an exact search for a fixed number of rows.
+    def _scan(
+        self, queries: DataFrame, offered: DataFrame, n_queries: int, n_offered: int, k: int | None
+    ) -> DataFrame:
+        grid = tiles.Grid.sized([n_queries], [n_offered], self.block_rows, cores(queries))
+        sides = (side.withColumn("bucket", F.lit(0)) for side in (queries, offered))
+        return SparseScan(self.min_cosine, self.steps, k).between(*sides, grid)
+
+    def _self_join(self, vectors: DataFrame, count: int, k: int | None) -> DataFrame:
+        scan = SparseScan(self.min_cosine, self.steps, k)
+        if self.recall is not None and count > _FEW_BLOCKS * self.block_rows:
+            if signature := self._choose_signature(vectors, count, k):
+                return self._join_on_signature(vectors, count, signature, scan)
+        if self.min_cosine > 0 and count > _MANY_BLOCKS * self.block_rows:
+            join = SlotJoin(vectors, scan)
+            if (share := join.comparisons / math.comb(count, 2)) < 1:
+                log.info("Joining %d vectors on slots, which compares %.3f of pairs", count, share)
+                return join.run(self.block_rows)
+        blocks = tiles.block_count(count, self.block_rows, math.isqrt(3 * cores(vectors)))
+        return scan.within(vectors.withColumn("bucket", F.lit(0)), F.lit(blocks), count * blocks)
+
+    def _choose_signature(self, vectors: DataFrame, count: int, k: int | None) -> Signature | None:
+        """The cheapest signature that has the wanted recall in an exact search for a sample.
 
         Identical vectors are always found and would flatter the result, so they are left out.
         """
         queries = draw_sample(vectors, "id", _TRIAL_QUERIES, count=count)
-        found = self._scan(queries, vectors, (min(count, _TRIAL_QUERIES), count), k and k + 1)
+        found = self._scan(queries, vectors, min(count, _TRIAL_QUERIES), count, k and k + 1)
         found = found.where("id != similar_id")
-        wanted = self.rank(found, k) if k else found
-        return measure_recall(wanted.where(F.col("cosine") < 1 - 1 / self.steps), vectors)
-
-    def _is_small(self, count: int) -> bool:
-        return count <= _FEW_BLOCKS * self.block_rows
-
-    @property
-    def _bucket_rows(self) -> int:
-        return max(1, self.block_rows // 8)
+        wanted = (self.rank(found, k) if k else found).where(F.col("cosine") < 1 - 1 / self.steps)
+        recalls, n_slots = measure_recall(wanted, vectors), slot_count(vectors)
+        costs = {
+            signature: signature.cost(count, n_slots, self._bucket_rows)
+            for signature, recall in recalls.items()
+            if recall >= self.recall
+        }
+        chosen = min(costs, key=costs.get, default=None)
+        if chosen is None or costs[chosen] >= count:
+            return None
+        log.info("Joining %d vectors on %s, trial recall %.3f", count, chosen, recalls[chosen])
+        return chosen
 
-    def _scan(
-        self, queries: DataFrame, candidates: DataFrame, sizes: tuple[int, int], k: int | None
+    def _join_on_signature(
+        self, vectors: DataFrame, count: int, signature: Signature, scan: SparseScan
     ) -> DataFrame:
-        return scan_between(queries, candidates, sizes, self.min_cosine, k, self.steps, self.block_rows)
-
-    def _self_join(self, vectors: DataFrame, count: int, k: int | None) -> DataFrame:
-        signature = self._choose_signature(vectors, count, k)
-        if signature is None:
-            blocks = tiles.block_count(count, self.block_rows, math.isqrt(3 * cores(vectors)))
-            together = vectors.withColumn("bucket", F.lit(0))
-            return scan_within(together, F.lit(blocks), count * blocks, self.min_cosine, k, self.steps)
-
         copies = count * signature.copies
         filed = signature.file(vectors, math.ceil(copies / self._bucket_rows))
         sizes = filed.groupBy("bucket").agg(F.ceil(F.count("*") / self.block_rows).alias("blocks"))
         oversized, n_oversized = checkpoint_counted(sizes.where("blocks > 1"))
-        extra_blocks = oversized.agg(F.sum(F.col("blocks") * F.col("blocks"))).first()[0] or 0
+        extra_blocks = oversized.selectExpr("sum(blocks * blocks)").first()[0] or 0
         filed = lookup(filed, broadcast_if_small(oversized, n_oversized), ["bucket"], "left")
-        blocks, tile_rows = F.coalesce("blocks", F.lit(1)), copies + extra_blocks * self.block_rows
-        return scan_within(filed, blocks, tile_rows, self.min_cosine, k, self.steps)
+        tile_rows = copies + extra_blocks * self.block_rows
+        return scan.within(filed, F.coalesce("blocks", F.lit(1)), tile_rows)
 
-    def _choose_signature(self, vectors: DataFrame, count: int, k: int | None) -> Signature | None:
-        """The cheapest signature that reaches the wanted recall and beats a full comparison."""
-        if self.recall is None or self._is_small(count):
-            return None
-        n_slots = vectors.agg(F.max(F.array_max("slots"))).first()[0] + 1
-        recalls = self.trial(vectors, count, k)
-        costs = {
-            signature: signature.cost(count, n_slots, self._bucket_rows)
-            for signature, recall in recalls.items()
-            if recall >= self.recall
-        }
-        costs[None] = count
-        chosen = min(costs, key=costs.get)
-        log.info("Searching %d vectors by %s, trial recall %.3f", count, chosen, recalls.get(chosen, 1))
-        return chosen
+    @property
+    def _bucket_rows(self) -> int:
+        return max(1, self.block_rows // 8)
+
+
+def _search_columns(vectors: DataFrame) -> DataFrame:
+    return vectors.select([c for c in ("id", "tag", "slots", "weights") if c in vectors.columns])
 
 
 def _searchable(vectors: DataFrame) -> tuple[DataFrame, int]:
@@ -141,5 +151,5 @@ def _searchable(vectors: DataFrame) -> tuple[DataFrame, int]:
 
     The filter comes after the checkpoint, or Spark would push it down and vectorise twice.
     """
-    saved, count = checkpoint_counted(search_columns(vectors))
+    saved, count = checkpoint_counted(_search_columns(vectors))
     return saved.where(is_nonzero("weights")), count

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from versekin.defaults import HASH_SLOTS, VOCABULARY_SIZE
 from versekin.functions.text import extract_words, split_at_whitespace, without_stop_words
 from versekin.functions.vectors import constant_array, unit
+from versekin.operators.totals import by_number
 from versekin.sources.tables import read_table, write_table
 from versekin.sources.workspace import checkpoint_counted
 
@@ -56,10 +57,10 @@ class HashedModel:
         cls, corpus: DataFrame, stop_words: Sequence[str], n_slots: int = HASH_SLOTS
     ) -> tuple[HashedModel, DataFrame]:
         """Fit the weights and vectorise the corpus, reading its text once."""
-        counts, n_texts = checkpoint_counted(count_hashed(corpus, hashed_tokens(stop_words), n_slots))
-        used = counts.select(F.explode("slots").alias("slot")).groupBy("slot").count().toArrow()
-        df = np.zeros(n_slots)
-        df[used["slot"].to_numpy()] = used["count"].to_numpy()
+        counts = count_hashed(corpus, hashed_tokens(stop_words), n_slots)
+        counts, n_texts = checkpoint_counted(counts)
+        used = counts.select(F.explode("slots").alias("slot"))
+        (df,) = by_number(used, "slot", n_slots, F.count("*"))
         model = cls(stop_words, np.log((n_texts + 1) / (df + 1)))
         return model, _weigh(counts, model.idf)
 

@@ -8,20 +8,24 @@ holds two blocks at a time and emits only the matches that it finds.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from versekin.functions.vectors import constant_array
+from versekin.kernels.pairs import Pairs
 from versekin.operators.shuffles import cores
 
 # The part a row plays in its tile. BOTH marks a block that is compared with itself.
 LEFT, RIGHT, BOTH, BARRED = range(4)
 
-_MIN_BLOCK_ROWS = 512
-_ROWS_PER_TASK = 2**16
+_MIN_BLOCK_ROWS = 32
+_ROWS_PER_TASK = 2**14
 _MAX_TASKS = 2**18
 
 
@@ -30,17 +34,6 @@ def block_count(rows: int, block_rows: int, wanted: int = 1) -> int:
     return max(1, math.ceil(rows / block_rows), min(wanted, rows // _MIN_BLOCK_ROWS))
 
 
-def grid_shape(left_rows: int, right_rows: int, block_rows: int, wanted: int) -> tuple[int, int]:
-    """Block counts for both sides that give about ``wanted`` tiles while copying few rows."""
-    left, right = block_count(left_rows, block_rows), block_count(right_rows, block_rows)
-    while left * right < wanted and max(left_rows / left, right_rows / right) > 2 * _MIN_BLOCK_ROWS:
-        if left_rows / left > right_rows / right:
-            left *= 2
-        else:
-            right *= 2
-    return left, right
-
-
 def block_of(key: str, blocks: Column) -> Column:
     """The block, out of ``blocks``, that a row falls in."""
     return F.pmod(F.xxhash64(key), blocks)
@@ -51,26 +44,43 @@ def triangle(rows: DataFrame, blocks: Column) -> DataFrame:
     own, other = block_of("id", blocks), F.col("_other")
     low, high = F.least(own, other), F.greatest(own, other)
     side = F.when(own == other, BOTH).when(own < other, LEFT).otherwise(RIGHT)
-    tile = F.shiftright(high * (high + 1), 1) + low
-    return _for_each(rows, blocks).withColumns({"tile": tile, "side": side}).drop("_other")
+    return _copy_to_tiles(rows, blocks, F.shiftright(high * (high + 1), 1) + low, side)
+
+
+@dataclass(frozen=True)
+class Grid:
+    """The number of blocks on both sides of a row's bucket, and the rows in all tiles together."""
+
+    left_blocks: Column
+    right_blocks: Column
+    rows: int
 
+    @classmethod
+    def sized(
+        cls, left_counts: Sequence[int], right_counts: Sequence[int], block_rows: int, wanted: int
+    ) -> Grid:
+        """A grid of about ``wanted`` tiles or more, from the row counts of buckets 0, 1, ..."""
+        sizes = np.column_stack([left_counts, right_counts]).astype(np.int64)
+        per_bucket = math.ceil(wanted / len(sizes))
+        shapes = np.array([_grid_shape(*size, block_rows, per_bucket) for size in sizes])
+        left, right = (constant_array(side, "bigint")[F.col("bucket")] for side in shapes.T)
+        return cls(left, right, int((sizes * shapes[:, ::-1]).sum()))
 
-def grid(left: DataFrame, right: DataFrame, left_blocks: Column, right_blocks: Column) -> DataFrame:
-    """Copy rows into tiles such that each ``id`` meets each ``similar_id`` of its bucket once."""
-    other = F.col("_other")
-    lefts = _for_each(left, right_blocks).withColumns(
-        {"tile": grid_tile(block_of("id", left_blocks), other, right_blocks), "side": F.lit(LEFT)}
-    )
-    own = block_of("similar_id", right_blocks)
-    rights = _for_each(right, left_blocks).withColumns(
-        {"tile": grid_tile(other, own, right_blocks), "side": F.lit(RIGHT)}
-    )
-    return lefts.unionByName(rights, allowMissingColumns=True).drop("_other")
+    def tiles(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """Copy rows into tiles, such that each ``id`` meets each ``similar_id`` of its bucket."""
+        other = F.col("_other")
+        lefts = _copy_to_tiles(left, self.right_blocks, self.tile_for(other), F.lit(LEFT))
+        tile = other * self.right_blocks + self.right_block()
+        rights = _copy_to_tiles(right, self.left_blocks, tile, F.lit(RIGHT))
+        return lefts.unionByName(rights, allowMissingColumns=True)
 
+    def right_block(self) -> Column:
+        """The block that holds ``similar_id``."""
+        return block_of("similar_id", self.right_blocks)
 
-def grid_tile(left_block: Column, right_block: Column, right_blocks: Column) -> Column:
-    """The number of the grid tile in which two blocks meet."""
-    return left_block * right_blocks + right_block
+    def tile_for(self, right_block: Column) -> Column:
+        """The tile in which ``id`` meets a block of the right side."""
+        return block_of("id", self.left_blocks) * self.right_blocks + right_block
 
 
 def search_tiles(
@@ -86,8 +96,8 @@ def search_tiles(
         for found in search(pa.Table.from_batches(batches)):
             yield from found.to_batches()
 
-    waves = math.ceil(max(rows, 1) / _ROWS_PER_TASK / cores(tiles))
-    tasks = min(waves * cores(tiles), math.ceil(max(rows, 1) / _MIN_BLOCK_ROWS), _MAX_TASKS)
+    waves = math.ceil(rows / _ROWS_PER_TASK / cores(tiles))
+    tasks = max(1, min(waves * cores(tiles), rows // _MIN_BLOCK_ROWS, _MAX_TASKS))
     task = F.pmod(F.col("bucket") + F.col("tile"), F.lit(tasks)).cast("int")
     dealt = tiles.withColumn("task", task).repartitionById(tasks, "task")
     return dealt.groupBy("task", "bucket", "tile").applyInArrow(run, schema)
@@ -98,11 +108,30 @@ def side_of(tile: pa.Table, side: int, order: str) -> pa.Table:
     return tile.filter(pc.equal(tile["side"], side)).sort_by(order)
 
 
+def matches(pairs: Pairs, ids: pa.ChunkedArray, similar_ids: pa.ChunkedArray) -> pa.Table:
+    """Pairs of a tile's rows as (id, similar_id, cosine)."""
+    columns = [ids.take(pairs.rows), similar_ids.take(pairs.columns), pairs.cosines]
+    return pa.table(columns, names=["id", "similar_id", "cosine"])
+
+
 def match_schema(queries: DataFrame, candidates: DataFrame) -> str:
     """The schema of the matches between two tables whose ids may be of any sortable type."""
     query_type, candidate_type = (dict(side.dtypes)["id"] for side in (queries, candidates))
     return f"id {query_type}, similar_id {candidate_type}, cosine double"
 
 
-def _for_each(rows: DataFrame, blocks: Column) -> DataFrame:
-    return rows.withColumn("_other", F.explode(F.sequence(F.lit(0), blocks.cast("bigint") - 1)))
+def _grid_shape(left_rows: int, right_rows: int, block_rows: int, wanted: int) -> tuple[int, int]:
+    """Halve the larger blocks until there are tiles enough; square tiles copy the fewest rows."""
+    left, right = block_count(left_rows, block_rows), block_count(right_rows, block_rows)
+    while left * right < wanted and max(left_rows / left, right_rows / right) > 2 * _MIN_BLOCK_ROWS:
+        if left_rows / left > right_rows / right:
+            left *= 2
+        else:
+            right *= 2
+    return left, right
+
+
+def _copy_to_tiles(rows: DataFrame, other_blocks: Column, tile: Column, side: Column) -> DataFrame:
+    others = F.explode(F.sequence(F.lit(0), other_blocks.cast("bigint") - 1))
+    placed = rows.withColumn("_other", others).withColumns({"tile": tile, "side": side})
+    return placed.drop("_other")

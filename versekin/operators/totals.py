@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from versekin.kernels.arrays import chunks
 from versekin.operators.shuffles import cores
 
-_STRIP = 2**16
+_MIN_STRIP, _MAX_STRIP = 2**9, 2**16
 _SCHEMA = "strip int, places binary, amounts binary"
 
 
@@ -23,6 +23,14 @@ def summary_rows(rows: DataFrame, summaries: Iterable[Mapping[str, Column]]) ->
     return rows.agg(F.array(*structs).alias("summaries")).select(F.inline("summaries"))
 
 
+def by_number(rows: DataFrame, number: Column | str, size: int, *aggregates: Column) -> np.ndarray:
+    """Each aggregate as an array indexed by a number below ``size``, with 0 where no row has it."""
+    found = rows.groupBy(number).agg(*aggregates).toArrow()
+    values = np.zeros((len(aggregates), size))
+    values[:, found[0].to_numpy()] = [column.to_numpy() for column in found.columns[1:]]
+    return values
+
+
 def sum_over_rows(
     rows: DataFrame, add: Callable[[pa.RecordBatch, np.ndarray], None], size: int
 ) -> np.ndarray:
@@ -31,26 +39,27 @@ def sum_over_rows(
     Each task keeps one running total. The totals are cut into strips and merged in a shuffle, so
     what is collected is one array, however many rows and tasks there are.
     """
+    width = min(_MAX_STRIP, max(_MIN_STRIP, math.ceil(size / cores(rows))))
 
     def add_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size)
         for batch in batches:
             add(batch, total)
-        for strip, part in enumerate(chunks(size, _STRIP)):
+        for strip, part in enumerate(chunks(size, width)):
             yield _pack(strip, total[part])
 
     def add_strips(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(_STRIP)
+        total = np.zeros(width)
         for strip, places, amounts in _unpack(batches):
             np.add.at(total, places, amounts)
         yield _pack(strip, total)
 
-    mergers = max(1, min(cores(rows), math.ceil(size / _STRIP)))
     partial = rows.coalesce(4 * cores(rows)).mapInArrow(add_rows, _SCHEMA)
-    merged = partial.repartitionById(mergers, "strip").groupBy("strip").applyInArrow(add_strips, _SCHEMA)
+    strips = partial.repartitionById(min(cores(rows), size // width + 1), "strip")
+    merged = strips.groupBy("strip").applyInArrow(add_strips, _SCHEMA)
     result = np.zeros(size)
     for strip, places, amounts in _unpack(merged.toArrow().to_batches()):
-        result[strip * _STRIP :][places] = amounts
+        result[strip * width :][places] = amounts
     return result
 
 

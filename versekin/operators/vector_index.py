@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from versekin.kernels.arrays import chunks, to_lists, to_matrix, unit_rows
 from versekin.kernels.kmeans import nearest_centre
 from versekin.operators.codebooks import Codebooks
-from versekin.operators.dense_scan import DenseScan
+from versekin.operators.dense_scan import NO_FLOOR, DenseScan
 from versekin.operators.sampling import draw_sample
+from versekin.operators.totals import by_number
 from versekin.sources.tables import read_table, write_table
 from versekin.sources.workspace import checkpoint, checkpoint_counted
 
@@ -24,7 +25,9 @@ log = logging.getLogger(__name__)
 
 # The centres go to every task: 13 MB at 100 dimensions. Cells that outgrow a task are tiled.
 MAX_CELLS = 16384
+CELL_ROWS = 100
 
+_FIRST_PROBES = 4
 _TRIAL_QUERIES = 1000
 _BOUND_SLACK = 1e-5
 
@@ -47,9 +50,10 @@ class VectorIndex:
     CELLS_TABLE = "index_cells"
 
     @classmethod
-    def build(cls, vectors: DataFrame, count: int) -> VectorIndex:
-        """Group a table of ``count`` rows into about the square root of that many cells."""
-        start = Codebooks.start(vectors, count, min(MAX_CELLS, max(1, math.isqrt(count))))
+    def build(cls, vectors: DataFrame, count: int, cell_rows: int = CELL_ROWS) -> VectorIndex:
+        """Group ``count`` rows into cells of about ``cell_rows``; large tables get larger cells."""
+        n_cells = min(count // cell_rows, 4 * math.isqrt(count), MAX_CELLS)
+        start = Codebooks.start(vectors, count, max(1, n_cells))
         centres = unit_rows(start.improve(vectors)[0].centres[0])
 
         @F.arrow_udf("bucket int, angle double")
@@ -61,7 +65,7 @@ class VectorIndex:
 
         placed = vectors.withColumn("cell", place("vector")).select("id", "tag", "vector", "cell.*")
         placed = checkpoint(placed)
-        sizes, radii = _per_cell(placed, len(centres), F.count("*"), F.max("angle"))
+        sizes, radii = by_number(placed, "bucket", len(centres), F.count("*"), F.max("angle"))
         return cls(placed.drop("angle"), centres, sizes.astype(np.int64), radii)
 
     def calibrated(self, scan: DenseScan, recall: float) -> VectorIndex:
@@ -85,16 +89,22 @@ class VectorIndex:
 
     def approximate(self, queries: DataFrame, scan: DenseScan) -> DataFrame:
         """Each query's best matches in its nearest cells. Short lists are completed exactly."""
-        queries = checkpoint(queries.withColumn("cells", self._nearest_cells()))
+        first = self.probes if self.probes <= 2 * _FIRST_PROBES else _FIRST_PROBES
+        queries = checkpoint(queries.withColumn("cells", self._nearest_cells(first)))
         lists = checkpoint(scan.rank(self._visit(queries, scan)))
+        if self.probes > first:
+            probed = self._nearest_cells(self.probes)
+            lists = checkpoint(self._extend(queries, lists, probed, scan))
+            queries = queries.withColumn("cells", F.array_union("cells", probed))
         full = lists.where(F.col("rank") == scan.k).select("id")
         short, n_short = checkpoint_counted(queries.join(full, "id", "left_anti"))
-        return self._complete(short, lists, scan) if n_short else lists
+        return self._extend(short, lists, self._reachable_cells(), scan) if n_short else lists
 
     def exact(self, queries: DataFrame, scan: DenseScan) -> DataFrame:
         """Each query's true best matches, skipping the cells that cannot hold one."""
-        queries = checkpoint(queries.withColumn("cells", self._nearest_cells()))
-        return self._complete(queries, checkpoint(scan.rank(self._visit(queries, scan))), scan)
+        queries = checkpoint(queries.withColumn("cells", self._nearest_cells(1)))
+        lists = checkpoint(scan.rank(self._visit(queries, scan)))
+        return self._extend(queries, lists, self._reachable_cells(), scan)
 
     def save(self, folder: str) -> None:
         """Write the cells, and the members in cell order so that readers can skip other cells."""
@@ -124,38 +134,39 @@ class VectorIndex:
     def _visit(self, queries: DataFrame, scan: DenseScan) -> DataFrame:
         """Compare each query with the members of the cells in its ``cells`` array."""
         visits = queries.withColumn("bucket", F.explode("cells"))
-        (counts,) = _per_cell(visits, len(self.centres), F.count("*"))
+        (counts,) = by_number(visits, "bucket", len(self.centres), F.count("*"))
         visited = ", ".join(map(str, np.flatnonzero(counts))) or "NULL"
         members = self.members.where(f"bucket IN ({visited})")
         return scan.run(visits, members, counts, self.sizes * (counts > 0))
 
-    def _complete(self, queries: DataFrame, lists: DataFrame, scan: DenseScan) -> DataFrame:
-        """Make the lists of these queries exact. A full list's last cosine is the one to beat."""
+    def _extend(
+        self, queries: DataFrame, lists: DataFrame, cells: Column, scan: DenseScan
+    ) -> DataFrame:
+        """Improve the lists from further cells, which report only what matches a list's last entry."""
         floors = lists.where(F.col("rank") == scan.k).select("id", F.col("cosine").alias("floor"))
-        reachable = self._reachable_cells(F.coalesce("floor", F.lit(-1.0)))
-        further = queries.join(floors, "id", "left")
-        further = checkpoint(further.withColumn("cells", F.array_except(reachable, "cells")))
+        further = queries.join(floors, "id", "left").fillna({"floor": NO_FLOOR})
+        further = checkpoint(further.withColumn("cells", F.array_except(cells, "cells")))
         return scan.rank(lists.drop("rank").unionByName(self._visit(further, scan)))
 
-    def _nearest_cells(self) -> Column:
-        probes = min(self.probes, len(self.centres))
+    def _nearest_cells(self, count: int) -> Column:
+        count = min(count, len(self.centres))
 
         def nearest(closeness: np.ndarray, _: np.ndarray) -> np.ndarray:
             chosen = np.zeros(closeness.shape, dtype=bool)
-            np.put_along_axis(chosen, np.argpartition(-closeness, probes - 1)[:, :probes], True, 1)
+            np.put_along_axis(chosen, np.argpartition(-closeness, count - 1)[:, :count], True, 1)
             return chosen
 
-        return _choose_cells(self.centres, nearest, F.lit(0.0))
+        return _choose_cells(self.centres, nearest, F.lit(NO_FLOOR))
 
-    def _reachable_cells(self, floor: Column) -> Column:
-        """By the triangle inequality, no member is nearer than its cell's centre less the radius."""
+    def _reachable_cells(self) -> Column:
+        """By the triangle inequality, no member is nearer than its centre less the cell's radius."""
         radii = self.radii
 
         def reachable(closeness: np.ndarray, floors: np.ndarray) -> np.ndarray:
             best = np.cos(np.clip(_angle(closeness) - radii, 0, np.pi / 2))
             return best + _BOUND_SLACK >= floors[:, None]
 
-        return _choose_cells(self.centres, reachable, floor)
+        return _choose_cells(self.centres, reachable, F.col("floor"))
 
 
 def _choose_cells(
@@ -165,23 +176,14 @@ def _choose_cells(
 
     @F.arrow_udf("array<int>")
     def cells(vector: pa.Array, floors: pa.Array) -> pa.Array:
-        points, lists = unit_rows(to_matrix(vector)), []
+        points, numbers, lists = to_matrix(vector), np.arange(len(centres), dtype=np.int32), []
         for part in chunks(len(points), 256):
-            chosen = choose(points[part] @ centres.T, floors.to_numpy()[part])
-            offsets = np.append(0, chosen.sum(axis=1).cumsum()).astype(np.int32)
-            lists.append(pa.ListArray.from_arrays(offsets, chosen.nonzero()[1].astype(np.int32)))
+            chosen = choose(unit_rows(points[part]) @ centres.T, floors.to_numpy()[part])
+            lists.append(to_lists(np.broadcast_to(numbers, chosen.shape), chosen))
         return pa.concat_arrays(lists)
 
     return cells("vector", floor)
 
 
-def _per_cell(rows: DataFrame, n_cells: int, *aggregates: Column) -> np.ndarray:
-    """Each aggregate as an array indexed by cell, with 0 for cells that have no rows."""
-    found = rows.groupBy("bucket").agg(*aggregates).toArrow()
-    values = np.zeros((len(aggregates), n_cells))
-    values[:, found["bucket"].to_numpy()] = [column.to_numpy() for column in found.columns[1:]]
-    return values
-
-
 def _angle(cosines: np.ndarray) -> np.ndarray:
     return np.arccos(np.clip(cosines, -1, 1))

@@ -1,4 +1,4 @@
-"""Taking in lyrics, cleaning them and judging them before training."""
+"""Taking in lyrics, cleaning them and assessing them before training."""
 
 from __future__ import annotations
 
@@ -26,9 +26,9 @@ from versekin.sources.workspace import checkpoint, new_folder
 REJECTED_RECORDS = "rejected_records"
 
 
-def read_corpus(spark: SparkSession, data_dir: str, max_chars: int | None = MAX_CHARS) -> DataFrame:
+def read_corpus(spark: SparkSession, folder: str, max_chars: int | None = MAX_CHARS) -> DataFrame:
     """A data folder's complete songs with cleaned text: (song_id, artist, song, text)."""
-    return prepare_corpus(read_table(spark, data_dir, SONGS), max_chars)
+    return prepare_corpus(read_table(spark, folder, SONGS), max_chars)
 
 
 def ingest_deliveries(spark: SparkSession, landing_dir: str, output_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def clean_corpus(spark: SparkSession, data_dir: str, *, max_chars: int = MAX_CHA
 
 
 def corpus_counts(spark: SparkSession, data_dir: str, *, max_chars: int = MAX_CHARS) -> DataFrame:
-    """Count what cleaning drops, empties and shortens, to judge a corpus before training."""
+    """Count what cleaning drops, empties and shortens, to assess a corpus before training."""
     length = F.when(is_complete(), F.length(strip("text")))
     conditions = {
         "n_rows": F.lit(True),

@@ -52,7 +52,9 @@ def _net_counts(counts: DataFrame) -> DataFrame:
 
 
 CORPUS = SinkTable("corpus", VERSION_SCHEMA, ("song_id",), newest)
-REJECTED_CHANGES = SinkTable("rejected_changes", f"{SCHEMAS[CHANGES]}, fault string")
+REJECTED_CHANGES = SinkTable(
+    "rejected_changes", f"{SCHEMAS[CHANGES]}, fault string", ("change_id",), DataFrame.distinct
+)
 TERM_COUNTS = SinkTable("term_counts", "term string, total bigint, df bigint", ("term",), _net_counts)
 MATCHES = SinkTable("matches", "change_id bigint, rank int, similar_id bigint, distance double")
 LYRICS = SinkTable(
