@@ -70,11 +70,9 @@ def unit(matrix: np.ndarray) -> np.ndarray:
 
 def best_matches(cosines: np.ndarray, allowed: np.ndarray, k: int, steps: float = 1e9) -> list:
     """(row, column, rank) of each row's ``k`` best allowed columns, ties to the lower column."""
-    return [
-        (row, int(column), rank)
-        for row, merit in enumerate(np.rint(cosines * steps))
-        for rank, column in enumerate(sorted(np.flatnonzero(allowed[row]), key=(-merit).take)[:k], 1)
-    ]
+    order = np.where(allowed, -np.rint(cosines * steps), np.inf).argsort(kind="stable")[:, :k]
+    ranked = ((row, int(column), place + 1) for (row, place), column in np.ndenumerate(order))
+    return [entry for entry in ranked if allowed[entry[:2]]]
 
 
 def csv_records(body: str) -> list[tuple]:

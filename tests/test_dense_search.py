@@ -6,7 +6,8 @@ from tests import brute_force
 from tests.comparing import run_sql
 from versekin.kernels.arrays import to_lists
 from versekin.operators.dense_scan import DenseScan
-from versekin.operators.dense_search import build_index, nearest
+from versekin.operators.dense_search import build_index, load_index, nearest
+from versekin.operators.layered_index import LayeredIndex
 from versekin.operators.vector_index import VectorIndex
 from versekin.plans import browsing, discovery, serving, serving_sql
 from versekin.plans.shared_sql import REQUESTED, live_lists
@@ -60,10 +61,24 @@ def test_calibration_reaches_the_wanted_recall_on_easy_and_hard_data(spark, spre
     assert len({entry[:2] for entry in found} & {entry[:2] for entry in wanted}) >= 0.95 * len(wanted)
 
 
-def test_lists_are_completed_when_the_probed_cells_hold_too_few(spark):
+def test_a_saved_index_of_two_levels_reaches_the_wanted_recall(spark, tmp_path):
+    points = clustered(3000, 100, 0.3)
+    points[:400] = points[0]
+    rows, scan = as_rows(spark, points, np.arange(3000)), DenseScan(block_rows=300)
+    LayeredIndex.build(rows, 3000, leaf_rows=32).calibrated(scan, 0.96).save(str(tmp_path))
+    index = load_index(spark, str(tmp_path))
+    found = entries(index.approximate(rows, scan))
+    wanted = brute_force.best_matches(points @ points.T, ~np.eye(3000, dtype=bool), 10)
+    assert index.probes < index.directory.count / 4
+    assert len(found) == len(wanted)
+    assert len({entry[:2] for entry in found} & {entry[:2] for entry in wanted}) >= 0.95 * len(wanted)
+
+
+@pytest.mark.parametrize("kind", [VectorIndex, LayeredIndex])
+def test_lists_are_completed_when_the_probed_cells_hold_too_few(spark, kind):
     points = clustered(60, 20, 0.01)
     rows = as_rows(spark, points, np.arange(60))
-    lists = VectorIndex.build(rows, 60, cell_rows=3).approximate(rows, DenseScan())
+    lists = kind.build(rows, 60, 3).approximate(rows, DenseScan())
     assert entries(lists) == brute_force.best_matches(points @ points.T, ~np.eye(60, dtype=bool), 10)
 
 

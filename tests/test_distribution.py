@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from versekin.operators.catalog import resolve
 from versekin.operators.ordering import number_rows, number_within, top_k
 from versekin.operators.sampling import draw_sample
-from versekin.operators.shuffles import MAX_BROADCAST_ROWS, broadcast_if_small, spread
+from versekin.operators.shuffles import MAX_BROADCAST_ROWS, broadcast_if_small, fan_out, spread
 from versekin.plans import serving, similarity
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -32,6 +32,16 @@ def test_a_hot_name_is_split_over_tasks_even_between_two_aggregations(spark, con
     assert "skew=true" in executed_plan(totals, capsys)
 
 
+def test_a_key_that_is_frequent_on_both_sides_is_spread_by_its_output(spark):
+    rows = spark.range(300).selectExpr("id AS request", "greatest(id, 290) AS key")
+    lists = spark.range(300).selectExpr("id AS entry", "greatest(id, 290) AS key")
+    sizes = rows.groupBy("key").agg((F.count("*") * F.count("*")).alias("n_rows"))
+    joined = fan_out(rows, lists, "key", sizes, rows_per_task=4000)
+    found = joined.withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(found) == len(found.drop_duplicates(["request", "entry"])) == 291**2 + 9
+    assert found.task.value_counts(normalize=True).max() < 0.25
+
+
 def test_top_k_trims_groups_before_the_shuffle(spark, capsys):
     rows = spark.range(100).withColumn("key", F.col("id") % 2)
     plan = executed_plan(top_k(rows, ["key"], ["id"], 3), capsys)

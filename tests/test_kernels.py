@@ -83,5 +83,5 @@ def test_equal_sparse_rows_project_to_identical_bits(random, count):
 @given(generators, sizes)
 def test_starting_centres_are_distinct_and_no_more_than_the_points(random, count):
     points = with_copies(random, random.normal(size=(count, 5)))
-    centres = kmeans.starting_centres(points, 20, 3, random)
+    centres = kmeans.starting_centres(points, 20, seed=1)
     assert len(np.unique(centres, axis=0)) == min(20, len(np.unique(points, axis=0)))

@@ -28,13 +28,12 @@ def means(tallies: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.divide(tallies[:, 1:], counts, out=centres.copy(), where=counts > 0)
 
 
-def starting_centres(
-    sample: np.ndarray, count: int, steps: int, random: np.random.Generator
-) -> np.ndarray:
+def starting_centres(sample: np.ndarray, count: int, seed: int, steps: int = 8) -> np.ndarray:
     """Up to ``count`` distinct centres, improved by ``steps`` of k-means on the sample.
 
     They are drawn as in k-means++, but in growing batches, so that thousands take few draws.
     """
+    random = np.random.default_rng(seed)
     points = np.unique(sample, axis=0)
     centres = drawn = points[random.integers(len(points), size=1)]
     gaps = np.full(len(points), np.inf)

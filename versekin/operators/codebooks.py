@@ -20,7 +20,6 @@ from versekin.operators.totals import sum_over_rows
 
 _SAMPLE_PER_CENTRE = 16
 _MIN_SAMPLE = 4096
-_STEPS_ON_SAMPLE = 8
 
 
 @dataclass(frozen=True)
@@ -39,10 +38,7 @@ class Codebooks:
         if not len(sample):
             return cls([np.zeros((1, 1))] * n_slices)
         slices = np.array_split(to_matrix(sample.sort_by("id")["vector"]), n_slices, axis=1)
-        random = np.random.default_rng(seed)
-        return cls(
-            [kmeans.starting_centres(s.copy(), n_centres, _STEPS_ON_SAMPLE, random) for s in slices]
-        )
+        return cls([kmeans.starting_centres(part.copy(), n_centres, seed) for part in slices])
 
     def improve(self, vectors: DataFrame, before: Codebooks | None = None) -> tuple[Codebooks, int]:
         """One pass over all rows, which moves every centre to the mean of the rows nearest to it.

@@ -38,6 +38,13 @@ class DenseScan:
     barred: DataFrame | None = None
     block_rows: int = BLOCK_ROWS
 
+    def everywhere(
+        self, queries: DataFrame, candidates: DataFrame, n_queries: int, n_candidates: int
+    ) -> DataFrame:
+        """Each query's ranked list from all the candidates."""
+        sides = (side.withColumn("bucket", F.lit(0)) for side in (queries, candidates))
+        return self.rank(self.run(*sides, [n_queries], [n_candidates]))
+
     def run(
         self,
         queries: DataFrame,
@@ -56,9 +63,9 @@ class DenseScan:
     def run_on(self, grid: tiles.Grid, queries: DataFrame, candidates: DataFrame) -> DataFrame:
         """The same, on a grid that the caller has laid out."""
         schema = f"{tiles.match_schema(queries, candidates)}, tag bigint"
-        floor = F.col("floor") if "floor" in queries.columns else F.lit(NO_FLOOR)
-        queries = queries.select("bucket", "id", "tag", "vector", floor.alias("floor"))
-        candidates = candidates.selectExpr("bucket", "id AS similar_id", "tag", "vector")
+        if "floor" not in queries.columns:
+            queries = queries.withColumn("floor", F.lit(NO_FLOOR))
+        candidates = candidates.withColumnRenamed("id", "similar_id")
         rows = grid.tiles(queries, candidates)
         if self.barred is not None:
             rows = rows.unionByName(self._bars(grid, candidates), allowMissingColumns=True)
@@ -73,9 +80,9 @@ class DenseScan:
 
     def _bars(self, grid: tiles.Grid, candidates: DataFrame) -> DataFrame:
         """Send each bar only to the tiles that hold its tag; a query's bars are never gathered."""
-        homes = candidates.select("tag", "bucket", grid.right_block().alias("home")).distinct()
+        homes = candidates.withColumn("home", grid.right_block()).drop("similar_id", "vector")
         placement = {"tile": grid.tile_for(F.col("home")), "side": F.lit(tiles.BARRED)}
-        return lookup(self.barred, homes, ["tag"]).withColumns(placement).drop("home")
+        return lookup(self.barred, homes.distinct(), ["tag"]).withColumns(placement).drop("home")
 
 
 def _search_tile(tile: pa.Table, k: int, one_per_tag: bool) -> Iterator[pa.Table]:

@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from versekin.defaults import LIST_LENGTH, RECALL
 from versekin.operators.copies import fingerprint, search_without_crowds
 from versekin.operators.dense_scan import DenseScan
+from versekin.operators.layered_index import LayeredIndex
 from versekin.operators.ordering import top_k
 from versekin.operators.vector_index import VectorIndex
+from versekin.sources import files
+from versekin.sources.tables import table_path
 from versekin.sources.workspace import checkpoint_counted
 
 # Indexing costs about one block of queries, and pays only on a table of this many blocks.
 _INDEX_FROM_BLOCKS = 64
+# Beyond this size a single level runs out of cells, and they grow in step with the table.
+_LAYERED_FROM_ROWS = 2**25
+
+Index = VectorIndex | LayeredIndex
 
 
 def nearest(queries: DataFrame, candidates: DataFrame, scan: DenseScan = DenseScan()) -> DataFrame:
@@ -28,8 +35,7 @@ def nearest(queries: DataFrame, candidates: DataFrame, scan: DenseScan = DenseSc
     if n_queries > scan.block_rows and n_candidates > _INDEX_FROM_BLOCKS * scan.block_rows:
         index = VectorIndex.build(candidates, n_candidates, cell_rows=scan.block_rows // 2)
         return index.exact(queries, scan).drop("tag")
-    sides = (side.withColumn("bucket", F.lit(0)) for side in (queries, candidates))
-    return scan.rank(scan.run(*sides, [n_queries], [n_candidates])).drop("tag")
+    return scan.everywhere(queries, candidates, n_queries, n_candidates).drop("tag")
 
 
 def approximate_neighbours(
@@ -40,13 +46,12 @@ def approximate_neighbours(
 
     def search(rows: DataFrame, count: int) -> DataFrame:
         tagged = rows.withColumn("tag", F.col("id"))
-        index = VectorIndex.build(tagged, count).calibrated(scan, recall)
-        return index.approximate(tagged, scan).drop("tag")
+        return _index(tagged, count).calibrated(scan, recall).approximate(tagged, scan).drop("tag")
 
     return search_without_crowds(*checkpoint_counted(vectors.select("id", "vector")), k, search)
 
 
-def build_index(vectors: DataFrame, k: int = LIST_LENGTH, recall: float = RECALL) -> VectorIndex:
+def build_index(vectors: DataFrame, k: int = LIST_LENGTH, recall: float = RECALL) -> Index:
     """An index for top-``k`` queries that each bar one tag, calibrated to the given recall.
 
     Of many identical vectors, such a query can only ever return the first ``k`` of a tag, and of
@@ -55,4 +60,14 @@ def build_index(vectors: DataFrame, k: int = LIST_LENGTH, recall: float = RECALL
     marks = vectors.select("id", "tag", fingerprint(["vector"]).alias("mark"))
     reachable = top_k(top_k(marks, ["mark", "tag"], ["id"], k), ["mark"], ["id"], 2 * k)
     members, count = checkpoint_counted(vectors.join(reachable.select("id"), "id", "left_semi"))
-    return VectorIndex.build(members, count).calibrated(DenseScan(k), recall)
+    return _index(members, count).calibrated(DenseScan(k), recall)
+
+
+def load_index(spark: SparkSession, folder: str) -> Index:
+    """Read the index that a folder holds, of whichever kind."""
+    layered = files.exists(spark, table_path(folder, LayeredIndex.MEMBERS_TABLE))
+    return (LayeredIndex if layered else VectorIndex).load(spark, folder)
+
+
+def _index(vectors: DataFrame, count: int) -> Index:
+    return (LayeredIndex if count > _LAYERED_FROM_ROWS else VectorIndex).build(vectors, count)

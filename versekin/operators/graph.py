@@ -6,7 +6,6 @@ always a partial aggregate or a skew-tolerant join.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
 from itertools import islice
 
@@ -77,29 +76,6 @@ def propagate_labels(links: DataFrame, steps: int = 10) -> DataFrame:
     return labels
 
 
-def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
-    """Each song's ``pagerank``, averaging 1 and within ``tolerance`` of its converged value.
-
-    What songs without links would hand out evenly only scales the solution, so the iteration drops
-    it and the result is rescaled. That spares a global sum at every step.
-    """
-    lists = links.groupBy("song_id").agg(F.collect_list("similar_id").alias("targets"))
-    graph, n_songs = checkpoint_counted(nodes_of(links).join(lists, "song_id", "left"))
-    graph = graph.hint("merge")
-    # A change can recur undiminished only while damping has not yet worn down the whole mass.
-    echoes = math.log(max(n_songs, 1) / (1 - damping), 1 / damping) / _STEPS_PER_CHECKPOINT + 2
-    ranks, change = graph.selectExpr("song_id", "1D AS pagerank"), math.inf
-    while change * echoes > tolerance:
-        ranks = ranks.withColumn("before", F.col("pagerank"))
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            ranks = _pass_rank_on(ranks, graph, damping)
-        ranks = checkpoint(ranks)
-        change, mean = ranks.selectExpr(
-            "coalesce(max(abs(before / pagerank - 1)), 0)", "avg(pagerank)"
-        ).first()
-    return ranks.select("song_id", (F.col("pagerank") / mean).alias("pagerank"))
-
-
 def hops_to(links: DataFrame, targets: DataFrame) -> DataFrame:
     """The songs from which links lead to a target: (song_id, hops, next_id).
 
@@ -145,19 +121,6 @@ def greedy_walks(lists: DataFrame, length: int) -> DataFrame:
     return walks.select("start_id", "path")
 
 
-def _pass_rank_on(ranks: DataFrame, graph: DataFrame, damping: float) -> DataFrame:
-    """One step. Each song also writes to itself, which keeps it and its ``before`` in the table."""
-    sent = graph.join(ranks, "song_id").selectExpr(
-        "pagerank / size(targets) AS share",
-        "before",
-        "posexplode(concat(array(song_id), coalesce(targets, array()))) AS (place, song_id)",
-    )
-    return sent.groupBy("song_id").agg(
-        (1 - damping + damping * F.expr("sum(if(place = 0, 0D, share))")).alias("pagerank"),
-        F.expr("max(if(place = 0, before, NULL)) AS before"),
-    )
-
-
 def _collapse(edges: DataFrame) -> DataFrame:
     """Replace each connected piece within a bounded run of edges by a star around its lowest id."""
 

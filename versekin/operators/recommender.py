@@ -14,7 +14,7 @@ from versekin.functions.vectors import dot
 from versekin.operators.catalog import label_similar, name_catalog
 from versekin.operators.dense_scan import DenseScan
 from versekin.operators.dense_search import nearest
-from versekin.operators.shuffles import lookup
+from versekin.operators.shuffles import fan_out, lookup
 from versekin.sources.releases import Published
 from versekin.sources.tables import NEIGHBOURS, VECTORS, columns_to_vector
 from versekin.sources.workspace import checkpoint
@@ -79,26 +79,27 @@ class Recommender:
         return cls(tables.read(NEIGHBOURS), columns_to_vector(tables.read(VECTORS)))
 
     def routes(self) -> DataFrame:
-        """Every display name with its song and the path that serves it, as ``served_by``."""
-        listed = self.neighbours.select(NAME_COLUMNS).distinct().withColumn("listed", F.lit(True))
-        path = F.when(F.col("listed"), PRECOMPUTED).otherwise(LIVE).alias("served_by")
+        """Every display name with its song, its ``n_stored`` rows and the path that serves it."""
+        listed = self.neighbours.groupBy(NAME_COLUMNS).agg(F.count("*").alias("n_stored"))
+        path = F.when(F.col("n_stored") > 0, PRECOMPUTED).otherwise(LIVE).alias("served_by")
         songs = name_catalog(self.vectors).join(listed, NAME_COLUMNS, "left")
-        return songs.select("display_name", "song_id", *NAME_COLUMNS, path)
+        return songs.select("display_name", "song_id", *NAME_COLUMNS, "n_stored", path)
 
-    def answer_names(self, requests: DataFrame, routes: DataFrame) -> DataFrame:
-        """The recommendations for each distinct ``display_name``, however often it is asked for.
+    def answer(
+        self, requests: DataFrame, routes: DataFrame | None = None
+    ) -> tuple[DataFrame, DataFrame]:
+        """One row per distinct request and recommendation, and the requests that name no song.
 
-        Stored lists belong to an artist and title, so songs that share both have theirs served
-        together. A short stored list is not filled up.
+        Each name is answered once, however often it is asked for. A caller that answers many
+        batches passes ``routes`` in, so that they are worked out only once.
         """
-        songs = checkpoint(routes.join(requests.select("display_name").distinct(), "display_name"))
-        stored = lookup(self.neighbours, songs.drop("song_id"), NAME_COLUMNS)
-        stored = with_stored_scores(stored).withColumn("distance", reported("distance"))
-        unlisted = songs.where(F.col("served_by") == LIVE)
-        live = with_live_scores(live_lists(unlisted, self.vectors)).join(unlisted, "song_id")
-        live = label_similar(live, self.vectors)
-        columns = ["display_name", *ANSWER_COLUMNS]
-        return stored.select(columns).unionByName(live.select(columns))
+        demand = requests.groupBy("display_name").count()
+        n_rows = F.col("count") * F.coalesce("n_stored", F.lit(LIST_LENGTH))
+        songs = (self.routes() if routes is None else routes).join(demand, "display_name")
+        songs = checkpoint(songs.withColumn("n_rows", n_rows))
+        answers = fan_out(requests, self._lists_for(songs), "display_name", songs)
+        unknown = lookup(requests, songs, ["display_name"], "left_anti")
+        return answers.select("request_id", *ANSWER_COLUMNS), unknown
 
     def answer_one(self, name: str) -> DataFrame:
         """The recommendations for one display name, in the order in which they are shown.
@@ -108,16 +109,23 @@ class Recommender:
         cuts = [at for at in range(len(name)) if name.startswith(NAME_SEPARATOR, at)]
         is_named = F.col("artist").isin([name[:at] for at in cuts]) & (display_name() == name)
         stored = self.neighbours.where(is_named)
-        routes = Recommender(stored, self.vectors.where(is_named)).routes()
-        answers = Recommender(stored, self.vectors).answer_names(routes, routes)
+        song = checkpoint(Recommender(stored, self.vectors.where(is_named)).routes())
+        answers = Recommender(stored, self.vectors)._lists_for(song)
         return checkpoint(answers).orderBy("rank", "song_id")
 
+    def _lists_for(self, songs: DataFrame) -> DataFrame:
+        """Stored lists belong to an artist and title, so those of namesakes are served together.
+
+        A short stored list is not filled up.
+        """
+        stored = lookup(self.neighbours, songs.drop("song_id"), NAME_COLUMNS)
+        stored = with_stored_scores(stored).withColumn("distance", reported("distance"))
+        unlisted = songs.where(F.col("served_by") == LIVE)
+        live = with_live_scores(live_lists(unlisted, self.vectors)).join(unlisted, "song_id")
+        columns = ["display_name", *ANSWER_COLUMNS]
+        return stored.select(columns).union(label_similar(live, self.vectors).select(columns))
+
 
 def route(requests: DataFrame, routes: DataFrame) -> DataFrame:
     """Add each request's song and ``served_by``, which is "unknown" for names without a route."""
     return lookup(requests, routes, ["display_name"], "left").fillna({"served_by": UNKNOWN})
-
-
-def hand_out(requests: DataFrame, answers: DataFrame) -> DataFrame:
-    """One row per request and recommendation, given the answers by display name."""
-    return lookup(requests, answers, ["display_name"]).select("request_id", *ANSWER_COLUMNS)

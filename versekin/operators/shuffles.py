@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # About 32 MB for the tables of two or three numbers that are offered for broadcast.
 MAX_BROADCAST_ROWS = 1_000_000
 
+OUTPUT_ROWS_PER_TASK = 2**22
+MAX_TASKS = 2**18
+
 
 def cores(rows: DataFrame) -> int:
     """How many tasks the cluster runs at once."""
@@ -44,3 +47,32 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
         table.withColumn("_route", route), ["_route", *on], how
     )
     return joined.drop("_route")
+
+
+def fan_out(
+    rows: DataFrame,
+    lists: DataFrame,
+    key: str,
+    sizes: DataFrame,
+    rows_per_task: int = OUTPUT_ROWS_PER_TASK,
+) -> DataFrame:
+    """Give each row every entry of its key's list. ``sizes`` has each key's output as ``n_rows``.
+
+    Adaptive execution splits a join by the size of its input, and so misses a key that is merely
+    frequent on both sides. Such keys are salted, in proportion to the rows that they will produce.
+    """
+    salts = sizes.select(key, F.ceil(F.col("n_rows") / rows_per_task).alias("_salts"))
+    extra_tasks = salts.selectExpr("sum(_salts - 1)").first()[0]
+    if not extra_tasks:
+        return lookup(rows, lists, [key])
+    usual_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    own = F.pmod(F.xxhash64(*rows.columns), F.col("_salts"))
+    every = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    left, right = (
+        lookup(side, salts, [key])
+        .withColumn("_salt", salt)
+        .drop("_salts")
+        .repartition(min(usual_tasks + extra_tasks, MAX_TASKS), key, "_salt")
+        for side, salt in ((rows, own), (lists, every))
+    )
+    return left.join(right, [key, "_salt"]).drop("_salt")

@@ -13,14 +13,14 @@ from versekin.defaults import LIST_LENGTH, MAX_DISTANCE
 from versekin.functions.scores import COSINE_STEPS, SQUARED_DISTANCE_STEPS, euclidean_to_cosine
 from versekin.functions.vectors import is_nonzero
 from versekin.operators import tiles
-from versekin.operators.copies import search_without_crowds
+from versekin.operators.copies import fingerprint, search_without_crowds
 from versekin.operators.ordering import closest_first, top_k
 from versekin.operators.sampling import draw_sample
 from versekin.operators.shuffles import broadcast_if_small, cores, lookup
 from versekin.operators.signatures import Signature, measure_recall, slot_count
 from versekin.operators.slot_join import SlotJoin
 from versekin.operators.sparse_scan import SparseScan
-from versekin.sources.workspace import checkpoint_counted
+from versekin.sources.workspace import checkpoint, checkpoint_counted
 
 log = logging.getLogger(__name__)
 
@@ -60,6 +60,19 @@ class SparseSearch:
         ends = ["id", "similar_id"]
         return found.withColumns({"id": F.least(*ends), "similar_id": F.greatest(*ends)})
 
+    def counted_pairs(self, vectors: DataFrame) -> DataFrame:
+        """The close pairs, counted without being listed: (id, similar_id, n_pairs).
+
+        The lowest id of identical vectors stands for all of them, and is paired with itself too.
+        """
+        usable, _ = _searchable(vectors)
+        groups = usable.groupBy(fingerprint(["slots", "weights"]))
+        firsts = checkpoint(groups.agg(F.min("id").alias("id"), F.count("*").alias("n")).select("id", "n"))
+        pairs = lookup(self.pairs(usable.join(firsts, "id")), firsts, ["id"])
+        pairs = lookup(pairs, firsts.toDF("similar_id", "m"), ["similar_id"])
+        among_copies = firsts.where("n > 1").selectExpr("id", "id", "n * (n - 1) div 2")
+        return pairs.selectExpr("id", "similar_id", "n * m AS n_pairs").union(among_copies)
+
     def neighbours(self, vectors: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
         """Each row's ``k`` closest other rows as (id, similar_id, cosine, rank)."""
 

@@ -19,14 +19,13 @@ from pyspark.sql import functions as F
 
 from versekin.functions.vectors import constant_array
 from versekin.kernels.pairs import Pairs
-from versekin.operators.shuffles import cores
+from versekin.operators.shuffles import MAX_TASKS, cores
 
 # The part a row plays in its tile. BOTH marks a block that is compared with itself.
 LEFT, RIGHT, BOTH, BARRED = range(4)
 
 _MIN_BLOCK_ROWS = 32
 _ROWS_PER_TASK = 2**14
-_MAX_TASKS = 2**18
 
 
 def block_count(rows: int, block_rows: int, wanted: int = 1) -> int:
@@ -97,8 +96,8 @@ def search_tiles(
             yield from found.to_batches()
 
     waves = math.ceil(rows / _ROWS_PER_TASK / cores(tiles))
-    tasks = max(1, min(waves * cores(tiles), rows // _MIN_BLOCK_ROWS, _MAX_TASKS))
-    task = F.pmod(F.col("bucket") + F.col("tile"), F.lit(tasks)).cast("int")
+    tasks = max(1, min(waves * cores(tiles), rows // _MIN_BLOCK_ROWS, MAX_TASKS))
+    task = F.pmod(F.hash("bucket") + F.col("tile"), F.lit(tasks)).cast("int")
     dealt = tiles.withColumn("task", task).repartitionById(tasks, "task")
     return dealt.groupBy("task", "bucket", "tile").applyInArrow(run, schema)
 

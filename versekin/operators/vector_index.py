@@ -26,9 +26,9 @@ log = logging.getLogger(__name__)
 # The centres go to every task: 13 MB at 100 dimensions. Cells that outgrow a task are tiled.
 MAX_CELLS = 16384
 CELL_ROWS = 100
+TRIAL_QUERIES = 1000
 
 _FIRST_PROBES = 4
-_TRIAL_QUERIES = 1000
 _BOUND_SLACK = 1e-5
 
 
@@ -68,14 +68,21 @@ class VectorIndex:
         sizes, radii = by_number(placed, "bucket", len(centres), F.count("*"), F.max("angle"))
         return cls(placed.drop("angle"), centres, sizes.astype(np.int64), radii)
 
+    @property
+    def count(self) -> int:
+        """The number of members."""
+        return int(self.sizes.sum())
+
     def calibrated(self, scan: DenseScan, recall: float) -> VectorIndex:
-        """Set ``probes`` to the fewest that find this share of the true matches of trial members."""
-        count = int(self.sizes.sum())
-        everyone = self.members.withColumn("bucket", F.lit(0))
-        trial = draw_sample(everyone, "id", _TRIAL_QUERIES, count=count)
-        found = scan.rank(scan.run(trial, everyone, [min(count, _TRIAL_QUERIES)], [count]))
-        homes = self.members.select(F.col("id").alias("similar_id"), "bucket")
-        needed = homes.join(F.broadcast(found.where("cosine != 0")), "similar_id")
+        """Probe the fewest cells that hold this share of the true matches of trial members."""
+        trial = draw_sample(self.members, "id", TRIAL_QUERIES, count=self.count)
+        found = scan.everywhere(trial, self.members, TRIAL_QUERIES, self.count)
+        return self.reaching(trial, found.where("cosine != 0"), recall)
+
+    def reaching(self, trial: DataFrame, wanted: DataFrame, recall: float) -> VectorIndex:
+        """Probe the fewest cells that take trial queries to this share of (id, similar_id)."""
+        homes = self.members.selectExpr("id AS similar_id", "bucket")
+        needed = homes.join(F.broadcast(wanted.select("id", "similar_id")), "similar_id")
         needed = needed.join(F.broadcast(trial.select("id", "vector")), "id").toArrow()
         if not len(needed):
             return self
@@ -133,7 +140,7 @@ class VectorIndex:
 
     def _visit(self, queries: DataFrame, scan: DenseScan) -> DataFrame:
         """Compare each query with the members of the cells in its ``cells`` array."""
-        visits = queries.withColumn("bucket", F.explode("cells"))
+        visits = queries.withColumn("bucket", F.explode("cells")).drop("cells")
         (counts,) = by_number(visits, "bucket", len(self.centres), F.count("*"))
         visited = ", ".join(map(str, np.flatnonzero(counts))) or "NULL"
         members = self.members.where(f"bucket IN ({visited})")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from versekin.operators import graph
 from versekin.operators.catalog import distinct_requests, resolve
+from versekin.operators.pagerank import pagerank
 from versekin.sources.tables import NEIGHBOURS, REQUESTS, read_table, read_vectors
 
 PLAYLIST_LENGTH = 20
@@ -26,7 +27,7 @@ def neighbour_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def song_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank songs by how often a visitor who keeps following recommendations would land on them."""
-    return graph.pagerank(read_table(spark, data_dir, NEIGHBOURS))
+    return pagerank(read_table(spark, data_dir, NEIGHBOURS))
 
 
 def hops_to_top_song(spark: SparkSession, data_dir: str) -> DataFrame:

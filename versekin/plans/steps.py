@@ -197,11 +197,11 @@ def lists_without_namesakes(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.where("artist != similar_artist OR song != similar_song")
 
 
-def close_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each pair of different songs within the distance threshold once, missing none."""
+def nearest_others(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each song's nearest songs by whole lyrics. It never lists itself, but may list copies."""
     texts = stripped_texts(spark, data_dir).withColumnRenamed("song_id", "id")
     _, vectors = HashedModel.fit_transform(texts, read_stop_words(spark, data_dir))
-    return with_distance(SparseSearch.within_distance().pairs(vectors)).drop("cosine")
+    return with_distance(SparseSearch.within_distance().neighbours(vectors)).drop("cosine")
 
 
 def stored_cosines(spark: SparkSession, data_dir: str) -> DataFrame:

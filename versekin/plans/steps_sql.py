@@ -2,6 +2,7 @@
 
 from versekin.plans.shared_sql import (
     COMPLETE,
+    NEAREST_FIRST,
     REQUESTED,
     ROUTED,
     SPLIT_TOKENS,
@@ -65,9 +66,10 @@ SELECT *, tf * ln(
 FROM ({SLOT_COUNTS})
 """
 
-CLOSE_SONGS = f"""
+NEAREST_OTHERS = f"""
 WITH {_WHOLE_TEXTS}, {hashed_weights_of("corpus")}, {close_pairs("corpus", "corpus")}
-SELECT id AS song_id, similar_id, distance FROM close WHERE id < similar_id
+SELECT id AS song_id, similar_id, {NEAREST_FIRST} AS rank, distance
+FROM close WHERE id <> similar_id QUALIFY rank <= 10
 """
 
 LISTS_SORTED_BY_NAME = "SELECT * FROM song_neighbours ORDER BY artist, song, song_id, rank"

@@ -12,7 +12,7 @@ from versekin.defaults import LIST_LENGTH
 from versekin.functions.times import period_start, shifted, utc_date
 from versekin.operators.catalog import name_catalog
 from versekin.operators.ordering import top_k
-from versekin.operators.recommender import LIVE, PRECOMPUTED, UNKNOWN, Recommender, hand_out, route
+from versekin.operators.recommender import LIVE, PRECOMPUTED, UNKNOWN, Recommender, route
 from versekin.operators.shuffles import broadcast_if_small, lookup
 from versekin.operators.visits import SESSION_GAP, sessions_of
 from versekin.sources.tables import REQUESTS, read_vectors
@@ -24,6 +24,7 @@ ANSWERS = SinkTable(
     "answers",
     "request_id bigint, song_id bigint, rank int, similar_id bigint, score int, served_by string",
 )
+UNANSWERED = SinkTable("unanswered", "request_id bigint, display_name string")
 HOURS = summed("hours", {"hour_start": "timestamp"}, "n_precomputed", "n_live", "n_unknown")
 LISTENERS = SinkTable("listeners", "day date, song_id bigint, visitor_id bigint")
 DEMAND = summed("demand", {"day": "date", "song_id": "bigint"}, "n_requests", "n_visitors")
@@ -41,11 +42,13 @@ SESSIONS = latest_wins(
 def start_serving(
     requests: DataFrame, recommender: Recommender, folder: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append the recommendations for each arriving request to ``ANSWERS``."""
+    """Append each arriving request's recommendations to ``ANSWERS``, or it to ``UNANSWERED``."""
     routes = checkpoint(recommender.routes())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ANSWERS.merge(hand_out(batch, recommender.answer_names(batch, routes)), folder, batch_id)
+        answers, unknown = recommender.answer(batch, routes)
+        ANSWERS.merge(answers, folder, batch_id)
+        UNANSWERED.merge(unknown, folder, batch_id)
 
     return start(_once(requests, "display_name"), handle, folder, interval)
 
