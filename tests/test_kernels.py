@@ -46,8 +46,8 @@ def test_dense_contenders_include_the_true_best(random, n_queries, n_candidates,
     points = with_copies(random, random.normal(size=(n_queries + n_candidates, 8)))
     queries, candidates = points[:n_queries], points[n_queries:]
     tags, barred = (np.maximum(0, random.integers(-20, 40, n)) for n in (n_candidates, n_queries))
-    floors, bars = np.full(n_queries, -2), (np.arange(n_queries), barred)
-    found = Pairs.joined(contenders(queries, floors, candidates, tags, bars, k))
+    floors, bars = np.full(n_queries, -2), SparseRows(np.ones(n_queries), barred, barred)
+    found = Pairs.joined(contenders(queries, floors, bars, candidates, tags, k))
     found = found.best(k, 1e9, tags if one_per_tag else None)
 
     expected, offered = [], [set() for _ in queries]
@@ -62,8 +62,8 @@ def test_dense_contenders_include_the_true_best(random, n_queries, n_candidates,
 
 def test_dense_blocks_larger_than_one_product_keep_their_row_numbers():
     points = brute_force.unit(np.random.default_rng(0).normal(size=(3000, 16)))
-    nothing = np.zeros(0, dtype=int)
-    parts = list(contenders(points, np.full(3000, -2), points, np.arange(3000), (nothing, nothing), 1))
+    no_bars = sparse(np.zeros((3000, 1)))
+    parts = list(contenders(points, np.full(3000, -2), no_bars, points, np.arange(3000), 1))
     best = Pairs.joined(parts).best(1, 1e9)
     assert len(parts) > 1
     assert best.rows.tolist() == best.columns.tolist() == list(range(3000))

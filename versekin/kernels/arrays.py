@@ -38,6 +38,13 @@ def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
 
 
+def positions_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
+    """The ascending positions at which each distinct value stands."""
+    order = np.argsort(values, kind="stable")
+    distinct, starts = np.unique(values[order], return_index=True)
+    return dict(zip(distinct.tolist(), np.split(order, starts[1:])))
+
+
 class SparseRows:
     """Sparse vectors laid end to end: row ``i`` holds ``lengths[i]`` slots and their weights."""
 

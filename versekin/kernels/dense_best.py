@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from versekin.kernels.arrays import chunks, spans
+from versekin.kernels.arrays import SparseRows, chunks, spans
 from versekin.kernels.pairs import Pairs, distinct
 
 _PRODUCTS_AT_ONCE = 2**22
@@ -16,21 +16,21 @@ _FLOAT32_SLACK = 1e-4
 def contenders(
     queries: np.ndarray,
     floors: np.ndarray,
+    barred: SparseRows,
     candidates: np.ndarray,
     tags: np.ndarray,
-    barred: tuple[np.ndarray, np.ndarray],
     count: int,
 ) -> Iterator[Pairs]:
     """Yield, for some queries at a time, the few pairs that may be among a query's ``count`` best.
 
     They include its best under ``count`` different tags, but nothing clearly below its floor.
-    ``barred`` pairs query rows, in ascending order, with tags that they must not be offered.
+    The slots of a query's row in ``barred`` are tags that it must not be offered.
     Single precision finds these pairs, and their products are then taken in double precision.
     """
     by_tag = np.argsort(tags)
     tags, rough_candidates = tags[by_tag], candidates.astype(np.float32)[by_tag]
     band_starts = np.unique(np.searchsorted(tags, tags[:: max(1, len(tags) // (3 * count))]))
-    barred_rows, barred_tags = barred
+    barred_rows, barred_tags = barred.owners(), barred.slots
     barred_starts = np.searchsorted(tags, barred_tags)
     barred_lengths = np.searchsorted(tags, barred_tags, side="right") - barred_starts
 

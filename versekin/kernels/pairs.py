@@ -28,6 +28,10 @@ class Pairs(NamedTuple):
         """The same pairs as the right block sees them."""
         return self._replace(rows=self.columns, columns=self.rows)
 
+    def renumbered(self, rows: np.ndarray, columns: np.ndarray) -> Pairs:
+        """Pairs found among some rows and columns, in the numbering of the whole blocks."""
+        return self._replace(rows=rows[self.rows], columns=columns[self.columns])
+
     def best(self, count: int, steps: float, groups: np.ndarray | None = None) -> Pairs:
         """Each row's ``count`` best pairs: by cosine in ``steps``, then by the lower column.
 
@@ -40,8 +44,13 @@ class Pairs(NamedTuple):
         if groups is not None:
             _, firsts = np.unique(_one_key(self.rows, groups[self.columns])[order], return_index=True)
             order = order[np.sort(firsts)]
-        rows = self.rows[order]
-        return self.select(order[rows != np.append(np.full(count, -1), rows)[: len(rows)]])
+        ranked = self.select(order)
+        return ranked.select(ranked.places() < count)
+
+    def places(self) -> np.ndarray:
+        """For pairs in row order, each one's place among those of its row, from 0."""
+        sizes = np.bincount(self.rows)
+        return np.arange(len(self.rows)) - (sizes.cumsum() - sizes)[self.rows]
 
 
 def distinct(values: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:

@@ -14,17 +14,23 @@ from pyspark.sql import functions as F
 
 from versekin.defaults import LIST_LENGTH
 from versekin.functions.scores import COSINE_STEPS
-from versekin.kernels.arrays import to_matrix
+from versekin.kernels.arrays import SparseRows, positions_by_value, to_matrix
 from versekin.kernels.dense_best import contenders
 from versekin.kernels.pairs import Pairs
 from versekin.operators import tiles
 from versekin.operators.ordering import closest_first, top_k
 from versekin.operators.shuffles import cores, lookup
+from versekin.sources.workspace import checkpoint, checkpoint_counted
 
 BLOCK_ROWS = 32768
 NO_FLOOR = -2.0
 
 
+def untagged(queries: DataFrame) -> DataFrame:
+    """The rows as queries that bar no tag of their own."""
+    return queries.withColumn("tag", F.lit(None).cast("bigint"))
+
+
 @dataclass(frozen=True)
 class DenseScan:
     """What a search over (id, tag, vector) rows returns. Vectors have length 1 or 0.
@@ -42,9 +48,21 @@ class DenseScan:
         self, queries: DataFrame, candidates: DataFrame, n_queries: int, n_candidates: int
     ) -> DataFrame:
         """Each query's ranked list from all the candidates."""
-        sides = (side.withColumn("bucket", F.lit(0)) for side in (queries, candidates))
+        sides = (s.selectExpr("0 AS bucket", "id", "tag", "vector") for s in (queries, candidates))
         return self.rank(self.run(*sides, [n_queries], [n_candidates]))
 
+    def completed(
+        self, lists: DataFrame, queries: DataFrame, candidates: DataFrame, n_candidates: int
+    ) -> DataFrame:
+        """The lists, with those that are short or missing redone from all the candidates."""
+        lists = checkpoint(lists)
+        full = lists.where(F.col("rank") == self.k).select("id")
+        short, n_short = checkpoint_counted(queries.join(full, "id", "left_anti"))
+        if not n_short:
+            return lists
+        redone = self.everywhere(short, candidates, n_short, n_candidates)
+        return lists.join(full, "id", "left_semi").unionByName(redone)
+
     def run(
         self,
         queries: DataFrame,
@@ -52,16 +70,16 @@ class DenseScan:
         query_counts: Sequence[int],
         candidate_counts: Sequence[int],
     ) -> DataFrame:
-        """Compare the rows of equal ``bucket``, given both sides' row counts by bucket.
-
-        The result has up to ``k`` rows (id, similar_id, cosine, tag) per query and tile. Queries
-        may carry a ``floor``: a cosine at which they already have enough matches.
-        """
+        """Compare the rows of equal ``bucket``, given both sides' row counts by bucket."""
         grid = tiles.Grid.sized(query_counts, candidate_counts, self.block_rows, cores(queries))
         return self.run_on(grid, queries, candidates)
 
     def run_on(self, grid: tiles.Grid, queries: DataFrame, candidates: DataFrame) -> DataFrame:
-        """The same, on a grid that the caller has laid out."""
+        """Up to ``k`` rows (id, similar_id, cosine, tag) per query and tile of the grid.
+
+        Queries may carry a ``floor``, a cosine at which they already have enough matches, and
+        ``cells``, which restricts them to the candidates whose ``cell`` it lists.
+        """
         schema = f"{tiles.match_schema(queries, candidates)}, tag bigint"
         if "floor" not in queries.columns:
             queries = queries.withColumn("floor", F.lit(NO_FLOOR))
@@ -80,9 +98,10 @@ class DenseScan:
 
     def _bars(self, grid: tiles.Grid, candidates: DataFrame) -> DataFrame:
         """Send each bar only to the tiles that hold its tag; a query's bars are never gathered."""
-        homes = candidates.withColumn("home", grid.right_block()).drop("similar_id", "vector")
+        homes = candidates.withColumn("home", grid.right_block())
+        homes = homes.drop("similar_id", "vector", "cell").distinct()
         placement = {"tile": grid.tile_for(F.col("home")), "side": F.lit(tiles.BARRED)}
-        return lookup(self.barred, homes.distinct(), ["tag"]).withColumns(placement).drop("home")
+        return lookup(self.barred, homes, ["tag"]).withColumns(placement).drop("home")
 
 
 def _search_tile(tile: pa.Table, k: int, one_per_tag: bool) -> Iterator[pa.Table]:
@@ -90,19 +109,41 @@ def _search_tile(tile: pa.Table, k: int, one_per_tag: bool) -> Iterator[pa.Table
     candidates = tiles.side_of(tile, tiles.RIGHT, "similar_id")
     if not len(queries) or not len(candidates):
         return
-    bars = pa.concat_tables([queries, tiles.side_of(tile, tiles.BARRED, "id")])
-    bars = pa.table({"row": pc.index_in(bars["id"], queries["id"]), "tag": bars["tag"]})
-    bars = bars.drop_null().sort_by("row")
-    tags = candidates["tag"].to_numpy()
-    found = contenders(
-        to_matrix(queries["vector"]),
-        queries["floor"].to_numpy(),
-        to_matrix(candidates["vector"]),
-        tags,
-        (bars["row"].to_numpy().astype(np.int64), bars["tag"].to_numpy()),
-        k,
-    )
+    asking, offered = to_matrix(queries["vector"]), to_matrix(candidates["vector"])
+    floors, tags = queries["floor"].to_numpy().copy(), candidates["tag"].to_numpy()
+    barred = _barred_tags(queries, tiles.side_of(tile, tiles.BARRED, "id"))
     groups = np.unique(tags, return_inverse=True)[1] if one_per_tag else None
-    best = Pairs.joined(pairs.best(k, COSINE_STEPS, groups) for pairs in found)
-    matches = tiles.matches(best, queries["id"], candidates["similar_id"])
-    yield matches.append_column("tag", [tags[best.columns]])
+
+    found = []
+    for rows, columns in _meetings(queries, candidates):
+        sides = asking[rows], floors[rows], barred.take(rows), offered[columns], tags[columns]
+        for pairs in contenders(*sides, k):
+            best = pairs.renumbered(rows, columns).best(k, COSINE_STEPS, groups)
+            last = best.select(best.places() == k - 1)
+            floors[last.rows] = np.maximum(floors[last.rows], last.cosines)
+            found.append(best)
+    if found:
+        best = Pairs.joined(found).best(k, COSINE_STEPS, groups)
+        matches = tiles.matches(best, queries["id"], candidates["similar_id"])
+        yield matches.append_column("tag", [tags[best.columns]])
+
+
+def _barred_tags(queries: pa.Table, bars: pa.Table) -> SparseRows:
+    """For each query, its own tag and those of its bars."""
+    bars = pa.concat_tables([queries, bars])
+    bars = pa.table({"row": pc.index_in(bars["id"], queries["id"]), "tag": bars["tag"]})
+    rows, tags = (column.to_numpy() for column in bars.drop_null().sort_by("row").columns)
+    return SparseRows(np.bincount(rows, minlength=len(queries)), tags, np.ones(len(tags)))
+
+
+def _meetings(queries: pa.Table, candidates: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The query rows and candidate rows to compare: those of each cell, or else all of them."""
+    if "cells" not in queries.column_names:
+        return [(np.arange(len(queries)), np.arange(len(candidates)))]
+    visits = SparseRows.from_arrow(queries["cells"])
+    visitors, members = visits.owners(), positions_by_value(candidates["cell"].to_numpy())
+    return [
+        (visitors[entries], members[cell])
+        for cell, entries in positions_by_value(visits.slots).items()
+        if cell in members
+    ]

@@ -18,12 +18,11 @@ from versekin.defaults import SEED
 from versekin.functions.vectors import constant_array
 from versekin.kernels import kmeans
 from versekin.kernels.arrays import to_lists, to_matrix, unit_rows
-from versekin.operators.dense_scan import DenseScan
-from versekin.operators.sampling import draw_sample
+from versekin.operators.dense_scan import DenseScan, untagged
 from versekin.operators.shuffles import broadcast_if_small, lookup
 from versekin.operators.tiles import Grid, block_of
 from versekin.operators.totals import by_number
-from versekin.operators.vector_index import TRIAL_QUERIES, VectorIndex
+from versekin.operators.vector_index import TRIAL_QUERIES, VectorIndex, true_matches
 from versekin.sources.tables import read_table, write_table
 from versekin.sources.workspace import checkpoint, checkpoint_counted
 
@@ -51,21 +50,21 @@ class LayeredIndex:
         """Group ``count`` rows into cells, and each cell's rows around that cell's own leaves."""
         cells = VectorIndex.build(vectors, count, cell_rows=math.isqrt(count * leaf_rows))
         leaves = checkpoint(_fit_leaves(cells, leaf_rows))
-        (n_leaves,) = by_number(leaves, "bucket", len(cells.centres), F.count("*"))
+        (n_leaves,) = by_number(leaves, "cell", len(cells.centres), F.count("*")).astype(np.int64)
+        sides = (s.withColumnRenamed("cell", "bucket") for s in (untagged(cells.members), leaves))
         scan = DenseScan(k=1)
-        homes = scan.rank(scan.run(_untagged(cells.members), leaves, cells.sizes, n_leaves))
+        homes = scan.rank(scan.run(*sides, cells.sizes, n_leaves))
         members = checkpoint(vectors.join(homes.selectExpr("id", "similar_id AS bucket"), "id"))
         directory = VectorIndex(leaves, cells.centres, n_leaves, np.full(len(n_leaves), np.pi))
         return cls(members, directory, count)
 
     def calibrated(self, scan: DenseScan, recall: float) -> LayeredIndex:
         """Probe the fewest leaves and cells that together give trial members this recall."""
-        trial = draw_sample(self.members, "id", TRIAL_QUERIES, count=self.count)
-        found = scan.everywhere(trial, self.members, TRIAL_QUERIES, self.count).where("cosine != 0")
+        trial, found = true_matches(self.members, self.count, scan)
         homes = self.members.selectExpr("id AS similar_id", "bucket AS leaf")
         needed = homes.join(F.broadcast(found), "similar_id").selectExpr("id", "leaf AS similar_id")
         ranked = DenseScan(_LEAVES_RANKED_IN_TRIAL).everywhere(
-            _untagged(trial), self.directory.members, TRIAL_QUERIES, self.directory.count
+            untagged(trial), self.directory.members, TRIAL_QUERIES, self.directory.count
         )
         needed = needed.join(ranked, ["id", "similar_id"], "left")
         needed = checkpoint(needed.fillna(self.directory.count, "rank"))
@@ -77,15 +76,10 @@ class LayeredIndex:
     def approximate(self, queries: DataFrame, scan: DenseScan) -> DataFrame:
         """Each query's best matches in its nearest leaves. Short lists are completed exactly."""
         queries = checkpoint(queries.select("id", "tag", "vector"))
-        leaves = self.directory.approximate(_untagged(queries), DenseScan(self.probes))
+        leaves = self.directory.approximate(untagged(queries), DenseScan(self.probes))
         visits, n_visits = checkpoint_counted(leaves.selectExpr("id", "similar_id AS bucket"))
-        lists = checkpoint(scan.rank(self._visit(queries, visits, n_visits, scan)))
-        full = lists.where(F.col("rank") == scan.k).select("id")
-        short, n_short = checkpoint_counted(queries.join(full, "id", "left_anti"))
-        if not n_short:
-            return lists
-        completed = scan.everywhere(short, self.members, n_short, self.count)
-        return lists.join(full, "id", "left_semi").unionByName(completed)
+        lists = scan.rank(self._visit(queries, visits, n_visits, scan))
+        return scan.completed(lists, queries, self.members, self.count)
 
     def save(self, folder: str) -> None:
         """Write the directory, and the members in leaf order."""
@@ -122,7 +116,7 @@ class LayeredIndex:
 
 
 def _fit_leaves(cells: VectorIndex, leaf_rows: int) -> DataFrame:
-    """The leaves as (bucket, id, vector, tag), by k-means on a thin sample of each cell.
+    """The leaves as (cell, id, vector, tag), by k-means on a thin sample of each cell.
 
     A cell that needs more leaves than one task can fit is dealt out to several.
     """
@@ -132,22 +126,18 @@ def _fit_leaves(cells: VectorIndex, leaf_rows: int) -> DataFrame:
         sample, wanted = sample.sort_by("id"), math.ceil(len(sample) * thinning / leaf_rows)
         centres = kmeans.starting_centres(to_matrix(sample["vector"]), wanted, SEED)
         # Borrowing the ids of members makes those of the leaves unique across tasks.
-        named = sample.select(["bucket", "id"])[: len(centres)]
+        named = sample.select(["cell", "id"])[: len(centres)]
         return named.append_column("vector", to_lists(unit_rows(centres).astype(np.float32)))
 
     # Each cell's first member is always drawn, so that no cell is left without a leaf.
-    firsts = cells.members.groupBy("bucket").agg(F.min("id").alias("first_id"))
+    firsts = cells.members.groupBy("cell").agg(F.min("id").alias("first_id"))
     lot = F.pmod(F.xxhash64(F.lit(SEED), "id"), F.lit(thinning))
     shares = constant_array(cells.sizes // (leaf_rows * _MAX_LEAVES_PER_TASK) + 1, "bigint")
     leaves = (
-        cells.members.join(F.broadcast(firsts), "bucket")
+        cells.members.join(F.broadcast(firsts), "cell")
         .where((lot == 0) | (F.col("id") == F.col("first_id")))
-        .withColumn("share", block_of("id", shares[F.col("bucket")]))
-        .groupBy("bucket", "share")
-        .applyInArrow(fit, "bucket int, id bigint, vector array<float>")
+        .withColumn("share", block_of("id", shares[F.col("cell")]))
+        .groupBy("cell", "share")
+        .applyInArrow(fit, "cell int, id bigint, vector array<float>")
     )
     return leaves.withColumn("tag", F.col("id"))
-
-
-def _untagged(queries: DataFrame) -> DataFrame:
-    return queries.withColumn("tag", F.lit(None).cast("bigint"))

@@ -48,7 +48,9 @@ def with_cosines(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     """Add the ``cosine`` of each (song_id, similar_id); it is null if either has no vector."""
     own = vectors.select("song_id", F.col("vector").alias("own"))
     other = vectors.select(F.col("song_id").alias("similar_id"), F.col("vector").alias("other"))
-    both = lookup(lookup(pairs, own, ["song_id"], "left"), other, ["similar_id"], "left")
+    # Spark sizes an array as one element, and would broadcast far more than it believes.
+    both = lookup(pairs, own.hint("merge"), ["song_id"], "left")
+    both = lookup(both, other.hint("merge"), ["similar_id"], "left")
     return both.select(*pairs.columns, dot("own", "other").alias("cosine"))
 
 

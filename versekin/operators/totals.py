@@ -1,9 +1,10 @@
-"""Reducing a whole table to a result of fixed size."""
+"""Totals over whole tables, combined within each task before anything is shuffled."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,13 @@ _MIN_STRIP, _MAX_STRIP = 2**9, 2**16
 _SCHEMA = "strip int, places binary, amounts binary"
 
 
+def add_up(facts: Iterable[DataFrame], *key: str) -> DataFrame:
+    """Sum the other columns of several tables by key, in one shuffle. Absent counts are 0."""
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), facts)
+    counts = [name for name in rows.columns if name not in key]
+    return rows.groupBy(*key).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
+
+
 def summary_rows(rows: DataFrame, summaries: Iterable[Mapping[str, Column]]) -> DataFrame:
     """One row per mapping of column names to aggregates, all from one pass, even over no rows."""
     structs = (F.struct(*(value.alias(name) for name, value in row.items())) for row in summaries)
@@ -54,8 +62,8 @@ def sum_over_rows(
             np.add.at(total, places, amounts)
         yield _pack(strip, total)
 
-    partial = rows.coalesce(4 * cores(rows)).mapInArrow(add_rows, _SCHEMA)
-    strips = partial.repartitionById(min(cores(rows), size // width + 1), "strip")
+    per_task = rows.coalesce(4 * cores(rows)).mapInArrow(add_rows, _SCHEMA)
+    strips = per_task.repartitionById(min(cores(rows), size // width + 1), "strip")
     merged = strips.groupBy("strip").applyInArrow(add_strips, _SCHEMA)
     result = np.zeros(size)
     for strip, places, amounts in _unpack(merged.toArrow().to_batches()):

@@ -1,4 +1,4 @@
-"""Dense vectors grouped into cells around k-means centres, so that a query can skip most of them."""
+"""Dense vectors grouped into cells around k-means centres, so that a query can skip most."""
 
 from __future__ import annotations
 
@@ -6,20 +6,24 @@ import logging
 import math
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from versekin.defaults import SEED
+from versekin.functions.vectors import constant_array
 from versekin.kernels.arrays import chunks, to_lists, to_matrix, unit_rows
-from versekin.kernels.kmeans import nearest_centre
+from versekin.kernels.kmeans import nearest_centre, starting_centres
 from versekin.operators.codebooks import Codebooks
 from versekin.operators.dense_scan import NO_FLOOR, DenseScan
 from versekin.operators.sampling import draw_sample
+from versekin.operators.shuffles import cores
 from versekin.operators.totals import by_number
 from versekin.sources.tables import read_table, write_table
-from versekin.sources.workspace import checkpoint, checkpoint_counted
+from versekin.sources.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -28,13 +32,17 @@ MAX_CELLS = 16384
 CELL_ROWS = 100
 TRIAL_QUERIES = 1000
 
-_FIRST_PROBES = 4
+# With more probes than this, a first look at the nearest cell saves more than it costs.
+_FEW_PROBES = 16
 _BOUND_SLACK = 1e-5
 
+# Marks the cells to visit, given queries' cosines to all centres and their floors.
+Choice = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``members`` holds (id, tag, vector) and the cell as ``bucket``.
+    """``members`` holds (id, tag, vector, cell). Similar cells have numbers close together.
 
     Each cell has a unit centre, a size and a radius: the widest angle to any of its members.
     An approximate search visits the ``probes`` cells whose centres are nearest to the query.
@@ -52,20 +60,22 @@ class VectorIndex:
     @classmethod
     def build(cls, vectors: DataFrame, count: int, cell_rows: int = CELL_ROWS) -> VectorIndex:
         """Group ``count`` rows into cells of about ``cell_rows``; large tables get larger cells."""
-        n_cells = min(count // cell_rows, 4 * math.isqrt(count), MAX_CELLS)
-        start = Codebooks.start(vectors, count, max(1, n_cells))
-        centres = unit_rows(start.improve(vectors)[0].centres[0])
+        n_cells = max(1, min(count // cell_rows, 4 * math.isqrt(count), MAX_CELLS))
+        fitted, _ = Codebooks.start(vectors, count, n_cells).improve(vectors)
+        centres = unit_rows(fitted.centres[0])
+        regions = nearest_centre(centres, starting_centres(centres, math.isqrt(n_cells), SEED))
+        centres = centres[np.argsort(regions, kind="stable")]
 
-        @F.arrow_udf("bucket int, angle double")
+        @F.arrow_udf("cell int, angle double")
         def place(vector: pa.Array) -> pa.Array:
             points = unit_rows(to_matrix(vector))
             cells = nearest_centre(points, centres).astype(np.int32)
-            angles = _angle((points * centres[cells]).sum(axis=1)) * points.any(axis=1)
-            return pa.StructArray.from_arrays([cells, angles], ["bucket", "angle"])
+            angles = _angle(np.vecdot(points, centres[cells])) * points.any(axis=1)
+            return pa.StructArray.from_arrays([cells, angles], ["cell", "angle"])
 
-        placed = vectors.withColumn("cell", place("vector")).select("id", "tag", "vector", "cell.*")
-        placed = checkpoint(placed)
-        sizes, radii = by_number(placed, "bucket", len(centres), F.count("*"), F.max("angle"))
+        placed = vectors.withColumn("place", place("vector"))
+        placed = checkpoint(placed.select("id", "tag", "vector", "place.*"))
+        sizes, radii = by_number(placed, "cell", len(centres), F.count("*"), F.max("angle"))
         return cls(placed.drop("angle"), centres, sizes.astype(np.int64), radii)
 
     @property
@@ -75,18 +85,16 @@ class VectorIndex:
 
     def calibrated(self, scan: DenseScan, recall: float) -> VectorIndex:
         """Probe the fewest cells that hold this share of the true matches of trial members."""
-        trial = draw_sample(self.members, "id", TRIAL_QUERIES, count=self.count)
-        found = scan.everywhere(trial, self.members, TRIAL_QUERIES, self.count)
-        return self.reaching(trial, found.where("cosine != 0"), recall)
+        return self.reaching(*true_matches(self.members, self.count, scan), recall)
 
     def reaching(self, trial: DataFrame, wanted: DataFrame, recall: float) -> VectorIndex:
         """Probe the fewest cells that take trial queries to this share of (id, similar_id)."""
-        homes = self.members.selectExpr("id AS similar_id", "bucket")
+        homes = self.members.selectExpr("id AS similar_id", "cell")
         needed = homes.join(F.broadcast(wanted.select("id", "similar_id")), "similar_id")
         needed = needed.join(F.broadcast(trial.select("id", "vector")), "id").toArrow()
         if not len(needed):
             return self
-        queries, cells, visits = to_matrix(needed["vector"]), needed["bucket"].to_numpy(), []
+        queries, cells, visits = to_matrix(needed["vector"]), needed["cell"].to_numpy(), []
         for part in chunks(len(queries), 256):
             closeness = queries[part] @ self.centres.T
             visits.extend((closeness >= np.take_along_axis(closeness, cells[part, None], 1)).sum(1))
@@ -96,27 +104,20 @@ class VectorIndex:
 
     def approximate(self, queries: DataFrame, scan: DenseScan) -> DataFrame:
         """Each query's best matches in its nearest cells. Short lists are completed exactly."""
-        first = self.probes if self.probes <= 2 * _FIRST_PROBES else _FIRST_PROBES
-        queries = checkpoint(queries.withColumn("cells", self._nearest_cells(first)))
-        lists = checkpoint(scan.rank(self._visit(queries, scan)))
-        if self.probes > first:
-            probed = self._nearest_cells(self.probes)
-            lists = checkpoint(self._extend(queries, lists, probed, scan))
-            queries = queries.withColumn("cells", F.array_union("cells", probed))
-        full = lists.where(F.col("rank") == scan.k).select("id")
-        short, n_short = checkpoint_counted(queries.join(full, "id", "left_anti"))
-        return self._extend(short, lists, self._reachable_cells(), scan) if n_short else lists
+        if self.probes > _FEW_PROBES:
+            queries = self._with_floors(queries, scan)
+        queries, lists = self._search(queries, partial(_nearest, self.probes), scan)
+        return scan.completed(lists, queries, self.members, self.count)
 
     def exact(self, queries: DataFrame, scan: DenseScan) -> DataFrame:
-        """Each query's true best matches, skipping the cells that cannot hold one."""
-        queries = checkpoint(queries.withColumn("cells", self._nearest_cells(1)))
-        lists = checkpoint(scan.rank(self._visit(queries, scan)))
-        return self._extend(queries, lists, self._reachable_cells(), scan)
+        """Each query's true best matches, from the cells that could beat those of its nearest."""
+        queries = self._with_floors(queries, scan)
+        return self._search(queries, partial(_reachable, self.radii), scan)[1]
 
     def save(self, folder: str) -> None:
         """Write the cells, and the members in cell order so that readers can skip other cells."""
         cells = {
-            "bucket": np.arange(len(self.sizes), dtype=np.int32),
+            "cell": np.arange(len(self.sizes), dtype=np.int32),
             "centre": to_lists(self.centres),
             "size": self.sizes,
             "radius": self.radii,
@@ -124,12 +125,12 @@ class VectorIndex:
         }
         spark = self.members.sparkSession
         write_table(spark.createDataFrame(pa.table(cells)).coalesce(1), folder, self.CELLS_TABLE)
-        write_table(self.members.orderBy("bucket", "id"), folder, self.MEMBERS_TABLE)
+        write_table(self.members.orderBy("cell", "id"), folder, self.MEMBERS_TABLE)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> VectorIndex:
         """Read a saved index."""
-        cells = read_table(spark, folder, cls.CELLS_TABLE).toArrow().sort_by("bucket")
+        cells = read_table(spark, folder, cls.CELLS_TABLE).toArrow().sort_by("cell")
         return cls(
             read_table(spark, folder, cls.MEMBERS_TABLE),
             to_matrix(cells["centre"]),
@@ -138,58 +139,73 @@ class VectorIndex:
             cells["probes"][0].as_py(),
         )
 
-    def _visit(self, queries: DataFrame, scan: DenseScan) -> DataFrame:
-        """Compare each query with the members of the cells in its ``cells`` array."""
-        visits = queries.withColumn("bucket", F.explode("cells")).drop("cells")
-        (counts,) = by_number(visits, "bucket", len(self.centres), F.count("*"))
-        visited = ", ".join(map(str, np.flatnonzero(counts))) or "NULL"
-        members = self.members.where(f"bucket IN ({visited})")
-        return scan.run(visits, members, counts, self.sizes * (counts > 0))
-
-    def _extend(
-        self, queries: DataFrame, lists: DataFrame, cells: Column, scan: DenseScan
-    ) -> DataFrame:
-        """Improve the lists from further cells, which report only what matches a list's last entry."""
-        floors = lists.where(F.col("rank") == scan.k).select("id", F.col("cosine").alias("floor"))
-        further = queries.join(floors, "id", "left").fillna({"floor": NO_FLOOR})
-        further = checkpoint(further.withColumn("cells", F.array_except(cells, "cells")))
-        return scan.rank(lists.drop("rank").unionByName(self._visit(further, scan)))
+    def _with_floors(self, queries: DataFrame, scan: DenseScan) -> DataFrame:
+        """Add the last cosine of a full list from the nearest cell, below which nothing matters."""
+        queries, lists = self._search(queries, partial(_nearest, 1), scan)
+        floors = lists.where(F.col("rank") == scan.k).selectExpr("id", "cosine AS floor")
+        return queries.join(floors, "id", "left").fillna({"floor": NO_FLOOR})
+
+    def _search(
+        self, queries: DataFrame, choose: Choice, scan: DenseScan
+    ) -> tuple[DataFrame, DataFrame]:
+        """The queries, checkpointed, and their lists from the chosen cells.
+
+        Neighbouring cells are packed into one bucket, so a query is shuffled once for all of them.
+        """
+        bucket_rows = min(scan.block_rows // 2, self.count // cores(queries) + 1)
+        starts = self.sizes.cumsum() - self.sizes
+        _, bucket_of = np.unique(starts // bucket_rows, return_inverse=True)
+        floor = F.col("floor") if "floor" in queries.columns else F.lit(NO_FLOOR)
+        route = _route(self.centres, bucket_of, choose, floor)
+        routed = checkpoint(queries.withColumn("route", route))
+
+        buckets = constant_array(bucket_of, "int")
+        visits = routed.withColumn("cells", F.explode("route")).drop("route")
+        visits = visits.withColumn("bucket", buckets[F.col("cells")[0]])
+        calls = visits.select(F.posexplode("cells").alias("place", "cell"))
+        visited, n_first = by_number(
+            calls, "cell", len(bucket_of), F.max(F.lit(1)), F.count_if(F.col("place") == 0)
+        )
+        listed = ", ".join(map(str, np.flatnonzero(visited))) or "NULL"
+        members = self.members.where(f"cell IN ({listed})")
+        members = members.withColumn("bucket", buckets[F.col("cell")])
+        counts = (np.bincount(bucket_of, rows) for rows in (n_first, self.sizes * visited))
+        return routed.select("id", "tag", "vector"), scan.rank(scan.run(visits, members, *counts))
 
-    def _nearest_cells(self, count: int) -> Column:
-        count = min(count, len(self.centres))
 
-        def nearest(closeness: np.ndarray, _: np.ndarray) -> np.ndarray:
-            chosen = np.zeros(closeness.shape, dtype=bool)
-            np.put_along_axis(chosen, np.argpartition(-closeness, count - 1)[:, :count], True, 1)
-            return chosen
+def true_matches(members: DataFrame, count: int, scan: DenseScan) -> tuple[DataFrame, DataFrame]:
+    """A fixed number of members, and their exact lists less the matches of zero vectors."""
+    trial = draw_sample(members.select("id", "tag", "vector"), "id", TRIAL_QUERIES, count=count)
+    return trial, scan.everywhere(trial, members, TRIAL_QUERIES, count).where("cosine != 0")
 
-        return _choose_cells(self.centres, nearest, F.lit(NO_FLOOR))
 
-    def _reachable_cells(self) -> Column:
-        """By the triangle inequality, no member is nearer than its centre less the cell's radius."""
-        radii = self.radii
+def _nearest(count: int, closeness: np.ndarray, _: np.ndarray) -> np.ndarray:
+    count, chosen = min(count, closeness.shape[1]), np.zeros(closeness.shape, dtype=bool)
+    np.put_along_axis(chosen, np.argpartition(-closeness, count - 1)[:, :count], True, axis=1)
+    return chosen
 
-        def reachable(closeness: np.ndarray, floors: np.ndarray) -> np.ndarray:
-            best = np.cos(np.clip(_angle(closeness) - radii, 0, np.pi / 2))
-            return best + _BOUND_SLACK >= floors[:, None]
 
-        return _choose_cells(self.centres, reachable, F.col("floor"))
+def _reachable(radii: np.ndarray, closeness: np.ndarray, floors: np.ndarray) -> np.ndarray:
+    """By the triangle inequality, no member is nearer than its centre less the cell's radius."""
+    best = np.cos(np.clip(_angle(closeness) - radii, 0, np.pi / 2))
+    return best + _BOUND_SLACK >= floors[:, None]
 
 
-def _choose_cells(
-    centres: np.ndarray, choose: Callable[[np.ndarray, np.ndarray], np.ndarray], floor: Column
-) -> Column:
-    """The cells that ``choose(cosines to the centres, floors)`` marks for each ``vector``."""
+def _route(centres: np.ndarray, bucket_of: np.ndarray, choose: Choice, floor: Column) -> Column:
+    """The cells chosen for each ``vector``, as one array for every bucket that has any."""
 
-    @F.arrow_udf("array<int>")
-    def cells(vector: pa.Array, floors: pa.Array) -> pa.Array:
-        points, numbers, lists = to_matrix(vector), np.arange(len(centres), dtype=np.int32), []
+    @F.arrow_udf("array<array<int>>")
+    def route(vector: pa.Array, floors: pa.Array) -> pa.Array:
+        points, routes = unit_rows(to_matrix(vector)), []
         for part in chunks(len(points), 256):
-            chosen = choose(unit_rows(points[part]) @ centres.T, floors.to_numpy()[part])
-            lists.append(to_lists(np.broadcast_to(numbers, chosen.shape), chosen))
-        return pa.concat_arrays(lists)
-
-    return cells("vector", floor)
+            rows, cells = choose(points[part] @ centres.T, floors.to_numpy()[part]).nonzero()
+            stops = np.flatnonzero(np.diff(rows * len(centres) + bucket_of[cells], prepend=-1))
+            visits = pa.ListArray.from_arrays(np.append(stops, len(cells)), cells.astype(np.int32))
+            row_starts = np.searchsorted(rows[stops], np.arange(len(points[part]) + 1))
+            routes.append(pa.ListArray.from_arrays(row_starts, visits))
+        return pa.concat_arrays(routes)
+
+    return route("vector", floor)
 
 
 def _angle(cosines: np.ndarray) -> np.ndarray:

@@ -17,7 +17,7 @@ from versekin.operators.graph import nodes_of
 from versekin.operators.ordering import closest_first, rank_within
 from versekin.operators.recommender import Recommender, live_lists, with_cosines
 from versekin.operators.shuffles import lookup
-from versekin.operators.totals import summary_rows
+from versekin.operators.totals import add_up, summary_rows
 from versekin.sources.releases import Published
 from versekin.sources.tables import (
     NEIGHBOURS,
@@ -123,20 +123,14 @@ def neighbour_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the songs that the stored lists recommend everywhere, and those they never recommend."""
     tables = Recommender.load(spark, data_dir)
     links = tables.neighbours
-    returned = links.selectExpr("similar_id AS song_id", "song_id AS similar_id", "true AS mutual")
-    outgoing = (
-        links.join(returned, ["song_id", "similar_id"], "left")
-        .groupBy("song_id")
-        .agg(F.count("*").alias("out_degree"), F.count("mutual").alias("n_mutual"))
-    )
+    returned = links.selectExpr("similar_id AS song_id", "song_id AS similar_id", "1 AS n_mutual")
+    outgoing = links.join(returned, ["song_id", "similar_id"], "left")
+    outgoing = outgoing.selectExpr("song_id", "1 AS out_degree", "n_mutual")
     incoming = links.groupBy(F.col("similar_id").alias("song_id")).agg(
         F.count("*").alias("in_degree"), F.count_distinct("artist").alias("n_artists")
     )
-    facts = tables.vectors.select("song_id")
-    for counts in (outgoing, incoming):
-        facts = facts.unionByName(counts, allowMissingColumns=True)
-    measures = ["out_degree", "in_degree", "n_mutual", "n_artists"]
-    return facts.groupBy("song_id").agg(*(F.max(name).alias(name) for name in measures)).fillna(0)
+    degrees = add_up([tables.vectors.select("song_id"), outgoing, incoming], "song_id")
+    return degrees.select("song_id", "out_degree", "in_degree", "n_mutual", "n_artists")
 
 
 def artist_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,12 +140,13 @@ def artist_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Recommender.load(spark, data_dir)
     requests = distinct_requests(read_table(spark, data_dir, REQUESTS), "display_name")
-    demand = resolve(requests.groupBy("display_name").agg(F.count("*").alias("n")), tables.vectors)
-    asked = demand.selectExpr("artist", "n AS n_requests", "0L AS n_shown", "0L AS n_self")
-    shown = lookup(tables.neighbours, demand.select(*NAME_COLUMNS, "n"), NAME_COLUMNS).selectExpr(
-        "similar_artist", "0L", "n", "if(artist = similar_artist, n, 0)"
+    demand = resolve(requests.groupBy("display_name").count(), tables.vectors)
+    asked = demand.selectExpr("artist", "count AS n_requests")
+    shown = lookup(tables.neighbours, demand, NAME_COLUMNS).selectExpr(
+        "similar_artist AS artist",
+        "count AS n_shown",
+        "if(artist = similar_artist, count, 0) AS n_self",
     )
-    sums = (F.sum(name).alias(name) for name in asked.columns[1:])
-    artists = checkpoint(asked.union(shown).groupBy("artist").agg(*sums))
+    artists = checkpoint(add_up([asked, shown], "artist"))
     all_shown = artists.agg(F.sum("n_shown")).first()[0] or 0
     return artists.withColumn("shown_share", F.try_divide("n_shown", F.lit(all_shown)))

@@ -9,7 +9,7 @@ from versekin.defaults import LIST_LENGTH
 from versekin.functions.names import display_name
 from versekin.functions.scores import reported
 from versekin.operators.catalog import label_similar, requested_songs, resolve
-from versekin.operators.dense_scan import DenseScan
+from versekin.operators.dense_scan import DenseScan, untagged
 from versekin.operators.dense_search import nearest
 from versekin.operators.diversity import diversify
 from versekin.operators.profiles import dimensions_of, unit_profiles
@@ -58,8 +58,7 @@ def visitor_recommend(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGT
     picks = lookup(checkpoint(picks), catalog, ["id"])
     tastes = unit_profiles(picks, "visitor_id", dimensions_of(vectors))
     already_known = picks.select(F.col("visitor_id").alias("id"), "tag")
-    queries = tastes.withColumn("tag", F.lit(None).cast("bigint"))
-    return nearest(queries, catalog, DenseScan(k, barred=already_known)).select(
+    return nearest(untagged(tastes), catalog, DenseScan(k, barred=already_known)).select(
         F.col("id").alias("visitor_id"), "rank", "similar_id", reported("cosine").alias("cosine")
     )
 

@@ -23,6 +23,7 @@ from versekin.operators.corpus import clean_songs, prepare_corpus
 from versekin.operators.shuffles import broadcast_if_small, spread
 from versekin.operators.sparse_search import SparseSearch
 from versekin.operators.tfidf import EVERY_TEXT, HashedModel, count_terms
+from versekin.operators.totals import add_up
 from versekin.sources.csv_files import OK, split_records
 from versekin.sources.releases import Published, new_release
 from versekin.sources.tables import (
@@ -47,8 +48,7 @@ def _newest_lyrics(records: DataFrame) -> DataFrame:
 
 
 def _net_counts(counts: DataFrame) -> DataFrame:
-    summed = counts.groupBy("term").agg(F.sum("total").alias("total"), F.sum("df").alias("df"))
-    return summed.where("total != 0 OR df != 0")
+    return add_up([counts], "term").where("total != 0 OR df != 0")
 
 
 CORPUS = SinkTable("corpus", VERSION_SCHEMA, ("song_id",), newest)

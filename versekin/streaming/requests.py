@@ -14,6 +14,7 @@ from versekin.operators.catalog import name_catalog
 from versekin.operators.ordering import top_k
 from versekin.operators.recommender import LIVE, PRECOMPUTED, UNKNOWN, Recommender, route
 from versekin.operators.shuffles import broadcast_if_small, lookup
+from versekin.operators.totals import add_up
 from versekin.operators.visits import SESSION_GAP, sessions_of
 from versekin.sources.tables import REQUESTS, read_vectors
 from versekin.sources.workspace import checkpoint, checkpoint_counted, new_folder
@@ -87,9 +88,9 @@ def start_trending(
         seen = LISTENERS.read(spark, folder, before=batch_id).where(in_span)
         newcomers = picks.dropna().join(seen, [*key, "visitor_id"], "left_anti")
         LISTENERS.merge(newcomers, folder, batch_id)
-        gains = picks.selectExpr(*key, "count AS n_requests", "0L AS n_visitors")
-        gains = DEMAND.combine(gains.union(newcomers.selectExpr(*key, "0L", "1L")))
-        DEMAND.merge(gains, folder, batch_id)
+        asked = picks.selectExpr(*key, "count AS n_requests")
+        joined = newcomers.selectExpr(*key, "1 AS n_visitors")
+        DEMAND.merge(add_up([asked, joined], *key), folder, batch_id)
 
         risen = DEMAND.read(spark, folder).where(in_span).join(picks.select(key).distinct(), key)
         charted = CHART.read(spark, folder, before=batch_id).where(in_span).select(risen.columns)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from versekin.operators.ordering import top_k
+from versekin.operators.totals import add_up
 from versekin.sources import files
 
 SEED_BATCH = -1
@@ -71,11 +72,8 @@ class SinkTable:
 
 def summed(name: str, key: Mapping[str, str], *counts: str) -> SinkTable:
     """A table of counts that add up, by the given key columns and their types."""
-
-    def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*key).agg(*(F.sum(count).alias(count) for count in counts))
-
-    return SinkTable(name, _schema({**key, **dict.fromkeys(counts, "bigint")}), tuple(key), combine)
+    schema = _schema({**key, **dict.fromkeys(counts, "bigint")})
+    return SinkTable(name, schema, tuple(key), lambda rows: add_up([rows], *key))
 
 
 def latest_wins(name: str, key: Mapping[str, str], values: str) -> SinkTable:
