@@ -31,7 +31,9 @@ def terms(data_dir: str, texts: pd.Series) -> list[Counter]:
     return [Counter(word for word in found if word not in stop_words) for found in words]
 
 
-def term_matrix(data_dir: str, texts: pd.Series, fitted_on: pd.Series | None = None) -> pd.DataFrame:
+def term_matrix(
+    data_dir: str, texts: pd.Series, fitted_on: pd.Series | None = None
+) -> pd.DataFrame:
     """Sublinear TF-IDF over the 5,000 commonest terms, one unit row per text."""
     fitted = terms(data_dir, texts if fitted_on is None else fitted_on)
     totals = Counter(term for counts in fitted for term in counts.elements())
@@ -75,13 +77,18 @@ def best_matches(cosines: np.ndarray, allowed: np.ndarray, k: int, steps: float
     return [entry for entry in ranked if allowed[entry[:2]]]
 
 
+def recall(found: list, wanted: list) -> float:
+    """The share of the wanted list entries that were found, at whatever rank."""
+    return len({entry[:2] for entry in found} & {entry[:2] for entry in wanted}) / len(wanted)
+
+
 def csv_records(body: str) -> list[tuple]:
     """(record_no, artist, song, text, status) by the standard library's CSV reader."""
     csv.field_size_limit(2**30)
-    lines = [line for line in csv.reader(io.StringIO(body.removeprefix("\ufeff"), newline="")) if line]
+    lines = list(filter(None, csv.reader(io.StringIO(body.removeprefix("﻿"), newline=""))))
     records = []
     for number, line in enumerate(lines[1:], 1):
-        fields = {name: value for name, value in zip(lines[0], line) if value not in MISSING_MARKERS}
+        fields = {name: text for name, text in zip(lines[0], line) if text not in MISSING_MARKERS}
         values = [fields.get(name) for name in ("artist", "song", "text")]
         if len(line) > len(lines[0]):
             records.append((number, None, None, None, "malformed"))

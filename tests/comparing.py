@@ -20,12 +20,17 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 
 def assert_same_rows(found: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """Equal columns, types and rows, in any order. Decimals may differ by one in the ninth place."""
+    """Equal columns, types and rows, in any order. Decimals may differ in the ninth place."""
     found, expected = _comparable(found), _comparable(expected)
     assert found.schema == expected.schema
     pd.testing.assert_frame_equal(found.to_pandas(), expected.to_pandas(), rtol=0, atol=1e-9)
 
 
+def entries(lists: DataFrame) -> list:
+    """Search results as (id, similar_id, rank), in list order."""
+    return sorted(lists.select("id", "similar_id", "rank").collect(), key=lambda row: row[::2])
+
+
 def _comparable(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     types = [pa.timestamp("us") if pa.types.is_timestamp(t) else t for t in table.schema.types]

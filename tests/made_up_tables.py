@@ -108,7 +108,7 @@ def write(folder: Path, tables: dict[str, list[tuple]]) -> str:
 
 
 def awkward() -> dict[str, list[tuple]]:
-    """Tables in which one text, name, vector, visitor and edited song each hold a third of the rows."""
+    """Tables in which one text, name, vector, visitor and edited song hold a third of the rows."""
     dice = random.Random(7)
     songs = _songs(dice)
     vectors = _vectors(dice, songs)
@@ -174,7 +174,7 @@ def _neighbours(dice: random.Random, vectors: list[tuple]) -> list[tuple]:
 
 def _requests(dice: random.Random, vectors: list[tuple]) -> list[tuple]:
     names = [f"{row[1]} - {row[2]}" for row in vectors]
-    names += [None, "", "THE BAND - HIT", "Artst 3 - Song 1", "\U0001f3b6 - wave", "Nobody - Nothing"]
+    names += [None, "", "THE BAND - HIT", "Artst 3 - Song 1", "\U0001f3b6 - wave", "No - Body"]
     picks = [
         (
             dice.choice([None, *[1] * 10, *range(2, 22)]),

@@ -31,9 +31,10 @@ def test_from_a_csv_file_to_recommendations(run, tmp_path):
     status, output = run("train", tmp_path / "lyrics.csv", models, "--whole-texts")
     assert status == 0 and "n_cleaned=3" in output and "n_vectorised=3" in output
 
-    assert run("recommend", models, "Ann - Rain - Live") == (0, " 1. Bob - Drizzle (64%, precomputed)\n")
-    status, output = run("recommend", models, "Cy - Desert")
-    assert output.splitlines() == [" 1. Ann - Rain - Live (0%, live)", " 2. Bob - Drizzle (0%, live)"]
+    stored = run("recommend", models, "Ann - Rain - Live")
+    assert stored == (0, " 1. Bob - Drizzle (64%, precomputed)\n")
+    live = run("recommend", models, "Cy - Desert")
+    assert live == (0, " 1. Ann - Rain - Live (0%, live)\n 2. Bob - Drizzle (0%, live)\n")
     assert run("recommend", models, "Nobody")[0] == 1
 
     requests = [(1, None, "Bob - Drizzle", None, None), (2, None, "bob - drizzle", None, None)]

@@ -3,7 +3,7 @@ import pyarrow as pa
 import pytest
 
 from tests import brute_force
-from tests.comparing import run_sql
+from tests.comparing import entries, run_sql
 from versekin.kernels.arrays import to_lists
 from versekin.operators.dense_scan import DenseScan
 from versekin.operators.dense_search import build_index, load_index, nearest
@@ -24,10 +24,6 @@ def as_rows(spark, points: np.ndarray, tags: np.ndarray):
     return spark.createDataFrame(pa.table(columns))
 
 
-def entries(lists) -> list:
-    return sorted(lists.select("id", "similar_id", "rank").collect(), key=lambda row: row[::2])
-
-
 @pytest.mark.parametrize("block_rows", [40, 4], ids=["tiles", "index"])
 def test_every_plan_is_exact_with_copies_zeros_and_bars(spark, block_rows):
     points, tags = clustered(270, 9, 0.2), np.maximum(0, np.arange(270) // 2 - 45)
@@ -46,7 +42,8 @@ def test_one_match_per_tag_holds_across_tiles(spark):
     best_of_tag = cosines == np.tile(cosines.reshape(120, 8, 15).max(axis=1), 8)
     rows = as_rows(spark, points, tags)
     lists = nearest(rows, rows, DenseScan(one_per_tag=True, block_rows=40))
-    assert entries(lists) == brute_force.best_matches(cosines, best_of_tag & (tags[:, None] != tags), 10)
+    allowed = best_of_tag & (tags[:, None] != tags)
+    assert entries(lists) == brute_force.best_matches(cosines, allowed, 10)
 
 
 @pytest.mark.parametrize("spread", [0.2, 5], ids=["few probes", "many probes"])
@@ -58,7 +55,7 @@ def test_calibration_reaches_the_wanted_recall_on_easy_and_hard_data(spark, spre
     wanted = brute_force.best_matches(points @ points.T, ~np.eye(1500, dtype=bool), 10)
     assert index.probes <= (4 if spread < 1 else 30)
     assert len(found) == len(wanted)
-    assert len({entry[:2] for entry in found} & {entry[:2] for entry in wanted}) >= 0.95 * len(wanted)
+    assert brute_force.recall(found, wanted) >= 0.95
 
 
 def test_a_saved_index_of_two_levels_reaches_the_wanted_recall(spark, tmp_path):
@@ -71,7 +68,7 @@ def test_a_saved_index_of_two_levels_reaches_the_wanted_recall(spark, tmp_path):
     wanted = brute_force.best_matches(points @ points.T, ~np.eye(3000, dtype=bool), 10)
     assert index.probes < index.directory.count / 4
     assert len(found) == len(wanted)
-    assert len({entry[:2] for entry in found} & {entry[:2] for entry in wanted}) >= 0.95 * len(wanted)
+    assert brute_force.recall(found, wanted) >= 0.95
 
 
 @pytest.mark.parametrize("kind", [VectorIndex, LayeredIndex])
@@ -79,7 +76,8 @@ def test_lists_are_completed_when_the_probed_cells_hold_too_few(spark, kind):
     points = clustered(60, 20, 0.01)
     rows = as_rows(spark, points, np.arange(60))
     lists = kind.build(rows, 60, 3).approximate(rows, DenseScan())
-    assert entries(lists) == brute_force.best_matches(points @ points.T, ~np.eye(60, dtype=bool), 10)
+    others = ~np.eye(60, dtype=bool)
+    assert entries(lists) == brute_force.best_matches(points @ points.T, others, 10)
 
 
 def test_the_index_leaves_out_copies_that_no_query_can_reach(spark):
@@ -111,7 +109,8 @@ def test_catalog_wide_lists_are_nearly_the_exact_ones(spark, request, folder):
 
 @pytest.mark.parametrize("pool_size", [50, 4])
 def test_diversified_lists_follow_the_greedy_rule(spark, awkward_dir, pool_size):
-    sql = f"WITH {REQUESTED}, {live_lists('requested', pool_size)} FROM requested JOIN live USING (song_id)"
+    live = live_lists("requested", pool_size)
+    sql = f"WITH {REQUESTED}, {live} FROM requested JOIN live USING (song_id)"
     pools = run_sql(sql, awkward_dir).select(["display_name", "similar_id", "cosine"]).to_pandas()
     vectors = brute_force.dense_vectors(awkward_dir)
     between = (vectors @ vectors.T).to_dict()
@@ -120,8 +119,8 @@ def test_diversified_lists_follow_the_greedy_rule(spark, awkward_dir, pool_size)
         left, chosen = dict(sorted(zip(pool.similar_id, pool.cosine))), []
         while left and len(chosen) < 10:
             merit = {
-                song: 0.7 * cosine - 0.3 * max(between[song][c] for c in chosen) if chosen else cosine
-                for song, cosine in left.items()
+                song: 0.7 * near - 0.3 * max(between[song][c] for c in chosen) if chosen else near
+                for song, near in left.items()
             }
             chosen.append(max(merit, key=lambda song: round(merit[song], 9)))
             expected.append((name, len(chosen), chosen[-1], round(left.pop(chosen[-1]), 6)))

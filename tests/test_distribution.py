@@ -71,10 +71,10 @@ def test_numbering_runs_on_across_partitions_and_through_a_hot_group(spark, conf
     assert [row.n for row in within] == [*range(1, 201), *range(1, 51), *range(1, 51)]
 
 
-@pytest.mark.parametrize("size, seed, stated_count", [(7, 42, None), (7, 1, 10**9), (2500, 42, None)])
-def test_a_sample_is_the_rows_with_the_lowest_hashes(spark, size, seed, stated_count):
-    drawn = draw_sample(spark.range(2000), "id", size, seed, stated_count)
-    order = sorted(range(2000), key=lambda i: hashlib.md5(f"{seed}:{i}".encode()).hexdigest())
+@pytest.mark.parametrize("size, seed", [(1, 42), (7, 1), (10000, 42), (19999, 3), (25000, 42)])
+def test_a_sample_is_the_rows_with_the_lowest_hashes(spark, size, seed):
+    drawn = draw_sample(spark.range(20000), "id", size, seed)
+    order = sorted(range(20000), key=lambda i: hashlib.md5(f"{seed}:{i}".encode()).hexdigest())
     assert sorted(row.id for row in drawn.collect()) == sorted(order[:size])
 
 

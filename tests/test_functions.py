@@ -1,5 +1,6 @@
 import sys
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ def test_the_stripped_characters_are_unicode_white_space():
 
 
 def test_cleaning_strips_first_and_then_counts_code_points(spark):
-    texts = ["\t\xa0abcd", "a\U0001f3b5bc", "a  b", "　 ", None]
+    texts = ["\t\xa0abcd", "a\U0001f3b5bc", "a  b", "\u3000 ", None]
     cleaned = evaluate(spark, lambda x: text.clean_text(x, 2), texts, "string")
     assert cleaned == ["ab", "a\U0001f3b5", "a ", "", None]
 
@@ -48,8 +49,8 @@ def test_the_two_tokenisers(spark):
 )
 def test_stop_word_removal_keeps_order_and_repeats(spark, stop_words, kept):
     tokens = [["sky", "the", "the,", "sky"]]
-    found = evaluate(spark, lambda x: text.without_stop_words(x, stop_words), tokens, "array<string>")
-    assert found == [kept]
+    remove = partial(text.without_stop_words, stop_words=stop_words)
+    assert evaluate(spark, remove, tokens, "array<string>") == [kept]
 
 
 def test_scores_truncate_and_clamp_but_forgive_float_noise(spark):
@@ -70,12 +71,13 @@ def test_unit_vectors_and_zero_vectors(spark):
 
 def test_constant_arrays_keep_every_bit(spark):
     values = [0.1 + 0.2, 5e-324, 1 / 3]
-    assert evaluate(spark, lambda _: vectors.constant_array(values, "double"), [0], "int") == [values]
+    assert spark.range(1).select(vectors.constant_array(values, "double")).first()[0] == values
 
 
 def test_days_and_hours_are_those_of_utc(spark):
     instants = [datetime(2025, 3, 9, 0, 59, tzinfo=UTC), datetime(1969, 12, 31, 23, 1, tzinfo=UTC)]
-    hours = evaluate(spark, lambda x: times.period_start(x, timedelta(hours=1)), instants, "timestamp")
+    hour_of = partial(times.period_start, span=timedelta(hours=1))
+    hours = evaluate(spark, hour_of, instants, "timestamp")
     assert hours == [instant.replace(minute=0) for instant in instants]
     days = evaluate(spark, times.utc_date, instants, "timestamp")
     assert days == [date(2025, 3, 9), date(1969, 12, 31)]

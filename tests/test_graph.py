@@ -49,6 +49,6 @@ def test_communities_are_those_of_label_propagation(spark, sample_dir):
     for _ in range(10):
         tallies = {song: Counter(labels[voter] for voter in voters[song]) for song in voters}
         labels = {song: max(sorted(tally), key=tally.get) for song, tally in tallies.items()}
-    members = {song: [other for other in labels if labels[other] == labels[song]] for song in labels}
+    members = {song: [s for s in labels if labels[s] == labels[song]] for song in labels}
     expected = sorted((song, min(group), len(group)) for song, group in members.items())
     assert sorted(graph.neighbour_communities(spark, sample_dir).collect()) == expected

@@ -51,7 +51,8 @@ def test_dense_contenders_include_the_true_best(random, n_queries, n_candidates,
     found = found.best(k, 1e9, tags if one_per_tag else None)
 
     expected, offered = [], [set() for _ in queries]
-    ranking = brute_force.best_matches(queries @ candidates.T, barred[:, None] != tags, n_candidates)
+    allowed = barred[:, None] != tags
+    ranking = brute_force.best_matches(queries @ candidates.T, allowed, n_candidates)
     for row, column, _ in ranking:
         group = tags[column] if one_per_tag else column
         if len(offered[row]) < k and group not in offered[row]:

@@ -43,14 +43,15 @@ def test_clusters_are_settled_and_explain_part_of_the_spread(spark, request, tmp
 def test_clusters_do_not_depend_on_the_layout_of_the_table(spark, sample_dir, tmp_path):
     vectors = spark.read.parquet(f"{sample_dir}/song_vectors.parquet")
     vectors.repartition(7).write.parquet(f"{tmp_path}/song_vectors.parquet")
-    assert_same_rows(*(browsing.song_clusters(spark, folder) for folder in (sample_dir, str(tmp_path))))
+    scattered = browsing.song_clusters(spark, str(tmp_path))
+    assert_same_rows(scattered, browsing.song_clusters(spark, sample_dir))
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_saved_codes_and_codebooks_give_back_the_vectors(spark, request, tmp_path, folder):
     data_dir = request.getfixturevalue(folder)
     found = by_song(browsing.quantised_vectors(spark, data_dir, output_dir=str(tmp_path)))
-    books = brute_force.read(str(tmp_path), "codebooks").set_index(["block", "code"]).centre.to_dict()
+    books = brute_force.read(tmp_path, "codebooks").set_index(["block", "code"]).centre.to_dict()
     codes = brute_force.read(str(tmp_path), "song_codes").sort_values("song_id").code
     decoded = np.array([np.hstack([books[e] for e in enumerate(bytes.fromhex(c))]) for c in codes])
     errors = ((brute_force.dense_vectors(data_dir) - decoded) ** 2).sum(axis=1)
@@ -76,16 +77,20 @@ def test_the_map_keeps_neighbours_far_better_than_a_linear_projection(spark, sam
 
 
 def test_artists_are_guessed_as_well_as_by_their_nearest_centroid(spark, sample_dir, caplog):
-    songs = brute_force.read(sample_dir, "songs").dropna(subset="text").set_index("song_id").sort_index()
-    texts, learned = songs.text.str.strip().str[:2000], songs.artist.notna() & (songs.index % 5 != 0)
+    songs = brute_force.read(sample_dir, "songs").dropna(subset="text")
+    songs = songs.set_index("song_id").sort_index()
+    texts = songs.text.str.strip().str[:2000]
+    learned = songs.artist.notna() & (songs.index % 5 != 0)
     matrix = brute_force.term_matrix(sample_dir, texts, texts[learned])
     centroids = matrix[learned].groupby(songs.artist).sum()
-    guesses = centroids.index[(matrix[~learned].to_numpy() @ brute_force.unit(centroids.to_numpy()).T).argmax(1)]
+    cosines = matrix[~learned].to_numpy() @ brute_force.unit(centroids.to_numpy()).T
+    guesses = centroids.index[cosines.argmax(axis=1)]
     truth = songs.artist[~learned]
 
     with caplog.at_level(logging.INFO, "versekin"):
         found = by_song(artists.artist_attribution(spark, sample_dir))
-    assert found.role.to_dict() == truth.isna().map({True: "uncredited", False: "held_out"}).to_dict()
+    roles = truth.isna().map({True: "uncredited", False: "held_out"})
+    assert found.role.to_dict() == roles.to_dict()
     assert (truth == found.predicted_artist.to_numpy()).sum() >= (truth == guesses).sum() > 0
     assert f"Accuracy on {truth.count()} held-out songs" in caplog.text
 
@@ -115,9 +120,9 @@ def test_distance_quantiles_are_within_a_percentile(spark, sample_dir):
 
 
 def test_the_ranker_learns_a_habit_and_never_sees_the_test_period(spark, tmp_path):
-    # Made-up visitors who move to a song's fourth entry at first, and to its second in the last days.
+    # Made-up visitors who move to a song's fourth entry at first, and later to its second.
     dice, axes = random.Random(2), np.eye(100)
-    lists = {song: dice.sample([other for other in range(40) if other != song], 5) for song in range(40)}
+    lists = {song: dice.sample([s for s in range(40) if s != song], 5) for song in range(40)}
     requests = []
     for visitor in range(900):
         song, minute = visitor % 40, 0 if visitor < 300 else 20_000

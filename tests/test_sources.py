@@ -20,9 +20,10 @@ def test_the_corpus_survives_a_trip_through_csv(spark, awkward_dir, tmp_path):
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
 def test_a_csv_without_ids_is_numbered_in_file_order(spark, tmp_path, ending):
-    lines = ["﻿text,link,song,artist", '"a, ""b""\\\r\nc",/1,One,Ann', "  ,/2,None,NA", ""]
+    lines = ["\ufefftext,link,song,artist", '"a, ""b""\\\r\nc",/1,One,Ann', "  ,/2,None,NA", ""]
     (tmp_path / "a.csv").write_text(ending.join(lines), newline="")
-    (tmp_path / "b.csv").write_text(ending.join([lines[0], f'{"la " * 99},,Two,"Bob"', ""]), newline="")
+    longer = [lines[0], f'{"la " * 99},,Two,"Bob"', ""]
+    (tmp_path / "b.csv").write_text(ending.join(longer), newline="")
     assert read_corpus_csv(spark, str(tmp_path)).orderBy("song_id").collect() == [
         (1, "Ann", "One", 'a, "b"\\\r\nc'),
         (2, None, None, "  "),
@@ -57,7 +58,7 @@ def test_deliveries_are_read_as_the_standard_csv_reader_does(spark, sample_dir,
         (tmp_path / f"landing/file_id={file_id}/lyrics.csv").write_text(body, newline="")
 
     records = ingest_deliveries(spark, f"{tmp_path}/landing", f"{tmp_path}/first")
-    expected = [(i, *record) for i, body in deliveries.items() for record in brute_force.csv_records(body)]
+    expected = [(i, *row) for i in deliveries for row in brute_force.csv_records(deliveries[i])]
     assert records.drop("song_id").orderBy("file_id", "record_no").collect() == expected
 
     n_good = sum(record[-1] == "ok" for record in expected)
@@ -76,7 +77,8 @@ def test_feature_columns_are_gathered_in_numeric_order_and_spread_again(spark):
 def test_a_table_with_a_wrong_or_missing_column_is_refused(spark, awkward_dir):
     stored = tables.read_table(spark, awkward_dir, tables.NEIGHBOURS)
     damaged = stored.drop("song").withColumn("rank", stored["rank"].cast("string"))
-    with pytest.raises(ValueError, match="song should be string but is missing; rank should be int"):
+    faults = "song should be string but is missing; rank should be int"
+    with pytest.raises(ValueError, match=faults):
         tables.check_columns(damaged, tables.NEIGHBOURS)
 
 

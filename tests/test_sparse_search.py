@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
+from tests.comparing import entries
 from versekin.operators.sparse_search import SparseSearch
 from versekin.plans import hashing, similarity
 from versekin.plans.features import hashed_vectors
@@ -26,11 +27,8 @@ def awkward(spark, awkward_dir):
 def true_lists(cosines, floor=0.395) -> list:
     ids, values = cosines.index, cosines.to_numpy()
     allowed = (values > floor) & ~np.eye(len(ids), dtype=bool)
-    return [(ids[i], ids[j], rank) for i, j, rank in brute_force.best_matches(values, allowed, 10, 2e9)]
-
-
-def entries(lists) -> list:
-    return sorted(lists.select("id", "similar_id", "rank").collect(), key=lambda row: row[::2])
+    best = brute_force.best_matches(values, allowed, 10, 2e9)
+    return [(ids[row], ids[column], rank) for row, column, rank in best]
 
 
 def test_a_crowd_of_copies_gets_exact_lists_though_most_are_not_searched(awkward):
@@ -46,6 +44,13 @@ def test_queries_meet_every_block_of_candidates(awkward):
     assert entries(lists) == true_lists(cosines)
 
 
+def test_pairs_across_tags_are_repeated_for_the_copies_of_both_ends(awkward):
+    vectors, cosines = awkward
+    pairs = SparseSearch(0.8, block_rows=16).pairs(vectors.selectExpr("*", "pmod(id, 3) AS tag"))
+    expected = [(a, b) for a, b in brute_force.pairs_above(cosines, 0.8) if a < b and (a - b) % 3]
+    assert sorted(pairs.select("id", "similar_id").collect()) == expected
+
+
 def test_the_slot_join_skips_most_pairs_and_misses_none(sample, caplog):
     vectors, cosines = sample
     with caplog.at_level(logging.INFO, "versekin"):
@@ -63,8 +68,7 @@ def test_signatures_reach_the_wanted_recall_whatever_the_partitioning(sample, ca
     with caplog.at_level(logging.INFO, "versekin"):
         found = entries(search.neighbours(vectors))
     assert "Signature(" in caplog.text
-    wanted = {entry[:2] for entry in true_lists(cosines)}
-    assert len(wanted & {entry[:2] for entry in found}) >= 0.95 * len(wanted)
+    assert brute_force.recall(found, true_lists(cosines)) >= 0.95
     assert entries(search.neighbours(vectors.repartition(3))) == found
 
 
@@ -72,7 +76,7 @@ def test_a_pair_that_shares_several_oversized_buckets_is_reported_once(sample):
     vectors, cosines = sample
     pairs = SparseSearch.within_distance(recall=0.96, block_rows=8).pairs(vectors).collect()
     found = {(row.id, row.similar_id): row.cosine for row in pairs}
-    true = {pair: c for pair, c in brute_force.pairs_above(cosines, 0.395).items() if pair[0] < pair[1]}
+    true = {(a, b): c for (a, b), c in brute_force.pairs_above(cosines, 0.395).items() if a < b}
     assert len(pairs) == len(found) >= 0.95 * len(true)
     assert found == pytest.approx({pair: true[pair] for pair in found})
 
@@ -98,7 +102,7 @@ def test_covers_are_close_songs_of_different_artists(spark, awkward_dir, awkward
 
 def test_any_table_can_be_searched_by_its_whole_texts(spark):
     filler = "la " * 1000
-    rows = [("b", filler + "rain river"), ("a", filler + "sun sand"), ("c", "river rain"), ("d", None)]
+    rows = zip("bacd", [filler + "rain river", filler + "sun sand", "river rain", None])
     table = spark.createDataFrame(rows, "code string, body string")
     lists = similarity.similar_texts(table, "code", "body", ["la"], max_chars=None)
     assert sorted(lists.collect()) == [("b", "c", 1.0, 1), ("c", "b", 1.0, 1)]

@@ -20,7 +20,8 @@ def test_splitting_crowded_groups_loses_no_pair(spark, max_edits, group_rows):
 
     def names() -> set[str]:
         stems = dice.choices(["", "band - ", "band - ", "bnd - "], k=120)
-        return {""} | {stem + "".join(dice.choices("abé\U0001f3b5", k=dice.randrange(7))) for stem in stems}
+        titles = ["".join(dice.choices("abé\U0001f3b5", k=dice.randrange(7))) for _ in stems]
+        return {"", *map(str.__add__, stems, titles)}
 
     typed, known = names(), names()
     found = within_edits(

@@ -1,4 +1,4 @@
-"""Each stream gets its rows shuffled over several files, is stopped midway, and is started again."""
+"""Each stream gets its rows shuffled over several files, is stopped midway and started again."""
 
 import os
 import shutil
@@ -62,7 +62,7 @@ def run_with_stops(spark, awkward_dir, tmp_path, monkeypatch):
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_an_interrupted_stream_ends_with_the_batch_result(run_with_stops, awkward_dir, job, table, sql):
+def test_a_resumed_stream_ends_with_the_batch_result(run_with_stops, awkward_dir, job, table, sql):
     assert_same_rows(run_with_stops(job, table), run_sql(sql, awkward_dir))
 
 

@@ -15,9 +15,10 @@ VERSES = [(0, "rain rain sky"), (1, "rain river"), (2, "rain sky thunder the")]
 
 
 def test_the_hashed_model_gives_no_weight_to_a_word_of_every_song(spark):
-    _, vectors = HashedModel.fit_transform(spark.createDataFrame(VERSES, "id int, text string"), ["the"])
+    corpus = spark.createDataFrame(VERSES, "id int, text string")
+    vectors = sorted(HashedModel.fit_transform(corpus, ["the"])[1].collect())
     rain, sky, river, thunder = 2478, 3291, 1715, 2546
-    assert [dict(zip(row.slots, np.round(row.weights, 6))) for row in sorted(vectors.collect())] == [
+    assert [dict(zip(row.slots, np.round(row.weights, 6))) for row in vectors] == [
         {rain: 0, sky: 1},
         {rain: 0, river: 1},
         {rain: 0, sky: 0.383333, thunder: 0.923610},
@@ -38,7 +39,8 @@ def test_the_svd_stops_at_the_rank_of_the_matrix(spark, max_gram_terms):
     random = np.random.default_rng(0)
     matrix = random.random((40, 3)) @ random.random((3, 9))
     rows = spark.createDataFrame(
-        [(list(range(9)), row.tolist()) for row in matrix], "slots array<int>, weights array<double>"
+        [(list(range(9)), row.tolist()) for row in matrix],
+        "slots array<int>, weights array<double>",
     )
     directions, values = truncated_svd(rows, 9, k=5, max_gram_terms=max_gram_terms)
     exact = np.linalg.svd(matrix)
@@ -59,7 +61,7 @@ def test_components_are_orthonormal_and_hold_nearly_all_the_energy(spark, sample
 
 def test_vectors_of_full_rank_keep_every_cosine(spark, awkward_dir, tmp_path):
     matrix = brute_force.term_matrix(awkward_dir, brute_force.corpus(awkward_dir).text).to_numpy()
-    found = training.lsa_vectors(spark, awkward_dir, output_dir=str(tmp_path)).orderBy("song_id").collect()
+    found = sorted(training.lsa_vectors(spark, awkward_dir, output_dir=str(tmp_path)).collect())
     vectors = np.array([row.vector for row in found])
     assert vectors.shape == (len(matrix), np.linalg.matrix_rank(matrix))
     np.testing.assert_allclose(vectors @ vectors.T, matrix @ matrix.T, atol=1e-6)
@@ -72,7 +74,8 @@ def test_vectors_of_full_rank_keep_every_cosine(spark, awkward_dir, tmp_path):
 def test_unscaled_coordinates_cover_the_whole_texts(spark, awkward_dir):
     songs = brute_force.read(awkward_dir, "songs").dropna(subset=["artist", "song", "text"])
     matrix = brute_force.term_matrix(awkward_dir, songs.sort_values("song_id").text).to_numpy()
-    found = np.array([row[1] for row in sorted(steps.latent_coordinates(spark, awkward_dir).collect())])
+    rows = sorted(steps.latent_coordinates(spark, awkward_dir).collect())
+    found = np.array([row.coordinates for row in rows])
     np.testing.assert_allclose(found @ found.T, matrix @ matrix.T, atol=1e-9)
 
 
@@ -81,7 +84,9 @@ def test_the_quick_build_equals_a_full_build_of_its_sample(spark, awkward_dir, t
     complete = [song for song in tables["songs"] if None not in (song[1], song[2], song[4])]
     complete.sort(key=lambda song: hashlib.md5(f"5:{song[0]}".encode()).digest())
     sampled = made_up_tables.write(tmp_path / "sampled", tables | {"songs": complete[:60]})
-    lists = training.sampled_neighbour_table(spark, awkward_dir, size=60, seed=5, output_dir=str(tmp_path))
+    lists = training.sampled_neighbour_table(
+        spark, awkward_dir, size=60, seed=5, output_dir=str(tmp_path)
+    )
     assert_same_rows(lists, run_sql(training_sql.EXACT_NEIGHBOUR_TABLE, sampled))
     items = read_table(spark, str(tmp_path), "song_items").collect()
     assert sorted(items) == sorted(song[:3] for song in complete[:60])

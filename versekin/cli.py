@@ -70,7 +70,8 @@ def _recommend(options: argparse.Namespace) -> int:
     recommender = Recommender.load(build_session(options.master), options.model_dir)
     found = False
     for row in recommender.answer_one(options.name).toLocalIterator():
-        print(f"{row.rank:2d}. {row.similar_artist} - {row.similar_song} ({row.score}%, {row.served_by})")
+        name = f"{row.similar_artist} - {row.similar_song}"
+        print(f"{row.rank:2d}. {name} ({row.score}%, {row.served_by})")
         found = True
     if not found:
         print(f"There are no recommendations for {options.name!r}", file=sys.stderr)
@@ -114,7 +115,7 @@ def _setting(assignment: str) -> tuple[str, object]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="versekin", description="Recommend songs by their lyrics.")
+    parser = argparse.ArgumentParser("versekin", description="Recommend songs by their lyrics.")
     parser.add_argument("--master", help="Spark master, if not given to spark-submit")
     commands = parser.add_subparsers(required=True)
 

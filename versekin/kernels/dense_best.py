@@ -64,6 +64,5 @@ def _exact_products(
     used, places = distinct(columns, len(candidates))
     if 40 * len(rows) >= len(queries) * len(used):
         return (queries @ candidates[used].T)[rows, places]
-    return np.concatenate(
-        [np.vecdot(queries[rows[part]], candidates[columns[part]]) for part in chunks(len(rows), 128)]
-    )
+    parts = chunks(len(rows), 128)
+    return np.concatenate([np.vecdot(queries[rows[p]], candidates[columns[p]]) for p in parts])

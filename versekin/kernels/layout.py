@@ -25,7 +25,8 @@ def lay_out(landmarks: np.ndarray) -> np.ndarray:
         np.fill_diagonal(closeness, 0)
         emphasis = 4 if step < _LAYOUT_STEPS / 3 else 1
         pull = (emphasis * ties - closeness / closeness.sum()) * closeness
-        velocity = 0.8 * velocity + len(points) / 4 * (pull @ points - pull.sum(axis=1)[:, None] * points)
+        force = pull @ points - pull.sum(axis=1, keepdims=True) * points
+        velocity = 0.8 * velocity + len(points) / 4 * force
         points += velocity
     points -= points.mean(axis=0)
     return (points / np.abs(points).max()).astype(np.float64)

@@ -42,7 +42,8 @@ class Pairs(NamedTuple):
         merit = np.rint(self.cosines * steps).astype(np.int64)
         order = np.argsort(_one_key(self.rows, -merit, self.columns))
         if groups is not None:
-            _, firsts = np.unique(_one_key(self.rows, groups[self.columns])[order], return_index=True)
+            row_and_group = _one_key(self.rows, groups[self.columns])
+            _, firsts = np.unique(row_and_group[order], return_index=True)
             order = order[np.sort(firsts)]
         ranked = self.select(order)
         return ranked.select(ranked.places() < count)

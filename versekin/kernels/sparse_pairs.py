@@ -61,9 +61,8 @@ def pair_products(
         owners, places = distinct(rows[pairs], len(left))
         for part in chunks(len(owners), max(1, _MAX_DENSE_ENTRIES // width)):
             span = slice(*np.searchsorted(places, [part.start, part.stop]))
-            products[pairs[span]] = method(
-                left.take(owners[part]), right, width, places[span] - part.start, columns[pairs[span]]
-            )
+            some, block = pairs[span], left.take(owners[part])
+            products[some] = method(block, right, width, places[span] - part.start, columns[some])
     return products
 
 

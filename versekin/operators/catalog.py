@@ -55,6 +55,5 @@ def label_similar(lists: DataFrame, songs: DataFrame) -> DataFrame:
 def label_pairs(lists: DataFrame, songs: DataFrame) -> DataFrame:
     """Turn (song_id, similar_id, distance, rank) into rows of the neighbour table."""
     named = label_similar(lists.join(item_list(songs), "song_id"), songs)
-    return named.select(
-        "song_id", "similar_id", "song", "artist", "similar_song", "similar_artist", "distance", "rank"
-    )
+    names = ["song", "artist", "similar_song", "similar_artist"]
+    return named.select("song_id", "similar_id", *names, "distance", "rank")

@@ -30,11 +30,11 @@ class Codebooks:
 
     @classmethod
     def start(
-        cls, vectors: DataFrame, count: int, n_centres: int, n_slices: int = 1, seed: int = SEED
+        cls, vectors: DataFrame, n_centres: int, n_slices: int = 1, seed: int = SEED
     ) -> Codebooks:
-        """First centres for a table of ``count`` rows, from a sample sized by ``n_centres``."""
+        """First centres, from a sample whose size depends on ``n_centres`` alone."""
         size = max(_MIN_SAMPLE, _SAMPLE_PER_CENTRE * n_centres)
-        sample = draw_sample(vectors.select("id", "vector"), "id", size, seed, count).toArrow()
+        sample = draw_sample(vectors.select("id", "vector"), "id", size, seed).toArrow()
         if not len(sample):
             return cls([np.zeros((1, 1))] * n_slices)
         slices = np.array_split(to_matrix(sample.sort_by("id")["vector"]), n_slices, axis=1)
@@ -111,7 +111,7 @@ def settle(
 
     Returns the centres that assign the rows, and the means of the clusters so assigned.
     """
-    assigning = Codebooks.start(vectors, count, n_centres)
+    assigning = Codebooks.start(vectors, n_centres)
     means, _ = assigning.improve(vectors)
     for _ in range(max_passes):
         following, changed = means.improve(vectors, before=assigning)

@@ -1,4 +1,4 @@
-"""Keeping crowds of identical vectors out of a search without changing its answer."""
+"""Keeping crowds of identical rows out of a search without changing its answer."""
 
 from __future__ import annotations
 
@@ -8,9 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from versekin.operators.ordering import top_k
-from versekin.operators.shuffles import broadcast_if_small, lookup
+from versekin.operators.shuffles import broadcast_if_small, fan_out, lookup
 from versekin.sources.workspace import checkpoint, checkpoint_counted
 
+# A search that is given rows and their number, and returns (id, similar_id, ...).
+Search = Callable[[DataFrame, int], DataFrame]
+
 
 def fingerprint(columns: Sequence[str]) -> Column:
     """128 bits that stand for the content of the columns."""
@@ -19,22 +22,59 @@ def fingerprint(columns: Sequence[str]) -> Column:
     )
 
 
-def search_without_crowds(
-    vectors: DataFrame, count: int, k: int, search: Callable[[DataFrame, int], DataFrame]
-) -> DataFrame:
-    """Give all ``count`` rows their top-``k`` list while searching only ``k + 1`` copies of each.
+class Copies:
+    """Splits rows that differ only in ``id`` into the first ``keep`` and the surplus.
+
+    ``surplus`` holds (id, stand_in), where the stand-in is the last of the copies that were kept.
+    """
+
+    def __init__(self, rows: DataFrame, count: int, keep: int):
+        content = [name for name in rows.columns if name != "id"]
+        marks = checkpoint(rows.select("id", fingerprint(content).alias("mark")))
+        last_kept = top_k(marks, ["mark"], ["id"], keep).where(F.col("rank") == keep)
+        crowds = lookup(marks, last_kept.selectExpr("mark", "id AS stand_in"), ["mark"])
+        surplus = crowds.where("id > stand_in").select("id", "stand_in")
+        self.surplus, self.n_surplus = checkpoint_counted(surplus)
+        self.kept = rows.join(broadcast_if_small(self.surplus, self.n_surplus), "id", "left_anti")
+        self.n_kept = count - self.n_surplus
+
+
+def lists_for_all(rows: DataFrame, count: int, k: int, search: Search) -> DataFrame:
+    """Give all rows their top-``k`` list while searching only ``k + 1`` copies of each.
 
-    Ties go to the lower id, so later copies of a vector appear in nobody's list, and each has the
-    same list as copy number ``k + 1``. ``search`` receives the remaining rows and their number.
+    Ties go to the lower id, so later copies appear in nobody's list, and each has the same list as
+    copy number ``k + 1``.
     """
-    content = [name for name in vectors.columns if name != "id"]
-    marks = vectors.select("id", fingerprint(content).alias("mark"))
-    last_needed = top_k(marks, ["mark"], ["id"], k + 1).where(F.col("rank") == k + 1)
-    crowds = lookup(marks, last_needed.select("mark", F.col("id").alias("stand_in")), ["mark"])
-    surplus, n_surplus = checkpoint_counted(crowds.where("id > stand_in").drop("mark"))
-    if not n_surplus:
-        return search(vectors, count)
-    needed = vectors.join(broadcast_if_small(surplus, n_surplus), "id", "left_anti")
-    lists = checkpoint(search(needed, count - n_surplus))
-    copied = lookup(surplus, lists.withColumnRenamed("id", "stand_in"), ["stand_in"])
+    copies = Copies(rows, count, keep=k + 1)
+    if not copies.n_surplus:
+        return search(rows, count)
+    lists = checkpoint(search(copies.kept, copies.n_kept))
+    copied = lookup(copies.surplus, lists.withColumnRenamed("id", "stand_in"), ["stand_in"])
     return lists.unionByName(copied.drop("stand_in"))
+
+
+def pairs_for_all(rows: DataFrame, count: int, search: Search) -> DataFrame:
+    """Search one copy of each row and repeat its pairs for the others. Copies are not paired."""
+    copies = Copies(rows, count, keep=1)
+    pairs, surplus = search(copies.kept, copies.n_kept), copies.surplus.toDF("copy", "stand_in")
+    n_copies = surplus.groupBy("stand_in").count()
+    for end in ("id", "similar_id") if copies.n_surplus else ():
+        pairs = checkpoint(pairs)
+        found = pairs.withColumnRenamed(end, "stand_in")
+        sizes = lookup(found, n_copies, ["stand_in"]).groupBy("stand_in")
+        repeated = fan_out(surplus, found, "stand_in", sizes.agg(F.sum("count").alias("n_rows")))
+        pairs = pairs.unionByName(repeated.withColumnRenamed("copy", end).drop("stand_in"))
+    return pairs
+
+
+def counted_pairs(rows: DataFrame, count: int, search: Search) -> DataFrame:
+    """Count pairs without listing them, as (id, similar_id, n_pairs).
+
+    The first copy of a row stands for all of them, and paired with itself for their own pairs.
+    """
+    copies = Copies(rows, count, keep=1)
+    sizes = copies.surplus.groupBy(F.col("stand_in").alias("id")).agg(F.expr("count(*) + 1 AS n"))
+    pairs = lookup(search(copies.kept, copies.n_kept), sizes, ["id"], "left")
+    pairs = lookup(pairs, sizes.toDF("similar_id", "m"), ["similar_id"], "left").fillna(1)
+    among_copies = sizes.selectExpr("id", "id", "n * (n - 1) div 2")
+    return pairs.selectExpr("id", "similar_id", "n * m AS n_pairs").union(among_copies)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from versekin.defaults import LIST_LENGTH, RECALL
-from versekin.operators.copies import fingerprint, search_without_crowds
+from versekin.operators.copies import fingerprint, lists_for_all
 from versekin.operators.dense_scan import DenseScan
 from versekin.operators.layered_index import LayeredIndex
 from versekin.operators.ordering import top_k
@@ -41,14 +41,14 @@ def nearest(queries: DataFrame, candidates: DataFrame, scan: DenseScan = DenseSc
 def approximate_neighbours(
     vectors: DataFrame, k: int = LIST_LENGTH, recall: float = RECALL
 ) -> DataFrame:
-    """``k`` close other rows for every (id, vector), of which about ``recall`` are the true best."""
+    """``k`` close other rows for every (id, vector); about ``recall`` of them are the true best."""
     scan = DenseScan(k)
 
     def search(rows: DataFrame, count: int) -> DataFrame:
         tagged = rows.withColumn("tag", F.col("id"))
         return _index(tagged, count).calibrated(scan, recall).approximate(tagged, scan).drop("tag")
 
-    return search_without_crowds(*checkpoint_counted(vectors.select("id", "vector")), k, search)
+    return lists_for_all(*checkpoint_counted(vectors.select("id", "vector")), k, search)
 
 
 def build_index(vectors: DataFrame, k: int = LIST_LENGTH, recall: float = RECALL) -> Index:

@@ -22,7 +22,7 @@ def diversify(pools: DataFrame, k: int, relevance: float) -> DataFrame:
     @F.arrow_udf("array<int>")
     def picks(cosines: pa.Array, vectors: pa.Array) -> pa.Array:
         parts = chunks(len(cosines), 64)
-        return pa.concat_arrays([_pick(cosines[part], vectors[part], k, relevance) for part in parts])
+        return pa.concat_arrays([_pick(cosines[p], vectors[p], k, relevance) for p in parts])
 
     members = F.sort_array(F.collect_list(F.struct("similar_id", "cosine", "vector")))
     gathered = pools.groupBy("song_id").agg(members.alias("pool"))
@@ -50,6 +50,7 @@ def _pick(cosines: pa.ListArray, vectors: pa.ListArray, k: int, relevance: float
     for turn in range(k):
         places[:, turn] = np.where(free, np.rint(merit * COSINE_STEPS), -np.inf).argmax(axis=1)
         free[pools, places[:, turn]] = False
-        overlap = np.maximum(overlap, np.einsum("pmd,pd->pm", members, members[pools, places[:, turn]]))
+        picked = members[pools, places[:, turn]]
+        overlap = np.maximum(overlap, (members @ picked[:, :, None])[:, :, 0])
         merit = relevance * closeness - (1 - relevance) * overlap
     return to_lists(places, np.arange(k) < sizes[:, None])

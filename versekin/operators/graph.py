@@ -27,7 +27,7 @@ def nodes_of(links: DataFrame) -> DataFrame:
 
 
 def name_groups(members: DataFrame, kind: str) -> DataFrame:
-    """Replace ``label`` by the lowest song_id that has it, ``<kind>_id``, and by ``<kind>_size``."""
+    """Replace ``label`` by ``<kind>_id``, the lowest song_id that has it, and ``<kind>_size``."""
     groups = members.groupBy("label").agg(
         F.min("song_id").alias(f"{kind}_id"), F.count("*").alias(f"{kind}_size")
     )
@@ -60,10 +60,8 @@ def propagate_labels(links: DataFrame, steps: int = 10) -> DataFrame:
     At every step all songs take the commonest label among themselves and their neighbours. Ties go
     to the lowest label, so the outcome is repeatable.
     """
-    voters = links.selectExpr(
-        "stack(4, song_id, similar_id, similar_id, song_id, song_id, song_id, similar_id, similar_id)"
-        " AS (song_id, voter)"
-    )
+    ends = F.explode(F.array("song_id", "similar_id"))
+    voters = links.withColumn("voter", ends).select(ends.alias("song_id"), "voter")
     voters = checkpoint(voters.distinct())
     votes = voters.withColumn("label", F.col("voter"))
     for step in range(1, steps + 1):
@@ -90,8 +88,8 @@ def hops_to(links: DataFrame, targets: DataFrame) -> DataFrame:
         frontier = broadcast_if_small(level.selectExpr("song_id AS next_id"), size)
         known = broadcast_if_small(reached.select("song_id"), n_reached)
         new = lookup(links, frontier, ["next_id"]).join(known, "song_id", "left_anti")
-        level = new.groupBy("song_id").agg(F.lit(hops).alias("hops"), F.min("next_id").alias("next_id"))
-        level, size = checkpoint_counted(level)
+        level = new.groupBy("song_id").agg(F.min("next_id").alias("next_id"))
+        level, size = checkpoint_counted(level.withColumn("hops", F.lit(hops)))
         reached, n_reached = reached.unionByName(level), n_reached + size
         if hops % (4 * _STEPS_PER_CHECKPOINT) == 0:
             reached = checkpoint(reached.hint("rebalance"))

@@ -35,7 +35,7 @@ _LEAVES_RANKED_IN_TRIAL = 1000
 
 @dataclass(frozen=True)
 class LayeredIndex:
-    """``members`` holds (id, tag, vector) and the leaf as ``bucket``; ``directory`` indexes leaves."""
+    """``members`` has (id, tag, vector) and its leaf as ``bucket``; ``directory`` finds leaves."""
 
     members: DataFrame
     directory: VectorIndex
@@ -85,14 +85,16 @@ class LayeredIndex:
         """Write the directory, and the members in leaf order."""
         self.directory.save(folder)
         write_table(self.members.orderBy("bucket", "id"), folder, self.MEMBERS_TABLE)
-        settings = pa.table({"count": [self.count], "probes": [self.probes]})
-        write_table(self.members.sparkSession.createDataFrame(settings), folder, self.SETTINGS_TABLE)
+        spark = self.members.sparkSession
+        settings = spark.createDataFrame(pa.table({"count": [self.count], "probes": [self.probes]}))
+        write_table(settings, folder, self.SETTINGS_TABLE)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LayeredIndex:
         """Read a saved index."""
-        members, directory = read_table(spark, folder, cls.MEMBERS_TABLE), VectorIndex.load(spark, folder)
-        return cls(members, directory, *read_table(spark, folder, cls.SETTINGS_TABLE).first())
+        members = read_table(spark, folder, cls.MEMBERS_TABLE)
+        count, probes = read_table(spark, folder, cls.SETTINGS_TABLE).first()
+        return cls(members, VectorIndex.load(spark, folder), count, probes)
 
     def _visit(
         self, queries: DataFrame, visits: DataFrame, n_visits: int, scan: DenseScan

@@ -41,7 +41,7 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -
 
 
 def _step(history: DataFrame, graph: DataFrame, damping: float) -> DataFrame:
-    """Add the next iterate to the columns r0, r1, ... Each song sends its earlier ones to itself."""
+    """Add the next iterate to the columns r0, r1, ... A song sends its earlier ones to itself."""
     earlier = history.columns[1:]
     sent = graph.join(history, "song_id").selectExpr(
         *earlier,

@@ -25,9 +25,10 @@ def describe_entries(tables: Recommender, picks: DataFrame) -> DataFrame:
     """Each stored entry with how often its song was picked, and how often from this very list."""
     same_artist = (F.col("artist") == F.col("similar_artist")).alias("same_artist")
     entries = tables.neighbours.select("song_id", "similar_id", "rank", "distance", same_artist)
-    popularity = picks.groupBy(F.col("song_id").alias("similar_id")).agg(F.count("*").alias("n_picks"))
+    popularity = picks.groupBy("song_id").count().toDF("similar_id", "n_picks")
     entries = lookup(with_cosines(entries, tables.vectors), popularity, ["similar_id"], "left")
-    return entries.join(count_moves(moves_between(picks)), ["song_id", "similar_id"], "left").fillna(0)
+    moves = count_moves(moves_between(picks))
+    return entries.join(moves, ["song_id", "similar_id"], "left").fillna(0)
 
 
 @dataclass(frozen=True)
@@ -54,7 +55,8 @@ class NextPickRanker:
             "n_moves", "stack(2, 1D, picked, passed, 0D, passed, picked) AS (label, first, second)"
         )
         lead = array_to_vector(F.zip_with("first", "second", lambda a, b: a - b))
-        examples, count = checkpoint_counted(contests.select("n_moves", "label", lead.alias("features")))
+        examples = contests.select("n_moves", "label", lead.alias("features"))
+        examples, count = checkpoint_counted(examples)
         if not count:
             return cls((0.0,) * len(FEATURES))
         regression = LogisticRegression(weightCol="n_moves", fitIntercept=False, regParam=0.01)

@@ -28,17 +28,17 @@ ANSWER_COLUMNS = [
 
 
 def tagged_by_name(vectors: DataFrame) -> DataFrame:
-    """The vector table as search rows, in which no song matches one of the same artist and title."""
+    """The vector table as search rows, in which songs of one artist and title never match."""
     return vectors.select(F.col("song_id").alias("id"), name_tag().alias("tag"), "vector")
 
 
 def search_rows_of(songs: DataFrame, search_rows: DataFrame) -> DataFrame:
-    """The search rows of the distinct ``song_id`` values given."""
-    return search_rows.join(songs.select(F.col("song_id").alias("id")), "id", "left_semi")
+    """The search rows of the given songs, each of which is listed once."""
+    return search_rows.join(songs.selectExpr("song_id AS id"), "id", "left_semi")
 
 
 def live_lists(songs: DataFrame, vectors: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """The ``k`` nearest songs of another name for each song: (song_id, similar_id, cosine, rank)."""
+    """Each song's ``k`` nearest songs of another name: (song_id, similar_id, cosine, rank)."""
     catalog = tagged_by_name(vectors)
     lists = nearest(search_rows_of(songs, catalog), catalog, DenseScan(k))
     return lists.withColumnRenamed("id", "song_id")

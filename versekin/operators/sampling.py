@@ -6,23 +6,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from versekin.defaults import SAMPLE_SIZE, SEED
-from versekin.sources.workspace import checkpoint, checkpoint_counted
 
+_DIGITS_PER_PASS = 3
+_MD5_DIGITS = 32
 
-def draw_sample(
-    rows: DataFrame, key: str, size: int = SAMPLE_SIZE, seed: int = SEED, count: int | None = None
-) -> DataFrame:
-    """Exactly ``size`` rows, or all if there are fewer. ``count`` saves counting them.
+
+def draw_sample(rows: DataFrame, key: str, size: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
+    """Exactly ``size`` rows of a table with a unique ``key``, or all if there are fewer.
 
     Rows are drawn in the order of the MD5 of "seed:key", so the sample depends on neither row
-    order nor partitioning, and a larger sample contains every smaller one. Only the low end of the
-    hash range is sorted; otherwise every task would forward ``size`` rows of its own.
+    order nor partitioning, and a larger sample contains every smaller one. Nothing is sorted:
+    counting the keys by their hash's leading digits finds the cut, and the sample is a filter.
     """
+    if size < 1:
+        raise ValueError(f"A sample needs at least one row, not {size}")
     lot = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
-    share = (2 * size + 100) / max(1, rows.count() if count is None else count)
-    if share < 1:
-        likely = rows.where(lot < f"{int(share * 16**32):032x}")
-        sample, drawn = checkpoint_counted(likely.orderBy(lot, key).limit(size))
-        if drawn == size:
-            return sample
-    return checkpoint(rows.orderBy(lot, key).limit(size))
+    cut, missing = "", size
+    while len(cut) < _MD5_DIGITS:
+        leading = F.substring(lot, 1, len(cut) + _DIGITS_PER_PASS)
+        ranges = rows.where(lot.startswith(cut)).groupBy(leading).count()
+        for cut, count in sorted(ranges.collect()):
+            if count >= missing:
+                break
+            missing -= count
+        else:
+            return rows
+        if count == missing:
+            break
+    return rows.where(F.substring(lot, 1, len(cut)) <= cut)

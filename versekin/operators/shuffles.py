@@ -19,13 +19,18 @@ def cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
+def partitions(scan: DataFrame) -> int:
+    """How many tasks read a stored or checkpointed table."""
+    return scan.rdd.getNumPartitions()
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Deal a scan out by a unique key if it has too few splits to occupy the cluster.
 
-    Large inputs have splits enough and pass through without a shuffle.
+    One split per core is too few, since a split that starts no row group is empty. Large inputs
+    have many more and pass through without a shuffle.
     """
-    wanted = cores(scan)
-    return scan if scan.rdd.getNumPartitions() >= wanted else scan.repartition(wanted, key)
+    return scan if partitions(scan) >= 2 * cores(scan) else scan.repartition(cores(scan), key)
 
 
 def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:

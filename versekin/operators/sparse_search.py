@@ -13,7 +13,7 @@ from versekin.defaults import LIST_LENGTH, MAX_DISTANCE
 from versekin.functions.scores import COSINE_STEPS, SQUARED_DISTANCE_STEPS, euclidean_to_cosine
 from versekin.functions.vectors import is_nonzero
 from versekin.operators import tiles
-from versekin.operators.copies import fingerprint, search_without_crowds
+from versekin.operators.copies import counted_pairs, lists_for_all, pairs_for_all
 from versekin.operators.ordering import closest_first, top_k
 from versekin.operators.sampling import draw_sample
 from versekin.operators.shuffles import broadcast_if_small, cores, lookup
@@ -56,22 +56,17 @@ class SparseSearch:
 
     def pairs(self, vectors: DataFrame) -> DataFrame:
         """All close pairs of different rows as (id, similar_id, cosine), the lower id first."""
-        found = self._self_join(*_searchable(vectors), k=None)
+        vectors, count = _searchable(vectors)
+        if "tag" in vectors.columns and count > _FEW_BLOCKS * self.block_rows:
+            found = pairs_for_all(vectors, count, self._self_join)
+        else:
+            found = self._self_join(vectors, count)
         ends = ["id", "similar_id"]
         return found.withColumns({"id": F.least(*ends), "similar_id": F.greatest(*ends)})
 
-    def counted_pairs(self, vectors: DataFrame) -> DataFrame:
-        """The close pairs, counted without being listed: (id, similar_id, n_pairs).
-
-        The lowest id of identical vectors stands for all of them, and is paired with itself too.
-        """
-        usable, _ = _searchable(vectors)
-        groups = usable.groupBy(fingerprint(["slots", "weights"]))
-        firsts = checkpoint(groups.agg(F.min("id").alias("id"), F.count("*").alias("n")).select("id", "n"))
-        pairs = lookup(self.pairs(usable.join(firsts, "id")), firsts, ["id"])
-        pairs = lookup(pairs, firsts.toDF("similar_id", "m"), ["similar_id"])
-        among_copies = firsts.where("n > 1").selectExpr("id", "id", "n * (n - 1) div 2")
-        return pairs.selectExpr("id", "similar_id", "n * m AS n_pairs").union(among_copies)
+    def pair_counts(self, vectors: DataFrame) -> DataFrame:
+        """The close pairs as (id, similar_id, n_pairs), one id standing for identical vectors."""
+        return counted_pairs(*_searchable(vectors), self._self_join)
 
     def neighbours(self, vectors: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
         """Each row's ``k`` closest other rows as (id, similar_id, cosine, rank)."""
@@ -82,7 +77,7 @@ class SparseSearch:
         vectors, count = _searchable(vectors)
         if count <= _FEW_BLOCKS * self.block_rows:
             return search(vectors, count)
-        return search_without_crowds(vectors, count, k, search)
+        return lists_for_all(vectors, count, k, search)
 
     def matches(self, queries: DataFrame, candidates: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
         """Each query's ``k`` closest candidates, exactly, as (id, similar_id, cosine, rank).
@@ -104,7 +99,7 @@ class SparseSearch:
         sides = (side.withColumn("bucket", F.lit(0)) for side in (queries, offered))
         return SparseScan(self.min_cosine, self.steps, k).between(*sides, grid)
 
-    def _self_join(self, vectors: DataFrame, count: int, k: int | None) -> DataFrame:
+    def _self_join(self, vectors: DataFrame, count: int, k: int | None = None) -> DataFrame:
         scan = SparseScan(self.min_cosine, self.steps, k)
         if self.recall is not None and count > _FEW_BLOCKS * self.block_rows:
             if signature := self._choose_signature(vectors, count, k):
@@ -122,7 +117,7 @@ class SparseSearch:
 
         Identical vectors are always found and would flatter the result, so they are left out.
         """
-        queries = draw_sample(vectors, "id", _TRIAL_QUERIES, count=count)
+        queries = checkpoint(draw_sample(vectors, "id", _TRIAL_QUERIES))
         found = self._scan(queries, vectors, min(count, _TRIAL_QUERIES), count, k and k + 1)
         found = found.where("id != similar_id")
         wanted = (self.rank(found, k) if k else found).where(F.col("cosine") < 1 - 1 / self.steps)

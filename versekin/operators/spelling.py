@@ -60,9 +60,10 @@ def _group_by_pieces(rows: DataFrame, max_edits: int) -> DataFrame:
     """
     options = [(i, shift) for i in range(max_edits + 1) for shift in range(-i, i + 1)]
     piece, shift = F.col("option")[0], F.col("option")[1]
-    start, end = (F.floor(n * F.col("size") / (max_edits + 1)).cast("int") for n in (piece, piece + 1))
-    grown = F.length("rest") - F.col("size")
-    possible = F.when(F.col("is_typed"), F.abs(grown - shift) <= max_edits - piece).otherwise(shift == 0)
+    piece_length = F.col("size") / (max_edits + 1)
+    start, end = (F.rint(n * piece_length).cast("int") for n in (piece, piece + 1))
+    edits_after = F.abs(F.length("rest") - F.col("size") - shift)
+    possible = F.when(F.col("is_typed"), edits_after <= max_edits - piece).otherwise(shift == 0)
     inside = (start + shift >= 0) & (end + shift <= F.length("rest"))
     place, width = start + shift + 1, end - start
     return (

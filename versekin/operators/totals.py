@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from versekin.kernels.arrays import chunks
-from versekin.operators.shuffles import cores
+from versekin.operators.shuffles import cores, partitions
 
+_PARTITIONS_PER_TOTAL = 32
 _MIN_STRIP, _MAX_STRIP = 2**9, 2**16
 _SCHEMA = "strip int, places binary, amounts binary"
 
@@ -62,7 +63,8 @@ def sum_over_rows(
             np.add.at(total, places, amounts)
         yield _pack(strip, total)
 
-    per_task = rows.coalesce(4 * cores(rows)).mapInArrow(add_rows, _SCHEMA)
+    tasks = max(4 * cores(rows), partitions(rows) // _PARTITIONS_PER_TOTAL)
+    per_task = rows.coalesce(tasks).mapInArrow(add_rows, _SCHEMA)
     strips = per_task.repartitionById(min(cores(rows), size // width + 1), "strip")
     merged = strips.groupBy("strip").applyInArrow(add_strips, _SCHEMA)
     result = np.zeros(size)
@@ -85,4 +87,5 @@ def _pack(strip: int, values: np.ndarray) -> pa.RecordBatch:
 def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     for batch in batches:
         for row in batch.to_pylist():
-            yield row["strip"], np.frombuffer(row["places"], np.uint16), np.frombuffer(row["amounts"])
+            places = np.frombuffer(row["places"], np.uint16)
+            yield row["strip"], places, np.frombuffer(row["amounts"])

@@ -61,7 +61,7 @@ class VectorIndex:
     def build(cls, vectors: DataFrame, count: int, cell_rows: int = CELL_ROWS) -> VectorIndex:
         """Group ``count`` rows into cells of about ``cell_rows``; large tables get larger cells."""
         n_cells = max(1, min(count // cell_rows, 4 * math.isqrt(count), MAX_CELLS))
-        fitted, _ = Codebooks.start(vectors, count, n_cells).improve(vectors)
+        fitted, _ = Codebooks.start(vectors, n_cells).improve(vectors)
         centres = unit_rows(fitted.centres[0])
         regions = nearest_centre(centres, starting_centres(centres, math.isqrt(n_cells), SEED))
         centres = centres[np.argsort(regions, kind="stable")]
@@ -175,7 +175,7 @@ class VectorIndex:
 
 def true_matches(members: DataFrame, count: int, scan: DenseScan) -> tuple[DataFrame, DataFrame]:
     """A fixed number of members, and their exact lists less the matches of zero vectors."""
-    trial = draw_sample(members.select("id", "tag", "vector"), "id", TRIAL_QUERIES, count=count)
+    trial = checkpoint(draw_sample(members.select("id", "tag", "vector"), "id", TRIAL_QUERIES))
     return trial, scan.everywhere(trial, members, TRIAL_QUERIES, count).where("cosine != 0")
 
 

@@ -16,7 +16,7 @@ SESSION_GAP = timedelta(minutes=30)
 
 
 def ordered_picks(requests: DataFrame, songs: DataFrame) -> DataFrame:
-    """The resolved requests of known visitors, with ``step`` running through each visitor's in turn.
+    """The resolved requests of known visitors, numbered by ``step`` in visitor and time order.
 
     A crawler may make much of the log, so the order comes from a sort and not from a window.
     """

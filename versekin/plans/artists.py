@@ -68,7 +68,8 @@ def artist_keywords(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH)
     """List the words that best characterise each artist: those with the highest mean weight."""
     vocabulary, vectors = vocabulary_vectors(spark, data_dir)
     sizes = drop_incomplete(read_table(spark, data_dir, SONGS)).groupBy("artist").count()
-    totals = vector_entries(vectors, "artist").groupBy("artist", "slot").agg(F.sum("weight").alias("total"))
+    entries = vector_entries(vectors, "artist")
+    totals = entries.groupBy("artist", "slot").agg(F.sum("weight").alias("total"))
     means = totals.join(sizes, "artist").withColumn("mean_weight", F.col("total") / F.col("count"))
     best = top_k(means, ["artist"], [in_steps(F.col("mean_weight")).desc(), "slot"], k)
     return vocabulary.name_slots(best).select("artist", "rank", "term", "mean_weight")
@@ -104,11 +105,12 @@ def artist_attribution(
     """Learn artists from their lyrics and suggest one for each uncredited or held-out song."""
     folder = output_dir or new_folder(spark, "attribution")
     songs = spread(read_table(spark, data_dir, SONGS).dropna(subset=["text"]), "song_id")
-    songs = songs.select("song_id", _role().alias("role"), "artist", clean_text("text").alias("text"))
+    songs = songs.select("song_id", _role(), "artist", clean_text("text").alias("text"))
     training, unseen = songs.where("role = 'training'"), songs.where("role != 'training'")
     ArtistClassifier.fit(training, read_stop_words(spark, data_dir)).save(spark, folder)
 
-    predicted = write_table(ArtistClassifier.load(spark, folder).predict(unseen), folder, "attributions")
+    predicted = ArtistClassifier.load(spark, folder).predict(unseen)
+    predicted = write_table(predicted, folder, "attributions")
     is_right = (F.col("artist") == F.col("predicted_artist")).cast("double")
     held_out, accuracy = predicted.agg(F.count("artist"), F.avg(is_right)).first()
     log.info("Accuracy on %d held-out songs: %s", held_out, accuracy)
@@ -120,4 +122,5 @@ def _role() -> Column:
         F.when(F.col("artist").isNull(), "uncredited")
         .when(F.col("song_id") % HOLD_OUT_EVERY == 0, "held_out")
         .otherwise("training")
+        .alias("role")
     )

@@ -25,7 +25,8 @@ FROM profiles a JOIN profiles b ON a.id <> b.id QUALIFY rank <= 10
 ARTIST_KEYWORDS = f"""
 WITH {CORPUS}, {TERM_WEIGHTS}, means AS (
     SELECT artist, term, sum(weight) / max(n_songs) AS mean_weight
-    FROM weights JOIN (SELECT *, count(*) OVER (PARTITION BY artist) AS n_songs FROM corpus) USING (id)
+    FROM weights
+    JOIN (SELECT *, count(*) OVER (PARTITION BY artist) AS n_songs FROM corpus) USING (id)
     GROUP BY artist, term)
 SELECT artist, {ranked("artist", "round(mean_weight, 9) DESC, term")} AS rank, term, mean_weight
 FROM means QUALIFY rank <= 10

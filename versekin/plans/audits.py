@@ -34,12 +34,15 @@ SWEEP_TENTHS = range(1, 12)
 PERCENTS = (5, 25, 50, 75, 95)
 
 
-def artifact_audit(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
+def artifact_audit(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
     """Before serving, list every song that the published tables miss, misname or cannot use."""
     tables = Published(spark, model_dir or data_dir)
     wide, links = (check_columns(tables.read(name), name) for name in (VECTORS, NEIGHBOURS))
     names = F.struct(*NAME_COLUMNS)
-    songs = drop_incomplete(read_table(spark, data_dir, SONGS)).select("song_id", names.alias("now"))
+    songs = drop_incomplete(read_table(spark, data_dir, SONGS))
+    songs = songs.select("song_id", names.alias("now"))
     vectors = columns_to_vector(wide).select(
         "song_id", names.alias("then"), is_nonzero("vector").alias("usable")
     )
@@ -58,7 +61,7 @@ def artifact_audit(spark: SparkSession, data_dir: str, *, model_dir: str | None
 
 
 def rescore_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every stored pair with the dense vectors, and reorder each list by that second opinion."""
+    """Score every stored pair with the dense vectors, and reorder each list by that opinion."""
     tables = Recommender.load(spark, data_dir)
     return with_cosines(tables.neighbours, tables.vectors).select(
         "song_id",
@@ -74,7 +77,8 @@ def path_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Recommender.load(spark, data_dir)
     stored = tables.neighbours.join(tables.vectors, "song_id", "left_semi")
     live = live_lists(tables.neighbours.where("rank = 1"), tables.vectors)
-    both = stored.join(live.withColumnRenamed("rank", "live_rank"), ["song_id", "similar_id"], "left")
+    live = live.withColumnRenamed("rank", "live_rank")
+    both = stored.join(live, ["song_id", "similar_id"], "left")
     return both.groupBy("song_id").agg(
         F.count("*").cast("int").alias("n_stored"),
         F.count("live_rank").cast("int").alias("n_shared"),

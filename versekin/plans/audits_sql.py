@@ -54,7 +54,8 @@ FROM (SELECT song_id AS id FROM song_vectors UNION SELECT song_id FROM song_neig
 """
 
 ARTIST_EXPOSURE = f"""
-WITH {ROUTED}, shown AS (SELECT artist, similar_artist FROM routed JOIN song_neighbours USING (artist, song)),
+WITH {ROUTED},
+shown AS (SELECT artist, similar_artist FROM routed JOIN song_neighbours USING (artist, song)),
 events AS (
     SELECT artist, 'request' AS kind FROM routed WHERE song_id IS NOT NULL
     UNION ALL SELECT similar_artist, if(artist = similar_artist, 'self', 'other') FROM shown)

@@ -35,7 +35,7 @@ def approx_vector_neighbours(
 ) -> DataFrame:
     """Precompute approximate nearest songs for the entire catalog from the dense vectors."""
     lists = approximate_neighbours(_points(spark, data_dir).where(is_nonzero("vector")), k, recall)
-    lists = lists.select(F.col("id").alias("song_id"), "similar_id", reported("cosine").alias("cosine"), "rank")
+    lists = lists.withColumnRenamed("id", "song_id").withColumn("cosine", reported("cosine"))
     return write_table(lists, output_dir or new_folder(spark, "lists"), "vector_neighbours")
 
 
@@ -51,21 +51,25 @@ def song_clusters(
     centres, means = settle(points, count, n_clusters, UNSETTLED_SHARE)
     placed = points.select("id", centres.quantise(decoder=means).alias("place"))
     placed = checkpoint(placed.selectExpr("id", "place.codes[0] AS code", "place.squared_error"))
-    clusters = placed.groupBy("code").agg(F.min("id").alias("cluster_id"), F.count("*").alias("n_songs"))
+    clusters = placed.groupBy("code").agg(
+        F.min("id").alias("cluster_id"), F.count("*").alias("n_songs")
+    )
     clusters = clusters.join(means.to_frame(spark).selectExpr("code", "centre AS mean"), "code")
     clusters = write_table(clusters, output_dir or new_folder(spark, "clusters"), "cluster_means")
     return placed.join(F.broadcast(clusters), "code").select(
-        F.col("id").alias("song_id"), "cluster_id", reported("squared_error").alias("squared_distance")
+        F.col("id").alias("song_id"),
+        "cluster_id",
+        reported("squared_error").alias("squared_distance"),
     )
 
 
 def quantised_vectors(
     spark: SparkSession, data_dir: str, *, n_bytes: int = CODE_BYTES, output_dir: str | None = None
 ) -> DataFrame:
-    """Compress each vector to ``n_bytes`` by product quantisation, so a large catalog stays light."""
+    """Compress each vector to a few bytes by product quantisation, to keep the catalog light."""
     folder = output_dir or new_folder(spark, "codes")
-    points, count = checkpoint_counted(_points(spark, data_dir))
-    books = Codebooks.start(points, count, n_centres=256, n_slices=n_bytes)
+    points = checkpoint(_points(spark, data_dir))
+    books = Codebooks.start(points, n_centres=256, n_slices=n_bytes)
     for _ in range(CODEBOOK_PASSES):
         books, _ = books.improve(points)
     write_table(books.to_frame(spark).coalesce(1), folder, "codebooks")
@@ -89,8 +93,8 @@ def catalog_map(spark: SparkSession, data_dir: str, *, n_landmarks: int = N_LAND
     song is then placed among the landmarks it resembles; ``region`` is the nearest one. A zero
     vector resembles nothing, so it lies at the origin and has no region.
     """
-    points, count = checkpoint_counted(_points(spark, data_dir).where(is_nonzero("vector")))
-    books, _ = Codebooks.start(points, count, n_landmarks).improve(points)
+    points = checkpoint(_points(spark, data_dir).where(is_nonzero("vector")))
+    books, _ = Codebooks.start(points, n_landmarks).improve(points)
     landmarks = unit_rows(books.centres[0])
     positions = lay_out(landmarks)
 
@@ -109,4 +113,4 @@ def catalog_map(spark: SparkSession, data_dir: str, *, n_landmarks: int = N_LAND
 
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_vectors(spark, data_dir).select(F.col("song_id").alias("id"), "vector"), "id")
+    return spread(read_vectors(spark, data_dir).selectExpr("song_id AS id", "vector"), "id")

@@ -52,7 +52,8 @@ def ingest_deliveries(spark: SparkSession, landing_dir: str, output_dir: str) ->
 def clean_corpus(spark: SparkSession, data_dir: str, *, max_chars: int = MAX_CHARS) -> DataFrame:
     """The complete songs with their lyrics trimmed and shortened, as both models expect them."""
     songs = read_table(spark, data_dir, SONGS).select("song_id", *REQUIRED_COLUMNS)
-    return clean_songs(songs.withColumn("truncated", F.length(strip("text")) > max_chars), max_chars)
+    flagged = songs.withColumn("truncated", F.length(strip("text")) > max_chars)
+    return clean_songs(flagged, max_chars)
 
 
 def corpus_counts(spark: SparkSession, data_dir: str, *, max_chars: int = MAX_CHARS) -> DataFrame:

@@ -22,11 +22,13 @@ POOL_SIZE = 50
 RELEVANCE_WEIGHT = 0.7
 
 
-def recommend_other_artists(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
+def recommend_other_artists(
+    spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH
+) -> DataFrame:
     """For each requested song, offer the closest song of each of ``k`` other artists."""
     vectors = read_vectors(spark, data_dir)
     songs = requested_songs(read_table(spark, data_dir, REQUESTS), vectors)
-    catalog = vectors.select(F.col("song_id").alias("id"), F.xxhash64("artist").alias("tag"), "vector")
+    catalog = vectors.selectExpr("song_id AS id", "xxhash64(artist) AS tag", "vector")
     lists = nearest(search_rows_of(songs, catalog), catalog, DenseScan(k, one_per_tag=True))
     lists = _by_name(label_similar(lists.withColumnRenamed("id", "song_id"), vectors), vectors)
     return lists.select("display_name", "rank", "similar_id", "similar_artist", "cosine")
@@ -40,7 +42,7 @@ def diversified_recommend(
     pool_size: int = POOL_SIZE,
     relevance: float = RELEVANCE_WEIGHT,
 ) -> DataFrame:
-    """Offer songs close to the requested one but unlike each other, so covers don't fill the list."""
+    """Offer close songs that are unlike each other, so that covers don't fill the list."""
     vectors = read_vectors(spark, data_dir)
     songs = requested_songs(read_table(spark, data_dir, REQUESTS), vectors)
     members = vectors.select(F.col("song_id").alias("similar_id"), "vector")

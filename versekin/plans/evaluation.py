@@ -43,7 +43,8 @@ def next_pick_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     picks = ordered_picks(read_table(spark, data_dir, REQUESTS), tables.vectors)
     owners = tables.neighbours.where("rank = 1").select("song_id")
     moves = checkpoint(lookup(count_moves(moves_between(picks)), owners, ["song_id"], "left_semi"))
-    lists = {PRECOMPUTED: tables.neighbours, LIVE: live_lists(moves, tables.vectors)}
+    starts = moves.select("song_id").distinct()
+    lists = {PRECOMPUTED: tables.neighbours, LIVE: live_lists(starts, tables.vectors)}
     for path, rows in lists.items():
         moves = moves.join(rows.select(*PAIR, F.col("rank").alias(path)), PAIR, "left")
     outcomes = (
@@ -83,7 +84,7 @@ def next_pick_ranker(
     reordered = write_table(ranker.reorder(entries), folder, "reordered_lists")
 
     tested = count_moves(moves_between(picks.where(instant >= cut))).join(reordered, PAIR)
-    means = (F.sum(F.col("n_moves") / F.col(rank)) / F.sum("n_moves") for rank in ("rank", "new_rank"))
+    means = (F.expr(f"sum(n_moves / {rank}) / sum(n_moves)") for rank in ("rank", "new_rank"))
     log.info(
         "Mean reciprocal rank over %s test moves: %s as stored, %s reordered",
         *tested.agg(F.sum("n_moves"), *means).first(),
@@ -116,12 +117,12 @@ def model_selection(
     moves = count_moves(moves_between(picks)).join(stored, PAIR, "left")
     moves = checkpoint(lookup(moves, best, ["song_id"], "left"))
 
-    scores = []
+    starts, scores = moves.select("song_id").distinct(), []
     for size in vocabulary_sizes:
         vectors = checkpoint(LsaModel.fit_transform(corpus, stop_words, size, max(dimensions))[1])
         for width in dimensions:
             leading = unit(F.slice("vector", 1, width)).cast("array<float>")
-            live = live_lists(moves.select("song_id").distinct(), vectors.withColumn("vector", leading))
+            live = live_lists(starts, vectors.withColumn("vector", leading))
             ranked = moves.join(live.select(*PAIR, F.col("rank").alias("live_rank")), PAIR, "left")
             setting = [F.lit(size).alias("vocabulary_size"), F.lit(width).alias("dimensions")]
             scores.append(checkpoint(_score_thresholds(ranked, thresholds).select(*setting, "*")))

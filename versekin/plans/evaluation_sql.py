@@ -7,7 +7,7 @@ WITH {ROUTED}, steps AS (
     SELECT song_id,
         lead(song_id) OVER (PARTITION BY visitor_id ORDER BY requested_at, request_id) AS similar_id
     FROM routed WHERE song_id IS NOT NULL AND visitor_id IS NOT NULL AND requested_at IS NOT NULL),
-moves AS (SELECT * FROM steps SEMI JOIN song_neighbours USING (song_id) WHERE song_id <> steps.similar_id),
+moves AS (FROM steps SEMI JOIN song_neighbours USING (song_id) WHERE song_id <> steps.similar_id),
 {live_lists("moves")}, hits AS (
     SELECT 'precomputed' AS path, rank FROM moves JOIN song_neighbours USING (song_id, similar_id)
     UNION ALL SELECT 'live', rank FROM moves JOIN live USING (song_id, similar_id)),

@@ -9,7 +9,8 @@ WITH RECURSIVE edges AS (
 reach(song_id, origin) AS (
     SELECT a, a FROM edges GROUP BY a HAVING a < min(b)
     UNION SELECT b, origin FROM reach JOIN edges ON a = song_id)
-SELECT song_id, min(origin) AS component_id, count(*) OVER (PARTITION BY min(origin)) AS component_size
+SELECT song_id, min(origin) AS component_id,
+    count(*) OVER (PARTITION BY min(origin)) AS component_size
 FROM reach GROUP BY song_id
 """
 

@@ -76,6 +76,6 @@ measured AS (
         concat(array_to_string([chr(list_position(letters, x)) FOR x IN b], '')))::INT AS edits
     FROM spelled),
 best AS (
-    SELECT * FROM measured WHERE edits <= 2 QUALIFY {ranked("display_name", "edits, suggestion")} = 1)
+    FROM measured WHERE edits <= 2 QUALIFY {ranked("display_name", "edits, suggestion")} = 1)
 SELECT display_name, n_requests, suggestion, edits FROM unknown LEFT JOIN best USING (display_name)
 """

@@ -38,7 +38,8 @@ ROUTED = f"""{NAMES}, routed AS (
 WINNERS = """winners AS (
     SELECT * FROM song_changes
     WHERE song_id IS NOT NULL AND changed_at IS NOT NULL AND change_type IN ('upsert', 'delete')
-    QUALIFY row_number() OVER (PARTITION BY song_id ORDER BY changed_at DESC, change_id DESC) = 1)"""
+    QUALIFY row_number() OVER (PARTITION BY song_id ORDER BY changed_at DESC, change_id DESC) = 1
+)"""
 
 MERGED = f"""{WINNERS}, merged AS (
     SELECT song_id, artist, song, link, text, NULL::BIGINT AS change_id

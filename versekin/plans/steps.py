@@ -187,7 +187,8 @@ def closest_referrers(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGT
 
 def relabelled_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the stored pairs the names that both songs have in the corpus now."""
-    pairs = read_table(spark, data_dir, NEIGHBOURS).select("song_id", "similar_id", "distance", "rank")
+    stored = read_table(spark, data_dir, NEIGHBOURS)
+    pairs = stored.select("song_id", "similar_id", "distance", "rank")
     return label_pairs(pairs, corpus_items(spark, data_dir))
 
 
@@ -198,7 +199,7 @@ def lists_without_namesakes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_others(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each song's nearest songs by whole lyrics. It never lists itself, but may list copies."""
+    """List each song's nearest songs by whole lyrics: never itself, but its copies qualify."""
     texts = stripped_texts(spark, data_dir).withColumnRenamed("song_id", "id")
     _, vectors = HashedModel.fit_transform(texts, read_stop_words(spark, data_dir))
     return with_distance(SparseSearch.within_distance().neighbours(vectors)).drop("cosine")
@@ -233,7 +234,8 @@ def top_song_cosines(spark: SparkSession, data_dir: str) -> DataFrame:
     demand = resolve(requests.groupBy("display_name").count(), vectors)
     top = demand.orderBy(F.desc("count"), "song_id").limit(1).join(vectors, "song_id").first()
     cosine = dot("vector", constant_array(top.vector if top else [], "double")).alias("cosine")
-    return vectors.select(F.col("song_id").alias("similar_id"), cosine).where(F.lit(top is not None))
+    scored = vectors.select(F.col("song_id").alias("similar_id"), cosine)
+    return scored.where(F.lit(top is not None))
 
 
 def top_song_matches(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:

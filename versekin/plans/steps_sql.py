@@ -62,7 +62,8 @@ SELECT *, tf / sqrt(sum(tf ** 2) OVER (PARTITION BY song_id)) AS weight FROM ({S
 
 WEIGHTED_SLOT_COUNTS = f"""
 SELECT *, tf * ln(
-    ((SELECT count(*) FROM ({CORPUS_ITEMS})) + 1) / (count(*) OVER (PARTITION BY slot) + 1)) AS weight
+    ((SELECT count(*) FROM ({CORPUS_ITEMS})) + 1) / (count(*) OVER (PARTITION BY slot) + 1)
+) AS weight
 FROM ({SLOT_COUNTS})
 """
 

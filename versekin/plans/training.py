@@ -13,20 +13,19 @@ from versekin import defaults
 from versekin.functions.scores import cosine_to_euclidean, reported
 from versekin.functions.vectors import length
 from versekin.operators.catalog import label_pairs
-from versekin.operators.corpus import drop_incomplete, item_list, prepare_corpus
+from versekin.operators.corpus import item_list, prepare_corpus
 from versekin.operators.lsa import LsaModel
 from versekin.operators.sampling import draw_sample
 from versekin.operators.sparse_search import SparseSearch
 from versekin.operators.tfidf import HashedModel
+from versekin.plans.corpus import read_corpus
 from versekin.sources.csv_files import read_corpus_csv
 from versekin.sources.releases import Published, new_release
 from versekin.sources.tables import (
     ITEMS,
     NEIGHBOURS,
-    SONGS,
     VECTORS,
     read_stop_words,
-    read_table,
     read_vectors,
     vector_to_columns,
     write_table,
@@ -72,12 +71,11 @@ def with_distance(matches: DataFrame) -> DataFrame:
 
 
 def write_neighbours(
-    songs: DataFrame, stop_words: Sequence[str], folder: str, settings: TrainingSettings
+    corpus: DataFrame, stop_words: Sequence[str], folder: str, settings: TrainingSettings
 ) -> DataFrame:
-    """Overwrite the item list and the neighbour table in a folder, and return the latter."""
+    """Overwrite the item list and neighbour table of a cleaned corpus, and return the latter."""
     if settings.sample_size is not None:
-        songs = draw_sample(drop_incomplete(songs), "song_id", settings.sample_size, settings.seed)
-    corpus = prepare_corpus(songs, settings.max_chars)
+        corpus = draw_sample(corpus, "song_id", settings.sample_size, settings.seed)
     _, vectors = HashedModel.fit_transform(corpus, stop_words, settings.hash_slots)
     items = write_table(item_list(vectors).hint("rebalance"), folder, ITEMS)
     search = SparseSearch.within_distance(settings.max_distance, recall=settings.recall)
@@ -86,16 +84,16 @@ def write_neighbours(
 
 
 def write_vectors(
-    songs: DataFrame, stop_words: Sequence[str], folder: str, settings: TrainingSettings
+    corpus: DataFrame, stop_words: Sequence[str], folder: str, settings: TrainingSettings
 ) -> DataFrame:
-    """Overwrite the vector table and its model in a folder, and return the vectors as arrays."""
-    corpus = prepare_corpus(songs, settings.max_chars)
+    """Overwrite the vector table and model of a cleaned corpus, and return the vectors."""
     model, vectors = LsaModel.fit_transform(
         corpus, stop_words, settings.vocabulary_size, settings.dimensions, settings.seed
     )
     vectors, count = checkpoint_counted(vectors)
-    model.save(songs.sparkSession, folder)
-    write_table(vector_to_columns(vectors.drop("kept_energy"), settings.dimensions), folder, VECTORS)
+    model.save(corpus.sparkSession, folder)
+    wide = vector_to_columns(vectors.drop("kept_energy"), settings.dimensions)
+    write_table(wide, folder, VECTORS)
     log.info("Vectorised %d songs in %d dimensions", count, len(model.singular_values))
     return vectors
 
@@ -111,10 +109,10 @@ def train(
     The new tables replace the old ones together, and only once all of them are complete.
     """
     spark = songs.sparkSession
-    complete, n_cleaned = checkpoint_counted(prepare_corpus(songs, max_chars=None))
+    corpus, n_cleaned = checkpoint_counted(prepare_corpus(songs, settings.max_chars))
     with new_release(spark, model_dir) as release:
-        neighbours = write_neighbours(complete, stop_words, release, settings)
-        vectors = write_vectors(complete, stop_words, release, settings)
+        neighbours = write_neighbours(corpus, stop_words, release, settings)
+        vectors = write_vectors(corpus, stop_words, release, settings)
     report = TrainingReport(release, n_cleaned, neighbours.count(), vectors.count())
     log.info("Published %s", report)
     return report
@@ -132,7 +130,7 @@ def train_from_csv(
 
 
 def release_summary(spark: SparkSession, model_dir: str) -> DataFrame:
-    """For each item of the current release: its number of neighbours, the nearest and its vector."""
+    """Each published item with its number of neighbours, nearest distance and vector length."""
     tables = Published(spark, model_dir)
     lists = tables.read(NEIGHBOURS).groupBy("song_id").agg(
         F.count("*").cast("int").alias("n_neighbours"),
@@ -154,8 +152,9 @@ def neighbour_table(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Precompute every song's most similar songs by hashed TF-IDF, allowing a few to be missed."""
-    songs, stop_words = read_table(spark, data_dir, SONGS), read_stop_words(spark, data_dir)
-    return write_neighbours(songs, stop_words, output_dir or new_folder(spark, "lists"), settings)
+    corpus = read_corpus(spark, data_dir, settings.max_chars)
+    stop_words = read_stop_words(spark, data_dir)
+    return write_neighbours(corpus, stop_words, output_dir or new_folder(spark, "lists"), settings)
 
 
 def exact_neighbour_table(
@@ -187,8 +186,9 @@ def lsa_vectors(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Build a latent semantic unit vector for every song, for the live search."""
-    songs, stop_words = read_table(spark, data_dir, SONGS), read_stop_words(spark, data_dir)
-    return write_vectors(songs, stop_words, output_dir or new_folder(spark, "vectors"), settings)
+    corpus = read_corpus(spark, data_dir, settings.max_chars)
+    stop_words = read_stop_words(spark, data_dir)
+    return write_vectors(corpus, stop_words, output_dir or new_folder(spark, "vectors"), settings)
 
 
 def vectors_from_wide(

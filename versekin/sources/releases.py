@@ -28,11 +28,12 @@ def new_release(spark: SparkSession, folder: str) -> Iterator[str]:
 
 
 class Published:
-    """A folder's tables as they stand now. Plain tables in the folder are older than any release."""
+    """A folder's tables as they stand now. Plain tables in it count as older than any release."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
-        paths = (f"{folder}/releases/{name}" for name in files.children(spark, f"{folder}/releases"))
+        root = f"{folder}/releases"
+        paths = (f"{root}/{name}" for name in files.children(spark, root))
         self.releases = [path for path in paths if files.is_complete(spark, path)]
 
     def has(self, name: str) -> bool:
@@ -41,8 +42,10 @@ class Published:
 
     def home_of(self, name: str) -> str:
         """The folder that holds the table's current version."""
-        holders = (r for r in reversed(self.releases) if files.exists(self.spark, table_path(r, name)))
-        return next(holders, self.folder)
+        for release in reversed(self.releases):
+            if files.exists(self.spark, table_path(release, name)):
+                return release
+        return self.folder
 
     def read(self, name: str) -> DataFrame:
         """Load the table, or stop with an error that names its path."""

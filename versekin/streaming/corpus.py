@@ -55,7 +55,7 @@ CORPUS = SinkTable("corpus", VERSION_SCHEMA, ("song_id",), newest)
 REJECTED_CHANGES = SinkTable(
     "rejected_changes", f"{SCHEMAS[CHANGES]}, fault string", ("change_id",), DataFrame.distinct
 )
-TERM_COUNTS = SinkTable("term_counts", "term string, total bigint, df bigint", ("term",), _net_counts)
+TERM_COUNTS = SinkTable("terms", "term string, total bigint, df bigint", ("term",), _net_counts)
 MATCHES = SinkTable("matches", "change_id bigint, rank int, similar_id bigint, distance double")
 LYRICS = SinkTable(
     "lyrics",
@@ -112,10 +112,11 @@ def start_term_counts(
     def handle(batch: DataFrame, batch_id: int) -> None:
         updates, count = checkpoint_counted(changed_versions(batch))
         held = CORPUS.read(batch.sparkSession, folder, before=batch_id)
-        held = checkpoint(held.join(broadcast_if_small(updates.select("song_id"), count), "song_id"))
+        edited = broadcast_if_small(updates.select("song_id"), count)
+        held = checkpoint(held.join(edited, "song_id", "left_semi"))
         added = superseding(updates, held)
         removed = held.join(added, "song_id", "left_semi")
-        signed = added.withColumn("sign", F.lit(1)).unionByName(removed.withColumn("sign", F.lit(-1)))
+        signed = added.selectExpr("*", "1 AS sign").union(removed.selectExpr("*", "-1"))
         counts = count_terms(clean_songs(signed), stop_words, by=["sign"])
         shifts = counts.selectExpr("term", "sign * total AS total", "sign * df AS df")
         TERM_COUNTS.merge(_net_counts(shifts), folder, batch_id)
@@ -145,12 +146,14 @@ def start_song_matches(
             model.save(spark, release)
             write_table(vectors.drop("counts"), release, FEATURES)
     fitted = Published(spark, folder)
-    model, features = HashedModel.load(spark, fitted.home_of(HashedModel.TABLE)), fitted.read(FEATURES)
+    model = HashedModel.load(spark, fitted.home_of(HashedModel.TABLE))
+    features = fitted.read(FEATURES)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         matches = SparseSearch.within_distance().matches(model.transform(batch), features)
         distance = reported(cosine_to_euclidean(F.col("cosine")))
-        MATCHES.merge(matches.withColumns({"change_id": F.col("id"), "distance": distance}), folder, batch_id)
+        matches = matches.withColumns({"change_id": F.col("id"), "distance": distance})
+        MATCHES.merge(matches, folder, batch_id)
 
     upserts = changes.where("change_type = 'upsert'").dropna(subset=["song_id", "text"])
     texts = upserts.select("change_id", "song_id", clean_text("text")).toDF("id", "tag", "text")

@@ -13,7 +13,8 @@ from versekin.plans.shared_sql import (
 CURRENT_CORPUS = f"""
 WITH {MERGED}
 SELECT song_id, artist, song, text, false AS deleted, change_id FROM merged
-UNION ALL SELECT song_id, NULL, NULL, NULL, true, change_id FROM winners WHERE change_type = 'delete'
+UNION ALL
+SELECT song_id, NULL, NULL, NULL, true, change_id FROM winners WHERE change_type = 'delete'
 """
 
 CURRENT_TERM_COUNTS = f"""

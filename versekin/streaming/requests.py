@@ -51,7 +51,7 @@ def start_serving(
         ANSWERS.merge(answers, folder, batch_id)
         UNANSWERED.merge(unknown, folder, batch_id)
 
-    return start(_once(requests, "display_name"), handle, folder, interval)
+    return start(_once(requests.select("request_id", "display_name")), handle, folder, interval)
 
 
 def start_serving_mix(
@@ -60,13 +60,13 @@ def start_serving_mix(
     """Count in ``HOURS`` how many of each hour's requests take each path."""
     routes = checkpoint(recommender.routes().select("display_name", "served_by"))
     hour = period_start("requested_at", timedelta(hours=1)).alias("hour_start")
-    counts = [F.count_if(F.col("served_by") == p).alias(f"n_{p}") for p in (PRECOMPUTED, LIVE, UNKNOWN)]
+    paths = (PRECOMPUTED, LIVE, UNKNOWN)
+    counts = [F.count_if(F.col("served_by") == path).alias(f"n_{path}") for path in paths]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         HOURS.merge(route(batch, routes).groupBy(hour).agg(*counts), folder, batch_id)
 
-    timed = requests.dropna(subset=["requested_at"])
-    return start(_once(timed, "display_name", "requested_at"), handle, folder, interval)
+    return start(_once(requests.dropna(subset=["requested_at"])), handle, folder, interval)
 
 
 def start_trending(
@@ -98,8 +98,7 @@ def start_trending(
         chart = top_k(contenders, ["day"], [F.desc("n_requests"), "song_id"], LIST_LENGTH)
         CHART.merge(stamped(chart, batch_id), folder, batch_id)
 
-    timed = requests.dropna(subset=["requested_at"])
-    return start(_once(timed, "visitor_id", "display_name", "requested_at"), handle, folder, interval)
+    return start(_once(requests.dropna(subset=["requested_at"])), handle, folder, interval)
 
 
 def start_sessions(requests: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
@@ -111,7 +110,8 @@ def start_sessions(requests: DataFrame, folder: str, interval: str | None = None
     key = ["visitor_id", "started_at"]
 
     def stretch(rows: DataFrame, first: str, last: str) -> DataFrame:
-        return rows.groupBy("visitor_id").agg(F.min(first).alias("since"), F.max(last).alias("until"))
+        limits = F.min(first).alias("since"), F.max(last).alias("until")
+        return rows.groupBy("visitor_id").agg(*limits)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -137,7 +137,7 @@ def start_sessions(requests: DataFrame, folder: str, interval: str | None = None
         SESSIONS.merge(stamped(changes, batch_id), folder, batch_id)
 
     timed = requests.dropna(subset=["visitor_id", "requested_at"])
-    return start(_once(timed, "visitor_id", "display_name", "requested_at"), handle, folder, interval)
+    return start(_once(timed), handle, folder, interval)
 
 
 def stream_recommend(
@@ -180,5 +180,5 @@ def stream_visitor_sessions(
     return SESSIONS.read(spark, folder).where("NOT absorbed").drop("absorbed", "batch_id")
 
 
-def _once(requests: DataFrame, *columns: str) -> DataFrame:
-    return requests.select("request_id", *columns).dropDuplicates(["request_id"])
+def _once(requests: DataFrame) -> DataFrame:
+    return requests.drop("received_at").dropDuplicates(["request_id"])

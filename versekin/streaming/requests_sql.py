@@ -31,7 +31,8 @@ WITH visits AS (
     SELECT DISTINCT request_id, visitor_id, display_name, {_UTC_TIME} AS moment FROM song_requests
     WHERE visitor_id IS NOT NULL AND requested_at IS NOT NULL),
 gaps AS (
-    SELECT *, moment - lag(moment) OVER (PARTITION BY visitor_id ORDER BY moment) AS gap FROM visits),
+    SELECT *, moment - lag(moment) OVER (PARTITION BY visitor_id ORDER BY moment) AS gap
+    FROM visits),
 numbered AS (
     SELECT *, count(*) FILTER (gap > INTERVAL 30 MINUTE)
         OVER (PARTITION BY visitor_id ORDER BY moment) AS session

@@ -63,7 +63,7 @@ def start(
 
 @contextmanager
 def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the user has not chosen, for as long as a query takes to copy them."""
+    """Apply the settings that the user has not chosen, just while a new query copies them."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])
