@@ -9,6 +9,12 @@ from pyspark.sql import SparkSession
 from tests import made_up_tables
 from versekin.session import build_session
 
+# The tables are tiny, so the time goes to planning, for which light compilation is faster.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+    "-XX:+UseTransparentHugePages -XX:MetaspaceSize=512m"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -20,8 +26,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         # A zone with a half-hour offset exposes any job that takes the session's clock for UTC.
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "4g",
-        # The tables are tiny, so the time goes to planning, for which light compilation is faster.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

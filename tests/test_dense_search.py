@@ -36,6 +36,14 @@ def test_every_plan_is_exact_with_copies_zeros_and_bars(spark, block_rows):
     assert entries(lists) == brute_force.best_matches(points[:20] @ points.T, allowed, 10)
 
 
+def test_setting_unreachable_copies_aside_changes_no_list(spark):
+    points, tags = clustered(150, 5, 0.2), np.maximum(0, np.arange(150) - 60)
+    points[::2] = points[0]
+    rows = as_rows(spark, points, tags)
+    lists = nearest(rows, rows, DenseScan(block_rows=60))
+    assert entries(lists) == brute_force.best_matches(points @ points.T, tags[:, None] != tags, 10)
+
+
 def test_one_match_per_tag_holds_across_tiles(spark):
     points, tags = clustered(120, 4, 0.5), np.arange(120) % 15
     cosines = points @ points.T

@@ -1,6 +1,7 @@
 """Small blocks make a thousand songs take the plans that a large corpus would."""
 
 import logging
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.comparing import entries
+from versekin.functions.vectors import is_nonzero
+from versekin.operators.signatures import Signature, heaviest_slots
 from versekin.operators.sparse_search import SparseSearch
 from versekin.plans import hashing, similarity
 from versekin.plans.features import hashed_vectors
@@ -44,6 +47,13 @@ def test_queries_meet_every_block_of_candidates(awkward):
     assert entries(lists) == true_lists(cosines)
 
 
+def test_some_rows_get_exact_lists_with_copies_set_aside_on_both_sides(awkward):
+    vectors, cosines = awkward
+    search = SparseSearch.within_distance(block_rows=16)
+    lists = search.neighbours_of(vectors.where("id > 99"), vectors)
+    assert entries(lists) == [entry for entry in true_lists(cosines) if entry[0] > 99]
+
+
 def test_pairs_across_tags_are_repeated_for_the_copies_of_both_ends(awkward):
     vectors, cosines = awkward
     pairs = SparseSearch(0.8, block_rows=16).pairs(vectors.selectExpr("*", "pmod(id, 3) AS tag"))
@@ -72,6 +82,29 @@ def test_signatures_reach_the_wanted_recall_whatever_the_partitioning(sample, ca
     assert entries(search.neighbours(vectors.repartition(3))) == found
 
 
+def test_reported_signature_recall_is_that_of_the_heaviest_slots(spark, sample_dir, sample):
+    vectors, cosines = sample
+    ranked = {
+        row.id: np.take(row.slots, np.argsort(np.negative(row.weights), kind="stable"))
+        for row in vectors.collect()
+    }
+    pairs = [(ranked[a], ranked[b]) for a, b, _ in true_lists(cosines)]
+    for arity, width, _, recall in hashing.signature_recall(spark, sample_dir).collect():
+        found = [len(set(own[:width]) & set(other[:width])) >= arity for own, other in pairs]
+        assert recall == pytest.approx(np.mean(found))
+
+
+@pytest.mark.parametrize("signature", [Signature(2, 8), Signature(3, 12)])
+def test_vectors_share_a_bucket_when_they_share_enough_heavy_slots(awkward, signature):
+    filed = signature.file(awkward[0].where(is_nonzero("weights")), 2**40).toPandas().groupby("id")
+    heavy = dict(awkward[0].select("id", heaviest_slots(signature.width)).collect())
+    for (a, own), (b, other) in combinations(filed.bucket.agg(set).items(), 2):
+        if min(len(heavy[a]), len(heavy[b])) == signature.width:
+            assert bool(own & other) == (len(set(heavy[a]) & set(heavy[b])) >= signature.arity)
+        elif heavy[a] == heavy[b]:
+            assert own == other
+
+
 def test_a_pair_that_shares_several_oversized_buckets_is_reported_once(sample):
     vectors, cosines = sample
     pairs = SparseSearch.within_distance(recall=0.96, block_rows=8).pairs(vectors).collect()

@@ -26,17 +26,13 @@ def dot(left: Column | str, right: Column | str) -> Column:
 
 def length(vector: Column | str) -> Column:
     """The Euclidean length, in double precision."""
-    return F.sqrt(F.aggregate(vector, F.lit(0.0), _add_square))
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x))
 
 
 def unit(vector: Column | str) -> Column:
     """Scale to length 1. A zero vector stays zero."""
-
-    def scale(squares: Column) -> Column:
-        norm = F.sqrt(squares)
-        return F.transform(vector, lambda x: F.when(norm < ZERO_LENGTH, 0.0).otherwise(x / norm))
-
-    return F.aggregate(vector, F.lit(0.0), _add_square, scale)
+    lengths = F.array_repeat(length(vector), F.size(vector))
+    return F.zip_with(vector, lengths, lambda x, n: F.when(n < ZERO_LENGTH, 0.0).otherwise(x / n))
 
 
 def is_nonzero(vector: Column | str) -> Column:
@@ -47,7 +43,3 @@ def is_nonzero(vector: Column | str) -> Column:
 def vector_sum(column: str, dimensions: int) -> Column:
     """Aggregate: the element-wise sum. Tasks combine their rows before the shuffle."""
     return F.expr(f"array({', '.join(f'sum(`{column}`[{i}])' for i in range(dimensions))})")
-
-
-def _add_square(total: Column, x: Column) -> Column:
-    return total + x.cast("double") * x

@@ -109,5 +109,5 @@ class SparseRows:
         """The product with a dense matrix. Equal rows give bit-for-bit equal results."""
         product = np.zeros((len(self), matrix.shape[1]))
         for rows, slots, weights in self.by_length(2**17 // max(1, matrix.shape[1])):
-            product[rows] = np.einsum("re,rec->rc", weights, matrix[slots])
+            product[rows] = np.einsum("re,rec->rc", weights.astype(matrix.dtype), matrix[slots])
         return product

@@ -52,7 +52,7 @@ class Codebooks:
             codes = self.encode(points)
             parts = zip(np.split(total, ends), self._slices(points), codes.T, self.centres)
             for part, sliced, labels, book in parts:
-                part += kmeans.tally(sliced, labels, len(book)).ravel()
+                part[:] += kmeans.tally(sliced, labels, len(book)).ravel()
             if before is not None:
                 total[-1] += (before.encode(points) != codes).any(axis=1).sum()
 

@@ -14,12 +14,13 @@ from versekin.sources.workspace import checkpoint, checkpoint_counted
 # A search that is given rows and their number, and returns (id, similar_id, ...).
 Search = Callable[[DataFrame, int], DataFrame]
 
+_MARK = ["mark_high", "mark_low"]
+_RARE_SHARE = 0.02
 
-def fingerprint(columns: Sequence[str]) -> Column:
-    """128 bits that stand for the content of the columns."""
-    return F.struct(
-        F.xxhash64(F.lit(1), *columns).alias("high"), F.xxhash64(F.lit(2), *columns).alias("low")
-    )
+
+def fingerprint(columns: Sequence[str]) -> list[Column]:
+    """128 bits that stand for the content of the columns, under the names in ``_MARK``."""
+    return [F.xxhash64(F.lit(half), *columns).alias(half) for half in _MARK]
 
 
 class Copies:
@@ -30,15 +31,32 @@ class Copies:
 
     def __init__(self, rows: DataFrame, count: int, keep: int):
         content = [name for name in rows.columns if name != "id"]
-        marks = checkpoint(rows.select("id", fingerprint(content).alias("mark")))
-        last_kept = top_k(marks, ["mark"], ["id"], keep).where(F.col("rank") == keep)
-        crowds = lookup(marks, last_kept.selectExpr("mark", "id AS stand_in"), ["mark"])
+        marks = checkpoint(rows.select("id", *fingerprint(content)))
+        last_kept = top_k(marks, _MARK, ["id"], keep).where(F.col("rank") == keep)
+        crowds = lookup(marks, last_kept.selectExpr(*_MARK, "id AS stand_in"), _MARK)
         surplus = crowds.where("id > stand_in").select("id", "stand_in")
         self.surplus, self.n_surplus = checkpoint_counted(surplus)
         self.kept = rows.join(broadcast_if_small(self.surplus, self.n_surplus), "id", "left_anti")
         self.n_kept = count - self.n_surplus
 
 
+def reachable(candidates: DataFrame, k: int, per_tag: int) -> tuple[DataFrame, int]:
+    """The candidates that a top-``k`` query could return, if it bars one tag, and their number.
+
+    Of identical rows it can want only the first ``per_tag`` of each tag, and of those only ``k``
+    beyond the ones it bars. A table in which such copies are rare is returned as it is.
+    """
+    mark = fingerprint([name for name in candidates.columns if name not in ("id", "tag")])
+    sizes = candidates.groupBy(mark).count()
+    count, crowded = sizes.selectExpr("sum(count)", f"sum(greatest(count - {2 * k}, 0))").first()
+    if not crowded or crowded < _RARE_SHARE * count:
+        return candidates, count or 0
+    tag = "tag" if "tag" in candidates.columns else "id"
+    marks = candidates.select("id", F.col(tag).alias("tag"), *mark)
+    kept = top_k(top_k(marks, [*_MARK, "tag"], ["id"], per_tag), _MARK, ["id"], k + per_tag)
+    return checkpoint_counted(candidates.join(kept.select("id"), "id", "left_semi"))
+
+
 def lists_for_all(rows: DataFrame, count: int, k: int, search: Search) -> DataFrame:
     """Give all rows their top-``k`` list while searching only ``k + 1`` copies of each.
 

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from versekin.defaults import LIST_LENGTH, RECALL
-from versekin.operators.copies import fingerprint, lists_for_all
+from versekin.operators.copies import lists_for_all, reachable
 from versekin.operators.dense_scan import DenseScan
 from versekin.operators.layered_index import LayeredIndex
-from versekin.operators.ordering import top_k
 from versekin.operators.vector_index import VectorIndex
 from versekin.sources import files
 from versekin.sources.tables import table_path
-from versekin.sources.workspace import checkpoint_counted
+from versekin.sources.workspace import checkpoint, checkpoint_counted
 
 # Indexing costs about one block of queries, and pays only on a table of this many blocks.
 _INDEX_FROM_BLOCKS = 64
@@ -32,6 +31,8 @@ def nearest(queries: DataFrame, candidates: DataFrame, scan: DenseScan = DenseSc
     """
     queries, n_queries = checkpoint_counted(queries.select("id", "tag", "vector"))
     n_candidates = candidates.count()
+    if scan.barred is None and n_queries * n_candidates > scan.block_rows**2:
+        candidates, n_candidates = reachable(candidates, scan.k, 1 if scan.one_per_tag else scan.k)
     if n_queries > scan.block_rows and n_candidates > _INDEX_FROM_BLOCKS * scan.block_rows:
         index = VectorIndex.build(candidates, n_candidates, cell_rows=scan.block_rows // 2)
         return index.exact(queries, scan).drop("tag")
@@ -54,12 +55,9 @@ def approximate_neighbours(
 def build_index(vectors: DataFrame, k: int = LIST_LENGTH, recall: float = RECALL) -> Index:
     """An index for top-``k`` queries that each bar one tag, calibrated to the given recall.
 
-    Of many identical vectors, such a query can only ever return the first ``k`` of a tag, and of
-    those only the first ``2k``. The index leaves out the others, so copies cannot swell a cell.
+    It leaves out the copies that no such query can return, so that they cannot swell a cell.
     """
-    marks = vectors.select("id", "tag", fingerprint(["vector"]).alias("mark"))
-    reachable = top_k(top_k(marks, ["mark", "tag"], ["id"], k), ["mark"], ["id"], 2 * k)
-    members, count = checkpoint_counted(vectors.join(reachable.select("id"), "id", "left_semi"))
+    members, count = reachable(checkpoint(vectors), k, per_tag=k)
     return _index(members, count).calibrated(DenseScan(k), recall)
 
 

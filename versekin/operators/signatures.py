@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from versekin.functions.vectors import constant_array
 from versekin.kernels.arrays import SparseRows
 from versekin.operators.shuffles import lookup
+from versekin.operators.totals import summary_rows
 from versekin.sources.workspace import checkpoint
 
 
@@ -86,16 +87,21 @@ def heaviest_slots(width: int) -> Column:
     return heaviest("slots", "weights")
 
 
-def measure_recall(pairs: DataFrame, vectors: DataFrame) -> dict[Signature, float]:
-    """The share of the given (id, similar_id) pairs that each signature would bring together."""
+def measure_recall(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Each signature as (arity, width, copies), with its ``recall`` of these (id, similar_id)."""
     widest = max(signature.width for signature in SIGNATURES)
     heaviest = checkpoint(vectors.select("id", heaviest_slots(widest).alias("own")))
     sides = lookup(pairs, heaviest, ["id"])
     sides = lookup(sides, heaviest.toDF("similar_id", "other"), ["similar_id"])
 
-    def recall(signature: Signature) -> Column:
-        own, other = (F.slice(side, 1, signature.width) for side in ("own", "other"))
-        found = F.size(F.array_intersect(own, other)) >= signature.arity
-        return F.coalesce(F.avg(found.cast("double")), F.lit(1.0))
-
-    return dict(zip(SIGNATURES, sides.agg(*map(recall, SIGNATURES)).first()))
+    def outcome(signature: Signature) -> dict[str, Column]:
+        own, other = (f"slice({side}, 1, {signature.width})" for side in ("own", "other"))
+        found = f"size(array_intersect({own}, {other})) >= {signature.arity}"
+        return {
+            "arity": F.lit(signature.arity),
+            "width": F.lit(signature.width),
+            "copies": F.lit(signature.copies),
+            "recall": F.expr(f"avg(double({found}))"),
+        }
+
+    return summary_rows(sides, map(outcome, SIGNATURES))

@@ -13,7 +13,7 @@ from versekin.defaults import LIST_LENGTH, MAX_DISTANCE
 from versekin.functions.scores import COSINE_STEPS, SQUARED_DISTANCE_STEPS, euclidean_to_cosine
 from versekin.functions.vectors import is_nonzero
 from versekin.operators import tiles
-from versekin.operators.copies import counted_pairs, lists_for_all, pairs_for_all
+from versekin.operators.copies import Search, counted_pairs, lists_for_all, pairs_for_all, reachable
 from versekin.operators.ordering import closest_first, top_k
 from versekin.operators.sampling import draw_sample
 from versekin.operators.shuffles import broadcast_if_small, cores, lookup
@@ -74,10 +74,7 @@ class SparseSearch:
         def search(rows: DataFrame, count: int) -> DataFrame:
             return self.rank(self._self_join(rows, count, k), k)
 
-        vectors, count = _searchable(vectors)
-        if count <= _FEW_BLOCKS * self.block_rows:
-            return search(vectors, count)
-        return lists_for_all(vectors, count, k, search)
+        return self._lists(vectors, k, search)
 
     def matches(self, queries: DataFrame, candidates: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
         """Each query's ``k`` closest candidates, exactly, as (id, similar_id, cosine, rank).
@@ -85,13 +82,30 @@ class SparseSearch:
         The candidates are read twice, so they should be stored or checkpointed.
         """
         queries, n_queries = _searchable(queries)
-        offered = _search_columns(candidates).where(is_nonzero("weights"))
-        return self.rank(self._scan(queries, offered, n_queries, candidates.count(), k), k)
+        offered, n_offered = _search_columns(candidates), candidates.count()
+        if n_queries * n_offered > (_FEW_BLOCKS * self.block_rows) ** 2:
+            offered, n_offered = reachable(offered, k, per_tag=k)
+        offered = offered.where(is_nonzero("weights"))
+        return self.rank(self._scan(queries, offered, n_queries, n_offered, k), k)
+
+    def neighbours_of(self, some: DataFrame, vectors: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+        """The exact lists of only ``some`` rows of a stored table."""
+
+        def search(rows: DataFrame, _: int) -> DataFrame:
+            return self.matches(*(s.withColumn("tag", F.col("id")) for s in (rows, vectors)), k)
+
+        return self._lists(some, k, search)
 
     def rank(self, matches: DataFrame, k: int) -> DataFrame:
         """Keep and number the ``k`` best matches of each id."""
         return top_k(matches, ["id"], closest_first(self.steps), k)
 
+    def _lists(self, vectors: DataFrame, k: int, search: Search) -> DataFrame:
+        vectors, count = _searchable(vectors)
+        if count <= _FEW_BLOCKS * self.block_rows:
+            return search(vectors, count)
+        return lists_for_all(vectors, count, k, search)
+
     def _scan(
         self, queries: DataFrame, offered: DataFrame, n_queries: int, n_offered: int, k: int | None
     ) -> DataFrame:
@@ -121,11 +135,12 @@ class SparseSearch:
         found = self._scan(queries, vectors, min(count, _TRIAL_QUERIES), count, k and k + 1)
         found = found.where("id != similar_id")
         wanted = (self.rank(found, k) if k else found).where(F.col("cosine") < 1 - 1 / self.steps)
-        recalls, n_slots = measure_recall(wanted, vectors), slot_count(vectors)
+        measured, n_slots = measure_recall(wanted, vectors).collect(), slot_count(vectors)
+        recalls = {Signature(row.arity, row.width): row.recall for row in measured}
         costs = {
             signature: signature.cost(count, n_slots, self._bucket_rows)
             for signature, recall in recalls.items()
-            if recall >= self.recall
+            if recall is None or recall >= self.recall
         }
         chosen = min(costs, key=costs.get, default=None)
         if chosen is None or costs[chosen] >= count:

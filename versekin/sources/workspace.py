@@ -6,8 +6,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -37,10 +36,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint the rows and count them in the same pass."""
-    seen = Observation()
-    saved = checkpoint(rows.observe(seen, F.count(F.lit(1)).alias("rows")))
-    return saved, seen.get["rows"]
+    """Checkpoint the rows, and count them so that the next step can be sized."""
+    saved = checkpoint(rows)
+    return saved, saved.count()
 
 
 def stage(rows: DataFrame) -> DataFrame:
