@@ -14,6 +14,7 @@ from tests.comparing import assert_same_rows, run_sql
 from versekin.operators.changes import faulty_changes
 from versekin.sources.tables import read_table
 from versekin.streaming import corpus, corpus_sql, requests, requests_sql
+from versekin.streaming.runner import read_stream, start
 from versekin.streaming.sink import SinkTable, summed
 
 
@@ -89,6 +90,20 @@ def test_the_newest_delivery_of_each_song_wins(spark, run_with_stops, awkward_di
     assert corpus.REJECTED_RECORDS.read(spark, f"{tmp_path}/output").count() == n_rejected
 
 
+def test_batches_run_adaptively_and_the_session_keeps_its_settings(spark, awkward_dir, tmp_path):
+    before, seen = spark.conf.getAll, []
+
+    def handle(rows, _):
+        seen.append(rows.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+
+    stream = read_stream(spark, awkward_dir, "song_requests").dropDuplicates(["request_id"])
+    job = start(stream, handle, str(tmp_path), interval="1 second")
+    job.processAllAvailable()
+    assert job.isActive
+    job.stop()
+    assert (seen, spark.conf.getAll) == (["true"], before)
+
+
 def test_a_sink_ignores_replays_and_torn_parts_and_folds_into_snapshots(spark, tmp_path):
     folder, table = str(tmp_path), replace(summed("tally", {"id": "bigint"}, "n"), snapshot_every=2)
     torn = tmp_path / "tally/000000000004-part"

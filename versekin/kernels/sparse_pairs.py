@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -18,16 +18,25 @@ _TYPICAL_BOUND = 0.38
 
 
 def close_pairs(
-    left: SparseRows, right: SparseRows, min_cosine: float, same_block: bool = False
+    left: SparseRows,
+    right: SparseRows,
+    min_cosine: float,
+    same_block: bool = False,
+    apart: Sequence[np.ndarray] | None = None,
 ) -> Iterator[Pairs]:
     """Yield every pair whose cosine exceeds ``min_cosine``; within one block, each pair once.
 
     Slots are folded into a few hundred bins that hold the length of their part of the vector. By
     the Cauchy-Schwarz inequality the product of two folded vectors is at least the true cosine,
     so a small single-precision product rules out nearly all pairs and loses none.
+
+    ``apart`` marks rows on both sides whose pairs with each other are not wanted.
     """
     left, right, width = on_shared_slots(left, right)
     left_bins, right_bins = _fold(left, right, width, min_cosine)
+    if apart is not None:
+        left_bins = np.column_stack([left_bins, apart[0]])
+        right_bins = np.column_stack([right_bins, apart[1] * np.float32(-3)])
     for part in chunks(len(left), _ROWS_AT_ONCE):
         first = part.start if same_block else 0
         bounds = left_bins[part] @ right_bins[first:].T

@@ -19,10 +19,11 @@ from versekin.functions.vectors import constant_array
 from versekin.kernels import kmeans
 from versekin.kernels.arrays import to_lists, to_matrix, unit_rows
 from versekin.operators.dense_scan import DenseScan, untagged
+from versekin.operators.sampling import TRIAL_ROWS
 from versekin.operators.shuffles import broadcast_if_small, lookup
 from versekin.operators.tiles import Grid, block_of
 from versekin.operators.totals import by_number
-from versekin.operators.vector_index import TRIAL_QUERIES, VectorIndex, true_matches
+from versekin.operators.vector_index import VectorIndex, true_matches
 from versekin.sources.tables import read_table, write_table
 from versekin.sources.workspace import checkpoint, checkpoint_counted
 
@@ -64,7 +65,7 @@ class LayeredIndex:
         homes = self.members.selectExpr("id AS similar_id", "bucket AS leaf")
         needed = homes.join(F.broadcast(found), "similar_id").selectExpr("id", "leaf AS similar_id")
         ranked = DenseScan(_LEAVES_RANKED_IN_TRIAL).everywhere(
-            untagged(trial), self.directory.members, TRIAL_QUERIES, self.directory.count
+            untagged(trial), self.directory.members, TRIAL_ROWS, self.directory.count
         )
         needed = needed.join(ranked, ["id", "similar_id"], "left")
         needed = checkpoint(needed.fillna(self.directory.count, "rank"))

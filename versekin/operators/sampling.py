@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from versekin.defaults import SAMPLE_SIZE, SEED
+from versekin.sources.workspace import checkpoint
+
+TRIAL_ROWS = 1000
 
 _DIGITS_PER_PASS = 3
 _MD5_DIGITS = 32
@@ -34,3 +37,8 @@ def draw_sample(rows: DataFrame, key: str, size: int = SAMPLE_SIZE, seed: int =
         if count == missing:
             break
     return rows.where(F.substring(lot, 1, len(cut)) <= cut)
+
+
+def trial_rows(rows: DataFrame) -> DataFrame:
+    """Queries on which to measure an approximate search, drawn apart from any training sample."""
+    return checkpoint(draw_sample(rows, "id", TRIAL_ROWS, seed=-SEED))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -68,20 +68,33 @@ class SparseScan:
 
     def _allowed_pairs(self, left: pa.Table, right: pa.Table) -> Iterator[Pairs]:
         blocks = [SparseRows.from_arrow(side["slots"], side["weights"]) for side in (left, right)]
-        found = close_pairs(*blocks, self.min_cosine, same_block=left is right)
+        met = _Met(left["earlier"], right["earlier"]) if "earlier" in left.column_names else None
+        found = close_pairs(*blocks, self.min_cosine, left is right, met and met.in_busiest)
         if "tag" in left.column_names:
             own, other = left["tag"].to_numpy(), right["tag"].to_numpy()
             found = (pairs.select(own[pairs.rows] != other[pairs.columns]) for pairs in found)
-        if "earlier" in left.column_names:
-            found = map(_first_meetings(left["earlier"], right["earlier"]), found)
-        return found
-
-
-def _first_meetings(left: pa.ChunkedArray, right: pa.ChunkedArray) -> Callable[[Pairs], Pairs]:
-    """A filter that keeps the pairs whose lists of earlier buckets have nothing in common."""
-    sides = [SparseRows.from_arrow(earlier) for earlier in (left, right)]
-    buckets = np.union1d(sides[0].slots, sides[1].slots)
-    shared = on_shared_slots(
-        *(SparseRows(s.lengths, np.searchsorted(buckets, s.slots), s.weights) for s in sides)
-    )
-    return lambda pairs: pairs.select(pair_products(*shared, pairs.rows, pairs.columns) == 0)
+        return map(met.strangers, found) if met else found
+
+
+class _Met:
+    """Which rows of two blocks have already met in an earlier bucket.
+
+    Near copies of one text meet in every bucket, so those ``in_busiest`` are best ruled out early.
+    """
+
+    def __init__(self, left: pa.ChunkedArray, right: pa.ChunkedArray):
+        sides = [SparseRows.from_arrow(earlier) for earlier in (left, right)]
+        buckets = np.union1d(sides[0].slots, sides[1].slots)
+        self.left, self.right, self.width = on_shared_slots(
+            *(SparseRows(s.lengths, np.searchsorted(buckets, s.slots), s.weights) for s in sides)
+        )
+        busiest = np.bincount(self.left.slots, minlength=1).argmax()
+        self.in_busiest = [
+            np.bincount(side.owners()[side.slots == busiest], minlength=len(side)) > 0
+            for side in (self.left, self.right)
+        ]
+
+    def strangers(self, pairs: Pairs) -> Pairs:
+        """The pairs that have not met."""
+        shared = pair_products(self.left, self.right, self.width, pairs.rows, pairs.columns)
+        return pairs.select(shared == 0)

@@ -15,12 +15,12 @@ from versekin.functions.vectors import is_nonzero
 from versekin.operators import tiles
 from versekin.operators.copies import Search, counted_pairs, lists_for_all, pairs_for_all, reachable
 from versekin.operators.ordering import closest_first, top_k
-from versekin.operators.sampling import draw_sample
+from versekin.operators.sampling import TRIAL_ROWS, trial_rows
 from versekin.operators.shuffles import broadcast_if_small, cores, lookup
 from versekin.operators.signatures import Signature, measure_recall, slot_count
 from versekin.operators.slot_join import SlotJoin
 from versekin.operators.sparse_scan import SparseScan
-from versekin.sources.workspace import checkpoint, checkpoint_counted
+from versekin.sources.workspace import checkpoint_counted
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +30,6 @@ BLOCK_ROWS = 8192
 _FEW_BLOCKS = 4
 # The slot join copies a vector once per slot, which beats once per block on more than this.
 _MANY_BLOCKS = 64
-_TRIAL_QUERIES = 1000
 
 
 @dataclass(frozen=True)
@@ -131,8 +130,8 @@ class SparseSearch:
 
         Identical vectors are always found and would flatter the result, so they are left out.
         """
-        queries = checkpoint(draw_sample(vectors, "id", _TRIAL_QUERIES))
-        found = self._scan(queries, vectors, min(count, _TRIAL_QUERIES), count, k and k + 1)
+        queries = trial_rows(vectors)
+        found = self._scan(queries, vectors, min(count, TRIAL_ROWS), count, k and k + 1)
         found = found.where("id != similar_id")
         wanted = (self.rank(found, k) if k else found).where(F.col("cosine") < 1 - 1 / self.steps)
         measured, n_slots = measure_recall(wanted, vectors).collect(), slot_count(vectors)
@@ -145,7 +144,7 @@ class SparseSearch:
         chosen = min(costs, key=costs.get, default=None)
         if chosen is None or costs[chosen] >= count:
             return None
-        log.info("Joining %d vectors on %s, trial recall %.3f", count, chosen, recalls[chosen])
+        log.info("Joining %d vectors on %s, trial recall %.5s", count, chosen, recalls[chosen])
         return chosen
 
     def _join_on_signature(

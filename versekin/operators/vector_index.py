@@ -19,7 +19,7 @@ from versekin.kernels.arrays import chunks, to_lists, to_matrix, unit_rows
 from versekin.kernels.kmeans import nearest_centre, starting_centres
 from versekin.operators.codebooks import Codebooks
 from versekin.operators.dense_scan import NO_FLOOR, DenseScan
-from versekin.operators.sampling import draw_sample
+from versekin.operators.sampling import TRIAL_ROWS, trial_rows
 from versekin.operators.shuffles import cores
 from versekin.operators.totals import by_number
 from versekin.sources.tables import read_table, write_table
@@ -30,7 +30,6 @@ log = logging.getLogger(__name__)
 # The centres go to every task: 13 MB at 100 dimensions. Cells that outgrow a task are tiled.
 MAX_CELLS = 16384
 CELL_ROWS = 100
-TRIAL_QUERIES = 1000
 
 # With more probes than this, a first look at the nearest cell saves more than it costs.
 _FEW_PROBES = 16
@@ -175,8 +174,8 @@ class VectorIndex:
 
 def true_matches(members: DataFrame, count: int, scan: DenseScan) -> tuple[DataFrame, DataFrame]:
     """A fixed number of members, and their exact lists less the matches of zero vectors."""
-    trial = checkpoint(draw_sample(members.select("id", "tag", "vector"), "id", TRIAL_QUERIES))
-    return trial, scan.everywhere(trial, members, TRIAL_QUERIES, count).where("cosine != 0")
+    trial = trial_rows(members.select("id", "tag", "vector"))
+    return trial, scan.everywhere(trial, members, TRIAL_ROWS, count).where("cosine != 0")
 
 
 def _nearest(count: int, closeness: np.ndarray, _: np.ndarray) -> np.ndarray:

@@ -8,11 +8,15 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from versekin.operators.shuffles import cores
 from versekin.sources import files
 from versekin.sources.tables import SCHEMAS, table_path
 
 FILES_PER_BATCH = 1000
 
+# Spark turns this off for a stream with state, but the batch work after it needs skew splitting.
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 # The ids seen so far are never forgotten, so they are kept on disk and not on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -46,29 +50,36 @@ def start(
     With an ``interval`` such as "1 minute" the job keeps running; without, it ends once it has
     caught up. After a stop the last batch is replayed, so ``handle`` has to be idempotent.
     """
+    spark = stream.sparkSession
+    as_in_batch_jobs = {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}
 
     def run(rows: DataFrame, batch_id: int) -> None:
-        # Counting runs every partition, which stateful steps need in order to commit.
         try:
+            # Counting runs every partition, which stateful steps need in order to commit.
             if rows.persist().count():
-                handle(rows, batch_id)
+                with _configured(rows.sparkSession, as_in_batch_jobs):
+                    handle(rows, batch_id)
         finally:
             rows.unpersist()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(run).trigger(**trigger)
-    with _unless_set(stream.sparkSession, _STATE_SETTINGS):
+    defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(cores(stream))}
+    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    with _configured(spark, unset):
         return writer.option("checkpointLocation", f"{folder}/progress").start()
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the user has not chosen, just while a new query copies them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
