@@ -9,8 +9,15 @@ from pyspark.sql import functions as F
 from versekin.operators.catalog import resolve
 from versekin.operators.ordering import number_rows, number_within, top_k
 from versekin.operators.sampling import draw_sample
-from versekin.operators.shuffles import MAX_BROADCAST_ROWS, broadcast_if_small, fan_out, spread
+from versekin.operators.shuffles import (
+    MAX_BROADCAST_ROWS,
+    broadcast_if_small,
+    fan_out,
+    spread,
+    with_ids,
+)
 from versekin.plans import serving, similarity
+from versekin.sources.tables import write_table
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -55,6 +62,13 @@ def test_only_small_tables_are_broadcast(spark, configure, capsys, size, broadca
     assert ("BroadcastHashJoin" in executed_plan(joined, capsys)) == broadcast
 
 
+@pytest.mark.parametrize("count, pushed_down", [(20, True), (2000, False)])
+def test_a_few_ids_are_pushed_into_the_scan(spark, tmp_path, capsys, count, pushed_down):
+    found = with_ids(write_table(spark.range(5000), str(tmp_path), "t"), spark.range(count), count)
+    assert ("PushedFilters: [In(id" in executed_plan(found, capsys)) == pushed_down
+    assert found.count() == count
+
+
 def test_a_scan_with_enough_splits_is_not_shuffled(spark):
     wide, narrow = spark.range(99, numPartitions=50), spark.range(99, numPartitions=1)
     assert spread(wide, "id") is wide

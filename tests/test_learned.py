@@ -2,15 +2,18 @@
 
 import logging
 import random
+import shutil
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from tests import brute_force, made_up_tables
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, run_sql
 from versekin.operators.ranker import NextPickRanker
-from versekin.plans import artists, audits, browsing, evaluation
+from versekin.plans import artists, audits, browsing, evaluation, training
+from versekin.plans.shared_sql import MOVES, live_lists
+from versekin.sources.tables import vector_to_columns, write_table
 
 
 def by_song(rows) -> pd.DataFrame:
@@ -143,3 +146,26 @@ def test_the_ranker_learns_a_habit_and_never_sees_the_test_period(spark, tmp_pat
     assert (found.sort_values(["song_id", "new_rank"]).new_rank == [1, 2, 3, 4, 5] * 40).all()
     assert (found.query("rank == 4").new_rank == 1).all()
     assert any(NextPickRanker.load(spark, folder).weights)
+
+
+def test_a_setting_is_scored_as_a_system_trained_with_it_would_serve(spark, awkward_dir, tmp_path):
+    grid = {"vocabulary_sizes": [30], "dimensions": [4, 8], "thresholds": [0.7, 1.1]}
+    found = evaluation.model_selection(spark, awkward_dir, **grid).toPandas().sort_values("rank")
+    assert found.chosen.tolist() == [True, False, False, False]
+    assert found.mean_reciprocal_rank.is_monotonic_decreasing
+
+    folder = str(tmp_path)
+    shutil.copy(f"{awkward_dir}/song_requests.parquet", folder)
+    settings = training.TrainingSettings(vocabulary_size=30, dimensions=4, max_distance=0.7)
+    training.neighbour_table(spark, awkward_dir, settings=settings, output_dir=folder)
+    vectors = training.lsa_vectors(spark, awkward_dir, settings=settings)
+    write_table(vector_to_columns(vectors), folder, "song_vectors")
+    scores = f"""
+        WITH {MOVES}, {live_lists("moves ANTI JOIN song_neighbours USING (song_id)")},
+        served AS (FROM song_neighbours UNION ALL BY NAME FROM live)
+        SELECT count(*) AS n_moves, count(rank) / count(*) AS hit_rate,
+            sum(1 / rank) / count(*) AS mean_reciprocal_rank
+        FROM moves LEFT JOIN served USING (song_id, similar_id)"""
+    (expected,) = run_sql(scores, folder).to_pylist()
+    scored = found.query("dimensions == 4 and threshold == 0.7").iloc[0]
+    assert scored[list(expected)].to_dict() == pytest.approx(expected)

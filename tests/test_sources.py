@@ -1,6 +1,7 @@
 """The CSV text in these tests is made up, including its damage."""
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from tests import brute_force, made_up_tables
 from tests.comparing import assert_same_rows
@@ -37,6 +38,13 @@ def test_a_csv_that_lacks_a_column_is_refused(spark, tmp_path):
         read_corpus_csv(spark, f"{tmp_path}/a.csv")
 
 
+def test_files_with_different_headers_are_not_read_as_one_corpus(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("artist,song,text\nAnn,One,words\n")
+    (tmp_path / "b.csv").write_text("song,artist,text\nTwo,Bob,words\n")
+    with pytest.raises(Py4JJavaError, match="CSV header does not conform"):
+        read_corpus_csv(spark, str(tmp_path)).collect()
+
+
 @pytest.mark.parametrize(
     "load",
     [

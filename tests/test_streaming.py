@@ -15,7 +15,7 @@ from versekin.operators.changes import faulty_changes
 from versekin.sources.tables import read_table
 from versekin.streaming import corpus, corpus_sql, requests, requests_sql
 from versekin.streaming.runner import read_stream, start
-from versekin.streaming.sink import SinkTable, summed
+from versekin.streaming.sink import SEED_BATCH, SinkTable, summed
 
 
 @pytest.fixture
@@ -104,13 +104,23 @@ def test_batches_run_adaptively_and_the_session_keeps_its_settings(spark, awkwar
     assert (seen, spark.conf.getAll) == (["true"], before)
 
 
-def test_a_sink_ignores_replays_and_torn_parts_and_folds_into_snapshots(spark, tmp_path):
-    folder, table = str(tmp_path), replace(summed("tally", {"id": "bigint"}, "n"), snapshot_every=2)
-    torn = tmp_path / "tally/000000000004-part"
-    torn.mkdir(parents=True)
-    (torn / "part-0.parquet").write_text("made-up remains of a failed write")
-    for batch_id in (0, 1, 1, 2, 2, 3):
-        table.merge(spark.range(batch_id + 1).selectExpr("id", "1L AS n"), folder, batch_id)
-    assert (tmp_path / "tally/000000000003-snapshot").exists()
-    assert dict(table.read(spark, folder).collect()) == {0: 4, 1: 3, 2: 2, 3: 1}
-    assert dict(table.read(spark, folder, before=2).collect()) == {0: 2, 1: 1}
+@pytest.mark.parametrize("n_seeded, folded", [(4, "snapshot"), (50_000, "rollup")])
+def test_a_sink_ignores_replays_and_torn_parts_and_folds_parts(spark, tmp_path, n_seeded, folded):
+    folder, table = str(tmp_path), replace(summed("tally", {"id": "bigint"}, "n"), max_parts=1)
+
+    def add(batch_id, n_keys):
+        table.merge(spark.range(n_keys).selectExpr("id", "1L AS n"), folder, batch_id)
+
+    def tally(**options):
+        return [row.n for row in table.read(spark, folder, **options).orderBy("id").take(4)]
+
+    for batch in [(SEED_BATCH, n_seeded), (0, 1), (0, 1), (1, 2), (1, 2)]:
+        add(*batch)
+    assert (tmp_path / f"tally/000000000002-{folded}").exists()
+    (tmp_path / "tally/000000000003-part").mkdir()
+    (tmp_path / "tally/000000000003-part/0.parquet").write_text("made-up remains of a failed write")
+    assert tally() == [3, 2, 1, 1]
+    add(2, 3)
+    assert tally() == [4, 3, 2, 1]
+    assert tally(before=1) == [2, 1, 1, 1]
+    assert table.read(spark, folder).count() == n_seeded

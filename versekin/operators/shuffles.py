@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 # About 32 MB for the tables of two or three numbers that are offered for broadcast.
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_LISTED_IDS = 1000
 
 OUTPUT_ROWS_PER_TASK = 2**22
 MAX_TASKS = 2**18
@@ -38,6 +39,17 @@ def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(table) if row_count <= MAX_BROADCAST_ROWS else table
 
 
+def with_ids(table: DataFrame, ids: DataFrame, count: int) -> DataFrame:
+    """The rows of a stored table whose id is among the ``count`` whole numbers in ``ids``.
+
+    A short list becomes a filter, with which the scan skips the pages that hold none of them.
+    """
+    if count > MAX_LISTED_IDS:
+        return table.join(broadcast_if_small(ids, count), ids.columns, "left_semi")
+    listed = ", ".join(f"{row[0]:d}L" for row in ids.collect()) or "NULL"
+    return table.where(f"{ids.columns[0]} IN ({listed})")
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which one key may hold a large share of ``rows``.
 

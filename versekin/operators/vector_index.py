@@ -31,6 +31,8 @@ log = logging.getLogger(__name__)
 MAX_CELLS = 16384
 CELL_ROWS = 100
 
+# More centres than this start from a thin sample each, and need further passes over the table.
+_FEW_CELLS = 256
 # With more probes than this, a first look at the nearest cell saves more than it costs.
 _FEW_PROBES = 16
 _BOUND_SLACK = 1e-5
@@ -60,7 +62,9 @@ class VectorIndex:
     def build(cls, vectors: DataFrame, count: int, cell_rows: int = CELL_ROWS) -> VectorIndex:
         """Group ``count`` rows into cells of about ``cell_rows``; large tables get larger cells."""
         n_cells = max(1, min(count // cell_rows, 4 * math.isqrt(count), MAX_CELLS))
-        fitted, _ = Codebooks.start(vectors, n_cells).improve(vectors)
+        fitted = Codebooks.start(vectors, n_cells)
+        for _ in range(1 if n_cells <= _FEW_CELLS else 3):
+            fitted, _ = fitted.improve(vectors)
         centres = unit_rows(fitted.centres[0])
         regions = nearest_centre(centres, starting_centres(centres, math.isqrt(n_cells), SEED))
         centres = centres[np.argsort(regions, kind="stable")]

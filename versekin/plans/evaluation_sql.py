@@ -1,18 +1,14 @@
 """The offline evaluation in DuckDB SQL."""
 
-from versekin.plans.shared_sql import ROUTED, live_lists
+from versekin.plans.shared_sql import MOVES, live_lists
 
 NEXT_PICK_HIT_RATE = f"""
-WITH {ROUTED}, steps AS (
-    SELECT song_id,
-        lead(song_id) OVER (PARTITION BY visitor_id ORDER BY requested_at, request_id) AS similar_id
-    FROM routed WHERE song_id IS NOT NULL AND visitor_id IS NOT NULL AND requested_at IS NOT NULL),
-moves AS (FROM steps SEMI JOIN song_neighbours USING (song_id) WHERE song_id <> steps.similar_id),
-{live_lists("moves")}, hits AS (
-    SELECT 'precomputed' AS path, rank FROM moves JOIN song_neighbours USING (song_id, similar_id)
-    UNION ALL SELECT 'live', rank FROM moves JOIN live USING (song_id, similar_id)),
+WITH {MOVES}, listed AS (FROM moves SEMI JOIN song_neighbours USING (song_id)),
+{live_lists("listed")}, hits AS (
+    SELECT 'precomputed' AS path, rank FROM listed JOIN song_neighbours USING (song_id, similar_id)
+    UNION ALL SELECT 'live', rank FROM listed JOIN live USING (song_id, similar_id)),
 counts AS (
-    SELECT served_by, k::INT AS k, (SELECT count(*) FROM moves) AS n_moves,
+    SELECT served_by, k::INT AS k, (SELECT count(*) FROM listed) AS n_moves,
         (SELECT count(*) FROM hits WHERE path = served_by AND rank <= k) AS n_hits
     FROM (VALUES ('precomputed'), ('live')) paths(served_by), range(1, 11) cuts(k))
 SELECT *, n_hits / nullif(n_moves, 0) AS hit_rate FROM counts

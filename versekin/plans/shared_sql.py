@@ -35,6 +35,12 @@ ROUTED = f"""{NAMES}, routed AS (
              THEN 'precomputed' ELSE 'live' END AS served_by
     FROM (SELECT DISTINCT * FROM song_requests) r LEFT JOIN names n USING (display_name))"""
 
+MOVES = f"""{ROUTED}, moves AS (
+    SELECT song_id,
+        lead(song_id) OVER (PARTITION BY visitor_id ORDER BY requested_at, request_id) AS similar_id
+    FROM routed WHERE song_id IS NOT NULL AND visitor_id IS NOT NULL AND requested_at IS NOT NULL
+    QUALIFY song_id <> similar_id)"""
+
 WINNERS = """winners AS (
     SELECT * FROM song_changes
     WHERE song_id IS NOT NULL AND changed_at IS NOT NULL AND change_type IN ('upsert', 'delete')

@@ -27,6 +27,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes that the files in a folder take up."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Declare that everything in the folder has been written."""
     system, location = _locate(spark, f"{folder}/{COMPLETE_MARKER}")
@@ -39,11 +45,12 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of a folder's entries; none if the folder does not exist."""
+    """The sorted names of a folder's visible entries; none if there is no such folder."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+    names = (entry.getPath().getName() for entry in system.listStatus(location))
+    return sorted(name for name in names if not name.startswith((".", "_")))
 
 
 def _locate(spark: SparkSession, path: str):

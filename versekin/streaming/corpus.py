@@ -20,7 +20,7 @@ from versekin.operators.changes import (
     superseding,
 )
 from versekin.operators.corpus import clean_songs, prepare_corpus
-from versekin.operators.shuffles import broadcast_if_small, spread
+from versekin.operators.shuffles import spread, with_ids
 from versekin.operators.sparse_search import SparseSearch
 from versekin.operators.tfidf import EVERY_TEXT, HashedModel, count_terms
 from versekin.operators.totals import add_up
@@ -112,8 +112,7 @@ def start_term_counts(
     def handle(batch: DataFrame, batch_id: int) -> None:
         updates, count = checkpoint_counted(changed_versions(batch))
         held = CORPUS.read(batch.sparkSession, folder, before=batch_id)
-        edited = broadcast_if_small(updates.select("song_id"), count)
-        held = checkpoint(held.join(edited, "song_id", "left_semi"))
+        held = checkpoint(with_ids(held, updates.select("song_id"), count))
         added = superseding(updates, held)
         removed = held.join(added, "song_id", "left_semi")
         signed = added.selectExpr("*", "1 AS sign").union(removed.selectExpr("*", "-1"))

@@ -21,27 +21,35 @@ class SinkTable:
     """A table kept as a snapshot plus one part for each later batch.
 
     A batch writes only its own rows, under its own number, so a replay adds nothing. Rows with the
-    same ``key`` are reduced by ``combine`` when the table is read, and into a new snapshot every
-    ``snapshot_every`` parts. A table without a key is only appended to.
+    same ``key`` are reduced by ``combine`` when the table is read. Beyond ``max_parts``, the parts
+    are rolled up into one, and the snapshot is rewritten only once they amount to a quarter of it.
+    A table without a key is only appended to.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     combine: Callable[[DataFrame], DataFrame] | None = None
-    snapshot_every: int = 32
+    max_parts: int = 32
 
     def merge(self, rows: DataFrame, folder: str, batch_id: int) -> None:
         """Add a batch's rows, at most one per key."""
         spark = rows.sparkSession
-        self._write(rows, folder, batch_id, "part")
-        if self.key and len(self._pieces(spark, folder)) > self.snapshot_every:
+        is_first = not self._pieces(spark, folder, before=batch_id)
+        self._write(rows, folder, batch_id, "snapshot" if is_first else "part")
+        snapshot, *parts = self._pieces(spark, folder)
+        if not self.key or len(parts) <= self.max_parts:
+            return
+        if 4 * sum(files.size(spark, part) for part in parts) >= files.size(spark, snapshot):
             self._write(self.read(spark, folder), folder, batch_id, "snapshot")
+        else:
+            rolled_up = self.combine(spark.read.schema(self.schema).parquet(*parts))
+            self._write(rolled_up, folder, batch_id, "rollup")
 
     def read(self, spark: SparkSession, folder: str, before: int | None = None) -> DataFrame:
         """The table, or the table as it was ``before`` a batch.
 
-        Of the oldest piece, which holds most rows, only those with later versions are shuffled.
+        Of the snapshot, only the rows that have later versions are shuffled.
         """
         pieces, reader = self._pieces(spark, folder, before), spark.read.schema(self.schema)
         if not pieces:
@@ -54,19 +62,25 @@ class SinkTable:
         return settled.unionByName(self.combine(revised.unionByName(later))).select(oldest.columns)
 
     def _pieces(self, spark: SparkSession, folder: str, before: int | None = None) -> list[str]:
-        """The newest complete snapshot and the complete parts after it, oldest first."""
+        """The newest snapshot, the newest rollup after it and the parts after that, in order.
+
+        Pieces are written one after another, so only the last can have been cut short by a stop.
+        """
+        root = f"{folder}/{self.name}"
+        names = [n for n in files.children(spark, root) if before is None or n < _number(before)]
+        if names and not files.is_complete(spark, f"{root}/{names[-1]}"):
+            names.pop()
         pieces = []
-        for name in reversed(files.children(spark, f"{folder}/{self.name}")):
-            path = f"{folder}/{self.name}/{name}"
-            if (before is None or name < _number(before)) and files.is_complete(spark, path):
-                pieces.append(path)
-                if name.endswith("snapshot"):
-                    break
-        return pieces[::-1]
+        for name in names:
+            earlier_kept = {"snapshot": 0, "rollup": 1, "part": len(pieces)}[name.partition("-")[2]]
+            pieces[earlier_kept:] = [f"{root}/{name}"]
+        return pieces
 
     def _write(self, rows: DataFrame, folder: str, batch_id: int, kind: str) -> None:
+        """Files are sorted by key, so that a reader of a few keys can skip most of each."""
         path = f"{folder}/{self.name}/{_number(batch_id)}-{kind}"
         if not files.is_complete(rows.sparkSession, path):
+            rows = rows.sortWithinPartitions(*self.key) if self.key else rows
             rows.select(StructType.fromDDL(self.schema).names).write.mode("overwrite").parquet(path)
 
 
