@@ -11,6 +11,7 @@ from versekin.operators.layered_index import LayeredIndex
 from versekin.operators.vector_index import VectorIndex
 from versekin.plans import browsing, discovery, serving, serving_sql
 from versekin.plans.shared_sql import REQUESTED, live_lists
+from versekin.sources.workspace import checkpoint
 
 
 def clustered(count: int, n_clusters: int, spread: float) -> np.ndarray:
@@ -36,6 +37,18 @@ def test_every_plan_is_exact_with_copies_zeros_and_bars(spark, block_rows):
     assert entries(lists) == brute_force.best_matches(points[:20] @ points.T, allowed, 10)
 
 
+@pytest.mark.parametrize("n_queries", [12, 0])
+def test_few_queries_go_to_the_candidates_instead_of_shuffling_them(spark, capsys, n_queries):
+    points, tags = clustered(400, 9, 0.2).astype(np.float32), np.arange(400) // 2
+    rows = checkpoint(as_rows(spark, points, tags).repartition(8))
+    queries = rows.withColumn("vector", rows.vector.cast("array<double>"))
+    lists = nearest(queries.where(f"id < {n_queries}"), rows, DenseScan(block_rows=30))
+    lists.explain()
+    assert "Exchange" not in capsys.readouterr().out.split("MapInArrow")[1]
+    cosines, allowed = points[:n_queries] @ points.T.astype(float), tags[:n_queries, None] != tags
+    assert entries(lists) == brute_force.best_matches(cosines, allowed, 10)
+
+
 def test_setting_unreachable_copies_aside_changes_no_list(spark):
     points, tags = clustered(150, 5, 0.2), np.maximum(0, np.arange(150) - 60)
     points[::2] = points[0]

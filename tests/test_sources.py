@@ -1,10 +1,13 @@
 """The CSV text in these tests is made up, including its damage."""
 
+from itertools import product
+
 import pytest
 from py4j.protocol import Py4JJavaError
 
 from tests import brute_force, made_up_tables
 from tests.comparing import assert_same_rows
+from versekin.plans import serving, steps
 from versekin.plans.corpus import REJECTED_RECORDS, ingest_deliveries
 from versekin.sources import tables
 from versekin.sources.csv_files import read_corpus_csv, write_corpus_csv
@@ -19,6 +22,14 @@ def test_the_corpus_survives_a_trip_through_csv(spark, awkward_dir, tmp_path):
     assert_same_rows(found, songs.drop("link").replace("", None))
 
 
+def test_every_short_mix_of_special_characters_survives_csv(spark, tmp_path):
+    texts = list(map("".join, product('",\r\n \\#\x00a', repeat=4)))
+    rows = [(number, text, text[::-1], text) for number, text in enumerate(texts)]
+    songs = spark.createDataFrame(rows, "song_id bigint, artist string, song string, text string")
+    write_corpus_csv(songs, f"{tmp_path}/csv")
+    assert sorted(read_corpus_csv(spark, f"{tmp_path}/csv").collect()) == rows
+
+
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
 def test_a_csv_without_ids_is_numbered_in_file_order(spark, tmp_path, ending):
     lines = ["\ufefftext,link,song,artist", '"a, ""b""\\\r\nc",/1,One,Ann', "  ,/2,None,NA", ""]
@@ -82,6 +93,26 @@ def test_feature_columns_are_gathered_in_numeric_order_and_spread_again(spark):
     assert tables.vector_to_columns(vectors, 4).first() == ("x", "y", 1, 2, 3, 0)
 
 
+def test_stored_vectors_survive_the_trip_to_arrays_and_back(spark, awkward_dir):
+    wide = tables.vector_to_columns(steps.array_vectors(spark, awkward_dir))
+    assert_same_rows(wide, tables.read_table(spark, awkward_dir, tables.VECTORS))
+
+
+def test_uneven_embeddings_are_padded_and_missing_ones_left_out(spark, awkward_dir):
+    wide = sorted(steps.wide_embeddings(spark, awkward_dir).collect())
+    assert wide == [pytest.approx((1, 0.6, 0.8)), (3, 1, 0), (4, 0, 0)]
+
+
+def test_exports_and_listings_come_in_code_point_order(spark, awkward_dir, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    serving.stored_lists(spark, awkward_dir, output_dir=str(tmp_path))
+    written = brute_force.read(tmp_path, "stored_lists")[["artist", "song", "position"]]
+    shown = steps.requested_lists_in_order(spark, awkward_dir).select("artist", "song", "rank")
+    names = steps.selectable_names(spark, awkward_dir)
+    for rows in (written.to_numpy().tolist(), shown.collect(), names.collect()):
+        assert rows == sorted(rows)
+
+
 def test_a_table_with_a_wrong_or_missing_column_is_refused(spark, awkward_dir):
     stored = tables.read_table(spark, awkward_dir, tables.NEIGHBOURS)
     damaged = stored.drop("song").withColumn("rank", stored["rank"].cast("string"))

@@ -47,6 +47,15 @@ def test_queries_meet_every_block_of_candidates(awkward):
     assert entries(lists) == true_lists(cosines)
 
 
+def test_a_handful_of_queries_is_broadcast_to_the_candidates(sample, capsys):
+    vectors, cosines = sample
+    search = SparseSearch.within_distance(block_rows=100)
+    lists = search.neighbours_of(vectors.where("id < 50"), vectors)
+    lists.explain()
+    assert "MapInArrow" in capsys.readouterr().out
+    assert entries(lists) == [entry for entry in true_lists(cosines) if entry[0] < 50]
+
+
 def test_some_rows_get_exact_lists_with_copies_set_aside_on_both_sides(awkward):
     vectors, cosines = awkward
     search = SparseSearch.within_distance(block_rows=16)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from versekin.operators.ordering import top_k
-from versekin.operators.shuffles import broadcast_if_small, fan_out, lookup
+from versekin.operators.shuffles import MAX_BROADCAST_ROWS, broadcast_if_small, fan_out, lookup
 from versekin.sources.workspace import checkpoint, checkpoint_counted
 
 # A search that is given rows and their number, and returns (id, similar_id, ...).
@@ -37,6 +37,8 @@ class Copies:
         surplus = crowds.where("id > stand_in").select("id", "stand_in")
         self.surplus, self.n_surplus = checkpoint_counted(surplus)
         self.kept = rows.join(broadcast_if_small(self.surplus, self.n_surplus), "id", "left_anti")
+        if self.n_surplus > MAX_BROADCAST_ROWS:
+            self.kept = checkpoint(self.kept)
         self.n_kept = count - self.n_surplus
 
 

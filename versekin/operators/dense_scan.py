@@ -47,9 +47,13 @@ class DenseScan:
     def everywhere(
         self, queries: DataFrame, candidates: DataFrame, n_queries: int, n_candidates: int
     ) -> DataFrame:
-        """Each query's ranked list from all the candidates."""
-        sides = (s.selectExpr("0 AS bucket", "id", "tag", "vector") for s in (queries, candidates))
-        return self.rank(self.run(*sides, [n_queries], [n_candidates]))
+        """Each query's ranked list from all the candidates, which few queries need not shuffle."""
+        left, right = (
+            side.selectExpr("0 AS bucket", "id", "tag", "vector") for side in (queries, candidates)
+        )
+        if self.barred is None and tiles.suits_broadcast(n_queries, n_candidates, self.block_rows):
+            return self.rank(tiles.search_in_place(*self._task(left, right), self.block_rows))
+        return self.rank(self.run(left, right, [n_queries], [n_candidates]))
 
     def completed(
         self, lists: DataFrame, queries: DataFrame, candidates: DataFrame, n_candidates: int
@@ -80,14 +84,10 @@ class DenseScan:
         Queries may carry a ``floor``, a cosine at which they already have enough matches, and
         ``cells``, which restricts them to the candidates whose ``cell`` it lists.
         """
-        schema = f"{tiles.match_schema(queries, candidates)}, tag bigint"
-        if "floor" not in queries.columns:
-            queries = queries.withColumn("floor", F.lit(NO_FLOOR))
-        candidates = candidates.withColumnRenamed("id", "similar_id")
-        rows = grid.tiles(queries, candidates)
+        left, right, search, schema = self._task(queries, candidates)
+        rows = grid.tiles(left, right)
         if self.barred is not None:
-            rows = rows.unionByName(self._bars(grid, candidates), allowMissingColumns=True)
-        search = partial(_search_tile, k=self.k, one_per_tag=self.one_per_tag)
+            rows = rows.unionByName(self._bars(grid, right), allowMissingColumns=True)
         return tiles.search_tiles(rows, search, schema, grid.rows)
 
     def rank(self, matches: DataFrame) -> DataFrame:
@@ -96,6 +96,16 @@ class DenseScan:
             matches = top_k(matches, ["id", "tag"], closest_first(), 1)
         return top_k(matches, ["id"], closest_first(), self.k)
 
+    def _task(
+        self, queries: DataFrame, candidates: DataFrame
+    ) -> tuple[DataFrame, DataFrame, tiles.Search, str]:
+        """Both sides as a tile holds them, the search of one tile and the schema of its matches."""
+        if "floor" not in queries.columns:
+            queries = queries.withColumn("floor", F.lit(NO_FLOOR))
+        search = partial(_search_tile, k=self.k, one_per_tag=self.one_per_tag)
+        schema = f"{tiles.match_schema(queries, candidates)}, tag bigint"
+        return queries, candidates.withColumnRenamed("id", "similar_id"), search, schema
+
     def _bars(self, grid: tiles.Grid, candidates: DataFrame) -> DataFrame:
         """Send each bar only to the tiles that hold its tag; a query's bars are never gathered."""
         homes = candidates.withColumn("home", grid.right_block())

@@ -7,18 +7,18 @@ always a partial aggregate or a skew-tolerant join.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from versekin.kernels.arrays import in_blocks
 from versekin.operators.shuffles import broadcast_if_small, lookup
 from versekin.sources.workspace import checkpoint, checkpoint_counted, stage
 
 _STEPS_PER_CHECKPOINT = 5
-_BATCHES_PER_COLLAPSE = 200
+_EDGES_PER_COLLAPSE = 2**21
 
 
 def nodes_of(links: DataFrame) -> DataFrame:
@@ -123,9 +123,8 @@ def _collapse(edges: DataFrame) -> DataFrame:
     """Replace each connected piece within a bounded run of edges by a star around its lowest id."""
 
     def to_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = iter(batches)
-        while run := list(islice(batches, _BATCHES_PER_COLLAPSE)):
-            ends = np.array([column.to_numpy() for column in pa.Table.from_batches(run).columns])
+        for run in in_blocks(batches, _EDGES_PER_COLLAPSE):
+            ends = np.array([column.to_numpy() for column in run.columns])
             ids, ends = np.unique(ends, return_inverse=True)
             root = _lowest_connected(ends.reshape(2, -1), len(ids))
             leaves = root != np.arange(len(ids))

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from versekin.defaults import SAMPLE_SIZE, SEED
+from versekin.operators.shuffles import cores
 from versekin.sources.workspace import checkpoint
 
 TRIAL_ROWS = 1000
 
 _DIGITS_PER_PASS = 3
 _MD5_DIGITS = 32
+_ROWS_PER_TASK = 1000
 
 
 def draw_sample(rows: DataFrame, key: str, size: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
@@ -19,7 +21,7 @@ def draw_sample(rows: DataFrame, key: str, size: int = SAMPLE_SIZE, seed: int =
 
     Rows are drawn in the order of the MD5 of "seed:key", so the sample depends on neither row
     order nor partitioning, and a larger sample contains every smaller one. Nothing is sorted:
-    counting the keys by their hash's leading digits finds the cut, and the sample is a filter.
+    counting the keys by their hash's leading digits finds the cut, and only drawn rows move.
     """
     if size < 1:
         raise ValueError(f"A sample needs at least one row, not {size}")
@@ -36,7 +38,8 @@ def draw_sample(rows: DataFrame, key: str, size: int = SAMPLE_SIZE, seed: int =
             return rows
         if count == missing:
             break
-    return rows.where(F.substring(lot, 1, len(cut)) <= cut)
+    drawn = rows.where(F.substring(lot, 1, len(cut)) <= cut)
+    return drawn.repartition(min(cores(rows), 1 + size // _ROWS_PER_TASK), key)
 
 
 def trial_rows(rows: DataFrame) -> DataFrame:

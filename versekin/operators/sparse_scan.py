@@ -43,6 +43,13 @@ class SparseScan:
         search = partial(self._search_tile, both_ways=both_ways)
         return tiles.search_tiles(rows, search, tiles.match_schema(queries, candidates), grid.rows)
 
+    def in_place(self, queries: DataFrame, candidates: DataFrame, block_rows: int) -> DataFrame:
+        """Compare at most one block of queries with the candidates, without shuffling those."""
+        search = partial(self._search_tile, both_ways=False)
+        schema = tiles.match_schema(queries, candidates)
+        offered = candidates.withColumnRenamed("id", "similar_id")
+        return tiles.search_in_place(queries, offered, search, schema, block_rows)
+
     def _search_tile(self, tile: pa.Table, both_ways: bool) -> Iterator[pa.Table]:
         right_id = "similar_id" if "similar_id" in tile.column_names else "id"
         left = right = tiles.side_of(tile, tiles.BOTH, "id")

@@ -108,9 +108,12 @@ class SparseSearch:
     def _scan(
         self, queries: DataFrame, offered: DataFrame, n_queries: int, n_offered: int, k: int | None
     ) -> DataFrame:
+        scan = SparseScan(self.min_cosine, self.steps, k)
+        if tiles.suits_broadcast(n_queries, n_offered, self.block_rows):
+            return scan.in_place(queries, offered, self.block_rows)
         grid = tiles.Grid.sized([n_queries], [n_offered], self.block_rows, cores(queries))
         sides = (side.withColumn("bucket", F.lit(0)) for side in (queries, offered))
-        return SparseScan(self.min_cosine, self.steps, k).between(*sides, grid)
+        return scan.between(*sides, grid)
 
     def _self_join(self, vectors: DataFrame, count: int, k: int | None = None) -> DataFrame:
         scan = SparseScan(self.min_cosine, self.steps, k)

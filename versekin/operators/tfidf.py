@@ -81,9 +81,7 @@ class HashedModel:
         return cls(row.stop_words, np.array(row.idf))
 
 
-def count_terms(
-    texts: DataFrame, stop_words: Sequence[str], by: Sequence[str] = ()
-) -> DataFrame:
+def count_terms(texts: DataFrame, stop_words: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Occurrences (``total``) and texts (``df``) per term and group, with ``EVERY_TEXT`` included.
 
     Each row lists its distinct words ahead of all its words, so that one aggregation yields both
@@ -120,12 +118,19 @@ class Vocabulary:
         top = top.sort_by("term")
         n_texts, kept = sum(top["df"][:1].to_pylist()), top[1:]
         idf = 1 + np.log((n_texts + 1) / (kept["df"].to_numpy() + 1))
-        slots = np.arange(len(kept), dtype=np.int32)
-        return cls(kept.add_column(1, "slot", [slots]).append_column("idf", [idf]))
+        return cls(_with_slots(kept.append_column("idf", [idf])))
 
     def __len__(self) -> int:
         return len(self.entries)
 
+    def by_frequency(self) -> pa.Table:
+        """The entries in the order in which a growing vocabulary takes them in."""
+        return self.entries.sort_by([("total", "descending"), ("term", "ascending")])
+
+    def cut_to(self, size: int) -> Vocabulary:
+        """The vocabulary that a fit with a smaller ``size`` would have given."""
+        return Vocabulary(_with_slots(self.by_frequency()[:size].drop_columns("slot")))
+
     def transform(self, texts: DataFrame) -> DataFrame:
         """Vectorise cleaned texts by (1 + ln count) * idf. Other terms are ignored."""
         terms = self.entries["term"].to_pylist() or [EVERY_TEXT]
@@ -158,6 +163,10 @@ def vector_entries(vectors: DataFrame, *keys: str) -> DataFrame:
     return entries.toDF(*keys, "slot", "tf", "weight").withColumn("tf", F.col("tf").cast("int"))
 
 
+def _with_slots(entries: pa.Table) -> pa.Table:
+    return entries.sort_by("term").add_column(1, "slot", [np.arange(len(entries), dtype=np.int32)])
+
+
 def _count_slots(rows: DataFrame, tokens: Column, counter: Transformer) -> DataFrame:
     carried = [name for name in rows.columns if name != "text"]
     counter.setInputCol("_tokens").setOutputCol("_counted")

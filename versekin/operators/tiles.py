@@ -8,7 +8,7 @@ holds two blocks at a time and emits only the matches that it finds.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,12 +18,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from versekin.functions.vectors import constant_array
+from versekin.kernels.arrays import in_blocks
 from versekin.kernels.pairs import Pairs
-from versekin.operators.shuffles import MAX_TASKS, cores
+from versekin.operators.shuffles import MAX_TASKS, cores, spread
 
 # The part a row plays in its tile. BOTH marks a block that is compared with itself.
 LEFT, RIGHT, BOTH, BARRED = range(4)
 
+# Takes the rows of one tile and yields its matches.
+Search = Callable[[pa.Table], Iterator[pa.Table]]
+
 _MIN_BLOCK_ROWS = 32
 _ROWS_PER_TASK = 2**14
 
@@ -82,9 +86,7 @@ class Grid:
         return block_of("id", self.left_blocks) * self.right_blocks + right_block
 
 
-def search_tiles(
-    tiles: DataFrame, search: Callable[[pa.Table], Iterator[pa.Table]], schema: str, rows: int
-) -> DataFrame:
+def search_tiles(tiles: DataFrame, search: Search, schema: str, rows: int) -> DataFrame:
     """Run ``search`` on every tile. ``rows`` is about how many rows the tiles hold together.
 
     The tiles of a bucket are dealt to tasks in turn. Their cost is arithmetic and not bytes, so
@@ -102,6 +104,27 @@ def search_tiles(
     return dealt.groupBy("task", "bucket", "tile").applyInArrow(run, schema)
 
 
+def suits_broadcast(left_rows: int, right_rows: int, block_rows: int) -> bool:
+    """Whether the left side fits one block, and the right is large enough not to be moved."""
+    return left_rows <= block_rows < right_rows / 8
+
+
+def search_in_place(
+    left: DataFrame, right: DataFrame, search: Search, schema: str, block_rows: int
+) -> DataFrame:
+    """Broadcast a left side of one block, and form its tiles wherever the right side is read."""
+    block = left.withColumn("side", F.lit(LEFT)).toArrow()
+    shared = left.sparkSession.sparkContext.broadcast(block)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in in_blocks(batches, block_rows):
+            tile = pa.concat_tables([shared.value, rows], promote_options="permissive")
+            for found in search(tile):
+                yield from found.to_batches()
+
+    return spread(right, "similar_id").withColumn("side", F.lit(RIGHT)).mapInArrow(run, schema)
+
+
 def side_of(tile: pa.Table, side: int, order: str) -> pa.Table:
     """The rows that play one part in a tile, sorted."""
     return tile.filter(pc.equal(tile["side"], side)).sort_by(order)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from versekin.functions.times import period_start, shifted
@@ -35,9 +35,9 @@ def moves_between(picks: DataFrame) -> DataFrame:
     return moves.select("song_id", "next_id", "left_at", "arrived_at")
 
 
-def count_moves(moves: DataFrame) -> DataFrame:
+def count_moves(moves: DataFrame, *by: Column) -> DataFrame:
     """How often each move was made, keyed like a recommendation: (song_id, similar_id, n_moves)."""
-    pairs = moves.groupBy("song_id", F.col("next_id").alias("similar_id"))
+    pairs = moves.groupBy("song_id", F.col("next_id").alias("similar_id"), *by)
     return pairs.agg(F.count("*").alias("n_moves"))
 
 

@@ -1,4 +1,4 @@
-"""Judging and improving recommendations by what visitors picked next."""
+"""Measuring and improving recommendations by what visitors picked next."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from datetime import timedelta
 from functools import reduce
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from versekin.defaults import LIST_LENGTH, RECALL
@@ -21,7 +21,7 @@ from versekin.operators.ranker import NextPickRanker, describe_entries
 from versekin.operators.recommender import LIVE, PRECOMPUTED, Recommender, live_lists
 from versekin.operators.shuffles import lookup
 from versekin.operators.sparse_search import SparseSearch
-from versekin.operators.tfidf import HashedModel
+from versekin.operators.tfidf import HashedModel, Vocabulary
 from versekin.operators.totals import summary_rows
 from versekin.operators.visits import count_moves, moves_between, ordered_picks
 from versekin.plans.corpus import read_corpus
@@ -75,8 +75,7 @@ def next_pick_ranker(
     folder = output_dir or new_folder(spark, "ranker")
     tables = Recommender.load(spark, data_dir)
     picks = ordered_picks(read_table(spark, data_dir, REQUESTS), tables.vectors)
-    instant = F.unix_micros("requested_at")
-    cut = (picks.agg(F.max(instant)).first()[0] or 0) - micros(test_period)
+    instant, cut = F.col("requested_at"), _start_of_last(picks, test_period)
 
     entries = checkpoint(describe_entries(tables, picks.where(instant < cut)))
     ranker = NextPickRanker.fit(entries)
@@ -98,54 +97,73 @@ def model_selection(
     *,
     vocabulary_sizes: Sequence[int] = (2000, 5000),
     dimensions: Sequence[int] = (50, 100),
-    thresholds: Sequence[float] = (0.9, 1.0, 1.1),
+    thresholds: Sequence[float] = (1.0, 1.1, 1.2),
+    test_period: timedelta = TEST_PERIOD,
 ) -> DataFrame:
     """Choose vocabulary size, dimensions and threshold together, by visitors' next picks.
 
     Each setting is scored as it would serve: from a song's stored list if the threshold leaves it
     one, and live otherwise. ``rank`` 1, the ``chosen`` setting, has the best mean reciprocal rank;
-    ties go to the cheaper model. Settings share their work: a tighter threshold keeps the head of
-    the loosest one's lists, and fewer dimensions are the leading ones of the largest SVD.
+    ties go to the cheaper model. ``recent_hit_rate`` covers only the last ``test_period``, to show
+    whether the choice still holds for the latest visitors.
+
+    Settings share their work: a tighter threshold keeps the head of the loosest one's lists, and
+    fewer terms or dimensions are the leading ones of the largest fit.
     """
     corpus, stop_words = read_corpus(spark, data_dir), read_stop_words(spark, data_dir)
     _, hashed = HashedModel.fit_transform(corpus, stop_words)
     picks = ordered_picks(read_table(spark, data_dir, REQUESTS), hashed)
-    search = SparseSearch.within_distance(max(thresholds), recall=RECALL)
-    stored = search.neighbours(hashed.withColumnRenamed("song_id", "id"))
-    stored = checkpoint(stored.withColumnRenamed("id", "song_id"))
-    best = stored.where("rank = 1").select("song_id", F.col("cosine").alias("best_cosine"))
-    moves = count_moves(moves_between(picks)).join(stored, PAIR, "left")
-    moves = checkpoint(lookup(moves, best, ["song_id"], "left"))
+    recent = F.col("left_at") >= _start_of_last(picks, test_period)
+    moves = count_moves(moves_between(picks), recent.alias("recent"))
+    moves = checkpoint(_with_stored_ranks(moves, hashed, max(thresholds)))
+    ever_live = moves.where(~_has_stored_list(min(thresholds))).select("song_id").distinct()
 
-    starts, scores = moves.select("song_id").distinct(), []
+    vocabulary, scores = Vocabulary.fit(corpus, stop_words, max(vocabulary_sizes)), []
     for size in vocabulary_sizes:
-        vectors = checkpoint(LsaModel.fit_transform(corpus, stop_words, size, max(dimensions))[1])
+        _, vectors = LsaModel.fit_transform(corpus, vocabulary.cut_to(size), max(dimensions))
         for width in dimensions:
             leading = unit(F.slice("vector", 1, width)).cast("array<float>")
-            live = live_lists(starts, vectors.withColumn("vector", leading))
-            ranked = moves.join(live.select(*PAIR, F.col("rank").alias("live_rank")), PAIR, "left")
+            live = live_lists(ever_live, checkpoint(vectors.withColumn("vector", leading)))
+            ranked = moves.join(live.selectExpr(*PAIR, "rank AS live_rank"), PAIR, "left")
             setting = [F.lit(size).alias("vocabulary_size"), F.lit(width).alias("dimensions")]
-            scores.append(checkpoint(_score_thresholds(ranked, thresholds).select(*setting, "*")))
+            outcomes = summary_rows(ranked, map(_serving_quality, thresholds))
+            scores.append(checkpoint(outcomes.select(*setting, "*")))
     order = [F.desc("mean_reciprocal_rank"), "vocabulary_size", "dimensions", F.desc("threshold")]
     ranking = number_rows(reduce(DataFrame.unionByName, scores), order, "rank")
     return ranking.withColumns({"rank": F.col("rank").cast("int"), "chosen": F.col("rank") == 1})
 
 
-def _score_thresholds(moves: DataFrame, thresholds: Sequence[float]) -> DataFrame:
-    def outcome(threshold: float) -> dict:
-        floor = euclidean_to_cosine(threshold)
-        is_stored = F.coalesce(F.col("best_cosine") > floor, F.lit(False))
-        stored_rank = F.when(F.col("cosine") > floor, F.col("rank"))
-        rank = F.when(is_stored, stored_rank).otherwise(F.col("live_rank"))
-        per_move = {
-            "stored_share": is_stored.cast("double"),
-            "hit_rate": rank.isNotNull().cast("double"),
-            "mean_reciprocal_rank": F.coalesce(1 / rank, F.lit(0.0)),
-        }
-        means = {
-            name: F.round(F.sum(value * F.col("n_moves")) / F.sum("n_moves"), 9)
-            for name, value in per_move.items()
-        }
-        return {"threshold": F.lit(threshold), "n_moves": F.zeroifnull(F.sum("n_moves")), **means}
+def _start_of_last(picks: DataFrame, period: timedelta) -> Column:
+    latest = picks.agg(F.max(F.unix_micros("requested_at"))).first()[0] or 0
+    return F.timestamp_micros(F.lit(latest - micros(period)))
+
+
+def _with_stored_ranks(moves: DataFrame, hashed: DataFrame, threshold: float) -> DataFrame:
+    """Add each move's ``rank`` and ``cosine`` in new lists, and its list's ``best_cosine``."""
+    search = SparseSearch.within_distance(threshold, recall=RECALL)
+    stored = search.neighbours(hashed.withColumnRenamed("song_id", "id"))
+    stored = checkpoint(stored.withColumnRenamed("id", "song_id"))
+    best = stored.where("rank = 1").selectExpr("song_id", "cosine AS best_cosine")
+    return lookup(moves.join(stored, PAIR, "left"), best, ["song_id"], "left")
+
+
+def _has_stored_list(threshold: float) -> Column:
+    return F.coalesce(F.col("best_cosine") > euclidean_to_cosine(threshold), F.lit(False))
+
+
+def _serving_quality(threshold: float) -> dict[str, Column]:
+    stored_rank = F.when(F.col("cosine") > euclidean_to_cosine(threshold), F.col("rank"))
+    rank = F.when(_has_stored_list(threshold), stored_rank).otherwise(F.col("live_rank"))
+    moves = F.col("n_moves")
+
+    def mean(value: Column, weight: Column = moves) -> Column:
+        return F.round(F.sum(F.zeroifnull(value.cast("double")) * weight) / F.sum(weight), 9)
 
-    return summary_rows(moves, map(outcome, thresholds))
+    return {
+        "threshold": F.lit(float(threshold)),
+        "n_moves": F.zeroifnull(F.sum(moves)),
+        "stored_share": mean(_has_stored_list(threshold)),
+        "hit_rate": mean(rank.isNotNull()),
+        "recent_hit_rate": mean(rank.isNotNull(), F.when(F.col("recent"), moves)),
+        "mean_reciprocal_rank": mean(1 / rank),
+    }

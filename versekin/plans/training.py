@@ -17,7 +17,7 @@ from versekin.operators.corpus import item_list, prepare_corpus
 from versekin.operators.lsa import LsaModel
 from versekin.operators.sampling import draw_sample
 from versekin.operators.sparse_search import SparseSearch
-from versekin.operators.tfidf import HashedModel
+from versekin.operators.tfidf import HashedModel, Vocabulary
 from versekin.plans.corpus import read_corpus
 from versekin.sources.csv_files import read_corpus_csv
 from versekin.sources.releases import Published, new_release
@@ -87,9 +87,8 @@ def write_vectors(
     corpus: DataFrame, stop_words: Sequence[str], folder: str, settings: TrainingSettings
 ) -> DataFrame:
     """Overwrite the vector table and model of a cleaned corpus, and return the vectors."""
-    model, vectors = LsaModel.fit_transform(
-        corpus, stop_words, settings.vocabulary_size, settings.dimensions, settings.seed
-    )
+    vocabulary = Vocabulary.fit(corpus, stop_words, settings.vocabulary_size)
+    model, vectors = LsaModel.fit_transform(corpus, vocabulary, settings.dimensions, settings.seed)
     vectors, count = checkpoint_counted(vectors)
     model.save(corpus.sparkSession, folder)
     wide = vector_to_columns(vectors.drop("kept_energy"), settings.dimensions)
