@@ -30,6 +30,7 @@ def nearest(queries: DataFrame, candidates: DataFrame, scan: DenseScan = DenseSc
     candidates are read more than once, so they should be stored or checkpointed.
     """
     queries, n_queries = checkpoint_counted(queries.select("id", "tag", "vector"))
+    candidates = candidates if n_queries else candidates.limit(0)
     n_candidates = candidates.count()
     if scan.barred is None and n_queries * n_candidates > scan.block_rows**2:
         candidates, n_candidates = reachable(candidates, scan.k, 1 if scan.one_per_tag else scan.k)

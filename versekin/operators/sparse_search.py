@@ -81,7 +81,8 @@ class SparseSearch:
         The candidates are read twice, so they should be stored or checkpointed.
         """
         queries, n_queries = _searchable(queries)
-        offered, n_offered = _search_columns(candidates), candidates.count()
+        offered = _search_columns(candidates if n_queries else candidates.limit(0))
+        n_offered = offered.count()
         if n_queries * n_offered > (_FEW_BLOCKS * self.block_rows) ** 2:
             offered, n_offered = reachable(offered, k, per_tag=k)
         offered = offered.where(is_nonzero("weights"))

@@ -13,11 +13,10 @@ FROM products WHERE product > 0.395 QUALIFY rank <= 10
 """
 
 EXPLAIN_NEIGHBOURS = f"""
-WITH {CORPUS}, {TERM_WEIGHTS}
+WITH {CORPUS}, {TERM_WEIGHTS}, own AS MATERIALIZED (
+    SELECT song_id, similar_id, term, weight FROM song_neighbours JOIN weights ON id = song_id)
 SELECT song_id, similar_id,
     {ranked("song_id, similar_id", "round(a.weight * b.weight, 9) DESC, a.term")} AS position,
     a.term, a.weight * b.weight AS contribution
-FROM song_neighbours JOIN weights a ON a.id = song_id
-JOIN weights b ON b.id = similar_id AND b.term = a.term
-QUALIFY position <= 3
+FROM own a JOIN weights b ON b.id = similar_id AND b.term = a.term QUALIFY position <= 3
 """

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,14 +107,18 @@ def train(
 ) -> TrainingReport:
     """Train both models on (song_id, artist, song, text) and publish their tables as one release.
 
+    The models are built side by side, so each uses the cluster while the other is between jobs.
     The new tables replace the old ones together, and only once all of them are complete.
     """
     spark = songs.sparkSession
     corpus, n_cleaned = checkpoint_counted(prepare_corpus(songs, settings.max_chars))
-    with new_release(spark, model_dir) as release:
-        neighbours = write_neighbours(corpus, stop_words, release, settings)
-        vectors = write_vectors(corpus, stop_words, release, settings)
-    report = TrainingReport(release, n_cleaned, neighbours.count(), vectors.count())
+    with new_release(spark, model_dir) as release, ThreadPoolExecutor() as side_by_side:
+        arguments = (corpus, stop_words, release, settings)
+        builds = [
+            side_by_side.submit(inheritable_thread_target(spark)(write), *arguments)
+            for write in (write_neighbours, write_vectors)
+        ]
+        report = TrainingReport(release, n_cleaned, *(build.result().count() for build in builds))
     log.info("Published %s", report)
     return report
 

@@ -75,9 +75,10 @@ def check_columns(table: DataFrame, name: str) -> DataFrame:
 
 def read_stop_words(spark: SparkSession, folder: str) -> list[str]:
     """The words that both text models ignore."""
-    words = read_table(spark, folder, STOP_WORDS).select("word").take(MAX_STOP_WORDS + 1)
+    path = files.require(spark, table_path(folder, STOP_WORDS))
+    words = spark.read.schema("word string").parquet(path).take(MAX_STOP_WORDS + 1)
     if len(words) > MAX_STOP_WORDS:
-        raise ValueError(f"{table_path(folder, STOP_WORDS)} has over {MAX_STOP_WORDS} words")
+        raise ValueError(f"{path} has over {MAX_STOP_WORDS} words")
     return sorted(row.word for row in words)
 
 
