@@ -37,15 +37,20 @@ def test_every_plan_is_exact_with_copies_zeros_and_bars(spark, block_rows):
     assert entries(lists) == brute_force.best_matches(points[:20] @ points.T, allowed, 10)
 
 
-@pytest.mark.parametrize("n_queries", [12, 0])
-def test_few_queries_go_to_the_candidates_instead_of_shuffling_them(spark, capsys, n_queries):
+def test_without_queries_no_candidate_is_read(spark):
+    unreadable = spark.range(400).where("raise_error('a candidate was read') IS NULL")
+    rows = unreadable.selectExpr("id", "id AS tag", "array(1F) AS vector")
+    assert nearest(rows.limit(0), rows, DenseScan(block_rows=30)).collect() == []
+
+
+def test_few_queries_go_to_the_candidates_instead_of_shuffling_them(spark, capsys):
     points, tags = clustered(400, 9, 0.2).astype(np.float32), np.arange(400) // 2
     rows = checkpoint(as_rows(spark, points, tags).repartition(8))
     queries = rows.withColumn("vector", rows.vector.cast("array<double>"))
-    lists = nearest(queries.where(f"id < {n_queries}"), rows, DenseScan(block_rows=30))
+    lists = nearest(queries.where("id < 12"), rows, DenseScan(block_rows=30))
     lists.explain()
     assert "Exchange" not in capsys.readouterr().out.split("MapInArrow")[1]
-    cosines, allowed = points[:n_queries] @ points.T.astype(float), tags[:n_queries, None] != tags
+    cosines, allowed = points[:12] @ points.T.astype(float), tags[:12, None] != tags
     assert entries(lists) == brute_force.best_matches(cosines, allowed, 10)
 
 
