@@ -53,6 +53,16 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that a job has just written to a folder the suffix of their true format."""
+    system, _ = _locate(spark, folder)
+    for name in children(spark, folder):
+        if name.endswith(old):
+            names = name, name.removesuffix(old) + new
+            if not system.rename(*(_locate(spark, f"{folder}/{each}")[1] for each in names)):
+                raise OSError(f"Could not rename {name} in {folder}")
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
