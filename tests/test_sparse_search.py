@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.comparing import entries
+from versekin.defaults import MAX_CHARS
 from versekin.functions.vectors import is_nonzero
 from versekin.operators.signatures import Signature, heaviest_slots
 from versekin.operators.sparse_search import SparseSearch
@@ -19,12 +20,14 @@ from versekin.sources.workspace import checkpoint
 
 @pytest.fixture(scope="module")
 def sample(spark, sample_dir):
-    return checkpoint(hashed_vectors(spark, sample_dir)), brute_force.hashed_cosines(sample_dir)
+    vectors = hashed_vectors(spark, sample_dir, MAX_CHARS)
+    return checkpoint(vectors), brute_force.hashed_cosines(sample_dir)
 
 
 @pytest.fixture(scope="module")
 def awkward(spark, awkward_dir):
-    return checkpoint(hashed_vectors(spark, awkward_dir)), brute_force.hashed_cosines(awkward_dir)
+    vectors = hashed_vectors(spark, awkward_dir, MAX_CHARS)
+    return checkpoint(vectors), brute_force.hashed_cosines(awkward_dir)
 
 
 def true_lists(cosines, floor=0.395) -> list:
@@ -98,7 +101,8 @@ def test_reported_signature_recall_is_that_of_the_heaviest_slots(spark, sample_d
         for row in vectors.collect()
     }
     pairs = [(ranked[a], ranked[b]) for a, b, _ in true_lists(cosines)]
-    for arity, width, _, recall in hashing.signature_recall(spark, sample_dir).collect():
+    reported = hashing.signature_recall(spark, sample_dir, max_chars=MAX_CHARS)
+    for arity, width, _, recall in reported.collect():
         found = [len(set(own[:width]) & set(other[:width])) >= arity for own, other in pairs]
         assert recall == pytest.approx(np.mean(found))
 
@@ -146,7 +150,7 @@ def test_any_table_can_be_searched_by_its_whole_texts(spark):
     filler = "la " * 1000
     rows = zip("bacd", [filler + "rain river", filler + "sun sand", "river rain", None])
     table = spark.createDataFrame(rows, "code string, body string")
-    lists = similarity.similar_texts(table, "code", "body", ["la"], max_chars=None)
+    lists = similarity.similar_texts(table, "code", "body", ["la"])
     assert sorted(lists.collect()) == [("b", "c", 1.0, 1), ("c", "b", 1.0, 1)]
 
 

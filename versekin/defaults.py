@@ -1,6 +1,7 @@
 """Default settings of the two text models and of the lists they produce."""
 
-# Both models read this many code points of a text. Jobs take ``max_chars=None`` to read it all.
+# The standard models read this many code points of a text. Operators read whole texts unless they
+# are told otherwise, and every job that cuts texts takes ``max_chars=None`` to read them all.
 MAX_CHARS = 2000
 
 # The hashed model, which fills the stored lists.

@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from versekin.defaults import MAX_CHARS
-
 # The characters that separate tokens, and the wider set that is stripped from the ends of a text.
 ASCII_SPACES = "\t\n\x0b\x0c\r "
 UNICODE_SPACES = ASCII_SPACES + (
@@ -25,9 +23,14 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(UNICODE_SPACES))
 
 
-def clean_text(text: Column | str, max_chars: int | None = MAX_CHARS) -> Column:
+def clean_text(text: Column | str, max_chars: int | None = None) -> Column:
     """Strip a text, then keep ``max_chars`` code points of it, or all of it for ``None``."""
-    return strip(text) if max_chars is None else F.substring(strip(text), 1, max_chars)
+    return shortened(strip(text), max_chars)
+
+
+def shortened(text: Column, max_chars: int | None) -> Column:
+    """The first ``max_chars`` code points of a text, or all of it for ``None``."""
+    return text if max_chars is None else F.substring(text, 1, max_chars)
 
 
 def split_at_whitespace(text: Column | str) -> Column:

@@ -9,7 +9,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from versekin.defaults import MAX_CHARS
 from versekin.functions.text import clean_text
 from versekin.operators.shuffles import spread
 
@@ -26,12 +25,12 @@ def drop_incomplete(songs: DataFrame, columns: Sequence[str] = REQUIRED_COLUMNS)
     return songs.where(is_complete(columns))
 
 
-def clean_songs(songs: DataFrame, max_chars: int | None = MAX_CHARS) -> DataFrame:
+def clean_songs(songs: DataFrame, max_chars: int | None = None) -> DataFrame:
     """The complete songs with their text cleaned."""
     return drop_incomplete(songs).withColumn("text", clean_text("text", max_chars))
 
 
-def prepare_corpus(songs: DataFrame, max_chars: int | None = MAX_CHARS) -> DataFrame:
+def prepare_corpus(songs: DataFrame, max_chars: int | None = None) -> DataFrame:
     """Clean a stored table of songs, spread over the cluster for the text work that follows."""
     return clean_songs(spread(songs.select("song_id", *REQUIRED_COLUMNS), "song_id"), max_chars)
 

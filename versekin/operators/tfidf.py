@@ -2,13 +2,13 @@
 
 Both replace a ``text`` column by the parallel arrays ``slots``, ``counts`` and ``weights``. A
 fitted model is a few thousand numbers whatever the size of the corpus, and applying it involves no
-shuffle.
+shuffle. A model that was fitted on the first ``max_chars`` of each text reads no more of later ones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from versekin.defaults import HASH_SLOTS, VOCABULARY_SIZE
-from versekin.functions.text import extract_words, split_at_whitespace, without_stop_words
+from versekin.functions.text import (
+    extract_words,
+    shortened,
+    split_at_whitespace,
+    without_stop_words,
+)
 from versekin.functions.vectors import constant_array, unit
 from versekin.operators.totals import by_number
 from versekin.sources.tables import read_table, write_table
@@ -33,9 +38,9 @@ def inverse_frequency(df: Column, n_texts: Column | int) -> Column:
     return F.log((n_texts + 1) / (df + 1))
 
 
-def hashed_tokens(stop_words: Sequence[str]) -> Column:
+def hashed_tokens(stop_words: Sequence[str], max_chars: int | None = None) -> Column:
     """The tokens of ``text`` that the hashed model counts."""
-    return without_stop_words(split_at_whitespace("text"), stop_words)
+    return without_stop_words(split_at_whitespace(shortened(F.col("text"), max_chars)), stop_words)
 
 
 def count_hashed(rows: DataFrame, tokens: Column, n_slots: int = HASH_SLOTS) -> DataFrame:
@@ -49,36 +54,42 @@ class HashedModel:
 
     stop_words: Sequence[str]
     idf: np.ndarray
+    max_chars: int | None = None
 
     TABLE = "hashed_model"
 
     @classmethod
     def fit_transform(
-        cls, corpus: DataFrame, stop_words: Sequence[str], n_slots: int = HASH_SLOTS
+        cls,
+        corpus: DataFrame,
+        stop_words: Sequence[str],
+        n_slots: int = HASH_SLOTS,
+        max_chars: int | None = None,
     ) -> tuple[HashedModel, DataFrame]:
         """Fit the weights and vectorise the corpus, reading its text once."""
-        counts = count_hashed(corpus, hashed_tokens(stop_words), n_slots)
+        counts = count_hashed(corpus, hashed_tokens(stop_words, max_chars), n_slots)
         counts, n_texts = checkpoint_counted(counts)
         used = counts.select(F.explode("slots").alias("slot"))
         (df,) = by_number(used, "slot", n_slots, F.count("*"))
-        model = cls(stop_words, np.log((n_texts + 1) / (df + 1)))
+        model = cls(stop_words, np.log((n_texts + 1) / (df + 1)), max_chars)
         return model, _weigh(counts, model.idf)
 
     def transform(self, texts: DataFrame) -> DataFrame:
         """Vectorise further cleaned texts with the fitted weights."""
-        return _weigh(count_hashed(texts, hashed_tokens(self.stop_words), len(self.idf)), self.idf)
+        tokens = hashed_tokens(self.stop_words, self.max_chars)
+        return _weigh(count_hashed(texts, tokens, len(self.idf)), self.idf)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model as a table of one row."""
         stop_words = pa.array([list(self.stop_words)], pa.list_(pa.string()))
         row = pa.table({"stop_words": stop_words, "idf": [self.idf]})
-        write_table(spark.createDataFrame(row), folder, self.TABLE)
+        write_table(_with_max_chars(spark.createDataFrame(row), self.max_chars), folder, self.TABLE)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> HashedModel:
         """Read a saved model."""
         row = read_table(spark, folder, cls.TABLE).first()
-        return cls(row.stop_words, np.array(row.idf))
+        return cls(row.stop_words, np.array(row.idf), row.max_chars)
 
 
 def count_terms(texts: DataFrame, stop_words: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -105,20 +116,26 @@ class Vocabulary:
     """The most frequent terms as (term, slot, total, df, idf), with slots in code-point order."""
 
     entries: pa.Table
+    max_chars: int | None = None
 
     TABLE = "vocabulary"
 
     @classmethod
     def fit(
-        cls, corpus: DataFrame, stop_words: Sequence[str], size: int = VOCABULARY_SIZE
+        cls,
+        corpus: DataFrame,
+        stop_words: Sequence[str],
+        size: int = VOCABULARY_SIZE,
+        max_chars: int | None = None,
     ) -> Vocabulary:
         """Keep the ``size`` terms that occur most often; ties go to the earlier term."""
         order = [F.col("term") != EVERY_TEXT, F.desc("total"), "term"]
-        top = count_terms(corpus, stop_words).orderBy(*order).limit(size + 1).toArrow()
+        texts = corpus.select(shortened(F.col("text"), max_chars).alias("text"))
+        top = count_terms(texts, stop_words).orderBy(*order).limit(size + 1).toArrow()
         top = top.sort_by("term")
         n_texts, kept = sum(top["df"][:1].to_pylist()), top[1:]
         idf = 1 + np.log((n_texts + 1) / (kept["df"].to_numpy() + 1))
-        return cls(_with_slots(kept.append_column("idf", [idf])))
+        return cls(_with_slots(kept.append_column("idf", [idf])), max_chars)
 
     def __len__(self) -> int:
         return len(self.entries)
@@ -129,13 +146,14 @@ class Vocabulary:
 
     def cut_to(self, size: int) -> Vocabulary:
         """The vocabulary that a fit with a smaller ``size`` would have given."""
-        return Vocabulary(_with_slots(self.by_frequency()[:size].drop_columns("slot")))
+        return replace(self, entries=_with_slots(self.by_frequency()[:size].drop_columns("slot")))
 
     def transform(self, texts: DataFrame) -> DataFrame:
         """Vectorise cleaned texts by (1 + ln count) * idf. Other terms are ignored."""
         terms = self.entries["term"].to_pylist() or [EVERY_TEXT]
         counter = CountVectorizerModel.from_vocabulary(terms, inputCol="_tokens")
-        counts = _count_slots(texts, extract_words("text"), counter)
+        words = extract_words(shortened(F.col("text"), self.max_chars))
+        counts = _count_slots(texts, words, counter)
         return _weigh(counts, self.entries["idf"].to_numpy(), sublinear=True)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
@@ -149,12 +167,14 @@ class Vocabulary:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the entries as a table."""
-        write_table(self.to_frame(spark).coalesce(1), folder, self.TABLE)
+        entries = _with_max_chars(self.to_frame(spark), self.max_chars)
+        write_table(entries.coalesce(1), folder, self.TABLE)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Vocabulary:
         """Read a saved vocabulary."""
-        return cls(read_table(spark, folder, cls.TABLE).toArrow().sort_by("slot"))
+        saved = read_table(spark, folder, cls.TABLE).toArrow().sort_by("slot")
+        return cls(saved.drop_columns("max_chars"), *saved["max_chars"][:1].to_pylist())
 
 
 def vector_entries(vectors: DataFrame, *keys: str) -> DataFrame:
@@ -163,6 +183,10 @@ def vector_entries(vectors: DataFrame, *keys: str) -> DataFrame:
     return entries.toDF(*keys, "slot", "tf", "weight").withColumn("tf", F.col("tf").cast("int"))
 
 
+def _with_max_chars(model: DataFrame, max_chars: int | None) -> DataFrame:
+    return model.withColumn("max_chars", F.lit(max_chars).cast("int"))
+
+
 def _with_slots(entries: pa.Table) -> pa.Table:
     return entries.sort_by("term").add_column(1, "slot", [np.arange(len(entries), dtype=np.int32)])
 

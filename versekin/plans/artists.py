@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from versekin.defaults import LIST_LENGTH
+from versekin.defaults import LIST_LENGTH, MAX_CHARS
 from versekin.functions.scores import in_steps, reported
 from versekin.functions.text import clean_text, extract_words, without_stop_words
 from versekin.functions.vectors import dot, is_nonzero, length
@@ -64,9 +64,11 @@ def similar_artists(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH)
     )
 
 
-def artist_keywords(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
+def artist_keywords(
+    spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH, max_chars: int | None = MAX_CHARS
+) -> DataFrame:
     """List the words that best characterise each artist: those with the highest mean weight."""
-    vocabulary, vectors = vocabulary_vectors(spark, data_dir)
+    vocabulary, vectors = vocabulary_vectors(spark, data_dir, max_chars)
     sizes = drop_incomplete(read_table(spark, data_dir, SONGS)).groupBy("artist").count()
     entries = vector_entries(vectors, "artist")
     totals = entries.groupBy("artist", "slot").agg(F.sum("weight").alias("total"))
@@ -75,13 +77,15 @@ def artist_keywords(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH)
     return vocabulary.name_slots(best).select("artist", "rank", "term", "mean_weight")
 
 
-def approx_artist_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_artist_vocabulary(
+    spark: SparkSession, data_dir: str, *, max_chars: int | None = MAX_CHARS
+) -> DataFrame:
     """Estimate how many different words each artist uses; the null artist stands for the corpus.
 
     Only HyperLogLog sketches are shuffled, and the corpus figure is the union of the artists'.
     """
     terms = without_stop_words(extract_words("text"), read_stop_words(spark, data_dir))
-    used = read_corpus(spark, data_dir).select("artist", terms.alias("terms"))
+    used = read_corpus(spark, data_dir, max_chars).select("artist", terms.alias("terms"))
     used = used.withColumn("n_terms", F.size("terms")).select(
         "artist", "n_terms", F.posexplode_outer(F.array_distinct("terms")).alias("place", "term")
     )
@@ -100,14 +104,18 @@ def approx_artist_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def artist_attribution(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_chars: int | None = MAX_CHARS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Learn artists from their lyrics and suggest one for each uncredited or held-out song."""
     folder = output_dir or new_folder(spark, "attribution")
     songs = spread(read_table(spark, data_dir, SONGS).dropna(subset=["text"]), "song_id")
     songs = songs.select("song_id", _role(), "artist", clean_text("text").alias("text"))
     training, unseen = songs.where("role = 'training'"), songs.where("role != 'training'")
-    ArtistClassifier.fit(training, read_stop_words(spark, data_dir)).save(spark, folder)
+    ArtistClassifier.fit(training, read_stop_words(spark, data_dir), max_chars).save(spark, folder)
 
     predicted = ArtistClassifier.load(spark, folder).predict(unseen)
     predicted = write_table(predicted, folder, "attributions")

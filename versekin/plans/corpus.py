@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from versekin.defaults import MAX_CHARS, SAMPLE_SIZE, SEED
@@ -26,7 +26,7 @@ from versekin.sources.workspace import checkpoint, new_folder
 REJECTED_RECORDS = "rejected_records"
 
 
-def read_corpus(spark: SparkSession, folder: str, max_chars: int | None = MAX_CHARS) -> DataFrame:
+def read_corpus(spark: SparkSession, folder: str, max_chars: int | None = None) -> DataFrame:
     """A data folder's complete songs with cleaned text: (song_id, artist, song, text)."""
     return prepare_corpus(read_table(spark, folder, SONGS), max_chars)
 
@@ -49,14 +49,18 @@ def ingest_deliveries(spark: SparkSession, landing_dir: str, output_dir: str) ->
     return corpus.withColumn("status", F.lit(OK)).unionByName(rejected, allowMissingColumns=True)
 
 
-def clean_corpus(spark: SparkSession, data_dir: str, *, max_chars: int = MAX_CHARS) -> DataFrame:
+def clean_corpus(
+    spark: SparkSession, data_dir: str, *, max_chars: int | None = MAX_CHARS
+) -> DataFrame:
     """The complete songs with their lyrics trimmed and shortened, as both models expect them."""
     songs = read_table(spark, data_dir, SONGS).select("song_id", *REQUIRED_COLUMNS)
-    flagged = songs.withColumn("truncated", F.length(strip("text")) > max_chars)
+    flagged = songs.withColumn("truncated", _exceeds(F.length(strip("text")), max_chars))
     return clean_songs(flagged, max_chars)
 
 
-def corpus_counts(spark: SparkSession, data_dir: str, *, max_chars: int = MAX_CHARS) -> DataFrame:
+def corpus_counts(
+    spark: SparkSession, data_dir: str, *, max_chars: int | None = MAX_CHARS
+) -> DataFrame:
     """Count what cleaning drops, empties and shortens, to assess a corpus before training."""
     length = F.when(is_complete(), F.length(strip("text")))
     conditions = {
@@ -64,7 +68,7 @@ def corpus_counts(spark: SparkSession, data_dir: str, *, max_chars: int = MAX_CH
         **{f"n_null_{name}": F.col(name).isNull() for name in REQUIRED_COLUMNS},
         "n_complete": is_complete(),
         "n_blank": F.col("length") == 0,
-        "n_truncated": F.col("length") > max_chars,
+        "n_truncated": _exceeds(F.col("length"), max_chars),
     }
     songs = read_table(spark, data_dir, SONGS).withColumn("length", length)
     # Rolling up from songs to artists to the corpus yields both distinct counts on the way.
@@ -94,9 +98,11 @@ def sample_item_list(
     return write_table(sample, output_dir or new_folder(spark, "sample"), ITEMS)
 
 
-def name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def name_conflicts(
+    spark: SparkSession, data_dir: str, *, max_chars: int | None = MAX_CHARS
+) -> DataFrame:
     """List the songs that visitors can never pick, because an earlier song has the same name."""
-    songs = clean_songs(read_table(spark, data_dir, SONGS)).select(
+    songs = clean_songs(read_table(spark, data_dir, SONGS), max_chars).select(
         "song_id",
         display_name().alias("display_name"),
         F.length("artist").alias("cut"),
@@ -112,3 +118,7 @@ def name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     hidden = lookup(songs, winners, ["display_name"]).where("song_id != winner_id")
     return hidden.select("song_id", "display_name", "winner_id", kind.alias("kind"))
+
+
+def _exceeds(length: Column, max_chars: int | None) -> Column:
+    return F.lit(False) if max_chars is None else length > max_chars

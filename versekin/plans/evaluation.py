@@ -99,6 +99,7 @@ def model_selection(
     dimensions: Sequence[int] = (50, 100),
     thresholds: Sequence[float] = (1.0, 1.1, 1.2),
     test_period: timedelta = TEST_PERIOD,
+    max_chars: int | None = None,
 ) -> DataFrame:
     """Choose vocabulary size, dimensions and threshold together, by visitors' next picks.
 
@@ -110,7 +111,7 @@ def model_selection(
     Settings share their work: a tighter threshold keeps the head of the loosest one's lists, and
     fewer terms or dimensions are the leading ones of the largest fit.
     """
-    corpus, stop_words = read_corpus(spark, data_dir), read_stop_words(spark, data_dir)
+    corpus, stop_words = read_corpus(spark, data_dir, max_chars), read_stop_words(spark, data_dir)
     _, hashed = HashedModel.fit_transform(corpus, stop_words)
     picks = ordered_picks(read_table(spark, data_dir, REQUESTS), hashed)
     recent = F.col("left_at") >= _start_of_last(picks, test_period)

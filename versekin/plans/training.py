@@ -89,7 +89,7 @@ def write_vectors(
     corpus: DataFrame, stop_words: Sequence[str], folder: str, settings: TrainingSettings
 ) -> DataFrame:
     """Overwrite the vector table and model of a cleaned corpus, and return the vectors."""
-    vocabulary = Vocabulary.fit(corpus, stop_words, settings.vocabulary_size)
+    vocabulary = Vocabulary.fit(corpus, stop_words, settings.vocabulary_size, settings.max_chars)
     model, vectors = LsaModel.fit_transform(corpus, vocabulary, settings.dimensions, settings.seed)
     vectors, count = checkpoint_counted(vectors)
     model.save(corpus.sparkSession, folder)
@@ -163,10 +163,14 @@ def neighbour_table(
 
 
 def exact_neighbour_table(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_chars: int | None = defaults.MAX_CHARS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Precompute every song's true nearest songs, for users who accept no missed neighbour."""
-    settings = TrainingSettings(recall=None)
+    settings = TrainingSettings(max_chars, recall=None)
     return neighbour_table(spark, data_dir, settings=settings, output_dir=output_dir)
 
 
@@ -176,10 +180,11 @@ def sampled_neighbour_table(
     *,
     size: int = defaults.SAMPLE_SIZE,
     seed: int = defaults.SEED,
+    max_chars: int | None = defaults.MAX_CHARS,
     output_dir: str | None = None,
 ) -> DataFrame:
     """The quick build: precompute neighbours within a sample and leave the rest to live search."""
-    settings = TrainingSettings(sample_size=size, seed=seed)
+    settings = TrainingSettings(max_chars, sample_size=size, seed=seed)
     return neighbour_table(spark, data_dir, settings=settings, output_dir=output_dir)
 
 

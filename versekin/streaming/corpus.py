@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from versekin.defaults import MAX_CHARS
 from versekin.functions.names import NAME_COLUMNS
 from versekin.functions.scores import cosine_to_euclidean, reported
 from versekin.functions.text import clean_text
@@ -103,6 +104,7 @@ def start_term_counts(
     stop_words: Sequence[str],
     folder: str,
     interval: str | None = None,
+    max_chars: int | None = None,
 ) -> StreamingQuery:
     """Keep ``TERM_COUNTS`` current: add each edited song's new text and subtract its old one.
 
@@ -116,13 +118,13 @@ def start_term_counts(
         added = superseding(updates, held)
         removed = held.join(added, "song_id", "left_semi")
         signed = added.selectExpr("*", "1 AS sign").union(removed.selectExpr("*", "-1"))
-        counts = count_terms(clean_songs(signed), stop_words, by=["sign"])
+        counts = count_terms(clean_songs(signed, max_chars), stop_words, by=["sign"])
         shifts = counts.selectExpr("term", "sign * total AS total", "sign * df AS df")
         TERM_COUNTS.merge(_net_counts(shifts), folder, batch_id)
         CORPUS.merge(updates, folder, batch_id)
 
     CORPUS.merge(original_versions(songs), folder, SEED_BATCH)
-    TERM_COUNTS.merge(count_terms(prepare_corpus(songs), stop_words), folder, SEED_BATCH)
+    TERM_COUNTS.merge(count_terms(prepare_corpus(songs, max_chars), stop_words), folder, SEED_BATCH)
     return start(changes, handle, folder, interval)
 
 
@@ -132,6 +134,7 @@ def start_song_matches(
     stop_words: Sequence[str],
     folder: str,
     interval: str | None = None,
+    max_chars: int | None = None,
 ) -> StreamingQuery:
     """Append each upserted text's nearest corpus songs to ``MATCHES``.
 
@@ -140,7 +143,7 @@ def start_song_matches(
     spark = songs.sparkSession
     if not Published(spark, folder).has(FEATURES):
         corpus = prepare_corpus(songs).selectExpr("song_id AS id", "song_id AS tag", "text")
-        model, vectors = HashedModel.fit_transform(corpus, stop_words)
+        model, vectors = HashedModel.fit_transform(corpus, stop_words, max_chars=max_chars)
         with new_release(spark, folder) as release:
             model.save(spark, release)
             write_table(vectors.drop("counts"), release, FEATURES)
@@ -179,20 +182,30 @@ def stream_corpus_upsert(
 
 
 def stream_term_counts(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_chars: int | None = MAX_CHARS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Keep term and document frequencies current, so weights can be refreshed without a rescan."""
     folder = output_dir or new_folder(spark, "terms")
     songs, changes = read_table(spark, data_dir, SONGS), read_stream(spark, data_dir, CHANGES)
-    start_term_counts(songs, changes, read_stop_words(spark, data_dir), folder).awaitTermination()
+    stop_words = read_stop_words(spark, data_dir)
+    start_term_counts(songs, changes, stop_words, folder, max_chars=max_chars).awaitTermination()
     return TERM_COUNTS.read(spark, folder).where(F.col("term") != EVERY_TEXT)
 
 
 def stream_song_matches(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_chars: int | None = MAX_CHARS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Match each arriving song against the corpus, giving it recommendations before retraining."""
     folder = output_dir or new_folder(spark, "arrivals")
     songs, changes = read_table(spark, data_dir, SONGS), read_stream(spark, data_dir, CHANGES)
-    start_song_matches(songs, changes, read_stop_words(spark, data_dir), folder).awaitTermination()
+    stop_words = read_stop_words(spark, data_dir)
+    start_song_matches(songs, changes, stop_words, folder, max_chars=max_chars).awaitTermination()
     return MATCHES.read(spark, folder)
