@@ -109,13 +109,14 @@ def settle(
 ) -> tuple[Codebooks, Codebooks]:
     """Run k-means until at most a share ``tolerance`` of the rows would still change cluster.
 
-    Returns the centres that assign the rows, and the means of the clusters so assigned.
+    Returns the centres that assign the rows, and the means of the clusters so assigned. Stops with
+    an error if ``max_passes`` are not enough.
     """
     assigning = Codebooks.start(vectors, n_centres)
     means, _ = assigning.improve(vectors)
     for _ in range(max_passes):
         following, changed = means.improve(vectors, before=assigning)
         if changed <= tolerance * count:
-            break
+            return assigning, means
         assigning, means = means, following
-    return assigning, means
+    raise RuntimeError(f"{n_centres} clusters have not settled after {max_passes} passes")

@@ -103,7 +103,16 @@ def columns_to_vector(wide: DataFrame) -> DataFrame:
 
 
 def vector_to_columns(vectors: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
-    """Spread ``vector`` over the float columns f0, f1, ..., filling a short vector with zeros."""
+    """Spread ``vector`` over the float columns f0, f1, ..., filling a short vector with zeros.
+
+    Nulls stay null. A vector that does not fit stops the job.
+    """
     others = [f"`{name}`" for name in vectors.columns if name != "vector"]
-    features = [f"CAST(coalesce(get(vector, {i}), 0) AS float) AS f{i}" for i in range(dimensions)]
-    return vectors.selectExpr(*others, *features)
+    features = [
+        f"CAST(if(array_size(vector) <= {i}, 0, get(vector, {i})) AS float) AS f{i}"
+        for i in range(dimensions)
+    ]
+    width = F.array_size("vector")
+    too_wide = F.format_string(f"A vector of %d numbers does not fit {dimensions} columns", width)
+    fitting = vectors.where(F.when(width > dimensions, F.raise_error(too_wide)).otherwise(True))
+    return fitting.selectExpr(*others, *features)
