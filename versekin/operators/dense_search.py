@@ -10,8 +10,7 @@ from versekin.operators.copies import lists_for_all, reachable
 from versekin.operators.dense_scan import DenseScan
 from versekin.operators.layered_index import LayeredIndex
 from versekin.operators.vector_index import VectorIndex
-from versekin.sources import files
-from versekin.sources.tables import table_path
+from versekin.sources.releases import Published
 from versekin.sources.workspace import checkpoint, checkpoint_counted
 
 # Indexing costs about one block of queries, and pays only on a table of this many blocks.
@@ -64,7 +63,7 @@ def build_index(vectors: DataFrame, k: int = LIST_LENGTH, recall: float = RECALL
 
 def load_index(spark: SparkSession, folder: str) -> Index:
     """Read the index that a folder holds, of whichever kind."""
-    layered = files.exists(spark, table_path(folder, LayeredIndex.MEMBERS_TABLE))
+    layered = Published(spark, folder).has(LayeredIndex.MEMBERS_TABLE)
     return (LayeredIndex if layered else VectorIndex).load(spark, folder)
 
 

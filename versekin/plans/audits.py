@@ -137,12 +137,14 @@ def neighbour_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
     return degrees.select("song_id", "out_degree", "in_degree", "n_mutual", "n_artists")
 
 
-def artist_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def artist_exposure(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
     """Compare how often each artist is asked for with how often the stored lists show them.
 
     Requests are counted per name first and then weight the stored rows, so no list is repeated.
     """
-    tables = Recommender.load(spark, data_dir)
+    tables = Recommender.load(spark, model_dir or data_dir)
     requests = distinct_requests(read_table(spark, data_dir, REQUESTS), "display_name")
     demand = resolve(requests.groupBy("display_name").count(), tables.vectors)
     asked = demand.selectExpr("artist", "count AS n_requests")

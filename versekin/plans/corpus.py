@@ -20,7 +20,7 @@ from versekin.operators.ordering import number_rows, top_k
 from versekin.operators.sampling import draw_sample
 from versekin.operators.shuffles import lookup
 from versekin.sources.csv_files import OK, read_deliveries, split_records
-from versekin.sources.tables import ITEMS, SONGS, read_table, write_table
+from versekin.sources.tables import ITEMS, SONGS, publish_table, read_table, write_table
 from versekin.sources.workspace import checkpoint, new_folder
 
 REJECTED_RECORDS = "rejected_records"
@@ -95,7 +95,7 @@ def sample_item_list(
     """Draw a repeatable sample of complete songs and save it as the item list."""
     items = item_list(drop_incomplete(read_table(spark, data_dir, SONGS)))
     sample = draw_sample(items, "song_id", size, seed)
-    return write_table(sample, output_dir or new_folder(spark, "sample"), ITEMS)
+    return publish_table(sample, output_dir or new_folder(spark, "sample"), ITEMS)
 
 
 def name_conflicts(

@@ -23,10 +23,10 @@ RELEVANCE_WEIGHT = 0.7
 
 
 def recommend_other_artists(
-    spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH
+    spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH, model_dir: str | None = None
 ) -> DataFrame:
     """For each requested song, offer the closest song of each of ``k`` other artists."""
-    vectors = read_vectors(spark, data_dir)
+    vectors = read_vectors(spark, model_dir or data_dir)
     songs = requested_songs(read_table(spark, data_dir, REQUESTS), vectors)
     catalog = vectors.selectExpr("song_id AS id", "xxhash64(artist) AS tag", "vector")
     lists = nearest(search_rows_of(songs, catalog), catalog, DenseScan(k, one_per_tag=True))
@@ -41,9 +41,10 @@ def diversified_recommend(
     k: int = LIST_LENGTH,
     pool_size: int = POOL_SIZE,
     relevance: float = RELEVANCE_WEIGHT,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Offer close songs that are unlike each other, so that covers don't fill the list."""
-    vectors = read_vectors(spark, data_dir)
+    vectors = read_vectors(spark, model_dir or data_dir)
     songs = requested_songs(read_table(spark, data_dir, REQUESTS), vectors)
     members = vectors.select(F.col("song_id").alias("similar_id"), "vector")
     pools = lookup(live_lists(songs, vectors, pool_size), members, ["similar_id"])
@@ -51,9 +52,11 @@ def diversified_recommend(
     return lists.select("display_name", "rank", "similar_id", "cosine")
 
 
-def visitor_recommend(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
+def visitor_recommend(
+    spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH, model_dir: str | None = None
+) -> DataFrame:
     """Offer each visitor ``k`` songs that are new to them and closest to all that they picked."""
-    vectors = read_vectors(spark, data_dir)
+    vectors = read_vectors(spark, model_dir or data_dir)
     catalog = tagged_by_name(vectors)
     named = read_table(spark, data_dir, REQUESTS).select("visitor_id", "display_name").dropna()
     picks = resolve(named, vectors).select("visitor_id", F.col("song_id").alias("id")).distinct()

@@ -34,12 +34,14 @@ PAIR = ["song_id", "similar_id"]
 TEST_PERIOD = timedelta(hours=96)
 
 
-def next_pick_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_pick_hit_rate(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
     """Evaluate both paths: how often is a visitor's next pick among the first k recommendations?
 
     Both are judged on the same moves, those that start at a song with a stored list.
     """
-    tables = Recommender.load(spark, data_dir)
+    tables = Recommender.load(spark, model_dir or data_dir)
     picks = ordered_picks(read_table(spark, data_dir, REQUESTS), tables.vectors)
     owners = tables.neighbours.where("rank = 1").select("song_id")
     moves = checkpoint(lookup(count_moves(moves_between(picks)), owners, ["song_id"], "left_semi"))
@@ -65,6 +67,7 @@ def next_pick_ranker(
     data_dir: str,
     *,
     test_period: timedelta = TEST_PERIOD,
+    model_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Learn from what visitors picked next to reorder each stored list.
@@ -73,7 +76,7 @@ def next_pick_ranker(
     reciprocal rank of the picked entries under the stored and the new order.
     """
     folder = output_dir or new_folder(spark, "ranker")
-    tables = Recommender.load(spark, data_dir)
+    tables = Recommender.load(spark, model_dir or data_dir)
     picks = ordered_picks(read_table(spark, data_dir, REQUESTS), tables.vectors)
     instant, cut = F.col("requested_at"), _start_of_last(picks, test_period)
 

@@ -30,11 +30,13 @@ def song_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return pagerank(read_table(spark, data_dir, NEIGHBOURS))
 
 
-def hops_to_top_song(spark: SparkSession, data_dir: str) -> DataFrame:
+def hops_to_top_song(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
     """Measure how quickly the stored lists funnel visitors to the most requested song."""
-    links = read_table(spark, data_dir, NEIGHBOURS)
+    links = read_table(spark, model_dir or data_dir, NEIGHBOURS)
     requests = distinct_requests(read_table(spark, data_dir, REQUESTS), "display_name")
-    demand = resolve(requests.groupBy("display_name").count(), read_vectors(spark, data_dir))
+    demand = resolve(requests.groupBy("display_name").count(), read_vectors(spark, model_dir or data_dir))
     songs = graph.nodes_of(links)
     top_song = songs.join(demand, "song_id", "left").orderBy(F.desc("count"), "song_id").limit(1)
     return songs.join(graph.hops_to(links, top_song), "song_id", "left")

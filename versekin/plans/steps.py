@@ -34,11 +34,11 @@ from versekin.sources.tables import (
     NEIGHBOURS,
     REQUESTS,
     SONGS,
+    publish_table,
     read_stop_words,
     read_table,
     read_vectors,
     vector_to_columns,
-    write_table,
 )
 from versekin.sources.workspace import checkpoint, new_folder
 
@@ -136,7 +136,7 @@ def lists_sorted_by_name(
 ) -> DataFrame:
     """Write the neighbour table sorted by name, so that looking up one song skips most files."""
     ordered = read_table(spark, data_dir, NEIGHBOURS).orderBy(*NAME_COLUMNS, "song_id", "rank")
-    return write_table(ordered, output_dir or new_folder(spark, "sorted"), NEIGHBOURS)
+    return publish_table(ordered, output_dir or new_folder(spark, "sorted"), NEIGHBOURS)
 
 
 def published_songs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ from versekin.sources.tables import (
     ITEMS,
     NEIGHBOURS,
     VECTORS,
+    columns_to_vector,
     read_stop_words,
     read_vectors,
     vector_to_columns,
@@ -75,7 +76,7 @@ def with_distance(matches: DataFrame) -> DataFrame:
 def write_neighbours(
     corpus: DataFrame, stop_words: Sequence[str], folder: str, settings: TrainingSettings
 ) -> DataFrame:
-    """Overwrite the item list and neighbour table of a cleaned corpus, and return the latter."""
+    """Write the item list and neighbour table of a cleaned corpus, and return the latter."""
     if settings.sample_size is not None:
         corpus = draw_sample(corpus, "song_id", settings.sample_size, settings.seed)
     _, vectors = HashedModel.fit_transform(corpus, stop_words, settings.hash_slots)
@@ -88,7 +89,7 @@ def write_neighbours(
 def write_vectors(
     corpus: DataFrame, stop_words: Sequence[str], folder: str, settings: TrainingSettings
 ) -> DataFrame:
-    """Overwrite the vector table and model of a cleaned corpus, and return the vectors."""
+    """Write the vector table and model of a cleaned corpus, and return the vectors."""
     vocabulary = Vocabulary.fit(corpus, stop_words, settings.vocabulary_size, settings.max_chars)
     model, vectors = LsaModel.fit_transform(corpus, vocabulary, settings.dimensions, settings.seed)
     vectors, count = checkpoint_counted(vectors)
@@ -141,7 +142,7 @@ def release_summary(spark: SparkSession, model_dir: str) -> DataFrame:
         F.count("*").cast("int").alias("n_neighbours"),
         F.min_by("distance", "rank").alias("nearest_distance"),
     )
-    lengths = read_vectors(spark, tables.home_of(VECTORS)).select(
+    lengths = columns_to_vector(tables.read(VECTORS)).select(
         "song_id", F.round(length("vector")).cast("int").alias("vector_length")
     )
     items = tables.read(ITEMS)
@@ -159,7 +160,8 @@ def neighbour_table(
     """Precompute every song's most similar songs by hashed TF-IDF, allowing a few to be missed."""
     corpus = read_corpus(spark, data_dir, settings.max_chars)
     stop_words = read_stop_words(spark, data_dir)
-    return write_neighbours(corpus, stop_words, output_dir or new_folder(spark, "lists"), settings)
+    with new_release(spark, output_dir or new_folder(spark, "lists")) as release:
+        return write_neighbours(corpus, stop_words, release, settings)
 
 
 def exact_neighbour_table(
@@ -198,7 +200,8 @@ def lsa_vectors(
     """Build a latent semantic unit vector for every song, for the live search."""
     corpus = read_corpus(spark, data_dir, settings.max_chars)
     stop_words = read_stop_words(spark, data_dir)
-    return write_vectors(corpus, stop_words, output_dir or new_folder(spark, "vectors"), settings)
+    with new_release(spark, output_dir or new_folder(spark, "vectors")) as release:
+        return write_vectors(corpus, stop_words, release, settings)
 
 
 def vectors_from_wide(

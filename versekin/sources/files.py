@@ -33,6 +33,13 @@ def size(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def stamp(spark: SparkSession, path: str) -> str:
+    """The full path and the time at which it was last changed."""
+    system, location = _locate(spark, path)
+    status = system.getFileStatus(location)
+    return f"{status.getPath().toString()}@{status.getModificationTime()}"
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Declare that everything in the folder has been written."""
     system, location = _locate(spark, f"{folder}/{COMPLETE_MARKER}")

@@ -14,7 +14,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from versekin.sources import files
-from versekin.sources.tables import read_table, table_path
+
+
+def table_path(folder: str, name: str) -> str:
+    """Where a folder keeps the named table, as one file or as a folder of files."""
+    return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 @contextmanager
@@ -38,7 +42,7 @@ class Published:
 
     def has(self, name: str) -> bool:
         """Whether the table exists."""
-        return files.exists(self.spark, table_path(self.home_of(name), name))
+        return files.exists(self.spark, self.path_of(name))
 
     def home_of(self, name: str) -> str:
         """The folder that holds the table's current version."""
@@ -47,6 +51,14 @@ class Published:
                 return release
         return self.folder
 
+    def path_of(self, name: str) -> str:
+        """The path of the table's current version."""
+        return table_path(self.home_of(name), name)
+
+    def version_of(self, name: str) -> str:
+        """A mark that changes whenever the table is replaced."""
+        return files.stamp(self.spark, files.require(self.spark, self.path_of(name)))
+
     def read(self, name: str) -> DataFrame:
         """Load the table, or stop with an error that names its path."""
-        return read_table(self.spark, self.home_of(name), name)
+        return self.spark.read.parquet(files.require(self.spark, self.path_of(name)))

@@ -5,20 +5,24 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from versekin.defaults import DIMENSIONS
 from versekin.sources import files
+from versekin.sources.releases import Published, new_release, table_path
 
 SONGS = "songs"
 DELIVERIES = "song_files"
 CHANGES = "song_changes"
+CHANGE_VECTORS = "change_vectors"
 REQUESTS = "song_requests"
 STOP_WORDS = "stop_words"
 NEIGHBOURS = "song_neighbours"
 ITEMS = "song_items"
 VECTORS = "song_vectors"
 FEATURES = "song_features"
+LIVE_LISTS = "live_lists"
 
 SCHEMAS = {
     DELIVERIES: "file_id bigint, file_name string, received_at timestamp, body string",
@@ -42,18 +46,19 @@ SCHEMAS = {
 MAX_STOP_WORDS = 50_000
 
 
-def table_path(folder: str, name: str) -> str:
-    """Where a folder keeps the named table, as one file or as a folder of files."""
-    return f"{folder.rstrip('/')}/{name}.parquet"
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Load a table as it was last published, or stop with an error that names its path."""
+    return Published(spark, folder).read(name)
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Load a table, or stop with an error that names its path."""
-    return spark.read.parquet(files.require(spark, table_path(folder, name)))
+def publish_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Replace a table that other jobs read, as a release of its own, and return it as written."""
+    with new_release(rows.sparkSession, folder) as release:
+        return write_table(rows, release, name)
 
 
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Overwrite a table from the executors and return it as written."""
+    """Write a table of a release, or overwrite a job's own output, and return it as written."""
     path = table_path(folder, name)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -75,7 +80,7 @@ def check_columns(table: DataFrame, name: str) -> DataFrame:
 
 def read_stop_words(spark: SparkSession, folder: str) -> list[str]:
     """The words that both text models ignore."""
-    path = files.require(spark, table_path(folder, STOP_WORDS))
+    path = files.require(spark, Published(spark, folder).path_of(STOP_WORDS))
     words = spark.read.schema("word string").parquet(path).take(MAX_STOP_WORDS + 1)
     if len(words) > MAX_STOP_WORDS:
         raise ValueError(f"{path} has over {MAX_STOP_WORDS} words")

@@ -141,33 +141,47 @@ def start_sessions(requests: DataFrame, folder: str, interval: str | None = None
 
 
 def stream_recommend(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Serve requests as they arrive: stored lists where they exist, live search otherwise."""
     folder = output_dir or new_folder(spark, "serving")
     requests = read_stream(spark, data_dir, REQUESTS)
-    start_serving(requests, Recommender.load(spark, data_dir), folder).awaitTermination()
+    recommender = Recommender.load(spark, model_dir or data_dir)
+    start_serving(requests, recommender, folder).awaitTermination()
     return ANSWERS.read(spark, folder)
 
 
 def stream_serving_mix(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Monitor by the hour how many requests hit a stored list, need live search or name no song."""
     folder = output_dir or new_folder(spark, "mix")
     requests = read_stream(spark, data_dir, REQUESTS)
-    start_serving_mix(requests, Recommender.load(spark, data_dir), folder).awaitTermination()
+    recommender = Recommender.load(spark, model_dir or data_dir)
+    start_serving_mix(requests, recommender, folder).awaitTermination()
     resolved = F.col("n_live") + F.col("n_precomputed")
     return HOURS.read(spark, folder).withColumn("live_share", F.try_divide("n_live", resolved))
 
 
 def stream_trending_songs(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Track each day's ten most requested songs from the request stream."""
     folder = output_dir or new_folder(spark, "trending")
     requests = read_stream(spark, data_dir, REQUESTS)
-    start_trending(requests, read_vectors(spark, data_dir), folder).awaitTermination()
+    start_trending(requests, read_vectors(spark, model_dir or data_dir), folder).awaitTermination()
     return CHART.read(spark, folder).drop("batch_id")
 
 

@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from versekin.operators.shuffles import cores
 from versekin.sources import files
-from versekin.sources.tables import SCHEMAS, table_path
+from versekin.sources.releases import table_path
+from versekin.sources.tables import SCHEMAS
 
 FILES_PER_BATCH = 1000
 
