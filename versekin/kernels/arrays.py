@@ -33,6 +33,15 @@ def chunks(count: int, size: int) -> Iterator[slice]:
     return (slice(start, min(start + size, count)) for start in range(0, count, size))
 
 
+def runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Consecutive slices whose sizes add up to at most ``limit``. A larger item stands alone."""
+    before, start = np.append(0, sizes.cumsum()), 0
+    while start < len(sizes):
+        stop = max(start + 1, int(before.searchsorted(before[start] + limit, "right")) - 1)
+        yield slice(start, stop)
+        start = stop
+
+
 def in_blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
     """Consecutive tables of at most ``rows`` rows."""
     pending = None
@@ -85,11 +94,24 @@ class SparseRows:
         entries = spans(self.starts[rows], self.lengths[rows])
         return SparseRows(self.lengths[rows], self.slots[entries], self.weights[entries])
 
+    def only(self, kept: np.ndarray) -> SparseRows:
+        """The entries under a mask."""
+        before = np.append(0, kept.cumsum())
+        lengths = before[self.starts + self.lengths] - before[self.starts]
+        return SparseRows(lengths, self.slots[kept], self.weights[kept])
+
     def narrowed(self, wanted: np.ndarray) -> SparseRows:
         """Keep the slots at which the mask is true, and renumber them from 0."""
-        kept = wanted[self.slots]
-        lengths = np.bincount(self.owners()[kept], minlength=len(self))
-        return SparseRows(lengths, (np.cumsum(wanted) - 1)[self.slots[kept]], self.weights[kept])
+        kept = self.only(wanted[self.slots])
+        return SparseRows(kept.lengths, (np.cumsum(wanted) - 1)[kept.slots], kept.weights)
+
+    def places(self) -> np.ndarray:
+        """Each entry's place in its row, from 0."""
+        return np.arange(len(self.slots)) - np.repeat(self.starts, self.lengths)
+
+    def norms(self) -> np.ndarray:
+        """The Euclidean length of each row."""
+        return np.sqrt(np.bincount(self.owners(), self.weights**2, len(self)))
 
     def sorted_by(self, keys: np.ndarray) -> SparseRows:
         """Each row's entries in ascending order of their keys, ties in their present order."""
@@ -98,10 +120,9 @@ class SparseRows:
             order[entries] = np.take_along_axis(entries, row_keys.argsort(kind="stable"), axis=1)
         return SparseRows(self.lengths, self.slots[order], self.weights[order])
 
-    def slot_lists(self, kept: np.ndarray) -> pa.ListArray:
-        """Each row's slots as a list, given a mask over the entries."""
-        offsets = np.append(0, kept.cumsum())[np.append(self.starts, len(kept))]
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), self.slots[kept].astype(np.int32))
+    def lists(self, values: np.ndarray) -> pa.ListArray:
+        """A value for each entry, as one list per row."""
+        return pa.ListArray.from_arrays(np.append(self.starts, len(values)).astype(np.int32), values)
 
     def dense(self, width: int) -> np.ndarray:
         """The rows as a full matrix."""

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import math
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -40,7 +41,7 @@ class Pairs(NamedTuple):
         if not len(self.rows):
             return self
         merit = np.rint(self.cosines * steps).astype(np.int64)
-        order = np.argsort(_one_key(self.rows, -merit, self.columns))
+        order = _sorted_by(self.rows, -merit, self.columns)
         if groups is not None:
             row_and_group = _one_key(self.rows, groups[self.columns])
             _, firsts = np.unique(row_and_group[order], return_index=True)
@@ -48,18 +49,54 @@ class Pairs(NamedTuple):
         ranked = self.select(order)
         return ranked.select(ranked.places() < count)
 
+    def raise_floors(self, floors: np.ndarray, count: int) -> None:
+        """Given each row's best pairs, lift its floor to the last cosine of a full list."""
+        last = self.select(self.places() == count - 1)
+        floors[last.rows] = np.maximum(floors[last.rows], last.cosines)
+
     def places(self) -> np.ndarray:
         """For pairs in row order, each one's place among those of its row, from 0."""
         sizes = np.bincount(self.rows)
         return np.arange(len(self.rows)) - (sizes.cumsum() - sizes)[self.rows]
 
 
+def gathered(parts: Iterable[Pairs], size: int) -> Iterator[Pairs]:
+    """The same pairs in the same order, in non-empty lists of about ``size``."""
+    pending, count = [], 0
+    for part in parts:
+        pending.append(part)
+        count += len(part.rows)
+        if count >= size:
+            yield Pairs.joined(pending)
+            pending, count = [], 0
+    if count:
+        yield Pairs.joined(pending)
+
+
 def distinct(values: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values, all below ``limit``, and each value's place among them."""
     present = np.bincount(values, minlength=limit) > 0
     return np.flatnonzero(present), (np.cumsum(present) - 1)[values]
 
 
+def lowest_connected(ends: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For each node, the lowest one that a chain of the pairs in the two rows of ``ends`` reaches."""
+    root = np.arange(n_nodes)
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+        ends = root[ends]
+    return root
+
+
+def _sorted_by(*keys: np.ndarray) -> np.ndarray:
+    """The order of the keys in turn. One sort suffices if they fit an integer together."""
+    if math.prod(int(np.ptp(key)) + 1 for key in keys) < 2**63:
+        return np.argsort(_one_key(*keys))
+    return np.lexsort(keys[::-1])
+
+
 def _one_key(*keys: np.ndarray) -> np.ndarray:
     """One integer that sorts as the keys do in turn."""
     shifted = [key - key.min() for key in keys]

@@ -2,50 +2,72 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
 from versekin.kernels.arrays import SparseRows, chunks
-from versekin.kernels.pairs import Pairs, distinct
+from versekin.kernels.pairs import Pairs, distinct, gathered
+from versekin.kernels.postings import Postings
 
-_ROWS_AT_ONCE = 256
-_MAX_DENSE_ENTRIES = 2**22
-_FLOAT32_SLACK = 1e-4
+PAIRS_AT_ONCE = 2**18
 
-# Folding aims to put the bound of an unrelated pair at this share of the threshold.
-_TYPICAL_BOUND = 0.38
+_MAX_DENSE_ENTRIES = 2**20
+_BOUND_SLACK = 1e-9
+
+# The squared length of a vector's remainder, as a share of the threshold. The rest of the threshold
+# must come from the keys, which one chance slot in common seldom provides.
+_REMAINDER_SHARE = 0.65
 
 
 def close_pairs(
     left: SparseRows,
     right: SparseRows,
-    min_cosine: float,
-    same_block: bool = False,
-    apart: Sequence[np.ndarray] | None = None,
+    floors: np.ndarray,
+    allowed: Callable[[Pairs], Pairs] = Pairs._make,
 ) -> Iterator[Pairs]:
-    """Yield every pair whose cosine exceeds ``min_cosine``; within one block, each pair once.
+    """Yield the allowed pairs whose cosine exceeds the left row's floor, which is at least 0."""
+    left, right, width = on_shared_slots(left, right)
+    for pairs in map(allowed, gathered(bounded_pairs(left, right, width, floors), PAIRS_AT_ONCE)):
+        # Without a threshold there are no remainders, and the bound is the cosine itself.
+        if floors.min() > 0:
+            pairs = pairs._replace(cosines=pair_products(left, right, width, *pairs[:2]))
+        yield pairs.select(pairs.cosines > floors[pairs.rows])
 
-    Slots are folded into a few hundred bins that hold the length of their part of the vector. By
-    the Cauchy-Schwarz inequality the product of two folded vectors is at least the true cosine,
-    so a small single-precision product rules out nearly all pairs and loses none.
 
-    ``apart`` marks rows on both sides whose pairs with each other are not wanted.
+def bounded_pairs(
+    left: SparseRows, right: SparseRows, width: int, floors: np.ndarray
+) -> Iterator[Pairs]:
+    """The pairs for which an upper bound on the cosine reaches the floor, with that bound.
+
+    Each vector is split into its *keys*, which have much weight and few holders, and a short
+    remainder (Bayardo, Ma and Srikant 2007). Keys are looked up in an index of all slots, but
+    remainders only in an index of keys, so the long lists of common words are not read. That leaves
+    out the product of the two remainders, which is at most the product of their lengths.
     """
-    left, right, width = on_shared_slots(left, right)
-    left_bins, right_bins = _fold(left, right, width, min_cosine)
-    if apart is not None:
-        left_bins = np.column_stack([left_bins, apart[0]])
-        right_bins = np.column_stack([right_bins, apart[1] * np.float32(-3)])
-    for part in chunks(len(left), _ROWS_AT_ONCE):
-        first = part.start if same_block else 0
-        bounds = left_bins[part] @ right_bins[first:].T
-        passed = np.flatnonzero(bounds > min_cosine - _FLOAT32_SLACK)
-        rows, columns = passed // bounds.shape[1] + part.start, passed % bounds.shape[1] + first
-        if same_block:
-            rows, columns = rows[rows < columns], columns[rows < columns]
-        cosines = pair_products(left, right, width, rows, columns)
-        yield Pairs(rows, columns, cosines).select(cosines > min_cosine)
+    energy = _REMAINDER_SHARE * floors.min()
+    left_rest = _remainders(left, np.bincount(right.slots, minlength=width), energy)
+    right_rest = _remainders(right, np.bincount(left.slots, minlength=width), energy)
+    left_norms, right_norms = left.only(left_rest).norms(), right.only(right_rest).norms()
+
+    # The index of keys takes up the slots from ``width`` on.
+    doubled = (right.slots[:, None] + [0, width]).ravel()
+    filed = SparseRows(2 * right.lengths, doubled, right.weights.repeat(2))
+    index = Postings(filed.only((doubled < width) | ~right_rest.repeat(2)), 2 * width)
+    asking = SparseRows(left.lengths, left.slots + width * left_rest, left.weights)
+    needed = np.maximum(floors - left_norms * right_norms.max() - _BOUND_SLACK, 0)
+    for pairs in index.products(asking, needed):
+        bounds = pairs.cosines + left_norms[pairs.rows] * right_norms[pairs.columns]
+        yield pairs._replace(cosines=bounds).select(bounds + _BOUND_SLACK > floors[pairs.rows])
+
+
+def row_products(left: SparseRows, right: SparseRows) -> np.ndarray:
+    """The dot product of each left row with the right row of the same number. Slots must ascend."""
+    own, other = (side.owners() << 32 | side.slots for side in (left, right))
+    places = other.searchsorted(own)
+    shared = np.append(other, -1)[places] == own
+    terms = left.weights[shared] * right.weights[places[shared]]
+    return np.bincount(own[shared] >> 32, terms, len(left)).astype(np.float64)
 
 
 def on_shared_slots(left: SparseRows, right: SparseRows) -> tuple[SparseRows, SparseRows, int]:
@@ -75,23 +97,16 @@ def pair_products(
     return products
 
 
-def _fold(
-    left: SparseRows, right: SparseRows, width: int, min_cosine: float
-) -> tuple[np.ndarray, np.ndarray]:
-    overlap = left.weights.sum() / len(left) * right.weights.sum() / len(right)
-    wanted = overlap / (_TYPICAL_BOUND * min_cosine) if min_cosine > 0 else 0
-    bins = int(min(max(wanted, 64), 2048, width))
-    mass = sum(np.bincount(side.slots, side.weights, width) for side in (left, right))
-    # Slots are dealt out to and fro, heaviest first, so that the bins fill evenly.
-    lap, place = np.divmod(np.argsort(np.argsort(-mass)), bins)
-    bin_of = np.where(lap % 2 == 0, place, bins - 1 - place)
-
-    def fold(side: SparseRows) -> np.ndarray:
-        cells = side.owners() * bins + bin_of[side.slots]
-        squares = np.bincount(cells, side.weights**2, len(side) * bins)
-        return np.sqrt(squares.astype(np.float32)).reshape(len(side), bins)
-
-    return fold(left), fold(right)
+def _remainders(block: SparseRows, holders: np.ndarray, energy: float) -> np.ndarray:
+    """Mark each row's least useful entries, as far as their squared weights stay below ``energy``."""
+    if not energy:
+        return np.zeros(len(block.slots), bool)
+    numbered = SparseRows(block.lengths, np.arange(len(block.slots)), block.weights**2)
+    ranked = numbered.sorted_by(numbered.weights / holders[block.slots])
+    running = np.append(0, ranked.weights.cumsum())
+    marks = np.empty(len(block.slots), bool)
+    marks[ranked.slots] = running[1:] - running[block.starts].repeat(block.lengths) < energy
+    return marks
 
 
 def _look_up(

@@ -8,14 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from versekin.operators.ordering import top_k
-from versekin.operators.shuffles import MAX_BROADCAST_ROWS, broadcast_if_small, fan_out, lookup
+from versekin.operators.shuffles import MAX_LISTED_IDS, broadcast_if_small, fan_out, lookup
 from versekin.sources.workspace import checkpoint, checkpoint_counted
 
 # A search that is given rows and their number, and returns (id, similar_id, ...).
 Search = Callable[[DataFrame, int], DataFrame]
 
 _MARK = ["mark_high", "mark_low"]
-_RARE_SHARE = 0.02
+
+# Looking for copies costs about as much as comparing every row with this many queries.
+_FEW_QUERIES = 256
+# A group that is only this many lists long is no crowd.
+_FEW_COPIES = 4
 
 
 def fingerprint(columns: Sequence[str]) -> list[Column]:
@@ -36,27 +40,33 @@ class Copies:
         crowds = lookup(marks, last_kept.selectExpr(*_MARK, "id AS stand_in"), _MARK)
         surplus = crowds.where("id > stand_in").select("id", "stand_in")
         self.surplus, self.n_surplus = checkpoint_counted(surplus)
-        self.kept = rows.join(broadcast_if_small(self.surplus, self.n_surplus), "id", "left_anti")
-        if self.n_surplus > MAX_BROADCAST_ROWS:
-            self.kept = checkpoint(self.kept)
+        self.kept = _without(rows, self.surplus, self.n_surplus)
         self.n_kept = count - self.n_surplus
 
 
-def reachable(candidates: DataFrame, k: int, per_tag: int) -> tuple[DataFrame, int]:
-    """The candidates that a top-``k`` query could return, if it bars one tag, and their number.
+def reachable(
+    candidates: DataFrame, n_queries: float, k: int | None, per_tag: int
+) -> tuple[DataFrame, int]:
+    """The candidates that top-``k`` queries could return, and their number.
 
-    Of identical rows it can want only the first ``per_tag`` of each tag, and of those only ``k``
-    beyond the ones it bars. A table in which such copies are rare is returned as it is.
+    Of identical rows a query can want only the first ``per_tag`` of each tag. If it bars one tag, it
+    can want only ``k`` of those beyond the ones it bars; without ``k`` it may bar any number. For a
+    few queries the table is returned as it is, since searching the copies is cheaper than this.
     """
+    if n_queries <= _FEW_QUERIES:
+        return candidates, candidates.count()
     mark = fingerprint([name for name in candidates.columns if name not in ("id", "tag")])
     sizes = candidates.groupBy(mark).count()
-    count, crowded = sizes.selectExpr("sum(count)", f"sum(greatest(count - {2 * k}, 0))").first()
-    if not crowded or crowded < _RARE_SHARE * count:
+    count, largest = sizes.selectExpr("sum(count)", "max(count)").first()
+    if not count or largest <= _FEW_COPIES * per_tag:
         return candidates, count or 0
     tag = "tag" if "tag" in candidates.columns else "id"
     marks = candidates.select("id", F.col(tag).alias("tag"), *mark)
-    kept = top_k(top_k(marks, [*_MARK, "tag"], ["id"], per_tag), _MARK, ["id"], k + per_tag)
-    return checkpoint_counted(candidates.join(kept.select("id"), "id", "left_semi"))
+    crowded = checkpoint(lookup(marks, sizes.where(F.col("count") > per_tag), _MARK))
+    kept = top_k(crowded, [*_MARK, "tag"], ["id"], per_tag)
+    kept = top_k(kept, _MARK, ["id"], k + per_tag) if k else kept
+    surplus, n_surplus = checkpoint_counted(crowded.select("id").join(kept, "id", "left_anti"))
+    return _without(candidates, surplus, n_surplus), count - n_surplus
 
 
 def lists_for_all(rows: DataFrame, count: int, k: int, search: Search) -> DataFrame:
@@ -74,17 +84,28 @@ def lists_for_all(rows: DataFrame, count: int, k: int, search: Search) -> DataFr
 
 
 def pairs_for_all(rows: DataFrame, count: int, search: Search) -> DataFrame:
-    """Search one copy of each row and repeat its pairs for the others. Copies are not paired."""
+    """Search one copy of each row and repeat its pairs for the others, the lower id first.
+
+    Copies are paired with each other too, at cosine 1, unless the rows have a ``tag``.
+    """
     copies = Copies(rows, count, keep=1)
-    pairs, surplus = search(copies.kept, copies.n_kept), copies.surplus.toDF("copy", "stand_in")
+    pairs = search(copies.kept, copies.n_kept)
+    if not copies.n_surplus:
+        return pairs
+    surplus = copies.surplus.toDF("copy", "stand_in")
     n_copies = surplus.groupBy("stand_in").count()
-    for end in ("id", "similar_id") if copies.n_surplus else ():
+    pairs = pairs.withColumn("within", F.lit(False))
+    if "tag" not in rows.columns:
+        pairs = pairs.union(n_copies.selectExpr("stand_in", "stand_in", "1D", "true"))
+    ends = ["id", "similar_id"]
+    for end in ends:
         pairs = checkpoint(pairs)
         found = pairs.withColumnRenamed(end, "stand_in")
         sizes = lookup(found, n_copies, ["stand_in"]).groupBy("stand_in")
         repeated = fan_out(surplus, found, "stand_in", sizes.agg(F.sum("count").alias("n_rows")))
         pairs = pairs.unionByName(repeated.withColumnRenamed("copy", end).drop("stand_in"))
-    return pairs
+    pairs = pairs.where("NOT within OR id < similar_id").drop("within")
+    return pairs.withColumns({"id": F.least(*ends), "similar_id": F.greatest(*ends)})
 
 
 def counted_pairs(rows: DataFrame, count: int, search: Search) -> DataFrame:
@@ -98,3 +119,10 @@ def counted_pairs(rows: DataFrame, count: int, search: Search) -> DataFrame:
     pairs = lookup(pairs, sizes.toDF("similar_id", "m"), ["similar_id"], "left").fillna(1)
     among_copies = sizes.selectExpr("id", "id", "n * (n - 1) div 2")
     return pairs.selectExpr("id", "similar_id", "n * m AS n_pairs").union(among_copies)
+
+
+def _without(rows: DataFrame, surplus: DataFrame, count: int) -> DataFrame:
+    """A stored table less the ``count`` ids in ``surplus``, still cheap to read again."""
+    if count > MAX_LISTED_IDS:
+        return checkpoint(rows.join(broadcast_if_small(surplus, count), "id", "left_anti"))
+    return rows.where(~F.col("id").isin([row.id for row in surplus.collect()])) if count else rows

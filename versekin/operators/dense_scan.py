@@ -1,7 +1,8 @@
-"""Exact comparison of dense queries with dense candidates, one tile at a time."""
+"""Exact comparison of dense queries with dense candidates, one pair of blocks at a time."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -17,13 +18,16 @@ from versekin.functions.scores import COSINE_STEPS
 from versekin.kernels.arrays import SparseRows, positions_by_value, to_matrix
 from versekin.kernels.dense_best import contenders
 from versekin.kernels.pairs import Pairs
-from versekin.operators import tiles
+from versekin.operators import passes, tiles
 from versekin.operators.ordering import closest_first, top_k
-from versekin.operators.shuffles import cores, lookup
+from versekin.operators.shuffles import cores
 from versekin.sources.workspace import checkpoint, checkpoint_counted
 
 BLOCK_ROWS = 32768
-NO_FLOOR = -2.0
+NO_FLOOR = -math.inf
+
+# A pass carries up to about this many bars for each query that it has room for.
+_BARS_PER_ROW = 32
 
 
 def untagged(queries: DataFrame) -> DataFrame:
@@ -35,25 +39,43 @@ def untagged(queries: DataFrame) -> DataFrame:
 class DenseScan:
     """What a search over (id, tag, vector) rows returns. Vectors have length 1 or 0.
 
-    Each query gets its ``k`` best candidates, never one with the query's own tag or with a tag
-    that ``barred`` (id, tag) lists for it. ``one_per_tag`` offers only each tag's best candidate.
+    Each query gets its ``k`` best candidates, never one with the query's own tag. ``one_per_tag``
+    offers only each tag's best candidate.
     """
 
     k: int = LIST_LENGTH
     one_per_tag: bool = False
-    barred: DataFrame | None = None
     block_rows: int = BLOCK_ROWS
 
     def everywhere(
-        self, queries: DataFrame, candidates: DataFrame, n_queries: int, n_candidates: int
+        self,
+        queries: DataFrame,
+        candidates: DataFrame,
+        n_queries: int,
+        n_candidates: int,
+        barred: DataFrame | None = None,
     ) -> DataFrame:
-        """Each query's ranked list from all the candidates, which few queries need not shuffle."""
-        left, right = (
-            side.selectExpr("0 AS bucket", "id", "tag", "vector") for side in (queries, candidates)
+        """Each stored query's ranked list from a stored table, which is searched where it lies.
+
+        ``barred`` lists further (id, tag) that a query must not be offered.
+        """
+        queries, candidates = (side.select("id", "tag", "vector") for side in (queries, candidates))
+        blocks = passes.query_blocks(queries, math.ceil(n_queries / self.block_rows))
+
+        def task(rows: pa.Table, offered: Iterator[pa.Table]) -> list[pa.Table]:
+            asking = rows.filter(rows["vector"].is_valid())
+            search = partial(self._search_block, asking, _barred_tags(asking, rows))
+            ranking = self.k, COSINE_STEPS, self.one_per_tag
+            return passes.leaders(asking["id"], offered, search, *ranking)
+
+        found = passes.run_passes(
+            blocks if barred is None or not blocks else self._with_bars(blocks, barred),
+            passes.in_place(candidates, n_queries * n_candidates),
+            task,
+            _match_schema(queries, candidates),
+            self.block_rows,
         )
-        if self.barred is None and tiles.suits_broadcast(n_queries, n_candidates, self.block_rows):
-            return self.rank(tiles.search_in_place(*self._task(left, right), self.block_rows))
-        return self.rank(self.run(left, right, [n_queries], [n_candidates]))
+        return self.rank(found)
 
     def completed(
         self, lists: DataFrame, queries: DataFrame, candidates: DataFrame, n_candidates: int
@@ -84,63 +106,69 @@ class DenseScan:
         Queries may carry a ``floor``, a cosine at which they already have enough matches, and
         ``cells``, which restricts them to the candidates whose ``cell`` it lists.
         """
-        left, right, search, schema = self._task(queries, candidates)
-        rows = grid.tiles(left, right)
-        if self.barred is not None:
-            rows = rows.unionByName(self._bars(grid, right), allowMissingColumns=True)
-        return tiles.search_tiles(rows, search, schema, grid.rows)
+        if "floor" not in queries.columns:
+            queries = queries.withColumn("floor", F.lit(NO_FLOOR))
+
+        def search(tile: pa.Table) -> Iterator[pa.Table]:
+            asking = tiles.side_of(tile, tiles.LEFT, "id")
+            offered = tiles.side_of(tile, tiles.RIGHT, "similar_id").drop_columns("id")
+            offered = offered.rename_columns({"similar_id": "id"})
+            barred, floors = _barred_tags(asking, asking), asking["floor"].to_numpy().copy()
+            return self._search_block(asking, barred, offered, floors)
+
+        rows = grid.tiles(queries, candidates.withColumnRenamed("id", "similar_id"))
+        return tiles.search_tiles(rows, search, _match_schema(queries, candidates), grid.rows)
 
     def rank(self, matches: DataFrame) -> DataFrame:
-        """Merge the tiles' matches into one list per query: (id, similar_id, cosine, tag, rank)."""
+        """Merge the tasks' matches into one list per query: (id, similar_id, cosine, tag, rank)."""
         if self.one_per_tag:
             matches = top_k(matches, ["id", "tag"], closest_first(), 1)
         return top_k(matches, ["id"], closest_first(), self.k)
 
-    def _task(
-        self, queries: DataFrame, candidates: DataFrame
-    ) -> tuple[DataFrame, DataFrame, tiles.Search, str]:
-        """Both sides as a tile holds them, the search of one tile and the schema of its matches."""
-        if "floor" not in queries.columns:
-            queries = queries.withColumn("floor", F.lit(NO_FLOOR))
-        search = partial(_search_tile, k=self.k, one_per_tag=self.one_per_tag)
-        schema = f"{tiles.match_schema(queries, candidates)}, tag bigint"
-        return queries, candidates.withColumnRenamed("id", "similar_id"), search, schema
-
-    def _bars(self, grid: tiles.Grid, candidates: DataFrame) -> DataFrame:
-        """Send each bar only to the tiles that hold its tag; a query's bars are never gathered."""
-        homes = candidates.withColumn("home", grid.right_block())
-        homes = homes.drop("similar_id", "vector", "cell").distinct()
-        placement = {"tile": grid.tile_for(F.col("home")), "side": F.lit(tiles.BARRED)}
-        return lookup(self.barred, homes, ["tag"]).withColumns(placement).drop("home")
-
-
-def _search_tile(tile: pa.Table, k: int, one_per_tag: bool) -> Iterator[pa.Table]:
-    queries = tiles.side_of(tile, tiles.LEFT, "id")
-    candidates = tiles.side_of(tile, tiles.RIGHT, "similar_id")
-    if not len(queries) or not len(candidates):
-        return
-    asking, offered = to_matrix(queries["vector"]), to_matrix(candidates["vector"])
-    floors, tags = queries["floor"].to_numpy().copy(), candidates["tag"].to_numpy()
-    barred = _barred_tags(queries, tiles.side_of(tile, tiles.BARRED, "id"))
-    groups = np.unique(tags, return_inverse=True)[1] if one_per_tag else None
-
-    found = []
-    for rows, columns in _meetings(queries, candidates):
-        sides = asking[rows], floors[rows], barred.take(rows), offered[columns], tags[columns]
-        for pairs in contenders(*sides, k):
-            best = pairs.renumbered(rows, columns).best(k, COSINE_STEPS, groups)
-            last = best.select(best.places() == k - 1)
-            floors[last.rows] = np.maximum(floors[last.rows], last.cosines)
-            found.append(best)
-    if found:
-        best = Pairs.joined(found).best(k, COSINE_STEPS, groups)
-        matches = tiles.matches(best, queries["id"], candidates["similar_id"])
-        yield matches.append_column("tag", [tags[best.columns]])
+    def _with_bars(self, blocks: list[passes.Pass], barred: DataFrame) -> list[passes.Pass]:
+        """Add each block's bars to it, as rows without a vector.
+
+        A block with too many bars takes several passes, each over a share of the tags. So however
+        much one query bars, that is never held in one place.
+        """
+        block = tiles.block_of("id", F.lit(len(blocks)))
+        barred = checkpoint(barred.select("id", "tag"))
+        counts, with_bars = dict(barred.groupBy(block).count().collect()), []
+        for number, (queries, _) in enumerate(blocks):
+            shares = 1 + counts.get(number, 0) // (_BARS_PER_ROW * self.block_rows)
+            for share in range(shares):
+                in_share = tiles.block_of("tag", F.lit(shares)) == share
+                bars = barred.where((block == number) & in_share)
+                with_bars.append(passes.Pass(queries.unionByName(bars, True), in_share))
+        return with_bars
+
+    def _search_block(
+        self, queries: pa.Table, barred: SparseRows, candidates: pa.Table, floors: np.ndarray
+    ) -> Iterator[pa.Table]:
+        if not len(queries) or not len(candidates):
+            return
+        asking, offered = to_matrix(queries["vector"]), to_matrix(candidates["vector"])
+        tags = candidates["tag"].to_numpy()
+        groups = np.unique(tags, return_inverse=True)[1] if self.one_per_tag else None
+
+        found = []
+        for rows, columns in _meetings(queries, candidates):
+            sides = asking[rows], floors[rows], barred.take(rows), offered[columns], tags[columns]
+            for pairs in contenders(*sides, self.k):
+                found.append(pairs.renumbered(rows, columns).best(self.k, COSINE_STEPS, groups))
+                found[-1].raise_floors(floors, self.k)
+        if found:
+            best = Pairs.joined(found).best(self.k, COSINE_STEPS, groups)
+            matches = tiles.matches(best, queries["id"], candidates["id"])
+            yield matches.append_column("tag", [tags[best.columns]])
+
+
+def _match_schema(queries: DataFrame, candidates: DataFrame) -> str:
+    return f"{tiles.match_schema(queries, candidates)}, tag bigint"
 
 
 def _barred_tags(queries: pa.Table, bars: pa.Table) -> SparseRows:
-    """For each query, its own tag and those of its bars."""
-    bars = pa.concat_tables([queries, bars])
+    """For each query, the tags that the bars list under its id."""
     bars = pa.table({"row": pc.index_in(bars["id"], queries["id"]), "tag": bars["tag"]})
     rows, tags = (column.to_numpy() for column in bars.drop_null().sort_by("row").columns)
     return SparseRows(np.bincount(rows, minlength=len(queries)), tags, np.ones(len(tags)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,59 +15,59 @@ from versekin.operators.vector_index import VectorIndex
 from versekin.sources.releases import Published
 from versekin.sources.workspace import checkpoint, checkpoint_counted
 
-# Indexing costs about one block of queries, and pays only on a table of this many blocks.
-_INDEX_FROM_BLOCKS = 64
-# Beyond this size a single level runs out of cells, and they grow in step with the table.
-_LAYERED_FROM_ROWS = 2**25
-
 Index = VectorIndex | LayeredIndex
 
+# One level of cells serves up to some thirty million rows. Beyond that, cells grow with the table.
+INDEX_KINDS = {"cells": VectorIndex, "layered": LayeredIndex}
+
 
-def nearest(queries: DataFrame, candidates: DataFrame, scan: DenseScan = DenseScan()) -> DataFrame:
+def nearest(
+    queries: DataFrame,
+    candidates: DataFrame,
+    scan: DenseScan = DenseScan(),
+    barred: DataFrame | None = None,
+) -> DataFrame:
     """Each query's best candidates, exactly, as (id, similar_id, cosine, rank).
 
-    Few queries, or a modest table, are scanned tile by tile. Otherwise the candidates are indexed
-    first, and a query visits only the cells that could improve on its nearest cell's matches. The
-    candidates are read more than once, so they should be stored or checkpointed.
+    Blocks of queries pass over the candidates, which should be stored or checkpointed. ``barred``
+    lists (id, tag) that a query must not be offered, besides its own tag.
     """
     queries, n_queries = checkpoint_counted(queries.select("id", "tag", "vector"))
-    candidates = candidates if n_queries else candidates.limit(0)
-    n_candidates = candidates.count()
-    if scan.barred is None and n_queries * n_candidates > scan.block_rows**2:
-        candidates, n_candidates = reachable(candidates, scan.k, 1 if scan.one_per_tag else scan.k)
-    if n_queries > scan.block_rows and n_candidates > _INDEX_FROM_BLOCKS * scan.block_rows:
-        index = VectorIndex.build(candidates, n_candidates, cell_rows=scan.block_rows // 2)
-        return index.exact(queries, scan).drop("tag")
-    return scan.everywhere(queries, candidates, n_queries, n_candidates).drop("tag")
+    candidates, n_candidates = reachable(
+        candidates if n_queries else candidates.limit(0),
+        n_queries,
+        k=scan.k if barred is None else None,
+        per_tag=1 if scan.one_per_tag else scan.k,
+    )
+    return scan.everywhere(queries, candidates, n_queries, n_candidates, barred).drop("tag")
 
 
 def approximate_neighbours(
-    vectors: DataFrame, k: int = LIST_LENGTH, recall: float = RECALL
+    vectors: DataFrame, k: int = LIST_LENGTH, recall: float = RECALL, kind: str = "cells"
 ) -> DataFrame:
     """``k`` close other rows for every (id, vector); about ``recall`` of them are the true best."""
     scan = DenseScan(k)
 
     def search(rows: DataFrame, count: int) -> DataFrame:
         tagged = rows.withColumn("tag", F.col("id"))
-        return _index(tagged, count).calibrated(scan, recall).approximate(tagged, scan).drop("tag")
+        index = INDEX_KINDS[kind].build(tagged, count).calibrated(scan, recall)
+        return index.approximate(tagged, scan).drop("tag")
 
     return lists_for_all(*checkpoint_counted(vectors.select("id", "vector")), k, search)
 
 
-def build_index(vectors: DataFrame, k: int = LIST_LENGTH, recall: float = RECALL) -> Index:
+def build_index(
+    vectors: DataFrame, k: int = LIST_LENGTH, recall: float = RECALL, kind: str = "cells"
+) -> Index:
     """An index for top-``k`` queries that each bar one tag, calibrated to the given recall.
 
     It leaves out the copies that no such query can return, so that they cannot swell a cell.
     """
-    members, count = reachable(checkpoint(vectors), k, per_tag=k)
-    return _index(members, count).calibrated(DenseScan(k), recall)
+    members, count = reachable(checkpoint(vectors), n_queries=math.inf, k=k, per_tag=k)
+    return INDEX_KINDS[kind].build(members, count).calibrated(DenseScan(k), recall)
 
 
 def load_index(spark: SparkSession, folder: str) -> Index:
     """Read the index that a folder holds, of whichever kind."""
     layered = Published(spark, folder).has(LayeredIndex.MEMBERS_TABLE)
     return (LayeredIndex if layered else VectorIndex).load(spark, folder)
-
-
-def _index(vectors: DataFrame, count: int) -> Index:
-    return (LayeredIndex if count > _LAYERED_FROM_ROWS else VectorIndex).build(vectors, count)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from versekin.kernels.arrays import in_blocks
+from versekin.kernels.pairs import lowest_connected
 from versekin.operators.shuffles import broadcast_if_small, lookup
 from versekin.sources.workspace import checkpoint, checkpoint_counted, stage
 
@@ -126,18 +127,8 @@ def _collapse(edges: DataFrame) -> DataFrame:
         for run in in_blocks(batches, _EDGES_PER_COLLAPSE):
             ends = np.array([column.to_numpy() for column in run.columns])
             ids, ends = np.unique(ends, return_inverse=True)
-            root = _lowest_connected(ends.reshape(2, -1), len(ids))
+            root = lowest_connected(ends.reshape(2, -1), len(ids))
             leaves = root != np.arange(len(ids))
             yield pa.record_batch({"high": ids[leaves], "low": ids[root[leaves]]})
 
     return edges.mapInArrow(to_stars, "high bigint, low bigint")
-
-
-def _lowest_connected(ends: np.ndarray, n_nodes: int) -> np.ndarray:
-    root = np.arange(n_nodes)
-    while (ends := ends[:, ends[0] != ends[1]]).size:
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-        while (root[root] != root).any():
-            root = root[root]
-        ends = root[ends]
-    return root

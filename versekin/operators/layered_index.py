@@ -56,7 +56,7 @@ class LayeredIndex:
         scan = DenseScan(k=1)
         homes = scan.rank(scan.run(*sides, cells.sizes, n_leaves))
         members = checkpoint(vectors.join(homes.selectExpr("id", "similar_id AS bucket"), "id"))
-        directory = VectorIndex(leaves, cells.centres, n_leaves, np.full(len(n_leaves), np.pi))
+        directory = VectorIndex(leaves, cells.centres, n_leaves)
         return cls(members, directory, count)
 
     def calibrated(self, scan: DenseScan, recall: float) -> LayeredIndex:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ _DIGITS_PER_PASS = 3
 _MD5_DIGITS = 32
 _ROWS_PER_TASK = 1000
 
+# The standard deviations that a normal variable stays below 99 times in 100.
+_CONFIDENCE = 2.33
+
 
 def draw_sample(rows: DataFrame, key: str, size: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
     """Exactly ``size`` rows of a table with a unique ``key``, or all if there are fewer.
@@ -42,6 +47,26 @@ def draw_sample(rows: DataFrame, key: str, size: int = SAMPLE_SIZE, seed: int =
     return drawn.repartition(min(cores(rows), 1 + size // _ROWS_PER_TASK), key)
 
 
-def trial_rows(rows: DataFrame) -> DataFrame:
+def trial_rows(rows: DataFrame, size: int = TRIAL_ROWS) -> DataFrame:
     """Queries on which to measure an approximate search, drawn apart from any training sample."""
-    return checkpoint(draw_sample(rows, "id", TRIAL_ROWS, seed=-SEED))
+    return checkpoint(draw_sample(rows, "id", size, seed=-SEED))
+
+
+def assured_recall(wanted: DataFrame, found: DataFrame | None = None) -> float:
+    """A lower confidence bound on the share of all true matches that a search has ``found``.
+
+    ``wanted`` holds the true (id, similar_id) of a trial. Without ``found``, this is the most that
+    the trial could show; for a trial without matches that is 0. The bound is Wilson's (1927). One
+    query's matches tend to be found or missed together, so they count as one weighted observation.
+    """
+    pair, is_found = ["id", "similar_id"], F.lit(1).alias("hit")
+    if found is None:
+        outcomes = wanted.select(*pair, is_found)
+    else:
+        outcomes = wanted.join(found.select(*pair, is_found), pair, "left")
+    queries = outcomes.groupBy("id").agg(F.count("*").alias("n"), F.count("hit").alias("hits"))
+    total, squares, hits = queries.selectExpr("sum(n)", "sum(double(n) * n)", "sum(hits)").first()
+    if not total:
+        return 0.0
+    share, doubt = hits / total, _CONFIDENCE**2 * squares / total**2
+    return (share + doubt / 2 - math.sqrt(doubt * share * (1 - share) + doubt**2 / 4)) / (1 + doubt)

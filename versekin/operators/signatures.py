@@ -9,7 +9,9 @@ threshold: settings that find nine pairs in ten also keep most unrelated pairs.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -17,11 +19,31 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from versekin.functions.vectors import constant_array
-from versekin.kernels.arrays import SparseRows
-from versekin.operators.shuffles import lookup
+from versekin.kernels.arrays import SparseRows, chunks
+from versekin.kernels.pairs import Pairs, gathered
+from versekin.kernels.postings import Postings
+from versekin.kernels.sparse_pairs import PAIRS_AT_ONCE, on_shared_slots, pair_products, row_products
+from versekin.operators import tiles
+from versekin.operators.ordering import closest_first, top_k
+from versekin.operators.shuffles import broadcast_if_small, lookup
+from versekin.operators.sparse_scan import SparseScan
 from versekin.operators.totals import summary_rows
-from versekin.sources.workspace import checkpoint
+from versekin.sources.workspace import checkpoint, checkpoint_counted
+
+# The widths that a join tries in turn, by arity. Each further slot in a key makes chance meetings
+# about a thousand times rarer, at the price of more keys. Three suit a hundred million songs.
+JOIN_WIDTHS = {1: (6, 12, 24), 2: (12, 16, 24), 3: (16, 20, 24)}
+
+# A vector's *head* is this many of its heaviest slots, scaled to length 1.
+HEAD_SLOTS = 32
+
+# Heads must reach this share of the threshold, and a list is chosen from so many times its length.
+_HEAD_SHARE = 0.75
+_SHORTLIST_FACTOR = 3
+
+_FIRST_SLOTS = 1024
+_KEY_BASE = 1_000_003
+_KEYS_AT_ONCE = 2**19
 
 
 @dataclass(frozen=True)
@@ -36,33 +58,48 @@ class Signature:
         """The number of keys that a vector is filed under."""
         return math.comb(self.width, self.arity)
 
-    def cost(self, count: int, n_slots: int, bucket_rows: int) -> float:
-        """Estimated comparisons per vector. Shuffling a copy costs about as much as a bucket."""
-        rows_per_key = count * self.copies / max(1, math.comb(n_slots, self.arity))
-        return self.copies * (2 * bucket_rows + rows_per_key)
-
     def file(self, vectors: DataFrame, n_buckets: int) -> DataFrame:
-        """One row per vector and ``bucket``, with the vector's lower buckets in ``earlier``.
+        """(id, tag, bucket, keys) and the vector's head, for each bucket that has some of its keys.
 
-        Keys are hashed into buckets so that the many rare ones share a matrix product.
+        Keys that start with the same slot share a bucket, so a head is sent to at most ``width`` of
+        them. Only when there are more buckets than that could fill are those keys dealt out further.
         """
-        picks = constant_array(list(combinations(range(self.width), self.arity)), "array<int>")
-
-        def bucket(pick: Column) -> Column:
-            slots = [F.get("heaviest", pick[i]) for i in range(self.arity)]
-            return F.pmod(F.xxhash64(*slots), F.lit(n_buckets))
 
-        usable = F.filter(picks, lambda pick: pick[0] < F.size("heaviest"))
-        filed = (
-            vectors.withColumn("heaviest", F.sort_array(heaviest_slots(self.width)))
-            .withColumn("buckets", F.sort_array(F.array_distinct(F.transform(usable, bucket))))
-            .select("*", F.posexplode_outer("buckets").alias("place", "bucket"))
-        )
-        earlier = F.slice("buckets", 1, F.col("place")).alias("earlier")
-        return filed.select(*vectors.columns, "bucket", earlier)
+        def file_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in chunks(len(batch), max(1, _KEYS_AT_ONCE // self.copies)):
+                    yield self._filed(batch[part], n_buckets)
+
+        added = "bucket bigint, keys array<bigint>, slots array<int>, weights array<float>"
+        return vectors.mapInArrow(file_all, f"{vectors.select('id', 'tag').schema.toDDL()}, {added}")
+
+    def _filed(self, vectors: pa.RecordBatch, n_buckets: int) -> pa.RecordBatch:
+        heads = _heads(vectors["slots"], vectors["weights"], max(HEAD_SLOTS, self.width))
+        # A filler makes up for missing slots, so that the shortest vectors still have a key.
+        filler, top = np.iinfo(np.int32).max, heads.only(heads.places() < self.width)
+        slots = np.full((len(heads), self.width), filler)
+        slots[top.owners(), top.places()] = top.slots
+        picked = np.sort(slots)[:, list(combinations(range(self.width), self.arity))]
+        rows, _ = usable = np.nonzero(picked[:, :, 0] != filler)
+        firsts, keys = picked[usable][:, 0], picked[usable] @ _KEY_BASE ** np.arange(self.arity)[::-1]
+
+        shares = math.ceil(n_buckets / _FIRST_SLOTS)
+        homes = rows * n_buckets + (firsts * shares + keys % shares) % n_buckets
+        keys = keys[homes.argsort(kind="stable")]
+        homes, n_keys = np.unique(homes, return_counts=True)
+        rows, buckets = np.divmod(homes, n_buckets)
+        heads = heads.take(rows)
+        columns = {
+            **{name: vectors[name].take(rows) for name in ("id", "tag")},
+            "bucket": buckets,
+            "keys": SparseRows(n_keys, keys, keys).lists(keys),
+            "slots": heads.lists(heads.slots.astype(np.int32)),
+            "weights": heads.lists(heads.weights.astype(np.float32)),
+        }
+        return pa.record_batch(columns)
 
 
-# More slots per key keep buckets small in a larger corpus, at the price of more copies.
+# The signatures that ``measure_recall`` reports on.
 SIGNATURES = (
     *(Signature(1, width) for width in (4, 5, 6, 8, 12, 16, 24)),
     *(Signature(2, width) for width in (8, 9, 10, 12, 16, 24)),
@@ -70,9 +107,43 @@ SIGNATURES = (
 )
 
 
-def slot_count(vectors: DataFrame) -> int:
-    """One more than the highest slot in use."""
-    return (vectors.agg(F.max(F.array_max("slots"))).first()[0] or 0) + 1
+def signature_join(
+    vectors: DataFrame, count: int, signature: Signature, scan: SparseScan
+) -> DataFrame:
+    """Most of the scan's matches among stored, tagged vectors, each in both directions.
+
+    Only heads are shuffled to the buckets. The pairs whose heads are close are made distinct, and
+    only then are the whole vectors fetched, once, for the exact cosine.
+    """
+    copies = count * signature.width
+    filed = checkpoint(signature.file(vectors, math.ceil(2 * copies / scan.block_rows)))
+    sizes = filed.groupBy("bucket").agg(F.ceil(F.count("*") / scan.block_rows).alias("blocks"))
+    oversized, blocks = sizes.where("blocks > 1"), F.lit(1)
+    if extra_blocks := oversized.selectExpr("sum(blocks * blocks)").first()[0]:
+        filed = lookup(filed, broadcast_if_small(*checkpoint_counted(oversized)), ["bucket"], "left")
+        blocks, copies = F.coalesce("blocks", blocks), copies + extra_blocks * scan.block_rows
+    search, schema = partial(_close_heads, scan=scan), tiles.match_schema(vectors, vectors)
+    pairs = tiles.search_tiles(tiles.triangle(filed, blocks), search, schema, copies)
+    ends = ["id", "similar_id"]
+    if scan.k:
+        pairs = pairs.repartition("id").groupBy(ends).agg(F.max("cosine").alias("cosine"))
+        pairs = top_k(pairs, ["id"], closest_first(scan.steps), _SHORTLIST_FACTOR * scan.k)
+    pairs = pairs.select(F.least(*ends), F.greatest(*ends)).toDF(*ends).distinct()
+
+    # Spark sizes an array as one element, and would broadcast far more than it believes.
+    whole = vectors.select("id", "slots", "weights").hint("merge")
+    others = whole.toDF("similar_id", "other_slots", "other_weights")
+    both = lookup(lookup(pairs, whole, ["id"]), others, ["similar_id"])
+
+    def confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            sides = ((rows[f"{side}slots"], rows[f"{side}weights"]) for side in ("", "other_"))
+            cosines = row_products(*(SparseRows.from_arrow(*side) for side in sides))
+            for order in (ends, ends[::-1]):
+                found = rows.select(order).rename_columns(ends).append_column("cosine", cosines)
+                yield found.filter(cosines > scan.min_cosine)
+
+    return both.mapInArrow(confirm, schema)
 
 
 def heaviest_slots(width: int) -> Column:
@@ -80,9 +151,8 @@ def heaviest_slots(width: int) -> Column:
 
     @F.arrow_udf("array<int>")
     def heaviest(slots: pa.Array, weights: pa.Array) -> pa.Array:
-        vectors = SparseRows.from_arrow(slots, weights)
-        places = np.arange(len(vectors.slots)) - np.repeat(vectors.starts, vectors.lengths)
-        return vectors.sorted_by(-vectors.weights).slot_lists(places < width)
+        heads = _heads(slots, weights, width)
+        return heads.lists(heads.slots.astype(np.int32))
 
     return heaviest("slots", "weights")
 
@@ -105,3 +175,37 @@ def measure_recall(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
         }
 
     return summary_rows(sides, map(outcome, SIGNATURES))
+
+
+def _heads(slots: pa.Array, weights: pa.Array, size: int) -> SparseRows:
+    vectors = SparseRows.from_arrow(slots, weights)
+    heads = vectors.sorted_by(-vectors.weights).only(vectors.places() < size)
+    lengths = np.maximum(heads.norms(), np.finfo(float).tiny).repeat(heads.lengths)
+    return SparseRows(heads.lengths, heads.slots, heads.weights / lengths)
+
+
+def _close_heads(tile: pa.Table, scan: SparseScan) -> Iterator[pa.Table]:
+    """The pairs of a tile that share a key and have close heads: all, or each row's shortlist."""
+    both, left, right = (tiles.side_of(tile, s, "id") for s in (tiles.BOTH, tiles.LEFT, tiles.RIGHT))
+    meetings = [(both, both), (left, right), *([(right, left)] if scan.k else [])]
+    for asking, offered in filter(all, meetings):
+        own, other, width = on_shared_slots(
+            *(SparseRows.from_arrow(side["slots"], side["weights"]) for side in (asking, offered))
+        )
+        own_tags, other_tags = asking["tag"].to_numpy(), offered["tag"].to_numpy()
+        for pairs in gathered(_sharing_a_key(asking, offered), PAIRS_AT_ONCE):
+            pairs = pairs.select(own_tags[pairs.rows] != other_tags[pairs.columns])
+            pairs = pairs._replace(cosines=pair_products(own, other, width, *pairs[:2]))
+            pairs = pairs.select(pairs.cosines > _HEAD_SHARE * scan.min_cosine)
+            pairs = pairs.best(_SHORTLIST_FACTOR * scan.k, scan.steps) if scan.k else pairs
+            yield tiles.matches(pairs, asking["id"], offered["id"])
+
+
+def _sharing_a_key(asking: pa.Table, offered: pa.Table) -> Iterator[Pairs]:
+    sides = [SparseRows.from_arrow(side["keys"]) for side in (asking, offered)]
+    keys, numbers = np.unique(np.concatenate([side.slots for side in sides]), return_inverse=True)
+    own, other = (
+        SparseRows(side.lengths, part, side.weights)
+        for side, part in zip(sides, np.split(numbers, [len(sides[0].slots)]))
+    )
+    return Postings(other, len(keys)).products(own, np.zeros(len(own)))

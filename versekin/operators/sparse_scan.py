@@ -1,107 +1,79 @@
-"""Exact comparison of the sparse unit vectors, (id, slots, weights), that share a ``bucket``."""
+"""Exact search of sparse unit vectors, (id, slots, weights), through an inverted index.
+
+As in a search engine, the index is partitioned by row: each task files its own rows by slot, and
+the queries come to it. No vector is shuffled, and a common slot cannot become a hot key.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from versekin.kernels.arrays import SparseRows
 from versekin.kernels.pairs import Pairs
-from versekin.kernels.sparse_pairs import close_pairs, on_shared_slots, pair_products
-from versekin.operators import tiles
+from versekin.kernels.sparse_pairs import close_pairs
+from versekin.operators import passes, tiles
+
+# A block of queries takes fewer rows if they have more slots than this on average.
+_SLOTS_PER_ROW = 128
 
 
 @dataclass(frozen=True)
 class SparseScan:
-    """Finds (id, similar_id, cosine) above ``min_cosine``: all, or each row's ``k`` best per tile.
+    """Finds (id, similar_id, cosine) above ``min_cosine``: all, or each query's ``k`` best per task.
 
-    Two optional columns rule pairs out. Rows with equal ``tag`` are not paired. Neither are rows
-    whose ``earlier`` arrays overlap, which lets a pair that shares several buckets be reported by
-    the first of them only.
+    Rows that have no slot in common are never paired, and neither are those with equal ``tag``.
     """
 
     min_cosine: float
     steps: float
     k: int | None
+    block_rows: int
 
-    def within(self, vectors: DataFrame, blocks: Column, tile_rows: int) -> DataFrame:
-        """Compare any two rows of a bucket once. Without ``k``, a pair appears in one order."""
-        search = partial(self._search_tile, both_ways=True)
-        schema = tiles.match_schema(vectors, vectors)
-        return tiles.search_tiles(tiles.triangle(vectors, blocks), search, schema, tile_rows)
-
-    def between(
-        self, queries: DataFrame, candidates: DataFrame, grid: tiles.Grid, both_ways: bool = False
+    def run(
+        self, queries: DataFrame, candidates: DataFrame, n_candidates: int, upwards: bool = False
     ) -> DataFrame:
-        """Compare queries with candidates. ``both_ways`` adds each candidate's ``k`` best too."""
-        rows = grid.tiles(queries, candidates.withColumnRenamed("id", "similar_id"))
-        search = partial(self._search_tile, both_ways=both_ways)
-        return tiles.search_tiles(rows, search, tiles.match_schema(queries, candidates), grid.rows)
-
-    def in_place(self, queries: DataFrame, candidates: DataFrame, block_rows: int) -> DataFrame:
-        """Compare at most one block of queries with the candidates, without shuffling those."""
-        search = partial(self._search_tile, both_ways=False)
-        schema = tiles.match_schema(queries, candidates)
-        offered = candidates.withColumnRenamed("id", "similar_id")
-        return tiles.search_in_place(queries, offered, search, schema, block_rows)
-
-    def _search_tile(self, tile: pa.Table, both_ways: bool) -> Iterator[pa.Table]:
-        right_id = "similar_id" if "similar_id" in tile.column_names else "id"
-        left = right = tiles.side_of(tile, tiles.BOTH, "id")
-        if not len(left):
-            left = tiles.side_of(tile, tiles.LEFT, "id")
-            right = tiles.side_of(tile, tiles.RIGHT, right_id)
-        if not len(left) or not len(right):
-            return
-        found = self._allowed_pairs(left, right)
-        if self.k is None:
-            yield from (tiles.matches(pairs, left["id"], right[right_id]) for pairs in found)
-            return
-
-        best = partial(Pairs.best, count=self.k, steps=self.steps)
-        forward, backward = [], []
-        for pairs in found:
-            forward.append(best(pairs))
-            if both_ways:
-                backward.append(best(pairs.flipped()))
-        yield tiles.matches(Pairs.joined(forward), left["id"], right[right_id])
-        if both_ways:
-            yield tiles.matches(best(Pairs.joined(backward)), right[right_id], left["id"])
-
-    def _allowed_pairs(self, left: pa.Table, right: pa.Table) -> Iterator[Pairs]:
-        blocks = [SparseRows.from_arrow(side["slots"], side["weights"]) for side in (left, right)]
-        met = _Met(left["earlier"], right["earlier"]) if "earlier" in left.column_names else None
-        found = close_pairs(*blocks, self.min_cosine, left is right, met and met.in_busiest)
-        if "tag" in left.column_names:
-            own, other = left["tag"].to_numpy(), right["tag"].to_numpy()
-            found = (pairs.select(own[pairs.rows] != other[pairs.columns]) for pairs in found)
-        return map(met.strangers, found) if met else found
-
-
-class _Met:
-    """Which rows of two blocks have already met in an earlier bucket.
-
-    Near copies of one text meet in every bucket, so those ``in_busiest`` are best ruled out early.
-    """
-
-    def __init__(self, left: pa.ChunkedArray, right: pa.ChunkedArray):
-        sides = [SparseRows.from_arrow(earlier) for earlier in (left, right)]
-        buckets = np.union1d(sides[0].slots, sides[1].slots)
-        self.left, self.right, self.width = on_shared_slots(
-            *(SparseRows(s.lengths, np.searchsorted(buckets, s.slots), s.weights) for s in sides)
+        """Search a stored table for stored queries. ``upwards`` offers only higher ids."""
+        count, n_slots = queries.agg(F.count("*"), F.sum(F.size("slots"))).first()
+        n_blocks = math.ceil(max(count, (n_slots or 0) / _SLOTS_PER_ROW) / self.block_rows)
+
+        def task(asking: pa.Table, blocks: Iterator[pa.Table]) -> Iterable[pa.Table]:
+            def search(offered: pa.Table, floors: np.ndarray) -> Iterator[pa.Table]:
+                return self._search_block(asking, offered, floors, upwards)
+
+            if self.k is not None:
+                return passes.leaders(asking["id"], blocks, search, self.k, self.steps)
+            return (found for block in blocks for found in search(block, np.zeros(len(asking))))
+
+        return passes.run_passes(
+            passes.query_blocks(queries, n_blocks),
+            passes.in_place(candidates, count * n_candidates),
+            task,
+            tiles.match_schema(queries, candidates),
+            self.block_rows,
         )
-        busiest = np.bincount(self.left.slots, minlength=1).argmax()
-        self.in_busiest = [
-            np.bincount(side.owners()[side.slots == busiest], minlength=len(side)) > 0
-            for side in (self.left, self.right)
-        ]
-
-    def strangers(self, pairs: Pairs) -> Pairs:
-        """The pairs that have not met."""
-        shared = pair_products(self.left, self.right, self.width, pairs.rows, pairs.columns)
-        return pairs.select(shared == 0)
+
+    def _search_block(
+        self, asking: pa.Table, offered: pa.Table, floors: np.ndarray, upwards: bool
+    ) -> Iterator[pa.Table]:
+        rules = {"tag": np.not_equal} if "tag" in asking.column_names else {}
+        rules |= {"id": np.less} if upwards else {}
+        tests = [(rule, asking[n].to_numpy(), offered[n].to_numpy()) for n, rule in rules.items()]
+
+        def allowed(pairs: Pairs) -> Pairs:
+            for rule, own, other in tests:
+                pairs = pairs.select(rule(own[pairs.rows], other[pairs.columns]))
+            return pairs
+
+        blocks = (SparseRows.from_arrow(side["slots"], side["weights"]) for side in (asking, offered))
+        # A match that ties with a query's floor may still win by its id.
+        floors = np.maximum(floors - 2 / self.steps, max(self.min_cosine, 0))
+        for pairs in close_pairs(*blocks, floors, allowed):
+            pairs = pairs if self.k is None else pairs.best(self.k, self.steps)
+            yield tiles.matches(pairs, asking["id"], offered["id"])

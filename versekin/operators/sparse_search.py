@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,33 +11,30 @@ from pyspark.sql import functions as F
 from versekin.defaults import LIST_LENGTH, MAX_DISTANCE
 from versekin.functions.scores import COSINE_STEPS, SQUARED_DISTANCE_STEPS, euclidean_to_cosine
 from versekin.functions.vectors import is_nonzero
-from versekin.operators import tiles
-from versekin.operators.copies import Search, counted_pairs, lists_for_all, pairs_for_all, reachable
+from versekin.operators.copies import counted_pairs, lists_for_all, pairs_for_all, reachable
 from versekin.operators.ordering import closest_first, top_k
-from versekin.operators.sampling import TRIAL_ROWS, trial_rows
-from versekin.operators.shuffles import broadcast_if_small, cores, lookup
-from versekin.operators.signatures import Signature, measure_recall, slot_count
-from versekin.operators.slot_join import SlotJoin
+from versekin.operators.sampling import TRIAL_ROWS, assured_recall, trial_rows
+from versekin.operators.signatures import JOIN_WIDTHS, Signature, signature_join
 from versekin.operators.sparse_scan import SparseScan
-from versekin.sources.workspace import checkpoint_counted
+from versekin.sources.workspace import checkpoint, checkpoint_counted
 
 log = logging.getLogger(__name__)
 
-BLOCK_ROWS = 8192
+BLOCK_ROWS = 16384
+ARITY = 2
 
-# Signatures pay for their trial on more blocks than this.
-_FEW_BLOCKS = 4
-# The slot join copies a vector once per slot, which beats once per block on more than this.
-_MANY_BLOCKS = 64
+_TRIAL_GROWTH = 8
 
 
 @dataclass(frozen=True)
 class SparseSearch:
     """A search for vectors whose cosine exceeds ``min_cosine``. Zero vectors take no part.
 
-    Every cosine reported is exact, and without ``recall`` no match is missed. A small corpus is
-    compared block by block. A large one is joined on the cheapest signature that finds the share
-    ``recall`` of the true matches in a trial on the corpus itself, or else exactly on its slots.
+    Every cosine reported is exact, and identical vectors are searched once. ``recall`` alone decides
+    whether a match may be missed, at every size. Without it, the search goes through an inverted
+    index and misses none. With it, vectors are joined on ``arity`` of their heaviest slots, and that
+    result stands only if an exact trial shows with 99% confidence that it holds this share of the
+    true matches. Otherwise the exact search answers after all.
 
     If the rows have a ``tag`` column, those with equal tags never match.
     """
@@ -46,6 +42,7 @@ class SparseSearch:
     min_cosine: float
     steps: float = COSINE_STEPS
     recall: float | None = None
+    arity: int = ARITY
     block_rows: int = BLOCK_ROWS
 
     @classmethod
@@ -55,13 +52,7 @@ class SparseSearch:
 
     def pairs(self, vectors: DataFrame) -> DataFrame:
         """All close pairs of different rows as (id, similar_id, cosine), the lower id first."""
-        vectors, count = _searchable(vectors)
-        if "tag" in vectors.columns and count > _FEW_BLOCKS * self.block_rows:
-            found = pairs_for_all(vectors, count, self._self_join)
-        else:
-            found = self._self_join(vectors, count)
-        ends = ["id", "similar_id"]
-        return found.withColumns({"id": F.least(*ends), "similar_id": F.greatest(*ends)})
+        return pairs_for_all(*_searchable(vectors), self._self_join)
 
     def pair_counts(self, vectors: DataFrame) -> DataFrame:
         """The close pairs as (id, similar_id, n_pairs), one id standing for identical vectors."""
@@ -69,103 +60,74 @@ class SparseSearch:
 
     def neighbours(self, vectors: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
         """Each row's ``k`` closest other rows as (id, similar_id, cosine, rank)."""
-
-        def search(rows: DataFrame, count: int) -> DataFrame:
-            return self.rank(self._self_join(rows, count, k), k)
-
-        return self._lists(vectors, k, search)
+        return lists_for_all(*_searchable(vectors), k, lambda *rows: self._self_join(*rows, k))
 
     def matches(self, queries: DataFrame, candidates: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
         """Each query's ``k`` closest candidates, exactly, as (id, similar_id, cosine, rank).
 
-        The candidates are read twice, so they should be stored or checkpointed.
+        The candidates are read more than once, so they should be stored or checkpointed.
         """
         queries, n_queries = _searchable(queries)
         offered = _search_columns(candidates if n_queries else candidates.limit(0))
-        n_offered = offered.count()
-        if n_queries * n_offered > (_FEW_BLOCKS * self.block_rows) ** 2:
-            offered, n_offered = reachable(offered, k, per_tag=k)
-        offered = offered.where(is_nonzero("weights"))
-        return self.rank(self._scan(queries, offered, n_queries, n_offered, k), k)
+        offered, n_offered = reachable(offered, n_queries, k, per_tag=k)
+        return self.rank(self._scan(k).run(queries, offered, n_offered), k)
 
     def neighbours_of(self, some: DataFrame, vectors: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
         """The exact lists of only ``some`` rows of a stored table."""
 
         def search(rows: DataFrame, _: int) -> DataFrame:
-            return self.matches(*(s.withColumn("tag", F.col("id")) for s in (rows, vectors)), k)
+            return self.matches(_tagged(rows), _tagged(vectors), k)
 
-        return self._lists(some, k, search)
+        return lists_for_all(*_searchable(some), k, search)
 
     def rank(self, matches: DataFrame, k: int) -> DataFrame:
         """Keep and number the ``k`` best matches of each id."""
         return top_k(matches, ["id"], closest_first(self.steps), k)
 
-    def _lists(self, vectors: DataFrame, k: int, search: Search) -> DataFrame:
-        vectors, count = _searchable(vectors)
-        if count <= _FEW_BLOCKS * self.block_rows:
-            return search(vectors, count)
-        return lists_for_all(vectors, count, k, search)
-
-    def _scan(
-        self, queries: DataFrame, offered: DataFrame, n_queries: int, n_offered: int, k: int | None
-    ) -> DataFrame:
-        scan = SparseScan(self.min_cosine, self.steps, k)
-        if tiles.suits_broadcast(n_queries, n_offered, self.block_rows):
-            return scan.in_place(queries, offered, self.block_rows)
-        grid = tiles.Grid.sized([n_queries], [n_offered], self.block_rows, cores(queries))
-        sides = (side.withColumn("bucket", F.lit(0)) for side in (queries, offered))
-        return scan.between(*sides, grid)
+    def _scan(self, k: int | None) -> SparseScan:
+        return SparseScan(self.min_cosine, self.steps, k, self.block_rows)
 
     def _self_join(self, vectors: DataFrame, count: int, k: int | None = None) -> DataFrame:
-        scan = SparseScan(self.min_cosine, self.steps, k)
-        if self.recall is not None and count > _FEW_BLOCKS * self.block_rows:
-            if signature := self._choose_signature(vectors, count, k):
-                return self._join_on_signature(vectors, count, signature, scan)
-        if self.min_cosine > 0 and count > _MANY_BLOCKS * self.block_rows:
-            join = SlotJoin(vectors, scan)
-            if (share := join.comparisons / math.comb(count, 2)) < 1:
-                log.info("Joining %d vectors on slots, which compares %.3f of pairs", count, share)
-                return join.run(self.block_rows)
-        blocks = tiles.block_count(count, self.block_rows, math.isqrt(3 * cores(vectors)))
-        return scan.within(vectors.withColumn("bucket", F.lit(0)), F.lit(blocks), count * blocks)
-
-    def _choose_signature(self, vectors: DataFrame, count: int, k: int | None) -> Signature | None:
-        """The cheapest signature that has the wanted recall in an exact search for a sample.
+        """Every row's list or, without ``k``, every pair with its lower id first."""
+        if self.recall is not None and (found := self._approximate(vectors, count, k)):
+            return found
+        found = self._scan(k).run(_tagged(vectors), _tagged(vectors), count, upwards=k is None)
+        return self.rank(found, k) if k else found
+
+    def _approximate(self, vectors: DataFrame, count: int, k: int | None) -> DataFrame | None:
+        """The join on the narrowest signature whose recall a trial assures, if there is one."""
+        wanted = self._trial(vectors, count, k)
+        for width in JOIN_WIDTHS[self.arity] if wanted else ():
+            signature = Signature(self.arity, width)
+            found = signature_join(_tagged(vectors), count, signature, self._scan(k))
+            found = checkpoint(self.rank(found, k) if k else found)
+            assured = assured_recall(wanted, found)
+            log.info("%s finds at least %.3f of the true matches", signature, assured)
+            if assured >= self.recall:
+                return found if k else found.where("id < similar_id")
+        log.info("No signature is shown to find %.3f of the matches; searching exactly", self.recall)
+        return None
+
+    def _trial(self, vectors: DataFrame, count: int, k: int | None) -> DataFrame | None:
+        """The true matches of a sample, which grows until finding them all would be evidence enough.
 
         Identical vectors are always found and would flatter the result, so they are left out.
         """
-        queries = trial_rows(vectors)
-        found = self._scan(queries, vectors, min(count, TRIAL_ROWS), count, k and k + 1)
-        found = found.where("id != similar_id")
-        wanted = (self.rank(found, k) if k else found).where(F.col("cosine") < 1 - 1 / self.steps)
-        measured, n_slots = measure_recall(wanted, vectors).collect(), slot_count(vectors)
-        recalls = {Signature(row.arity, row.width): row.recall for row in measured}
-        costs = {
-            signature: signature.cost(count, n_slots, self._bucket_rows)
-            for signature, recall in recalls.items()
-            if recall is None or recall >= self.recall
-        }
-        chosen = min(costs, key=costs.get, default=None)
-        if chosen is None or costs[chosen] >= count:
-            return None
-        log.info("Joining %d vectors on %s, trial recall %.5s", count, chosen, recalls[chosen])
-        return chosen
-
-    def _join_on_signature(
-        self, vectors: DataFrame, count: int, signature: Signature, scan: SparseScan
-    ) -> DataFrame:
-        copies = count * signature.copies
-        filed = signature.file(vectors, math.ceil(copies / self._bucket_rows))
-        sizes = filed.groupBy("bucket").agg(F.ceil(F.count("*") / self.block_rows).alias("blocks"))
-        oversized, n_oversized = checkpoint_counted(sizes.where("blocks > 1"))
-        extra_blocks = oversized.selectExpr("sum(blocks * blocks)").first()[0] or 0
-        filed = lookup(filed, broadcast_if_small(oversized, n_oversized), ["bucket"], "left")
-        tile_rows = copies + extra_blocks * self.block_rows
-        return scan.within(filed, F.coalesce("blocks", F.lit(1)), tile_rows)
-
-    @property
-    def _bucket_rows(self) -> int:
-        return max(1, self.block_rows // 8)
+        size = TRIAL_ROWS
+        while True:
+            found = self._scan(k).run(_tagged(trial_rows(vectors, size)), _tagged(vectors), count)
+            found = self.rank(found, k) if k else found
+            wanted = checkpoint(found.where(F.col("cosine") < 1 - 1 / self.steps))
+            if assured_recall(wanted) >= self.recall:
+                return wanted
+            size *= _TRIAL_GROWTH
+            if size >= count:
+                return None
+
+
+def _tagged(vectors: DataFrame) -> DataFrame:
+    """Rows without a tag get their id as one, so that none matches itself."""
+    return vectors if "tag" in vectors.columns else vectors.withColumn("tag", F.col("id"))
 
 
 def _search_columns(vectors: DataFrame) -> DataFrame:

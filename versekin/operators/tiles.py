@@ -8,7 +8,7 @@ holds two blocks at a time and emits only the matches that it finds.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,12 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from versekin.functions.vectors import constant_array
-from versekin.kernels.arrays import in_blocks
 from versekin.kernels.pairs import Pairs
-from versekin.operators.shuffles import MAX_TASKS, cores, spread
+from versekin.operators.shuffles import MAX_TASKS, cores
 
 # The part a row plays in its tile. BOTH marks a block that is compared with itself.
-LEFT, RIGHT, BOTH, BARRED = range(4)
+LEFT, RIGHT, BOTH = range(3)
 
 # Takes the rows of one tile and yields its matches.
 Search = Callable[[pa.Table], Iterator[pa.Table]]
@@ -32,11 +31,6 @@ _MIN_BLOCK_ROWS = 32
 _ROWS_PER_TASK = 2**14
 
 
-def block_count(rows: int, block_rows: int, wanted: int = 1) -> int:
-    """Blocks enough to respect ``block_rows``, and ``wanted`` blocks if rows suffice for that."""
-    return max(1, math.ceil(rows / block_rows), min(wanted, rows // _MIN_BLOCK_ROWS))
-
-
 def block_of(key: str, blocks: Column) -> Column:
     """The block, out of ``blocks``, that a row falls in."""
     return F.pmod(F.xxhash64(key), blocks)
@@ -104,27 +98,6 @@ def search_tiles(tiles: DataFrame, search: Search, schema: str, rows: int) -> Da
     return dealt.groupBy("task", "bucket", "tile").applyInArrow(run, schema)
 
 
-def suits_broadcast(left_rows: int, right_rows: int, block_rows: int) -> bool:
-    """Whether the left side fits one block, and the right is large enough not to be moved."""
-    return left_rows <= block_rows < right_rows / 8
-
-
-def search_in_place(
-    left: DataFrame, right: DataFrame, search: Search, schema: str, block_rows: int
-) -> DataFrame:
-    """Broadcast a left side of one block, and form its tiles wherever the right side is read."""
-    block = left.withColumn("side", F.lit(LEFT)).toArrow()
-    shared = left.sparkSession.sparkContext.broadcast(block)
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in in_blocks(batches, block_rows):
-            tile = pa.concat_tables([shared.value, rows], promote_options="permissive")
-            for found in search(tile):
-                yield from found.to_batches()
-
-    return spread(right, "similar_id").withColumn("side", F.lit(RIGHT)).mapInArrow(run, schema)
-
-
 def side_of(tile: pa.Table, side: int, order: str) -> pa.Table:
     """The rows that play one part in a tile, sorted."""
     return tile.filter(pc.equal(tile["side"], side)).sort_by(order)
@@ -144,7 +117,7 @@ def match_schema(queries: DataFrame, candidates: DataFrame) -> str:
 
 def _grid_shape(left_rows: int, right_rows: int, block_rows: int, wanted: int) -> tuple[int, int]:
     """Halve the larger blocks until there are tiles enough; square tiles copy the fewest rows."""
-    left, right = block_count(left_rows, block_rows), block_count(right_rows, block_rows)
+    left, right = (max(1, math.ceil(rows / block_rows)) for rows in (left_rows, right_rows))
     while left * right < wanted and max(left_rows / left, right_rows / right) > 2 * _MIN_BLOCK_ROWS:
         if left_rows / left > right_rows / right:
             left *= 2

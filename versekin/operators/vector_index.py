@@ -4,9 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +20,8 @@ from versekin.operators.dense_scan import NO_FLOOR, DenseScan
 from versekin.operators.sampling import TRIAL_ROWS, trial_rows
 from versekin.operators.shuffles import cores
 from versekin.operators.totals import by_number
-from versekin.sources.tables import read_table, write_table
+from versekin.sources.releases import Published
+from versekin.sources.tables import write_table
 from versekin.sources.workspace import checkpoint
 
 log = logging.getLogger(__name__)
@@ -30,56 +29,53 @@ log = logging.getLogger(__name__)
 # The centres go to every task: 13 MB at 100 dimensions. Cells that outgrow a task are tiled.
 MAX_CELLS = 16384
 CELL_ROWS = 100
+KMEANS_PASSES = 2
 
-# More centres than this start from a thin sample each, and need further passes over the table.
-_FEW_CELLS = 256
 # With more probes than this, a first look at the nearest cell saves more than it costs.
 _FEW_PROBES = 16
-_BOUND_SLACK = 1e-5
-
-# Marks the cells to visit, given queries' cosines to all centres and their floors.
-Choice = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
 class VectorIndex:
     """``members`` holds (id, tag, vector, cell). Similar cells have numbers close together.
 
-    Each cell has a unit centre, a size and a radius: the widest angle to any of its members.
-    An approximate search visits the ``probes`` cells whose centres are nearest to the query.
+    Each cell has a unit centre and a size. A search visits the ``probes`` cells whose centres are
+    nearest to the query.
     """
 
     members: DataFrame
     centres: np.ndarray
     sizes: np.ndarray
-    radii: np.ndarray
     probes: int = 1
 
     MEMBERS_TABLE = "index_members"
     CELLS_TABLE = "index_cells"
 
     @classmethod
-    def build(cls, vectors: DataFrame, count: int, cell_rows: int = CELL_ROWS) -> VectorIndex:
+    def build(
+        cls, vectors: DataFrame, count: int, cell_rows: int = CELL_ROWS, passes: int = KMEANS_PASSES
+    ) -> VectorIndex:
         """Group ``count`` rows into cells of about ``cell_rows``; large tables get larger cells."""
         n_cells = max(1, min(count // cell_rows, 4 * math.isqrt(count), MAX_CELLS))
         fitted = Codebooks.start(vectors, n_cells)
-        for _ in range(1 if n_cells <= _FEW_CELLS else 3):
+        for _ in range(passes):
             fitted, _ = fitted.improve(vectors)
         centres = unit_rows(fitted.centres[0])
         regions = nearest_centre(centres, starting_centres(centres, math.isqrt(n_cells), SEED))
         centres = centres[np.argsort(regions, kind="stable")]
+        return cls.of_members(checkpoint(_placed(vectors, centres)), centres)
 
-        @F.arrow_udf("cell int, angle double")
-        def place(vector: pa.Array) -> pa.Array:
-            points = unit_rows(to_matrix(vector))
-            cells = nearest_centre(points, centres).astype(np.int32)
-            angles = _angle(np.vecdot(points, centres[cells])) * points.any(axis=1)
-            return pa.StructArray.from_arrays([cells, angles], ["cell", "angle"])
+    @classmethod
+    def of_members(cls, members: DataFrame, centres: np.ndarray, probes: int = 1) -> VectorIndex:
+        """The index of stored rows that already have their ``cell``."""
+        (sizes,) = by_number(members, "cell", len(centres), F.count("*"))
+        return cls(members, centres, sizes.astype(np.int64), probes)
 
-        placed = vectors.withColumn("place", place("vector"))
-        placed = checkpoint(placed.select("id", "tag", "vector", "place.*"))
-        sizes, radii = by_number(placed, "cell", len(centres), F.count("*"), F.max("angle"))
-        return cls(placed.drop("angle"), centres, sizes.astype(np.int64), radii)
+    def updated(self, leaving: DataFrame, n_leaving: int, joining: DataFrame) -> VectorIndex:
+        """Take the ids in ``leaving`` out and put the rows of ``joining`` into the existing cells."""
+        staying = self.members.join(broadcast_if_small(leaving, n_leaving), "id", "left_anti")
+        members = checkpoint(staying.unionByName(_placed(joining, self.centres)))
+        return self.of_members(members, self.centres, self.probes)
 
     @property
     def count(self) -> int:
@@ -109,21 +105,15 @@ class VectorIndex:
         """Each query's best matches in its nearest cells. Short lists are completed exactly."""
         if self.probes > _FEW_PROBES:
             queries = self._with_floors(queries, scan)
-        queries, lists = self._search(queries, partial(_nearest, self.probes), scan)
+        queries, lists = self._search(queries, self.probes, scan)
         return scan.completed(lists, queries, self.members, self.count)
 
-    def exact(self, queries: DataFrame, scan: DenseScan) -> DataFrame:
-        """Each query's true best matches, from the cells that could beat those of its nearest."""
-        queries = self._with_floors(queries, scan)
-        return self._search(queries, partial(_reachable, self.radii), scan)[1]
-
     def save(self, folder: str) -> None:
         """Write the cells, and the members in cell order so that readers can skip other cells."""
         cells = {
             "cell": np.arange(len(self.sizes), dtype=np.int32),
             "centre": to_lists(self.centres),
             "size": self.sizes,
-            "radius": self.radii,
             "probes": np.full(len(self.sizes), self.probes),
         }
         spark = self.members.sparkSession
@@ -133,34 +123,32 @@ class VectorIndex:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> VectorIndex:
         """Read a saved index."""
-        cells = read_table(spark, folder, cls.CELLS_TABLE).toArrow().sort_by("cell")
+        tables = Published(spark, folder)
+        cells = tables.read(cls.CELLS_TABLE).toArrow().sort_by("cell")
         return cls(
-            read_table(spark, folder, cls.MEMBERS_TABLE),
+            tables.read(cls.MEMBERS_TABLE),
             to_matrix(cells["centre"]),
             cells["size"].to_numpy(),
-            cells["radius"].to_numpy(),
             cells["probes"][0].as_py(),
         )
 
     def _with_floors(self, queries: DataFrame, scan: DenseScan) -> DataFrame:
         """Add the last cosine of a full list from the nearest cell, below which nothing matters."""
-        queries, lists = self._search(queries, partial(_nearest, 1), scan)
+        queries, lists = self._search(queries, 1, scan)
         floors = lists.where(F.col("rank") == scan.k).selectExpr("id", "cosine AS floor")
         return queries.join(floors, "id", "left").fillna({"floor": NO_FLOOR})
 
     def _search(
-        self, queries: DataFrame, choose: Choice, scan: DenseScan
+        self, queries: DataFrame, probes: int, scan: DenseScan
     ) -> tuple[DataFrame, DataFrame]:
-        """The queries, checkpointed, and their lists from the chosen cells.
+        """The queries, checkpointed, and their lists from their ``probes`` nearest cells.
 
         Neighbouring cells are packed into one bucket, so a query is shuffled once for all of them.
         """
         bucket_rows = min(scan.block_rows // 2, self.count // cores(queries) + 1)
         starts = self.sizes.cumsum() - self.sizes
         _, bucket_of = np.unique(starts // bucket_rows, return_inverse=True)
-        floor = F.col("floor") if "floor" in queries.columns else F.lit(NO_FLOOR)
-        route = _route(self.centres, bucket_of, choose, floor)
-        routed = checkpoint(queries.withColumn("route", route))
+        routed = checkpoint(queries.withColumn("route", _route(self.centres, bucket_of, probes)))
 
         buckets = constant_array(bucket_of, "int")
         visits = routed.withColumn("cells", F.explode("route")).drop("route")
@@ -182,34 +170,32 @@ def true_matches(members: DataFrame, count: int, scan: DenseScan) -> tuple[DataF
     return trial, scan.everywhere(trial, members, TRIAL_ROWS, count).where("cosine != 0")
 
 
-def _nearest(count: int, closeness: np.ndarray, _: np.ndarray) -> np.ndarray:
+def _placed(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
+    @F.arrow_udf("int")
+    def cell(vector: pa.Array) -> pa.Array:
+        return pa.array(nearest_centre(unit_rows(to_matrix(vector)), centres).astype(np.int32))
+
+    return vectors.select("id", "tag", "vector", cell("vector").alias("cell"))
+
+
+def _nearest(count: int, closeness: np.ndarray) -> np.ndarray:
     count, chosen = min(count, closeness.shape[1]), np.zeros(closeness.shape, dtype=bool)
     np.put_along_axis(chosen, np.argpartition(-closeness, count - 1)[:, :count], True, axis=1)
     return chosen
 
 
-def _reachable(radii: np.ndarray, closeness: np.ndarray, floors: np.ndarray) -> np.ndarray:
-    """By the triangle inequality, no member is nearer than its centre less the cell's radius."""
-    best = np.cos(np.clip(_angle(closeness) - radii, 0, np.pi / 2))
-    return best + _BOUND_SLACK >= floors[:, None]
-
-
-def _route(centres: np.ndarray, bucket_of: np.ndarray, choose: Choice, floor: Column) -> Column:
-    """The cells chosen for each ``vector``, as one array for every bucket that has any."""
+def _route(centres: np.ndarray, bucket_of: np.ndarray, probes: int) -> Column:
+    """The cells nearest to each ``vector``, as one array for every bucket that has any."""
 
     @F.arrow_udf("array<array<int>>")
-    def route(vector: pa.Array, floors: pa.Array) -> pa.Array:
+    def route(vector: pa.Array) -> pa.Array:
         points, routes = unit_rows(to_matrix(vector)), []
         for part in chunks(len(points), 256):
-            rows, cells = choose(points[part] @ centres.T, floors.to_numpy()[part]).nonzero()
+            rows, cells = _nearest(probes, points[part] @ centres.T).nonzero()
             stops = np.flatnonzero(np.diff(rows * len(centres) + bucket_of[cells], prepend=-1))
             visits = pa.ListArray.from_arrays(np.append(stops, len(cells)), cells.astype(np.int32))
             row_starts = np.searchsorted(rows[stops], np.arange(len(points[part]) + 1))
             routes.append(pa.ListArray.from_arrays(row_starts, visits))
         return pa.concat_arrays(routes)
 
-    return route("vector", floor)
-
-
-def _angle(cosines: np.ndarray) -> np.ndarray:
-    return np.arccos(np.clip(cosines, -1, 1))
+    return route("vector")

@@ -31,10 +31,12 @@ def approx_vector_neighbours(
     *,
     k: int = LIST_LENGTH,
     recall: float = RECALL,
+    index_kind: str = "cells",
     output_dir: str | None = None,
 ) -> DataFrame:
     """Precompute approximate nearest songs for the entire catalog from the dense vectors."""
-    lists = approximate_neighbours(_points(spark, data_dir).where(is_nonzero("vector")), k, recall)
+    points = _points(spark, data_dir).where(is_nonzero("vector"))
+    lists = approximate_neighbours(points, k, recall, index_kind)
     lists = lists.withColumnRenamed("id", "song_id").withColumn("cosine", reported("cosine"))
     return write_table(lists, output_dir or new_folder(spark, "lists"), "vector_neighbours")
 

@@ -63,7 +63,7 @@ def visitor_recommend(
     picks = lookup(checkpoint(picks), catalog, ["id"])
     tastes = unit_profiles(picks, "visitor_id", dimensions_of(vectors))
     already_known = picks.select(F.col("visitor_id").alias("id"), "tag")
-    return nearest(untagged(tastes), catalog, DenseScan(k, barred=already_known)).select(
+    return nearest(untagged(tastes), catalog, DenseScan(k), barred=already_known).select(
         F.col("id").alias("visitor_id"), "rank", "similar_id", reported("cosine").alias("cosine")
     )
 

@@ -18,7 +18,7 @@ from versekin.operators.catalog import label_pairs
 from versekin.operators.corpus import item_list, prepare_corpus
 from versekin.operators.lsa import LsaModel
 from versekin.operators.sampling import draw_sample
-from versekin.operators.sparse_search import SparseSearch
+from versekin.operators.sparse_search import ARITY, SparseSearch
 from versekin.operators.tfidf import HashedModel, Vocabulary
 from versekin.plans.corpus import read_corpus
 from versekin.sources.csv_files import read_corpus_csv
@@ -44,6 +44,7 @@ class TrainingSettings:
 
     ``sample_size`` limits the stored lists to a sample and leaves other songs to the live search.
     ``recall`` is the share of true neighbours that those lists must hold; ``None`` asks for all.
+    ``arity`` is the number of heavy slots that songs must share to be compared for such lists.
     """
 
     max_chars: int | None = defaults.MAX_CHARS
@@ -55,6 +56,7 @@ class TrainingSettings:
     vocabulary_size: int = defaults.VOCABULARY_SIZE
     dimensions: int = defaults.DIMENSIONS
     seed: int = defaults.SEED
+    arity: int = ARITY
 
 
 @dataclass(frozen=True)
@@ -81,7 +83,9 @@ def write_neighbours(
         corpus = draw_sample(corpus, "song_id", settings.sample_size, settings.seed)
     _, vectors = HashedModel.fit_transform(corpus, stop_words, settings.hash_slots)
     items = write_table(item_list(vectors).hint("rebalance"), folder, ITEMS)
-    search = SparseSearch.within_distance(settings.max_distance, recall=settings.recall)
+    search = SparseSearch.within_distance(
+        settings.max_distance, recall=settings.recall, arity=settings.arity
+    )
     lists = search.neighbours(vectors.withColumnRenamed("song_id", "id"), settings.list_length)
     return write_table(label_pairs(with_distance(lists), items), folder, NEIGHBOURS)
 

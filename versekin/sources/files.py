@@ -40,6 +40,15 @@ def stamp(spark: SparkSession, path: str) -> str:
     return f"{status.getPath().toString()}@{status.getModificationTime()}"
 
 
+def make_temporary(spark: SparkSession, folder: str) -> str:
+    """Make a folder that does not exist yet, and have it removed when the application ends."""
+    system, location = _locate(spark, folder)
+    if system.exists(location) or not system.mkdirs(location):
+        raise FileExistsError(f"Could not make a new folder at {folder}")
+    system.deleteOnExit(location)
+    return folder
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Declare that everything in the folder has been written."""
     system, location = _locate(spark, f"{folder}/{COMPLETE_MARKER}")

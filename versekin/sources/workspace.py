@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from versekin.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -29,6 +31,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder for intermediate results, which is removed when the application ends."""
+    return files.make_temporary(spark, new_folder(spark, purpose))
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once, save them and cut their lineage."""
     shared_folder(rows.sparkSession)
@@ -47,6 +54,6 @@ def stage(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, this gives the planner the true size. Loops that join a table to itself
     need that, because estimated sizes multiply on every pass.
     """
-    path = new_folder(rows.sparkSession, "stage")
+    path = f"{scratch_folder(rows.sparkSession, 'stage')}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
