@@ -12,6 +12,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from versekin.kernels.arrays import runs
+
 SLICE_BYTES = 2**17
 
 # Even an empty text costs a kernel some memory.
@@ -20,13 +22,8 @@ _BYTES_PER_ROW = 32
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive runs of texts of at most ``max_bytes``. A longer text is a run by itself."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _BYTES_PER_ROW
-    before = np.append(0, sizes.cumsum())
-    start = 0
-    while start < len(texts):
-        stop = max(start + 1, int(before.searchsorted(before[start] + max_bytes, "right")) - 1)
-        yield slice(start, stop)
-        start = stop
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
+    return runs(sizes + _BYTES_PER_ROW, max_bytes)
 
 
 def map_texts(

@@ -1,6 +1,6 @@
 """Multi-index hashing of signatures (Norouzi, Punjani and Fleet 2012).
 
-A signature is an array of chunks, each a bigint of eight one-byte symbols, and the distance of two
+A signature is a string of one-byte symbols, split into chunks of eight, and the distance of two
 signatures is the number of symbols in which they differ. If that is below chunks * (errors + 1),
 then by the pigeonhole principle some chunk differs in at most ``errors`` symbols. Every way to
 place those errors is enumerated by blanking the symbols, so such a pair always shares a key.
@@ -8,16 +8,25 @@ place those errors is enumerated by blanking the symbols, so such a pair always
 
 from __future__ import annotations
 
+import itertools
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from versekin.kernels.arrays import in_blocks
+from versekin.kernels.pairs import lowest_connected
+from versekin.operators.shuffles import MAX_TASKS, cores
 
 SYMBOLS_PER_CHUNK = 8
 
-_LOWEST_BITS = 0x0101010101010101
+_KEYS_AT_ONCE = 2**20
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+_PARCELS = "part int, keys array<bigint>, doc_ids array<bigint>, shared array<boolean>"
 
 
 @dataclass(frozen=True)
@@ -41,36 +50,6 @@ class MultiIndex:
         """Signatures up to this distance are sure to share a key. Most that lie just beyond do."""
         return self.chunks * (self.errors + 1) - 1
 
-    def keys(self, signed: DataFrame) -> DataFrame:
-        """(key, doc_id) for every chunk of every ``signature`` and every placing of the errors."""
-        masks = [
-            int.from_bytes([0 if i in blank else 255 for i in range(SYMBOLS_PER_CHUNK)], signed=True)
-            for blank in combinations(range(SYMBOLS_PER_CHUNK), self.errors)
-        ]
-        masks = F.array([F.lit(mask).cast("bigint") for mask in masks])
-        chunks = signed.select("doc_id", F.posexplode("signature").alias("place", "chunk"))
-        probes = chunks.withColumn("mask", F.explode(masks))
-        return probes.selectExpr("xxhash64(place, mask, chunk & mask) AS key", "doc_id")
-
-    def buckets(self, signed: DataFrame) -> DataFrame:
-        """The keys that several signatures share. They are counted before they are shuffled."""
-        keys = self.keys(signed)
-        shared = keys.groupBy("key").count().where("count > 1").select("key")
-        # Joining on an expression of the key keeps a crowded key splittable, at no extra width.
-        shared = shared.select(F.bitwise_not("key").alias("inverted"))
-        return keys.join(shared, F.bitwise_not("key") == F.col("inverted"), "left_semi")
-
-    def distance(self, signature: Column, other: Column) -> Column:
-        """The number of symbols in which two signatures differ."""
-
-        def add_chunk(total: Column, bits: Column) -> Column:
-            for step in (4, 2, 1):
-                bits = bits.bitwiseOR(F.shiftrightunsigned(bits, step))
-            return total + F.bit_count(bits.bitwiseAND(_LOWEST_BITS))
-
-        differing = F.zip_with(signature, other, lambda a, b: a.bitwiseXOR(b))
-        return F.aggregate(differing, F.lit(0), add_chunk)
-
     def plausible_distance(self, similarity: float, risk: float) -> int:
         """The distance that sets of this similarity exceed with a chance of at most ``risk``.
 
@@ -78,9 +57,85 @@ class MultiIndex:
         """
         beyond = 0.0
         for distance in range(self.symbols, self.radius, -1):
-            equal = self.symbols - distance
             ways = math.comb(self.symbols, distance)
-            beyond += ways * (1 - similarity) ** distance * similarity**equal
+            beyond += ways * (1 - similarity) ** distance * similarity ** (self.symbols - distance)
             if beyond > risk:
                 return distance
         return self.radius
+
+    def keys(self, signatures: np.ndarray) -> np.ndarray:
+        """For each row of symbols, a key for every chunk and every placing of the errors."""
+        blanks = itertools.combinations(range(SYMBOLS_PER_CHUNK), self.errors)
+        masks = ~np.array([sum(255 << 8 * place for place in blank) for blank in blanks], np.uint64)
+        keys = (signatures.view("<u8")[:, :, None] & masks).reshape(len(signatures), -1) * _MIXER
+        keys = (keys ^ keys >> 32) + np.arange(keys.shape[1], dtype=np.uint64)
+        return (keys * _MIXER).view(np.int64)
+
+    def buckets(self, signed: DataFrame, count: int) -> DataFrame:
+        """(key, doc_id) for the keys that several of the ``count`` (doc_id, signature) rows share.
+
+        Keys travel in parcels, one for each range of keys. A key that repeats within a batch is sent
+        to its range only once, and its other rows are scattered, so a crowd burdens no one task.
+        """
+        per_signature = self.chunks * math.comb(SYMBOLS_PER_CHUNK, self.errors)
+        n_parts = max(1, math.ceil(count * per_signature / _KEYS_AT_ONCE))
+
+        def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in in_blocks(batches, max(1, _KEYS_AT_ONCE // per_signature)):
+                keys = self.keys(as_symbols(rows["signature"])).ravel()
+                yield _parcels(keys, rows["doc_id"].to_numpy().repeat(per_signature), n_parts)
+
+        parcels = signed.select("doc_id", "signature").mapInArrow(send, _PARCELS)
+        tasks = min(n_parts, max(cores(signed), n_parts // 8), MAX_TASKS)
+        ranges = parcels.repartitionById(tasks, "part").groupBy("part")
+        return ranges.applyInArrow(_shared_keys, "key bigint, doc_id bigint")
+
+
+def as_symbols(signatures: pa.ChunkedArray) -> np.ndarray:
+    """A non-empty column of signatures as a matrix."""
+    return np.frombuffer(b"".join(signatures.to_pylist()), np.uint8).reshape(len(signatures), -1)
+
+
+def close_groups(members: pa.Table, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """Group (key, doc_id, label, signature) rows such that every close pair lies in one group.
+
+    A pair is close if it shares a key, has different labels and is at most ``max_distance`` apart.
+    Returns the ascending ids, and for each the place of its group's first. Each row is compared with
+    the next of its key, then the next but one, and so on, unless the two are already grouped.
+    """
+    members = members.sort_by("key")
+    keys, labels = members["key"].to_numpy(), members["label"].to_numpy()
+    signatures = as_symbols(members["signature"])
+    ids, docs = np.unique(members["doc_id"].to_numpy(), return_inverse=True)
+    firsts, rows, ends = np.arange(len(ids)), np.arange(len(keys)), keys.searchsorted(keys, "right")
+    for offset in itertools.count(1):
+        rows = rows[rows + offset < ends[rows]]
+        if not len(rows):
+            return ids, firsts
+        pairs = np.array([rows, rows + offset])
+        pairs = pairs[:, np.not_equal(*firsts[docs[pairs]]) & np.not_equal(*labels[pairs])]
+        distances = np.bitwise_count(np.not_equal(*signatures[pairs]).view(np.uint64)).sum(axis=1)
+        if (close := pairs[:, distances <= max_distance]).size:
+            firsts = lowest_connected(firsts[docs[close]], len(ids))[firsts]
+
+
+def _parcels(keys: np.ndarray, doc_ids: np.ndarray, n_parts: int) -> pa.RecordBatch:
+    order = keys.argsort()
+    keys, doc_ids = keys[order], doc_ids[order]
+    repeat = np.append(False, keys[1:] == keys[:-1])
+    lots = np.where(repeat, (keys ^ doc_ids).view(np.uint64) * _MIXER, keys.view(np.uint64))
+    parts = ((lots >> 32) * n_parts >> 32).astype(np.int32)
+    order = parts.argsort(kind="stable")
+    parts, starts = np.unique(parts[order], return_index=True)
+    offsets = np.append(starts, len(keys)).astype(np.int32)
+    contents = keys, doc_ids, repeat | np.roll(repeat, -1)
+    lists = [pa.ListArray.from_arrays(offsets, values[order]) for values in contents]
+    return pa.record_batch([parts, *lists], ["part", "keys", "doc_ids", "shared"])
+
+
+def _shared_keys(parcels: pa.Table) -> pa.Table:
+    keys, doc_ids, shared = (pc.list_flatten(lists).to_numpy() for lists in parcels.columns[1:])
+    order = keys.argsort()
+    repeat = np.append(False, np.diff(keys[order]) == 0)
+    chosen = order[shared[order] | repeat | np.roll(repeat, -1)]
+    return pa.table({"key": keys[chosen], "doc_id": doc_ids[chosen]})

@@ -1,40 +1,47 @@
 """Near copies, found by a multi-index Hamming join of b-bit MinHash signatures.
 
-Any two documents that share a bucket of the index end up connected, or are shown not to be linked.
-The pairs of a bucket are never listed, since one bucket may hold a third of the corpus:
-
-1. Documents with the same set enter the index once.
-2. Each document is tried against the centres of its buckets. That connects a crowd of near copies
-   with linear work, and a bucket whose members are all connected is settled.
-3. Members that have too few shingles in common with other components leave their buckets. That
-   clears the buckets which a widespread passage has filled.
-4. What remains is joined in tiles of bounded size, and only across components.
+1. Documents with the same set of shingles enter the index once.
+2. The signatures in each bucket of the index are compared, which gathers close ones in groups.
+3. The full sets in each group are compared, which gives the links.
+
+Both comparisons run in tiles of bounded size, and a tile reports what is connected instead of
+listing pairs. As one bucket may hold a third of the corpus, crowded buckets are first thinned out
+with linear work, in a way that loses no link.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from versekin.defaults import SEED
-from versekin.llm.hamming_index import MultiIndex
+from versekin.kernels.pairs import lowest_connected
+from versekin.llm.hamming_index import MultiIndex, close_groups
 from versekin.llm.rows import among, id_and_text, one_row_per_id, stage_counted, without
-from versekin.llm.shingles import are_similar, shingles, sketch
+from versekin.llm.shingles import intersection_sizes, shingles, sketch
 from versekin.operators.graph import connected_components
 from versekin.operators.ordering import top_k
-from versekin.operators.shuffles import lookup, spread
+from versekin.operators.shuffles import broadcast_if_small, lookup
+from versekin.operators.tiles import block_of, search_tiles
 from versekin.sources.workspace import stage
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
-BLOCK_ROWS = 256
+BLOCK_ROWS = 1024
 
 _CENTRES_PER_ROUND = 2
 _SCREENING_RISK = 1e-6
+_BLOCKS_OF_SMALL_BUCKETS = 64
+
+# A set with more shingles than this takes the room of several rows in a block.
+_SHINGLES_PER_ROW = 512
 
 
 def find_near_copies(
@@ -65,13 +72,10 @@ def find_near_copies(
     sketched = stage(sketched.select("doc_id", "set.*"))
     linkable = F.expr("n_shingles > 0 AND doc_id IS NOT NULL")
     sets = sketched.where(linkable).groupBy("set_digest", "n_shingles", "signature")
-    sets = stage(sets.agg(F.min("doc_id").alias("doc_id")))
-
-    buckets = stage(index.buckets(spread(sets.select("doc_id", "signature"), "doc_id")))
-    candidates = sets.drop("set_digest").join(buckets.select("doc_id").distinct(), "doc_id")
-    candidates, n_candidates = stage_counted(candidates)
-    texts = stage(among(docs, candidates, n_candidates))
-    labels = _Linker(candidates, texts, width, percent, index, block_rows).components(buckets)
+    sets, n_sets = stage_counted(sets.agg(F.min("doc_id").alias("doc_id")))
+    max_distance = index.plausible_distance(percent / 100, _SCREENING_RISK)
+    linker = _Linker(docs, sets.drop("set_digest"), width, percent, max_distance, block_rows)
+    labels = linker.components(index.buckets(sets, n_sets))
 
     classes = sets.join(labels, "doc_id", "left").selectExpr(
         "set_digest", "coalesce(label, doc_id) AS component_id"
@@ -94,134 +98,172 @@ def drop_near_copies(docs: DataFrame, **options) -> DataFrame:
 class _Linker:
     """Connects the documents that share buckets.
 
-    A table of members has the columns (key, doc_id, label, n_shingles), where ``label`` names the
-    component found so far. A table of pairs has (doc_id, other_id).
+    A table of members has (key, doc_id, label): the bucket or group, the document, and the component
+    that it is known to be in so far.
     """
 
+    docs: DataFrame
     sketches: DataFrame
-    texts: DataFrame
     width: int
     percent: int
-    index: MultiIndex
+    max_distance: int
     block_rows: int
 
     def components(self, buckets: DataFrame) -> DataFrame:
         """(doc_id, label) for the documents that have a link."""
-        members = buckets.join(self.sketches.drop("signature"), "doc_id")
-        members = members.withColumn("label", F.col("doc_id"))
-        labels, pairs_before = members.select("doc_id", "label").limit(0), math.inf
+        members, count = stage_counted(buckets)
+        labels = members.select("doc_id", F.col("doc_id").alias("label")).limit(0)
+        if not count:
+            return labels
+        crowded = members.groupBy("key").count().where(F.col("count") > 2 * self.block_rows)
+        crowded, n_crowded = stage_counted(crowded.select("key"))
+        if n_crowded:
+            crowded = broadcast_if_small(crowded, n_crowded)
+            labels, rest = self._thinned(members.join(crowded, "key", "left_semi"), labels)
+            members = members.join(crowded, "key", "left_anti").union(rest.select(members.columns))
+        groups = self._close_groups(_labelled(members, labels), count)
+        return _merged(labels, self._links_within(_labelled(groups, labels)))
+
+    def _close_groups(self, members: DataFrame, count: int) -> DataFrame:
+        """(key, doc_id) of groups that together hold every close pair. Small buckets share tiles."""
+        max_distance = self.max_distance
+
+        def search(tile: pa.Table) -> Iterator[pa.Table]:
+            ids, firsts = close_groups(tile, max_distance)
+            groups = pa.table({"key": ids[firsts], "doc_id": ids})
+            yield groups.filter(np.bincount(firsts)[firsts] > 1)
+
+        placed, n_copies = _in_tiles(members, F.lit(1), self.block_rows)
+        n_shared = math.ceil(count / (_BLOCKS_OF_SMALL_BUCKETS * self.block_rows))
+        bucket = F.when(F.col("split"), F.col("key")).otherwise(block_of("key", F.lit(n_shared)))
+        placed = placed.withColumn("bucket", bucket).join(self.sketches.drop("n_shingles"), "doc_id")
+        groups = search_tiles(placed, search, "key bigint, doc_id bigint", count + n_copies)
+        return stage(groups.distinct())
+
+    def _links_within(self, groups: DataFrame) -> DataFrame:
+        """(doc_id, label) links that connect all members of a group whose full sets are similar."""
+        percent = self.percent
+
+        def search(tile: pa.Table) -> Iterator[pa.Table]:
+            ids, sizes = tile["doc_id"].to_numpy(), tile["n_shingles"].to_numpy()
+            similar = _reaches(percent, intersection_sizes(tile["shingles"]), sizes[:, None] + sizes)
+            firsts = lowest_connected(np.array(np.triu(similar).nonzero()), len(ids))
+            yield pa.table({"doc_id": ids, "label": ids[firsts]}).filter(ids != ids[firsts])
+
+        room = F.ceil(F.col("n_shingles") / _SHINGLES_PER_ROW)
+        groups, count = stage_counted(groups.join(self.sketches.drop("signature"), "doc_id"))
+        placed, n_copies = _in_tiles(groups, room, self.block_rows)
+        placed = self._sets_of(groups, count).join(
+            broadcast_if_small(placed, count + n_copies), "doc_id"
+        )
+        placed = placed.withColumnRenamed("key", "bucket")
+        return search_tiles(placed, search, "doc_id bigint, label bigint", count + n_copies)
+
+    def _sets_of(self, members: DataFrame, count: int) -> DataFrame:
+        chosen = among(self.docs, members, count)
+        return chosen.select("doc_id", shingles(F.col("text"), self.width).alias("shingles"))
+
+    def _thinned(self, members: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The components that the centres of crowded buckets give, and the members still in question.
+
+        Centres connect a crowd of near copies. Others are tried for as long as that halves the work
+        that is left for the tiles.
+        """
+        sets = stage(self._sets_of(*stage_counted(members.select("doc_id").distinct())))
+        members = stage(_labelled(members.join(self.sketches.drop("signature"), "doc_id"), labels))
+        pairs_before = math.inf
         for round_no in itertools.count():
-            labels = self._merged(labels, self._pairs_with_centres(members, round_no))
-            members, n_members = stage_counted(self._still_open(members, labels))
-            if not n_members:
-                return labels
-            sizes = stage(_bucket_sizes(members))
-            pairs_left = sizes.selectExpr("sum(double(outsiders) * size)").first()[0] or 0
-            # Other centres are tried for as long as tiles would be costly and the centres help.
-            if pairs_left <= n_members * self.block_rows or pairs_left > pairs_before / 2:
-                return self._merged(labels, self._pairs_in_tiles(members, sizes))
+            labels = _merged(labels, self._links_to_centres(members, sets, round_no))
+            members, count = stage_counted(self._in_question(_labelled(members, labels), sets))
+            sizes = _group_sizes(members, F.lit(1))
+            pairs_left = sizes.selectExpr("sum(double(outside) * (outside + inside))").first()[0] or 0
+            if pairs_left <= count * self.block_rows or pairs_left > pairs_before / 2:
+                return labels, members
             pairs_before = pairs_left
 
-    def _pairs_with_centres(self, members: DataFrame, round_no: int) -> DataFrame:
-        """Pair each document with the closest of its buckets' centres in other components.
+    def _links_to_centres(self, members: DataFrame, sets: DataFrame, round_no: int) -> DataFrame:
+        """Try each document against the centres in other components that it meets most often.
 
         The first centres are the smallest sets, which have the least that their bucket lacks.
         """
         lot = F.xxhash64("doc_id", F.lit(round_no))
         order = lot if round_no else F.shiftleft("n_shingles", 31) + F.pmod(lot, F.lit(2**31))
         centres = members.groupBy("key").agg(
-            F.min_by("doc_id", order).alias("other_id"),
-            F.min_by("label", order).alias("other_label"),
+            F.min_by("doc_id", order).alias("centre"), F.min_by("label", order).alias("centre_label")
         )
-        pairs = lookup(members, centres, ["key"]).where("label != other_label")
-        pairs = _with_both(pairs.select("doc_id", "other_id").distinct(), self.sketches, "signature")
-        distance = self.index.distance(F.col("signature"), F.col("other_signature"))
-        close = pairs.select("doc_id", "other_id", distance.alias("distance"))
-        close = close.where(F.col("distance") <= self._max_distance())
-        return top_k(close, ["doc_id"], ["distance", "other_id"], _CENTRES_PER_ROUND)
-
-    def _still_open(self, members: DataFrame, labels: DataFrame) -> DataFrame:
+        pairs = lookup(members, centres, ["key"]).where("label != centre_label")
+        pairs = pairs.groupBy("doc_id", "centre").count()
+        pairs = top_k(pairs, ["doc_id"], [F.desc("count"), "centre"], _CENTRES_PER_ROUND)
+        pairs = lookup(lookup(pairs, sets, ["doc_id"]), sets.toDF("centre", "others"), ["centre"])
+        common = F.size(F.array_intersect("shingles", "others")).cast("bigint")
+        similar = _reaches(self.percent, common, F.size("shingles") + F.size("others"))
+        return pairs.where(similar).select("doc_id", "centre")
+
+    def _in_question(self, members: DataFrame, sets: DataFrame) -> DataFrame:
         """The members that might yet be linked to another component in their bucket.
 
-        Each comes with ``n_common``, the number of its shingles that other components have. No
-        intersection with a document of another component can be larger.
+        No intersection with another component's set can exceed the number of a document's shingles
+        that other components have. That clears the buckets which a widespread passage has filled.
         """
-        members = members.drop("label", "n_common").join(labels, "doc_id", "left")
-        members = members.withColumn("label", F.coalesce("label", "doc_id"))
-        mixed = members.groupBy("key").agg(
-            (F.min("label") != F.max("label")).alias("mixed"), F.min("n_shingles").alias("smallest")
-        )
-        members = stage(lookup(members, mixed.where("mixed").drop("mixed"), ["key"]))
-
-        texts = self.texts.join(members.select("doc_id", "label").distinct(), "doc_id")
-        shingle = F.explode(shingles(F.col("text"), self.width)).alias("shingle")
-        found = texts.select("doc_id", "label", shingle)
-        common = found.groupBy("shingle").agg((F.min("label") != F.max("label")).alias("common"))
-        counts = lookup(found, common.where("common"), ["shingle"]).groupBy("doc_id")
-        members = members.join(counts.agg(F.count("*").alias("n_common")), "doc_id")
-        enough = self._could_link(F.col("n_common"), F.col("n_shingles") + F.col("smallest"))
-        typical = 100 * F.col("n_common") >= self.percent * F.col("n_shingles")
-        return members.where(enough & typical).drop("smallest")
-
-    def _pairs_in_tiles(self, members: DataFrame, sizes: DataFrame) -> DataFrame:
-        """Compare the signatures of each bucket's outsiders with those of all its members."""
-        members = members.join(self.sketches.select("doc_id", "signature"), "doc_id")
-        members = lookup(members, sizes, ["key"])
-
-        def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
-            blocks = {side: F.ceil(F.col(side) / self.block_rows) for side in (own, other)}
-            rows = rows.withColumn(f"{own}_block", F.pmod(F.xxhash64("doc_id"), blocks[own]))
-            every = F.explode(F.sequence(F.lit(0), blocks[other] - 1))
-            return rows.withColumn(f"{other}_block", every)
-
-        left = tiled(members.where("label != main_label"), "outsiders", "size").alias("a")
-        right = tiled(members, "size", "outsiders").alias("b")
-        once = F.expr("b.label = b.main_label OR a.label < b.label")
-        enough = self._could_link(
-            F.least("a.n_common", "b.n_common"), F.col("a.n_shingles") + F.col("b.n_shingles")
-        )
-        distance = self.index.distance(F.col("a.signature"), F.col("b.signature"))
-        pairs = left.join(right, ["key", "outsiders_block", "size_block"])
-        pairs = pairs.where(once & enough & (distance <= self._max_distance()))
-        pairs = pairs.selectExpr(
-            "greatest(a.doc_id, b.doc_id) AS doc_id", "least(a.doc_id, b.doc_id) AS other_id"
-        )
-        return pairs.distinct()
+        mixed = (F.min("label") != F.max("label")).alias("mixed")
+        buckets = members.groupBy("key").agg(mixed, F.min("n_shingles").alias("smallest"))
+        members = stage(lookup(members, buckets.where("mixed").drop("mixed"), ["key"]))
+        found = sets.join(members.select("doc_id", "label").distinct(), "doc_id")
+        found = found.select("doc_id", "label", F.explode("shingles").alias("shingle"))
+        found = lookup(found, found.groupBy("shingle").agg(mixed).where("mixed"), ["shingle"])
+        members = members.join(found.groupBy("doc_id").count(), "doc_id")
+        both_sizes = F.col("n_shingles") + F.greatest("smallest", "count")
+        possible = _reaches(self.percent, F.col("count"), both_sizes)
+        return members.where(possible).drop("smallest", "count")
 
-    def _merged(self, labels: DataFrame, pairs: DataFrame) -> DataFrame:
-        """The labels, once the pairs whose full sets are similar have been linked."""
-        pairs, n_pairs = stage_counted(pairs.select("doc_id", "other_id"))
-        if not n_pairs:
-            return labels
-        similar = are_similar(F.col("text"), F.col("other_text"), self.width, self.percent)
-        ends = pairs.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id"))
-        links = _with_both(pairs, among(self.texts, ends, 2 * n_pairs), "text").where(similar)
-        links, n_links = stage_counted(links.select("doc_id", "other_id"))
-        if not n_links:
-            return labels
-        links = links.union(labels).toDF("song_id", "similar_id")
-        return connected_components(links).toDF("doc_id", "label")
 
-    def _could_link(self, intersection: Column, both_sizes: Column) -> Column:
-        return 100 * intersection >= self.percent * (both_sizes - intersection)
+def _reaches[T: (Column, np.ndarray)](percent: int, intersection: T, both_sizes: T) -> T:
+    """Whether the intersection is at least ``percent`` of the union."""
+    return (100 + percent) * intersection >= percent * both_sizes
+
 
-    def _max_distance(self) -> int:
-        return self.index.plausible_distance(self.percent / 100, _SCREENING_RISK)
+def _labelled(members: DataFrame, labels: DataFrame) -> DataFrame:
+    labelled = members.drop("label").join(labels, "doc_id", "left")
+    return labelled.withColumn("label", F.coalesce("label", "doc_id"))
 
 
-def _with_both(pairs: DataFrame, table: DataFrame, name: str) -> DataFrame:
-    """Look a column up for both ends of the pairs, as ``<name>`` and ``other_<name>``."""
-    values = table.select("doc_id", name)
-    pairs = lookup(pairs, values, ["doc_id"])
-    return lookup(pairs, values.toDF("other_id", f"other_{name}"), ["other_id"])
+def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    edges = labels.union(links).toDF("song_id", "similar_id")
+    return connected_components(edges).toDF("doc_id", "label")
 
 
-def _bucket_sizes(members: DataFrame) -> DataFrame:
-    """For each unsettled bucket, its size, its largest component and the members outside that."""
-    parts = members.groupBy("key", "label").count()
-    sizes = parts.groupBy("key").agg(
-        F.sum("count").alias("size"),
-        F.max_by("label", "count").alias("main_label"),
-        (F.sum("count") - F.max("count")).alias("outsiders"),
+def _group_sizes(members: DataFrame, room: Column) -> DataFrame:
+    """For each key, its largest component and the room that members inside and outside it take."""
+    parts = members.groupBy("key", "label").agg(F.sum(room).alias("room"))
+    return parts.groupBy("key").agg(
+        F.max_by("label", "room").alias("main_label"),
+        F.max("room").alias("inside"),
+        (F.sum("room") - F.max("room")).alias("outside"),
     )
-    return sizes.where("outsiders > 0")
+
+
+def _in_tiles(members: DataFrame, room: Column, block_rows: int) -> tuple[DataFrame, int]:
+    """The members with their ``tile``, and an upper bound on the copies that this has added.
+
+    A key that fits two blocks is one tile. Another is ``split`` into blocks, and any two of those
+    are a tile unless both are of its largest component.
+    """
+    large = members.groupBy("key").agg(F.sum(room).alias("room")).where(F.col("room") > 2 * block_rows)
+    large, n_large = stage_counted(large.select("key"))
+    if not n_large:
+        return members.withColumns({"tile": F.lit(0), "split": F.lit(False)}), 0
+    sizes = _group_sizes(lookup(members, broadcast_if_small(large, n_large), ["key"]), room)
+    n_outer, n_inner = (F.ceil(F.col(side) / block_rows) for side in ("outside", "inside"))
+    sizes = stage(sizes)
+    copies = F.col("outside") * (n_outer + n_inner) + F.col("inside") * n_outer
+    n_copies = sizes.agg(F.sum(copies)).first()[0]
+
+    split, is_inside = F.col("main_label").isNotNull(), F.col("label") == F.col("main_label")
+    own = F.when(is_inside, n_outer + block_of("doc_id", n_inner))
+    own = own.when(split, block_of("doc_id", n_outer)).otherwise(0)
+    partners = F.when(is_inside, n_outer).when(split, n_outer + n_inner).otherwise(1)
+    placed = lookup(members, broadcast_if_small(sizes, n_large), ["key"], "left").where(partners > 0)
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+    low, high = F.least(own, "other"), F.greatest(own, "other")
+    tile = (F.shiftright(high * (high + 1), 1) + low).alias("tile")
+    return placed.select(*members.columns, tile, split.alias("split")), n_copies

@@ -11,10 +11,12 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
+from versekin.kernels.arrays import SparseRows
+from versekin.kernels.postings import Postings
 from versekin.llm.batches import map_texts, utf8_bytes
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -25,7 +27,7 @@ _SHINGLES_PER_BLOCK = 1024
 _PASSAGE = re.compile(rb".{1,1048576}\S*", re.DOTALL)
 
 _SET = pa.list_(pa.int64())
-_SKETCH = pa.struct({"n_shingles": pa.int64(), "set_digest": pa.binary(), "signature": _SET})
+_SKETCH = pa.struct({"n_shingles": pa.int64(), "set_digest": pa.binary(), "signature": pa.binary()})
 
 
 def word_hashes(text: bytes) -> np.ndarray:
@@ -62,7 +64,7 @@ def shingles(text: Column, width: int) -> Column:
 def sketch(text: Column, width: int, symbols: int, seed: int) -> Column:
     """A struct of the set's size, a 128-bit digest of the whole set, and its signature.
 
-    The signature keeps one byte of each of ``symbols`` minimum hashes, eight to a bigint.
+    The signature keeps one byte of each of ``symbols`` minimum hashes.
     """
     multipliers = np.random.default_rng(seed).integers(2**32, size=symbols, dtype=np.uint32) | 1
 
@@ -73,7 +75,7 @@ def sketch(text: Column, width: int, symbols: int, seed: int) -> Column:
         for start in range(0, len(points), _SHINGLES_PER_BLOCK):
             block = points[start : start + _SHINGLES_PER_BLOCK]
             np.minimum(minima, (multipliers[:, None] * block).min(axis=1), out=minima)
-        signature = (minima * _SYMBOL_MIXER >> 24).astype(np.uint8).view("<i8")
+        signature = (minima * _SYMBOL_MIXER >> 24).astype(np.uint8).tobytes()
         return len(members), xxhash.xxh3_128_digest(members.tobytes()), signature
 
     def sketches_of(texts: pa.Array) -> pa.Array:
@@ -82,15 +84,19 @@ def sketch(text: Column, width: int, symbols: int, seed: int) -> Column:
     return map_texts(sketches_of, _SKETCH, text)
 
 
-def are_similar(text: Column, other: Column, width: int, percent: int) -> Column:
-    """Whether the intersection of two texts' full sets is at least ``percent`` of their union."""
+def intersection_sizes(sets: pa.ChunkedArray) -> np.ndarray:
+    """How many shingles any two different sets of a block have in common.
 
-    def reaches(*pair: pa.StringScalar) -> bool:
-        a, b = (shingle_set(word_hashes(side.as_buffer().to_pybytes()), width) for side in pair)
-        common = len(np.intersect1d(a, b, assume_unique=True))
-        return common > 0 and 100 * common >= percent * (len(a) + len(b) - common)
-
-    def compare(texts: pa.Array, others: pa.Array) -> pa.Array:
-        return pa.array(list(map(reaches, texts, others)), pa.bool_())
-
-    return F.arrow_udf(compare, "boolean")(text, other)
+    Shingles that many of the sets have go through a matrix product, the others through an index.
+    """
+    flat = pc.list_flatten(sets).to_numpy()
+    _, numbers, holders = np.unique(flat, return_inverse=True, return_counts=True)
+    block = SparseRows(pc.list_value_length(sets).to_numpy(), numbers, np.ones(len(numbers)))
+    common = holders > max(1, len(block) // 8)
+    matrix = block.narrowed(common).dense(common.sum())
+    sizes = matrix @ matrix.T
+    if (rare := (holders > 1) & ~common).any():
+        rest = block.narrowed(rare)
+        for rows, columns, counts in Postings(rest, rare.sum()).products(rest, np.zeros(len(rest))):
+            sizes[rows, columns] += counts
+    return sizes
