@@ -59,39 +59,24 @@ def extract(page: str, block_lines: int = BLOCK_LINES, surge_chars: int = SURGE_
 def _lay_out(lines: list[Line], block_lines: int) -> tuple[list[str], list[int]]:
     """The text and length of every line, with empty lines for the layout and at both ends.
 
-    Link text has no length, and a line that is mostly links is a menu entry unless it is prose.
-    Where the page says what its article is, the layout inside that leaves no empty lines, and what
-    lies outside is emptied.
+    A page may say where its main text is, by a main element or by a single article. What lies outside
+    is then stripped, and unless that leaves several articles, the layout inside causes no dive.
     """
-    menu = [not line.in_prose and 2 * line.link_chars > len(line.text) for line in lines]
-    own = [0 if entry else max(1, len(x.text) - x.link_chars) for x, entry in zip(lines, menu)]
-    declared = _declared(lines, own)
+    scope = [line for line in lines if line.in_main] or lines
+    articles = {line.article for line in scope if line.length > 1} - {0}
+    if len(articles) == 1:
+        scope = [line for line in scope if line.article in articles]
+    in_one_piece = scope is not lines and len(articles) <= 1
+
     texts, lengths = [""] * block_lines, [0] * block_lines
-    for number, (line, length) in enumerate(zip(lines, own)):
-        if declared:
-            gap, length = 0, length * declared[number]
-        else:
-            # Text that stands bare in a box makes the box its block rather than a part of the layout.
-            bare = number and not line.in_prose and not lines[number - 1].in_prose
-            gap = min(max(line.gap - bare, 0), block_lines)
-        if length or not declared or not declared[number]:
-            texts += [""] * gap + [line.text if length else ""]
-            lengths += [0] * gap + [length]
+    for earlier, line in zip(scope[:1] + scope, scope):
+        # Text that stands bare in a box makes that box its block, and not a part of the layout.
+        gap = 0 if in_one_piece else line.gap - (not line.in_prose and not earlier.in_prose)
+        texts += [""] * min(gap, block_lines) + [line.text] * (line.length > 0)
+        lengths += [0] * min(gap, block_lines) + [line.length] * (line.length > 0)
     return texts + [""] * block_lines, lengths + [0] * block_lines
 
 
-def _declared(lines: list[Line], lengths: list[int]) -> list[bool] | None:
-    """Which lines the markup declares to be the main text, if any of them is more than a link."""
-    for inside in (
-        [line.in_article and line.in_main for line in lines],
-        [line.in_main for line in lines],
-        [line.in_article for line in lines],
-    ):
-        if any(x and n and len(line.text) > line.link_chars for x, n, line in zip(inside, lengths, lines)):
-            return inside
-    return None
-
-
 def _surges_to_dives(blocks: list[int], threshold: int) -> Iterator[tuple[int, int]]:
     """The stretches from the foot of each rise that reaches the threshold to the next empty block."""
     foot, surged = 0, False

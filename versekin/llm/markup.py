@@ -64,14 +64,25 @@ _OVERLONG_REFERENCE = re.compile(r"&#0*+([0-9]{1,8})[0-9]*+|&#0++")
 
 @dataclass(frozen=True)
 class Line:
-    """A block's text. ``gap`` counts the layout boxes left and entered since the line before."""
+    """A block's text and its place in the page.
+
+    ``gap`` counts the layout boxes left and entered since the line before. ``article`` numbers the
+    outermost article around the line, and is 0 outside all of them.
+    """
 
     text: str
     link_chars: int
     gap: int
     in_prose: bool
     in_main: bool
-    in_article: bool
+    article: int
+
+    @property
+    def length(self) -> int:
+        """The characters outside links. A menu entry, which is mostly links and not prose, has none."""
+        if not self.in_prose and 2 * self.link_chars > len(self.text):
+            return 0
+        return max(1, len(self.text) - self.link_chars)
 
 
 @dataclass(frozen=True, slots=True)
@@ -81,7 +92,7 @@ class _Element:
     furniture: bool = False
     header: bool = False
     main: bool = False
-    article: bool = False
+    article: int = 0
 
 
 def text_lines(page: str) -> list[Line]:
@@ -110,7 +121,7 @@ class _Stripper:
         self.lines: list[Line] = []
         self.stack, self.open = [_Element("")], Counter()
         self.parts: list[str] = []
-        self.link_chars = self.last_boxes = self.shared_boxes = 0
+        self.n_elements = self.link_chars = self.last_boxes = self.shared_boxes = 0
         self.after_break = False
 
     def text(self, raw: str) -> None:
@@ -137,7 +148,8 @@ class _Stripper:
         while self.stack[-1].name in IMPLIED_ENDS.get(name, ()):
             self.end(self.stack[-1].name)
         if name not in VOID and (name in BLOCKS or name == "a" or not attributes.endswith("/")):
-            self.stack.append(_child(self.stack[-1], name, attributes))
+            self.n_elements += 1
+            self.stack.append(_child(self.stack[-1], name, attributes, self.n_elements))
             self.open[name] += 1
 
     def end(self, name: str) -> None:
@@ -164,8 +176,12 @@ class _Stripper:
         self.parts, self.link_chars, self.after_break = [], 0, False
 
 
-def _child(parent: _Element, name: str, attributes: str) -> _Element:
-    """An element with what it inherits. A header within the main text keeps only its headings."""
+def _child(parent: _Element, name: str, attributes: str, number: int) -> _Element:
+    """An element with what it inherits.
+
+    A header within the main text keeps its headings. The main element is never furniture, whatever
+    is wrapped around it.
+    """
     values = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(attributes.lower())}
     role, words = values.get("role"), set()
     article = name == "article" or role == "article" or values.get("itemprop") == "articlebody"
@@ -187,8 +203,8 @@ def _child(parent: _Element, name: str, attributes: str) -> _Element:
     return _Element(
         name,
         parent.boxes + (name in LAYOUT),
-        parent.furniture or furniture,
-        parent.header or header,
+        (parent.furniture and not main) or furniture,
+        (parent.header and not main) or header,
         parent.main or main,
-        parent.article or article,
+        parent.article or number * article,
     )
