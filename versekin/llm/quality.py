@@ -36,7 +36,8 @@ _KIND_OF_BYTE = np.array(
 )
 _REPEAT_WIDTHS = (1, 2, 5)
 
-# Strengths are ranked in steps, so that their histogram has a bounded size.
+# Strengths are ranked in steps, so that their histogram has a bounded size. The outermost steps
+# take all that lies beyond them.
 _STEPS_PER_UNIT = 100
 _MAX_STRENGTH = 500
 
@@ -121,7 +122,8 @@ class Strengths:
             return 0.0
         n_below = self.rows_up_to.searchsorted(round(share * self.rows_up_to[-1]), "right")
         edges = np.r_[self.steps[0] - 2, self.steps, self.steps[-1] + 2]
-        return float(edges[n_below] + 1 + edges[n_below + 1]) / 2 / _STEPS_PER_UNIT
+        cut = float(edges[n_below] + 1 + edges[n_below + 1]) / 2 / _STEPS_PER_UNIT
+        return cut if abs(cut) <= _MAX_STRENGTH else cut * math.inf
 
     def best_share(self, labelled: DataFrame) -> float:
         """The share of the corpus to reject so that the fewest (strength, label) rows are wrong.

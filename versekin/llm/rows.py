@@ -55,13 +55,13 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
 
 
 def with_labels(docs: DataFrame, labels: DataFrame, label_col: str) -> DataFrame:
-    """The labelled documents, with ``label`` 0 or 1.
+    """The labelled documents, with a ``label`` of 0 or 1 in place of any column of that name.
 
     Null labels are ignored, and a document that is labelled several times takes the highest label.
     """
     known = labels.select("doc_id", (F.col(label_col).cast("int") > 0).cast("int").alias("label"))
     known, count = stage_counted(known.dropna().groupBy("doc_id").agg(F.max("label").alias("label")))
-    return docs.join(broadcast_if_small(known, count), "doc_id")
+    return docs.drop("label").join(broadcast_if_small(known, count), "doc_id")
 
 
 def _by_id(docs: DataFrame, ids: DataFrame, count: int, how: str) -> DataFrame:
