@@ -45,7 +45,8 @@ def test_the_nearest_profile_wins_and_odd_texts_have_a_defined_language(spark):
     profiles = LanguageProfiles.fit(with_clashes(training))
     texts = [ENGLISH.upper(), "die Nacht ist feucht", ENGLISH * 50 + f" {GERMAN}" * 9000, RUSSIAN]
     docs = documents(spark, list(enumerate([*texts, *ODD_TEXTS[:4]])))
-    rows = sorted(docs.select("doc_id", profiles.identify("text"), profiles.accepts("text")).collect())
+    found = docs.select("doc_id", profiles.identify("text"), profiles.accepts("text"))
+    rows = sorted(found.collect())
     assert [row[1].lang for row in rows] == ["en", "de", "de", "de", *["und"] * 4]
     assert [row[1].score for row in (rows[0], *rows[3:])] == [1, 0, 0, 0, 0, 0]
     assert [row[2] for row in rows] == [True] * 3 + [False] * 5
@@ -64,7 +65,7 @@ def test_held_out_languages_are_recognised(spark, sample_dir):
 
 
 def test_one_insult_marks_a_text_however_long_it_is(spark):
-    rows = [(i, f"{ENGLISH} {'you numbskull' * (i % 4 == 0)}", str(int(i % 4 == 0))) for i in range(80)]
+    rows = [(i, ENGLISH, "0") if i % 4 else (i, f"{ENGLISH} you numbskull", "1") for i in range(80)]
     rows += [(80, None, "0"), (81, "numbskull", None), rows[0]]
     model = ToxicityModel.fit(with_clashes(documents(spark, rows, "toxic")), label_col="toxic")
     texts = [f"{ENGLISH} " * 9000 + "NUMBSKULLS!", ENGLISH, *ODD_TEXTS]
@@ -76,7 +77,8 @@ def test_one_insult_marks_a_text_however_long_it_is(spark):
 @pytest.mark.parametrize("labels, score", [("", 0.5), ("000", 0.2), ("01", 0.5)])
 def test_with_nothing_to_learn_every_text_gets_the_share_of_toxic_rows(spark, labels, score):
     model = ToxicityModel.fit(documents(spark, [(1, ENGLISH, label) for label in labels], "label"))
-    assert documents(spark, [(1, GERMAN)]).select(model.score("text")).first()[0] == pytest.approx(score)
+    [found] = documents(spark, [(1, GERMAN)]).select(model.score("text")).first()
+    assert found == pytest.approx(score)
 
 
 def test_held_out_toxic_documents_are_found(spark, sample_dir):
@@ -97,11 +99,13 @@ def test_held_out_quality_is_predicted_without_looking_at_its_labels(spark, samp
 
 
 def test_every_labelled_row_is_in_a_few_pairs_of_a_good_and_a_bad_one(spark):
-    rows = spark.range(23).selectExpr("array(float(id)) AS features", "nullif(int(id > 4), id - 21) AS label")
+    label = "if(id = 22, NULL, int(id > 4)) AS label"
+    rows = spark.range(23).selectExpr("array(float(id)) AS features", label)
     pairs = [(winner, loser) for [winner], [loser] in quality.preference_pairs(rows, 2).collect()]
     assert Counter(winner for winner, _ in set(pairs)) == dict.fromkeys(range(5, 22), 2)
     assert {loser for _, loser in pairs} == set(range(5))
-    assert quality.QualityRanker.fit(quality.preference_pairs(rows.where("label = 1"))).weights == ()
+    one_sided = quality.preference_pairs(rows.where("label = 1"))
+    assert quality.QualityRanker.fit(one_sided).weights == ()
 
 
 def test_the_fitted_strengths_reproduce_the_odds_of_the_preferences(spark):
@@ -122,14 +126,16 @@ def test_a_quantile_rejects_its_share_and_keeps_ties_together(spark):
 
 def test_any_text_has_finite_features_and_its_end_counts(spark):
     texts = [*ODD_TEXTS, prose(1, 90_000), prose(1, 90_000) + "!"]
-    rows = documents(spark, list(enumerate(texts))).select("doc_id", quality.quality_features("text"))
+    docs = documents(spark, list(enumerate(texts)))
+    rows = docs.select("doc_id", quality.quality_features("text"))
     features = np.array([row[1] for row in sorted(rows.collect())])
     assert np.isfinite(features).all() and not features[:2].any()
     assert (features[-1] != features[-2]).any()
 
 
 def test_null_labels_are_ignored_and_conflicting_ones_take_the_highest(spark):
-    labels = spark.createDataFrame([(1, 0), (1, 1), (2, None), (None, 1), (3, 0)], ["doc_id", "toxic"])
+    rows = [(1, 0), (1, 1), (2, None), (None, 1), (3, 0)]
+    labels = spark.createDataFrame(rows, ["doc_id", "toxic"])
     docs = with_clashes(documents(spark, [(1, "a"), (2, "b"), (3, "c"), (None, "d")]))
     assert sorted(with_labels(docs, labels, "toxic").select("text", "label").collect()) == [
         ("a", 1),

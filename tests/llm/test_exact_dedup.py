@@ -46,7 +46,8 @@ def test_the_hashes_of_chunks_combine_to_the_hash_of_the_whole(spark):
 
 def test_dropping_keeps_all_columns_and_settles_repeated_and_missing_ids(spark):
     huge = prose(2, 30_000)
-    rows = [(1, "x"), (1, "x"), (2, "x"), (3, "y"), (3, "yz"), (None, "x"), (4, huge), (5, huge + " ")]
+    rows = [(1, "x"), (1, "x"), (2, "x"), (3, "y"), (3, "yz"), (None, "x")]
+    rows += [(4, huge), (5, huge + " ")]
     docs = with_clashes(documents(spark, rows))
     kept = drop_exact_copies(docs)
     assert kept.columns == docs.columns

@@ -53,7 +53,7 @@ def test_without_any_hint_the_distribution_alone_finds_the_story():
         (f"<div>{FIRST}</div><article><p>Short.</p></article>", "Short."),
         ("<article><header><h1>Title</h1>By Ann</header>Body</article>", "Title\n\nBody"),
         (f"<div>{FIRST}</div><div>So.</div><div>{SECOND}</div>", f"{FIRST}\n\nSo.\n\n{SECOND}"),
-        (f"<div>{STORY}</div><article><p>A teaser.</p></article>" + "<article>More</article>", STORY_TEXT),
+        (f"<div>{STORY}</div>" + "<article><p>A teaser.</p></article>" * 2, STORY_TEXT),
         (f"<form><nav>{MENU}</nav><main>{STORY}</main></form>", STORY_TEXT),
         ("<p>kept<script>never closed", "kept"),
         ("<p>x &#" + "9" * 5000 + ";", "x �"),

@@ -35,7 +35,7 @@ def corpus() -> list[str | None]:
     ]
     sharing = [f"{passage} {prose(100 + i, 4 + i)}" for i in range(40)]
     chain = [" ".join(drift[start : start + 100]) for start in range(0, 300, 8)]
-    edge = [" ".join(words(seed, 103)[:n]) for seed, short in [(4, 83), (5, 82)] for n in (103, short)]
+    edge = [prose(4, 103), prose(4, 83), prose(5, 103), prose(5, 82)]
     short = ["One two", "one\tTWO ", "two one", "É a", "é a", "la " * 50, "la " * 4]
     texts = [*ODD_TEXTS, *crowd, *sharing, *chain, *edge, *short, *[" ".join(base)] * 9]
     return dice.sample(texts, len(texts))

@@ -13,7 +13,12 @@ from tokenizers import Tokenizer
 from tests import brute_force
 from tests.llm.made_up_documents import ODD_TEXTS, documents, prose, with_clashes
 from versekin.llm import queries
-from versekin.llm.packing import assemble_sequences, fullest_combination, pack_pieces, plan_sequences
+from versekin.llm.packing import (
+    assemble_sequences,
+    fullest_combination,
+    pack_pieces,
+    plan_sequences,
+)
 from versekin.llm.tokens import token_pieces
 
 generated = settings(max_examples=150, deadline=None, database=None, derandomize=True)
@@ -49,16 +54,19 @@ def test_a_plan_places_every_piece_and_stays_small(counts):
     assert placed == counts and len(plan) <= 4 * len(counts)
 
 
-@pytest.mark.parametrize("name, by_word", [(queries.TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    "name, by_word", [(queries.TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)]
+)
 def test_the_sequences_hold_every_token_of_every_row(spark, name, by_word):
     texts = [*ODD_TEXTS, "ΟΔΟΣ it's ́x\x1cy <|endoftext|> a b", prose(1, 400), "a " * 31]
     rows = [*enumerate(texts), (None, "no id"), (20, "twice"), (20, "twice"), (21, "a " * 32)]
     docs = with_clashes(documents(spark, rows))
     packed = pack_pieces(token_pieces(docs, tokenizer_path(name), 1, 32, by_word=by_word), 32)
-    sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
+    assembled = assemble_sequences(packed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assembled}
     found = Counter(
-        (p.doc_id, p.piece, p.start, *np.frombuffer(sequences[p.sequence_id], "<u4")[p.offset :][: p.length])
-        for p in packed.collect()
+        (row.doc_id, row.piece, row.start, *sequences[row.sequence_id][row.offset :][: row.length])
+        for row in packed.collect()
     )
     expected = list(zip(rows, encoded(name, [text for _, text in rows])))
     assert found == Counter(
@@ -66,7 +74,7 @@ def test_the_sequences_hold_every_token_of_every_row(spark, name, by_word):
         for (doc_id, _), ids in expected
         for start in range(0, len(ids), 32)
     )
-    assert max(map(len, sequences.values())) == 4 * 32
+    assert max(map(len, sequences.values())) == 32
 
 
 def test_the_sample_corpus_needs_no_more_sequences_than_its_tokens_do(spark, sample_dir):

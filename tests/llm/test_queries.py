@@ -41,7 +41,8 @@ def test_job_equals_its_sql(spark, small_dir, job, sql, decision):
 
 
 def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, sample_dir):
-    sample = brute_force.read(sample_dir, "documents").query("n_chars > 3000").drop_duplicates("lang")
+    sample = brute_force.read(sample_dir, "documents")
+    sample = sample.query("n_chars > 3000").drop_duplicates("lang")
     clean = [(" ".join(row.text.split()[::-1]), row.lang) for row in sample.itertuples()]
     (first, lang), question = clean[0], brute_force.read(sample_dir, "benchmark").text[0]
     rows = [(doc_id, *row) for doc_id, row in enumerate(clean)]
@@ -55,7 +56,8 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, sample_dir):
         docs = stage(apply(spark, docs, sample_dir))
         assert docs.columns == ["doc_id", "text", "lang", *CLASHING]
         left.append(sorted(row.doc_id for row in docs.collect()))
-    assert left == [[0, 1, 1, 2, 3, 20, 30, 40], [0, 1, 2, 3, 30, 40], [0, 1, 2, 3, 40], [0, 1, 2, 3]]
+    assert left[0] == [0, 1, 1, 2, 3, 20, 30, 40]
+    assert left[1:] == [[0, 1, 2, 3, 30, 40], [0, 1, 2, 3, 40], [0, 1, 2, 3]]
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, sample_dir).collect()
     assert {piece.doc_id for piece in pieces} == {0, 1, 2, 3}
     assert all(len(piece.ids) == 4 * piece.length for piece in pieces)

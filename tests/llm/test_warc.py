@@ -77,13 +77,15 @@ def test_a_strict_read_stops_and_a_lenient_one_lists_the_fault(spark, tmp_path):
 
 def test_pages_survive_the_round_trip_and_large_repeats_are_stored_once(spark, tmp_path):
     large, small = "é" * 500, "é" * 499 + "e"
-    texts = [*ODD_TEXTS, *[large, small] * 20, prose(1, 200_000), *(prose(i, 70) for i in range(90))]
+    texts = [*ODD_TEXTS, *[large, small] * 20, prose(1, 200_000)]
+    texts += [prose(i, 70) for i in range(90)]
     rows = [(i, text, f"http://example.org/{i}") for i, text in enumerate(texts)]
     rows += [rows[44], (None, large, None), (500, "x", "http://example.org/ü\r\nWARC-Type: x")]
     folder = f"{tmp_path}/archives"
     warc.write_archives(with_clashes(pages(spark, rows)), folder)
 
-    records = warc.read_archives(spark, folder).selectExpr("*", "bigint(headers['page-id']) AS page_id")
+    records = warc.read_archives(spark, folder)
+    records = records.selectExpr("*", "bigint(headers['page-id']) AS page_id")
     found = warc.resolve_revisits(records, "page_id", "payload").collect()
     assert Counter((row.page_id, bytes(row.original.payload)) for row in found) == Counter(
         (page_id, (text or "").encode()) for page_id, text, _ in rows
@@ -91,12 +93,14 @@ def test_pages_survive_the_round_trip_and_large_repeats_are_stored_once(spark, t
     revisits = {row.page_id: row.original.page_id for row in found if row.record_type == "revisit"}
     assert revisits == dict.fromkeys([*range(6, 44, 2), None], 44)
     urls = {row.page_id: row.url for row in found}
-    assert (urls[None], urls[500]) == ("about:blank", "http://example.org/%C3%BC%0D%0AWARC-Type:%20x")
+    assert urls[None] == "about:blank"
+    assert urls[500] == "http://example.org/%C3%BC%0D%0AWARC-Type:%20x"
 
     archive = max((path.read_bytes() for path in tmp_path.glob("archives/*.warc.zst")), key=len)
     size = int.from_bytes(archive[4:8], "little")
     dictionary = zstandard.ZstdCompressionDict(zstandard.decompress(archive[8 : 8 + size]))
-    plain = zstandard.ZstdDecompressor(dictionary).stream_reader(io.BytesIO(archive), read_across_frames=True)
+    decoder = zstandard.ZstdDecompressor(dictionary)
+    plain = decoder.stream_reader(io.BytesIO(archive), read_across_frames=True)
     assert plain.read().startswith(b"WARC/1.1\r\n")
 
 

@@ -74,7 +74,7 @@ class MultiIndex:
     def buckets(self, signed: DataFrame, count: int) -> DataFrame:
         """(key, doc_id) for the keys that several of the ``count`` (doc_id, signature) rows share.
 
-        Keys travel in parcels, one for each range of keys. A key that repeats within a batch is sent
+        Keys travel in parcels, one for each range of keys. A key that repeats within a batch goes
         to its range only once, and its other rows are scattered, so a crowd burdens no one task.
         """
         per_signature = self.chunks * math.comb(SYMBOLS_PER_CHUNK, self.errors)
@@ -100,8 +100,8 @@ def close_groups(members: pa.Table, max_distance: int) -> tuple[np.ndarray, np.n
     """Group (key, doc_id, label, signature) rows such that every close pair lies in one group.
 
     A pair is close if it shares a key, has different labels and is at most ``max_distance`` apart.
-    Returns the ascending ids, and for each the place of its group's first. Each row is compared with
-    the next of its key, then the next but one, and so on, unless the two are already grouped.
+    Returns the ascending ids, and for each the place of its group's first. Each row is compared
+    with the next of its key, then the next but one, and so on, unless the two are grouped already.
     """
     members = members.sort_by("key")
     keys, labels = members["key"].to_numpy(), members["label"].to_numpy()

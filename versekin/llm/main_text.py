@@ -59,8 +59,8 @@ def extract(page: str, block_lines: int = BLOCK_LINES, surge_chars: int = SURGE_
 def _lay_out(lines: list[Line], block_lines: int) -> tuple[list[str], list[int]]:
     """The text and length of every line, with empty lines for the layout and at both ends.
 
-    A page may say where its main text is, by a main element or by a single article. What lies outside
-    is then stripped, and unless that leaves several articles, the layout inside causes no dive.
+    A page may say where its main text is, by a main element or by a single article. The rest is
+    then stripped, and unless that leaves several articles, the layout inside causes no dive.
     """
     scope = [line for line in lines if line.in_main] or lines
     articles = {line.article for line in scope if line.length > 1} - {0}
@@ -78,7 +78,7 @@ def _lay_out(lines: list[Line], block_lines: int) -> tuple[list[str], list[int]]
 
 
 def _surges_to_dives(blocks: list[int], threshold: int) -> Iterator[tuple[int, int]]:
-    """The stretches from the foot of each rise that reaches the threshold to the next empty block."""
+    """The stretches from the foot of each rise to the threshold, up to the next empty block."""
     foot, surged = 0, False
     for place, chars in enumerate(blocks):
         if not chars:

@@ -18,8 +18,8 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE = HEADINGS | {"p", "pre"}
 LAYOUT = frozenset("html body main article div center nav aside footer form".split())
 BLOCKS = (PROSE | LAYOUT).union(
-    "address blockquote caption dd details dialog dl dt fieldset figcaption figure header hgroup hr "
-    "li menu ol section summary table tbody td tfoot th thead tr ul".split()
+    "address blockquote caption dd details dialog dl dt fieldset figcaption figure header hgroup "
+    "hr li menu ol section summary table tbody td tfoot th thead tr ul".split()
 )
 
 # What marks an element as furniture: its name, its ARIA role, or a word of its class or id.
@@ -79,7 +79,7 @@ class Line:
 
     @property
     def length(self) -> int:
-        """The characters outside links. A menu entry, which is mostly links and not prose, has none."""
+        """The characters outside links. A menu entry, mostly links and not prose, has none."""
         if not self.in_prose and 2 * self.link_chars > len(self.text):
             return 0
         return max(1, len(self.text) - self.link_chars)

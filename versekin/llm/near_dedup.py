@@ -98,8 +98,8 @@ def drop_near_copies(docs: DataFrame, **options) -> DataFrame:
 class _Linker:
     """Connects the documents that share buckets.
 
-    A table of members has (key, doc_id, label): the bucket or group, the document, and the component
-    that it is known to be in so far.
+    A table of members has (key, doc_id, label): the bucket or group, the document, and the
+    component that it is known to be in so far.
     """
 
     docs: DataFrame
@@ -125,7 +125,7 @@ class _Linker:
         return _merged(labels, self._links_within(_labelled(groups, labels)))
 
     def _close_groups(self, members: DataFrame, count: int) -> DataFrame:
-        """(key, doc_id) of groups that together hold every close pair. Small buckets share tiles."""
+        """(key, doc_id) of groups that hold every close pair. Small buckets share tiles."""
         max_distance = self.max_distance
 
         def search(tile: pa.Table) -> Iterator[pa.Table]:
@@ -136,7 +136,8 @@ class _Linker:
         placed, n_copies = _in_tiles(members, F.lit(1), self.block_rows)
         n_shared = math.ceil(count / (_BLOCKS_OF_SMALL_BUCKETS * self.block_rows))
         bucket = F.when(F.col("split"), F.col("key")).otherwise(block_of("key", F.lit(n_shared)))
-        placed = placed.withColumn("bucket", bucket).join(self.sketches.drop("n_shingles"), "doc_id")
+        placed = placed.withColumn("bucket", bucket)
+        placed = placed.join(self.sketches.drop("n_shingles"), "doc_id")
         groups = search_tiles(placed, search, "key bigint, doc_id bigint", count + n_copies)
         return stage(groups.distinct())
 
@@ -146,7 +147,8 @@ class _Linker:
 
         def search(tile: pa.Table) -> Iterator[pa.Table]:
             ids, sizes = tile["doc_id"].to_numpy(), tile["n_shingles"].to_numpy()
-            similar = _reaches(percent, intersection_sizes(tile["shingles"]), sizes[:, None] + sizes)
+            common = intersection_sizes(tile["shingles"])
+            similar = _reaches(percent, common, sizes[:, None] + sizes)
             firsts = lowest_connected(np.array(np.triu(similar).nonzero()), len(ids))
             yield pa.table({"doc_id": ids, "label": ids[firsts]}).filter(ids != ids[firsts])
 
@@ -164,7 +166,7 @@ class _Linker:
         return chosen.select("doc_id", shingles(F.col("text"), self.width).alias("shingles"))
 
     def _thinned(self, members: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The components that the centres of crowded buckets give, and the members still in question.
+        """The components that the centres of crowded buckets give, and the members still in doubt.
 
         Centres connect a crowd of near copies. Others are tried for as long as that halves the work
         that is left for the tiles.
@@ -175,8 +177,8 @@ class _Linker:
         for round_no in itertools.count():
             labels = _merged(labels, self._links_to_centres(members, sets, round_no))
             members, count = stage_counted(self._in_question(_labelled(members, labels), sets))
-            sizes = _group_sizes(members, F.lit(1))
-            pairs_left = sizes.selectExpr("sum(double(outside) * (outside + inside))").first()[0] or 0
+            pairs = F.expr("sum(double(outside) * (outside + inside))")
+            pairs_left = _group_sizes(members, F.lit(1)).agg(pairs).first()[0] or 0
             if pairs_left <= count * self.block_rows or pairs_left > pairs_before / 2:
                 return labels, members
             pairs_before = pairs_left
@@ -189,7 +191,8 @@ class _Linker:
         lot = F.xxhash64("doc_id", F.lit(round_no))
         order = lot if round_no else F.shiftleft("n_shingles", 31) + F.pmod(lot, F.lit(2**31))
         centres = members.groupBy("key").agg(
-            F.min_by("doc_id", order).alias("centre"), F.min_by("label", order).alias("centre_label")
+            F.min_by("doc_id", order).alias("centre"),
+            F.min_by("label", order).alias("centre_label"),
         )
         pairs = lookup(members, centres, ["key"]).where("label != centre_label")
         pairs = pairs.groupBy("doc_id", "centre").count()
@@ -248,9 +251,9 @@ def _in_tiles(members: DataFrame, room: Column, block_rows: int) -> tuple[DataFr
     A key that fits two blocks is one tile. Another is ``split`` into blocks, and any two of those
     are a tile unless both are of its largest component.
     """
-    large = members.groupBy("key").agg(F.sum(room).alias("room")).where(F.col("room") > 2 * block_rows)
-    large, n_large = stage_counted(large.select("key"))
-    if not n_large:
+    totals = members.groupBy("key").agg(F.sum(room).alias("room"))
+    large = totals.where(F.col("room") > 2 * block_rows).select("key")
+    if not (n_large := large.count()):
         return members.withColumns({"tile": F.lit(0), "split": F.lit(False)}), 0
     sizes = _group_sizes(lookup(members, broadcast_if_small(large, n_large), ["key"]), room)
     n_outer, n_inner = (F.ceil(F.col(side) / block_rows) for side in ("outside", "inside"))
@@ -262,7 +265,8 @@ def _in_tiles(members: DataFrame, room: Column, block_rows: int) -> tuple[DataFr
     own = F.when(is_inside, n_outer + block_of("doc_id", n_inner))
     own = own.when(split, block_of("doc_id", n_outer)).otherwise(0)
     partners = F.when(is_inside, n_outer).when(split, n_outer + n_inner).otherwise(1)
-    placed = lookup(members, broadcast_if_small(sizes, n_large), ["key"], "left").where(partners > 0)
+    placed = lookup(members, broadcast_if_small(sizes, n_large), ["key"], "left")
+    placed = placed.where(partners > 0)
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
     low, high = F.least(own, "other"), F.greatest(own, "other")
     tile = (F.shiftright(high * (high + 1), 1) + low).alias("tile")

@@ -21,7 +21,7 @@ from versekin.sources.workspace import stage
 
 SEQUENCE_TOKENS = 4096
 
-_RUN_COLUMNS = ["length", "first_rank", "n_pieces", "per_sequence", "first_sequence", "first_offset"]
+_RUN_COLUMNS = "length first_rank n_pieces per_sequence first_sequence first_offset".split()
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -32,7 +32,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     repeated rows each get a place. No rows give no rows. Only those three columns are sorted.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    rows = stage(pieces.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("id")))
+    rows = pieces.select(F.struct("*").alias("row"))
+    rows = stage(rows.withColumn("id", F.monotonically_increasing_id()))
     narrow = rows.select("id", "row.length", "row.doc_id", "row.piece")
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     counts = dict(narrow.groupBy(fitting).count().collect())

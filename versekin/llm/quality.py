@@ -157,8 +157,9 @@ def _describe(text: bytes) -> np.ndarray:
     n_bytes, n_words = max(len(text), 1), max(len(words), 1)
     lines = text.split(b"\n")
     by_byte = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
+    repeats = [max(len(words) - n + 1 - len(shingle_set(words, n)), 0) for n in _REPEAT_WIDTHS]
     repetition = [
-        *(max(len(words) - n + 1 - len(shingle_set(words, n)), 0) / n_words for n in _REPEAT_WIDTHS),
+        *np.divide(repeats, n_words),
         np.count_nonzero(words[1:] == words[:-1]) / n_words,
         (sum(map(len, lines)) - sum(map(len, set(lines)))) / n_bytes,
     ]

@@ -56,7 +56,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank every document by quality and cut at the quantile that four fifths of the labels suit."""
+    """Rank every document by quality, and cut at the quantile that suits the training labels."""
     docs, held_out = _documents(spark, data_dir), _in_fold(0, of=5)
     docs = stage(docs.select("doc_id", quality.quality_features("text").alias("features")))
     labelled = with_labels(docs, read_table(spark, data_dir, LABELS).where(~held_out), "quality")

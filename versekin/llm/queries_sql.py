@@ -14,13 +14,13 @@ WITH docs AS (
     FROM benchmark
 ), windows AS (
     SELECT item_id, least(len(words), 10) AS width,
-        unnest([array_to_string(words[i:i + 9], ' ') FOR i IN range(1, greatest(len(words) - 8, 2))])
-            AS passage
+        unnest([array_to_string(words[i:i + 9], ' ')
+            FOR i IN range(1, greatest(len(words) - 8, 2))]) AS passage
     FROM items WHERE len(words) > 0
 ), passages AS (
     SELECT doc_id, unnest(range(1, len(words) - width + 2)) AS start,
-        unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)])
-            AS passage
+        unnest([array_to_string(words[i:i + width - 1], ' ')
+            FOR i IN range(1, len(words) - width + 2)]) AS passage
     FROM docs, (SELECT DISTINCT width FROM windows)
 ), hits AS (
     SELECT doc_id, item_id, unnest(range(start, start + width)) AS place
@@ -38,8 +38,8 @@ WITH RECURSIVE docs AS (
     SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words FROM documents
 ), shingles AS (
     SELECT DISTINCT doc_id,
-        unnest([array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))])
-            AS shingle
+        unnest([array_to_string(words[i:i + 3], ' ')
+            FOR i IN range(1, greatest(len(words) - 2, 2))]) AS shingle
     FROM docs WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles

@@ -60,7 +60,8 @@ def with_labels(docs: DataFrame, labels: DataFrame, label_col: str) -> DataFrame
     Null labels are ignored, and a document that is labelled several times takes the highest label.
     """
     known = labels.select("doc_id", (F.col(label_col).cast("int") > 0).cast("int").alias("label"))
-    known, count = stage_counted(known.dropna().groupBy("doc_id").agg(F.max("label").alias("label")))
+    known = known.dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
+    known, count = stage_counted(known)
     return docs.drop("label").join(broadcast_if_small(known, count), "doc_id")
 
 

@@ -30,7 +30,8 @@ def shard_names(count: int) -> list[str]:
 def lookup_table(shards: Iterable[str], size: int = TABLE_SIZE) -> list[str]:
     """The owner of each slot. The order of the names and repeats among them make no difference."""
     names = sorted(set(shards))
-    if not 2 <= size <= MAX_TABLE_SIZE or any(size % d == 0 for d in range(2, math.isqrt(size) + 1)):
+    divisors = range(2, math.isqrt(min(size, MAX_TABLE_SIZE)) + 1)
+    if not 2 <= size <= MAX_TABLE_SIZE or any(size % divisor == 0 for divisor in divisors):
         raise ValueError(f"The table's size must be a prime up to {MAX_TABLE_SIZE}, not {size}")
     if not 0 < len(names) <= size:
         raise ValueError(f"A table of {size} slots cannot serve {len(names)} shards")

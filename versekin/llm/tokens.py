@@ -97,7 +97,7 @@ class _TextEncoder:
 
 
 class _WordEncoder(_TextEncoder):
-    """Puts a text's ids together from those of its words, and remembers a bounded number of words."""
+    """Puts a text's ids together from those of its words, of which it has a bounded memory."""
 
     def __init__(self, definition: str):
         super().__init__(definition)

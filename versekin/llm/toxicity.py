@@ -75,7 +75,7 @@ class ToxicityModel:
         return cls(grams, ratios, *fit_logistic(examples, penalty, intercept=True))
 
     def score(self, text: Column | str) -> Column:
-        """The probability that the text is toxic. Null and empty texts score as having no n-gram."""
+        """The probability that the text is toxic. Null and empty texts have no n-gram."""
 
         def log_odds(texts: pa.Array) -> pa.Array:
             rows, features = _present(texts, self.grams)

@@ -94,7 +94,8 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     own, is_revisit = F.struct(*columns), F.col("record_type") == "revisit"
     originals = records.where(~is_revisit).groupBy(F.col("record_id").alias("refers_to_id"))
     originals = originals.agg(F.first(own).alias("original"))
-    resolved = lookup(records.where(is_revisit).drop("original"), originals, ["refers_to_id"], "left")
+    revisits = records.where(is_revisit).drop("original")
+    resolved = lookup(revisits, originals, ["refers_to_id"], "left")
     others = records.where(~is_revisit | F.col("record_type").isNull())
     return others.withColumn("original", own).unionByName(resolved)
 
@@ -118,7 +119,8 @@ def write_archives(
     pages = pages.select("page_id", "url", whole_text("html").cast("binary").alias("payload"))
     pages = pages.withColumn("digest", F.unhex(F.sha2("payload", 256)))
     groups = pages.where(F.length("payload") >= min_revisit_bytes).groupBy("digest")
-    groups = groups.agg(F.max(F.struct("page_id", "url")).alias("stored"), F.count("*").alias("size"))
+    largest = F.max(F.struct("page_id", "url")).alias("stored")
+    groups = groups.agg(largest, F.count("*").alias("size"))
     pages = lookup(pages, stage(groups.where("size > 1").drop("size")), ["digest"], "left")
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

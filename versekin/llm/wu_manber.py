@@ -47,7 +47,7 @@ class WuManber:
         return starts[matched >= 0], matched[matched >= 0]
 
     def _stops(self, windows: np.ndarray) -> np.ndarray:
-        """The windows with a shift of zero. One cursor per lane skips ahead, all of them in step."""
+        """The windows with a shift of zero. One cursor per lane skips ahead, all in step."""
         cursors = np.arange(0, len(windows), _LANE)
         limits = np.minimum(cursors + _LANE, len(windows))
         stops = []
