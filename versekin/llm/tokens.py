@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterable, Iterator
 from functools import cached_property
 from itertools import pairwise
@@ -49,12 +50,13 @@ def token_pieces(
     null or empty text is ``end_id`` alone. Every row is a document, even if its id is null or
     repeated.
 
-    ``by_word`` is for tokenizers that drop white space and never look across it. Each executor then
-    remembers the ids of the words that it has seen, which is several times faster.
+    ``by_word`` is for tokenizers that ignore case, drop white space, and start afresh after it and
+    after a run of letters. Each worker then remembers the ids of the words that it has seen, which
+    is several times faster.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    if by_word and not _drops_white_space(definition):
-        raise ValueError(f"{tokenizer_path} encodes white space, so it cannot work word by word")
+    if by_word and not _works_by_word(definition):
+        raise ValueError(f"{tokenizer_path} encodes white space or case, so not word by word")
     encoder = share(docs.sparkSession, (_WordEncoder if by_word else _TextEncoder)(definition))
 
     def pieces_of(batch: pa.RecordBatch) -> Iterator[tuple]:
@@ -113,10 +115,23 @@ class _WordEncoder(_TextEncoder):
         """Each text's ids."""
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
         bounds, words = words.offsets.to_pylist(), words.flatten().dictionary_encode()
-        ids, numbers = self._recall(words.dictionary), words.indices
+        ids, numbers = self._spell(words.dictionary), words.indices
         for start, stop in pairwise(bounds):
             yield ids.take(numbers[start:stop]).values.to_numpy()
 
+    def _spell(self, words: pa.Array) -> pa.ListArray:
+        """The ids of words. One of letters and closing punctuation is looked up in those parts."""
+        stems = pc.ascii_rtrim(words, string.punctuation)
+        plain = pc.utf8_is_alpha(stems)
+        words = pc.if_else(plain, pc.ascii_lower(words), words)
+        lengths = pc.binary_length(words).to_numpy()
+        cuts = np.where(plain, pc.binary_length(stems), lengths)
+        edges = np.append(0, np.column_stack([cuts, lengths - cuts])).cumsum(dtype=np.int32)
+        parts = pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(edges), words.buffers()[2])
+        parts = parts.dictionary_encode()
+        ids = self._recall(parts.dictionary).take(parts.indices)
+        return pa.ListArray.from_arrays(ids.offsets[::2], ids.values)
+
     def _recall(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words. Only those that are not remembered reach the tokenizer."""
         if self.words.nbytes + self.ids.nbytes > _MEMORY_BYTES:
@@ -140,8 +155,8 @@ class _WordEncoder(_TextEncoder):
         self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
 
-def _drops_white_space(definition: str) -> bool:
+def _works_by_word(definition: str) -> bool:
     """Whether both ways of encoding agree on a text with every kind of gap."""
-    probe = pa.array([" It's one,  two\tand\r\n\n3 . "])
+    probe = pa.array([" It's One,  TWO?!\tand\r\n\n3 . "])
     whole, by_word = (next(way(definition).encode(probe)) for way in (_TextEncoder, _WordEncoder))
     return np.array_equal(whole, by_word)
