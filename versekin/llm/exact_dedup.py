@@ -65,22 +65,19 @@ def find_exact_copies(
             broadcast_if_small(claims.select("doc_id", "keep_id"), n_claims), "doc_id"
         )
         refuted, n_refuted = stage_counted(_unlike_keeper(claimants, ignored, chunk_bytes))
-        confirmed.append(without(claims, refuted, n_refuted).select("doc_id", "keep_id"))
         if not n_refuted:
+            confirmed.append(claims.select("doc_id", "keep_id", "count"))
             break
-        undecided = among(claims, refuted, n_refuted).drop("keep_id")
-
-    copies = reduce(DataFrame.union, confirmed)
-    copies = lookup(copies, copies.groupBy("keep_id").count(), ["keep_id"])
-    return (
-        docs.select("doc_id")
-        .join(copies, "doc_id", "left")
-        .selectExpr(
-            "doc_id",
-            "coalesce(keep_id, doc_id) AS keep_id",
-            "coalesce(count, 1L) AS group_size",
-            "coalesce(keep_id = doc_id, true) AS kept",
-        )
+        upheld = without(claims, refuted, n_refuted).select("doc_id", "keep_id")
+        confirmed.append(lookup(upheld, upheld.groupBy("keep_id").count(), ["keep_id"]))
+        undecided = among(claims, refuted, n_refuted).drop("keep_id", "count")
+
+    copies = reduce(DataFrame.unionByName, confirmed)
+    return docs.join(copies, "doc_id", "left").selectExpr(
+        "doc_id",
+        "coalesce(keep_id, doc_id) AS keep_id",
+        "coalesce(count, 1L) AS group_size",
+        "coalesce(keep_id = doc_id, true) AS kept",
     )
 
 
@@ -184,10 +181,10 @@ def _combine(prints: Column, primes: Sequence[int]) -> Column:
 
 
 def _nominate(prints: DataFrame) -> DataFrame:
-    """The documents that share their fingerprint, with the ``keep_id`` that would follow."""
+    """The documents that share their fingerprint, with its ``count`` and the best ``keep_id``."""
     keeper = F.min_by("doc_id", F.struct(-F.col("n_chars"), "doc_id")).alias("keep_id")
-    groups = prints.groupBy("length", "hashes").agg(keeper, F.count("*").alias("size"))
-    return lookup(prints, groups.where("size > 1").drop("size"), ["length", "hashes"])
+    groups = prints.groupBy("length", "hashes").agg(keeper, F.count("*").alias("count"))
+    return lookup(prints, groups.where("count > 1"), ["length", "hashes"])
 
 
 def _unlike_keeper(claimants: DataFrame, ignored: str, chunk_bytes: int) -> DataFrame:
