@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from versekin.kernels.arrays import in_blocks
 from versekin.kernels.pairs import lowest_connected
-from versekin.operators.shuffles import MAX_TASKS, cores
+from versekin.operators.shuffles import MAX_TASKS
 
 SYMBOLS_PER_CHUNK = 8
 
@@ -86,8 +86,7 @@ class MultiIndex:
                 yield _parcels(keys, rows["doc_id"].to_numpy().repeat(per_signature), n_parts)
 
         parcels = signed.select("doc_id", "signature").mapInArrow(send, _PARCELS)
-        tasks = min(n_parts, max(cores(signed), n_parts // 8), MAX_TASKS)
-        ranges = parcels.repartitionById(tasks, "part").groupBy("part")
+        ranges = parcels.repartitionById(min(n_parts, MAX_TASKS), "part").groupBy("part")
         return ranges.applyInArrow(_shared_keys, "key bigint, doc_id bigint")
 
 
