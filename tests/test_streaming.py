@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests import brute_force
+from tests import brute_force, made_up_tables
 from tests.comparing import assert_same_rows, run_sql
 from versekin.operators.changes import faulty_changes
 from versekin.sources.tables import read_table
@@ -124,3 +124,45 @@ def test_a_sink_ignores_replays_and_torn_parts_and_folds_parts(spark, tmp_path,
     assert tally() == [4, 3, 2, 1]
     assert tally(before=1) == [2, 1, 1, 1]
     assert table.read(spark, folder).count() == n_seeded
+
+
+def test_a_table_that_is_only_appended_to_is_compacted_too(spark, tmp_path):
+    folder, table = str(tmp_path), SinkTable("log", "id bigint", max_parts=2)
+    for batch_id in range(7):
+        table.merge(spark.range(batch_id, batch_id + 2, numPartitions=1), folder, batch_id)
+    rows = table.read(spark, folder)
+    assert sorted(row.id for row in rows.collect()) == sorted([*range(7), *range(1, 8)])
+    assert len(rows.inputFiles()) <= 3
+
+
+@pytest.mark.parametrize(
+    "job, sql",
+    [
+        (requests.stream_trending_songs, requests_sql.DAILY_CHART),
+        (requests.stream_visitor_sessions, requests_sql.VISITOR_SESSIONS),
+    ],
+    ids=["chart", "sessions"],
+)
+def test_a_very_late_request_reads_only_the_days_it_touches(spark, awkward_dir, tmp_path, job, sql):
+    for name in ("song_vectors.parquet", "song_neighbours.parquet"):
+        (tmp_path / name).symlink_to(f"{awkward_dir}/{name}")
+    (tmp_path / "song_requests.parquet").mkdir()
+
+    def run(part, minutes):
+        rows = [(m, 1, "The Band - Hit", *[made_up_tables.at(m)] * 2) for m in minutes]
+        table = made_up_tables.table("song_requests", rows)
+        pq.write_table(table, tmp_path / f"song_requests.parquet/{part}.parquet")
+        return job(spark, str(tmp_path), output_dir=f"{tmp_path}/output")
+
+    # Midnight is at minute 120, and the late request joins the sessions on either side of it.
+    run(0, [100, 150, *range(2000, 9000, 1440)])
+    days = sorted({path.name for path in tmp_path.glob("output/*/*/epoch_day=*")})
+    between = [p for day in days[2:-1] for p in tmp_path.glob(f"output/*/*/{day}/*.parquet")]
+    contents = {path: path.read_bytes() for path in between}
+    for path in between:
+        path.write_text("made-up damage, which would stop any job that reads this file")
+    run(1, [125, 7770])
+    for path, content in contents.items():
+        path.write_bytes(content)
+    assert between
+    assert_same_rows(run(2, []), run_sql(sql, str(tmp_path)))

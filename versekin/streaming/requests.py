@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,7 +19,7 @@ from versekin.operators.visits import SESSION_GAP, sessions_of
 from versekin.sources.tables import REQUESTS, read_vectors
 from versekin.sources.workspace import checkpoint, checkpoint_counted, new_folder
 from versekin.streaming.runner import read_stream, start
-from versekin.streaming.sink import SinkTable, latest_wins, stamped, summed
+from versekin.streaming.sink import SinkTable, days_of, latest_wins, stamped, summed
 
 ANSWERS = SinkTable(
     "answers",
@@ -32,10 +32,13 @@ DEMAND = summed("demand", {"day": "date", "song_id": "bigint"}, "n_requests", "n
 CHART = latest_wins(
     "chart", {"day": "date", "rank": "int"}, "song_id bigint, n_requests bigint, n_visitors bigint"
 )
-VISITS = SinkTable("visits", "visitor_id bigint, requested_at timestamp, display_name string")
+VISITS = SinkTable(
+    "visits", "day date, visitor_id bigint, requested_at timestamp, display_name string"
+)
+# A session has a row for every day that it touches, so that any of those days leads to it.
 SESSIONS = latest_wins(
     "sessions",
-    {"visitor_id": "bigint", "started_at": "timestamp"},
+    {"day": "date", "visitor_id": "bigint", "started_at": "timestamp"},
     "ended_at timestamp, n_requests bigint, n_names bigint, absorbed boolean",
 )
 
@@ -74,7 +77,8 @@ def start_trending(
 ) -> StreamingQuery:
     """Keep each day's most requested songs in ``CHART``.
 
-    Counts only grow, so a new chart consists of songs from the old one and songs in the batch.
+    Counts only grow, so a new chart consists of songs from the old one and songs in the batch. A
+    batch reads only the days that its requests fall on.
     """
     names = checkpoint(name_catalog(songs).select("display_name", "song_id"))
     key = ["day", "song_id"]
@@ -83,17 +87,17 @@ def start_trending(
         spark = batch.sparkSession
         picks = lookup(batch, names, ["display_name"]).withColumn("day", utc_date("requested_at"))
         picks = checkpoint(picks.groupBy(*key, "visitor_id").count())
-        in_span = F.col("day").between(*picks.agg(F.min("day"), F.max("day")).first())
+        days = days_of(picks)
 
-        seen = LISTENERS.read(spark, folder, before=batch_id).where(in_span)
+        seen = LISTENERS.read(spark, folder, batch_id, days)
         newcomers = picks.dropna().join(seen, [*key, "visitor_id"], "left_anti")
         LISTENERS.merge(newcomers, folder, batch_id)
         asked = picks.selectExpr(*key, "count AS n_requests")
         joined = newcomers.selectExpr(*key, "1 AS n_visitors")
         DEMAND.merge(add_up([asked, joined], *key), folder, batch_id)
 
-        risen = DEMAND.read(spark, folder).where(in_span).join(picks.select(key).distinct(), key)
-        charted = CHART.read(spark, folder, before=batch_id).where(in_span).select(risen.columns)
+        risen = DEMAND.read(spark, folder, days=days).join(picks.select(key).distinct(), key)
+        charted = CHART.read(spark, folder, batch_id, days).select(risen.columns)
         contenders = top_k(risen.union(charted), key, [F.desc("n_requests")], 1)
         chart = top_k(contenders, ["day"], [F.desc("n_requests"), "song_id"], LIST_LENGTH)
         CHART.merge(stamped(chart, batch_id), folder, batch_id)
@@ -104,34 +108,38 @@ def start_trending(
 def start_sessions(requests: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep every visitor's browsing sessions in ``SESSIONS``.
 
-    A batch redoes only the stretch of each visitor's history that its requests can reach. A session
-    that a late request extends backwards, or joins to an earlier one, is marked as ``absorbed``.
+    A batch redoes only the sessions that its requests can reach, and reads only the days of those.
+    A session that a late request extends backwards, or joins to an earlier one, is ``absorbed``.
     """
-    key = ["visitor_id", "started_at"]
+    visitor_day, key = ["visitor_id", "day"], ["visitor_id", "day", "started_at"]
 
     def stretch(rows: DataFrame, first: str, last: str) -> DataFrame:
         limits = F.min(first).alias("since"), F.max(last).alias("until")
-        return rows.groupBy("visitor_id").agg(*limits)
+        return rows.groupBy(visitor_day).agg(*limits)
+
+    def on_each_day(rows: DataFrame, first: Column | str, last: Column | str) -> DataFrame:
+        numbers = F.sequence(F.unix_date(utc_date(first)), F.unix_date(utc_date(last)))
+        return rows.withColumn("day", F.explode(F.transform(numbers, F.date_from_unix_date)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        spark, instant = batch.sparkSession, F.col("requested_at")
+        batch = batch.withColumn("day", utc_date(instant))
         VISITS.merge(batch, folder, batch_id)
-        arrived, n_visitors = checkpoint_counted(stretch(batch, "requested_at", "requested_at"))
-        known = SESSIONS.read(spark, folder, before=batch_id).where("NOT absorbed")
-        reached = known.join(broadcast_if_small(arrived, n_visitors), "visitor_id").where(
-            (shifted("ended_at", SESSION_GAP) >= F.col("since"))
-            & (shifted("until", SESSION_GAP) >= F.col("started_at"))
-        )
+        arrived, count = checkpoint_counted(stretch(batch, "requested_at", "requested_at"))
+        earliest, latest = shifted("since", -SESSION_GAP), shifted("until", SESSION_GAP)
+        nearby = on_each_day(arrived, earliest, latest)
+        known = SESSIONS.read(spark, folder, batch_id, days_of(nearby)).where("NOT absorbed")
+        reached = known.join(broadcast_if_small(nearby, 3 * count), visitor_day)
+        reached = reached.where((F.col("ended_at") >= earliest) & (F.col("started_at") <= latest))
+        reached = reached.select("visitor_id", "started_at", "ended_at").distinct()
+        reached = on_each_day(reached, "started_at", "ended_at")
         reached = checkpoint(reached.select(*key, "ended_at"))
-        spans = checkpoint(stretch(arrived.union(reached), "since", "until"))
-
-        # The overall span lets the scan skip the files of other times.
-        overall = spans.agg(F.unix_micros(F.min("since")), F.unix_micros(F.max("until"))).first()
-        instant = F.col("requested_at")
-        visits = VISITS.read(spark, folder)
-        visits = visits.where(instant.between(*(F.timestamp_micros(F.lit(t)) for t in overall)))
-        visits = lookup(visits, broadcast_if_small(spans, n_visitors), ["visitor_id"])
+
+        spans, count = checkpoint_counted(stretch(arrived.union(reached), "since", "until"))
+        visits = VISITS.read(spark, folder, days=days_of(spans))
+        visits = lookup(visits, broadcast_if_small(spans, count), visitor_day)
         redone = sessions_of(visits.where(instant.between(F.col("since"), F.col("until"))))
+        redone = on_each_day(redone, "started_at", "ended_at")
         changes = redone.join(reached.select(key), key, "full")
         changes = changes.withColumn("absorbed", F.col("ended_at").isNull())
         SESSIONS.merge(stamped(changes, batch_id), folder, batch_id)
@@ -191,7 +199,8 @@ def stream_visitor_sessions(
     """Group each visitor's requests into sessions, to see how long people keep exploring."""
     folder = output_dir or new_folder(spark, "sessions")
     start_sessions(read_stream(spark, data_dir, REQUESTS), folder).awaitTermination()
-    return SESSIONS.read(spark, folder).where("NOT absorbed").drop("absorbed", "batch_id")
+    sessions = SESSIONS.read(spark, folder).where(F.col("day") == utc_date("started_at"))
+    return sessions.where("NOT absorbed").drop("day", "absorbed", "batch_id")
 
 
 def _once(requests: DataFrame) -> DataFrame:

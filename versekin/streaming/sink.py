@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,8 @@ from versekin.sources import files
 
 SEED_BATCH = -1
 
+_DAY_FOLDER = "epoch_day"
+
 
 @dataclass(frozen=True)
 class SinkTable:
@@ -23,13 +25,13 @@ class SinkTable:
     A batch writes only its own rows, under its own number, so a replay adds nothing. Rows with the
     same ``key`` are reduced by ``combine`` when the table is read. Beyond ``max_parts``, the parts
     are rolled up into one, and the snapshot is rewritten only once they amount to a quarter of it.
-    A table without a key is only appended to.
+    A table with a ``day`` column keeps each day in a folder of its own, to be read by itself.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
-    combine: Callable[[DataFrame], DataFrame] | None = None
+    combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
     max_parts: int = 32
 
     def merge(self, rows: DataFrame, folder: str, batch_id: int) -> None:
@@ -38,29 +40,49 @@ class SinkTable:
         is_first = not self._pieces(spark, folder, before=batch_id)
         self._write(rows, folder, batch_id, "snapshot" if is_first else "part")
         snapshot, *parts = self._pieces(spark, folder)
-        if not self.key or len(parts) <= self.max_parts:
+        if len(parts) <= self.max_parts:
             return
         if 4 * sum(files.size(spark, part) for part in parts) >= files.size(spark, snapshot):
-            self._write(self.read(spark, folder), folder, batch_id, "snapshot")
+            rows, kind = self.read(spark, folder), "snapshot"
         else:
-            rolled_up = self.combine(spark.read.schema(self.schema).parquet(*parts))
-            self._write(rolled_up, folder, batch_id, "rollup")
-
-    def read(self, spark: SparkSession, folder: str, before: int | None = None) -> DataFrame:
-        """The table, or the table as it was ``before`` a batch.
-
-        Of the snapshot, only the rows that have later versions are shuffled.
+            rows, kind = self.combine(self._load(spark, parts)), "rollup"
+        self._write(rows if self._by_day else rows.hint("rebalance"), folder, batch_id, kind)
+
+    def read(
+        self,
+        spark: SparkSession,
+        folder: str,
+        before: int | None = None,
+        days: Collection[int] | None = None,
+    ) -> DataFrame:
+        """The table, or the table as it was ``before`` a batch, or only some of its ``days``.
+
+        Days are numbered as by ``days_of``. Of the snapshot, only the rows that have later versions
+        are shuffled.
         """
-        pieces, reader = self._pieces(spark, folder, before), spark.read.schema(self.schema)
-        if not pieces:
-            return spark.createDataFrame([], self.schema).limit(0)
-        if not self.key or len(pieces) == 1:
-            return reader.parquet(*pieces)
-        oldest, later = reader.parquet(pieces[0]), reader.parquet(*pieces[1:])
+        pieces = self._pieces(spark, folder, before)
+        if not self.key or len(pieces) <= 1:
+            return self._load(spark, pieces, days)
+        oldest, later = self._load(spark, pieces[:1], days), self._load(spark, pieces[1:], days)
         key = list(self.key)
         settled, revised = (oldest.join(later.select(key), key, how) for how in ("anti", "semi"))
         return settled.unionByName(self.combine(revised.unionByName(later))).select(oldest.columns)
 
+    @property
+    def _by_day(self) -> bool:
+        return "day date" in self.schema.split(", ")
+
+    def _load(
+        self, spark: SparkSession, pieces: list[str], days: Collection[int] | None = None
+    ) -> DataFrame:
+        if days is not None:
+            wanted = {f"{_DAY_FOLDER}={day}" for day in days}
+            listed = ((piece, name) for piece in pieces for name in files.children(spark, piece))
+            pieces = [f"{piece}/{name}" for piece, name in listed if name in wanted]
+        if not pieces:
+            return spark.createDataFrame([], self.schema).limit(0)
+        return spark.read.schema(self.schema).parquet(*pieces, recursiveFileLookup=True)
+
     def _pieces(self, spark: SparkSession, folder: str, before: int | None = None) -> list[str]:
         """The newest snapshot, the newest rollup after it and the parts after that, in order.
 
@@ -79,9 +101,19 @@ class SinkTable:
     def _write(self, rows: DataFrame, folder: str, batch_id: int, kind: str) -> None:
         """Files are sorted by key, so that a reader of a few keys can skip most of each."""
         path = f"{folder}/{self.name}/{_number(batch_id)}-{kind}"
-        if not files.is_complete(rows.sparkSession, path):
-            rows = rows.sortWithinPartitions(*self.key) if self.key else rows
-            rows.select(StructType.fromDDL(self.schema).names).write.mode("overwrite").parquet(path)
+        if files.is_complete(rows.sparkSession, path):
+            return
+        rows, folders = rows.select(StructType.fromDDL(self.schema).names), []
+        if self._by_day:
+            folders = [_DAY_FOLDER]
+            rows = rows.withColumn(_DAY_FOLDER, F.unix_date("day")).hint("rebalance", *folders)
+        rows = rows.sortWithinPartitions(*folders, *self.key) if self.key else rows
+        rows.write.mode("overwrite").partitionBy(folders).parquet(path)
+
+
+def days_of(rows: DataFrame) -> list[int]:
+    """The distinct values of ``day``, counted from 1970."""
+    return [day for (day,) in rows.select(F.unix_date("day")).distinct().collect()]
 
 
 def summed(name: str, key: Mapping[str, str], *counts: str) -> SinkTable:
