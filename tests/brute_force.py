@@ -10,13 +10,13 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 
-from tests.comparing import run_sql
+from tests.comparing import current_tables, run_sql
 from versekin.plans.features_sql import HASHED_TFIDF
 from versekin.sources.csv_files import MISSING_MARKERS
 
 
 def read(data_dir: str, name: str) -> pd.DataFrame:
-    return pd.read_parquet(f"{data_dir}/{name}.parquet", dtype_backend="numpy_nullable")
+    return pd.read_parquet(current_tables(data_dir)[name], dtype_backend="numpy_nullable")
 
 
 def corpus(data_dir: str) -> pd.DataFrame:

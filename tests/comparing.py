@@ -10,10 +10,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
+def current_tables(folder: str | Path) -> dict[str, Path]:
+    """The path of each table in a folder, where later complete releases replace earlier tables."""
+    releases = sorted(marker.parent for marker in Path(folder).glob("releases/*/_SUCCESS"))
+    homes = [Path(folder), *releases]
+    return {path.stem: path for home in homes for path in home.glob("*.parquet")}
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a statement with every table of the folder registered under its name."""
     with duckdb.connect(config={"temp_directory": ""}) as connection:
-        for path in Path(data_dir).glob("*.parquet"):
+        for path in current_tables(data_dir).values():
             files = f"{path}/*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return connection.sql(sql).to_arrow_table()
@@ -31,6 +38,20 @@ def entries(lists: DataFrame) -> list:
     return sorted(lists.select("id", "similar_id", "rank").collect(), key=lambda row: row[::2])
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Run a query, and add up the rows that its exchanges wrote."""
+
+    def below(plan) -> int:
+        if plan.nodeName().endswith("QueryStage"):
+            return below(plan.plan())
+        written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(i)) for i in range(children.size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def _comparable(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     types = [pa.timestamp("us") if pa.types.is_timestamp(t) else t for t in table.schema.types]

@@ -3,14 +3,14 @@
 from itertools import product
 
 import pytest
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 
 from tests import brute_force, made_up_tables
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, shuffled_rows
 from versekin.plans import serving, steps
 from versekin.plans.corpus import REJECTED_RECORDS, ingest_deliveries
 from versekin.sources import tables
-from versekin.sources.csv_files import read_corpus_csv, write_corpus_csv
+from versekin.sources.csv_files import read_corpus_csv, read_csv_records, write_corpus_csv
 from versekin.sources.releases import Published, new_release
 from versekin.sources.workspace import SHARED_FOLDER_SETTING, checkpoint_counted, new_folder
 
@@ -49,13 +49,49 @@ def test_a_csv_that_lacks_a_column_is_refused(spark, tmp_path):
         read_corpus_csv(spark, f"{tmp_path}/a.csv")
 
 
-def test_files_with_different_headers_are_not_read_as_one_corpus(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("artist,song,text\nAnn,One,words\n")
-    (tmp_path / "b.csv").write_text("song,artist,text\nTwo,Bob,words\n")
-    with pytest.raises(Py4JJavaError, match="CSV header does not conform"):
+def test_each_file_has_its_own_header_and_each_record_its_own_ending(spark, tmp_path):
+    mixed = b'artist,song,text\nAnn,One,rain\r\nBob,7" single,NA\r\nCy,Z,"x"\n'
+    (tmp_path / "a.csv").write_bytes(mixed)
+    (tmp_path / "b.csv").write_bytes(b"song,text,artist\r\n\r\nTwo,words,Dee\r\n")
+    assert sorted(read_corpus_csv(spark, str(tmp_path)).collect()) == [
+        (1, "Ann", "One", "rain"),
+        (2, "Bob", '7" single', None),
+        (3, "Cy", "Z", "x"),
+        (4, "Dee", "Two", "words"),
+    ]
+
+
+@pytest.mark.parametrize("line", ["Ann,One,rain, river, sky", 'Ann,One,"rain" river'])
+def test_a_malformed_record_is_never_read_as_a_shorter_one(spark, tmp_path, line):
+    (tmp_path / "a.csv").write_text(f"artist,song,text\nBob,Two,sun\n{line}\n")
+    records = read_csv_records(spark, str(tmp_path)).select("record_no", "text", "status")
+    assert records.collect() == [(1, "sun", "ok"), (2, None, "malformed")]
+    with pytest.raises(SparkRuntimeException, match=r"Record 2 of .*a\.csv is malformed"):
         read_corpus_csv(spark, str(tmp_path)).collect()
 
 
+def test_a_quote_that_is_never_closed_is_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('artist,song,text\nAnn,One,"rain\nBob,Two,sun\n')
+    with pytest.raises(ValueError, match=r"a\.csv ends inside a quoted field of record 1"):
+        read_corpus_csv(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("split_bytes", [9001, 2**27])
+def test_files_are_read_in_parallel_wherever_they_are_split(
+    spark, sample_dir, tmp_path, configure, split_bytes
+):
+    configure({"spark.sql.files.maxPartitionBytes": str(split_bytes)})
+    configure({"spark.sql.files.openCostInBytes": "0"})
+    bodies = [*made_up_tables.CSV_BODIES, *brute_force.read(sample_dir, "song_files").body]
+    for number, body in enumerate(bodies):
+        (tmp_path / f"{number:03d}.csv").write_text(body, newline="")
+    records = read_csv_records(spark, str(tmp_path))
+    found = records.select("song_id", "record_no", "artist", "song", "text", "status").collect()
+    expected = [record for body in bodies for record in brute_force.csv_records(body)]
+    assert sorted(found) == [(number, *record) for number, record in enumerate(expected, 1)]
+    assert shuffled_rows(records) <= 2 * spark.read.text(str(tmp_path)).rdd.getNumPartitions()
+
+
 @pytest.mark.parametrize(
     "load",
     [
@@ -86,6 +122,23 @@ def test_deliveries_are_read_as_the_standard_csv_reader_does(spark, sample_dir,
     assert_same_rows(ingest_deliveries(spark, f"{tmp_path}/landing", f"{tmp_path}/again"), records)
 
 
+def test_a_late_delivery_changes_no_id_that_was_given(spark, tmp_path):
+    ids = []
+    for file_id in (5, 2):
+        (tmp_path / f"landing/file_id={file_id}").mkdir(parents=True)
+        (tmp_path / f"landing/file_id={file_id}/a.csv").write_text("artist,song,text\nAnn,One,rain")
+        records = ingest_deliveries(spark, f"{tmp_path}/landing", str(tmp_path))
+        ids.append(dict(records.select("file_id", "song_id").collect()))
+    assert ids[0][5] == ids[1][5] != ids[1][2]
+
+
+def test_a_vector_that_is_too_wide_is_refused_and_a_null_stays_null(spark):
+    vectors = spark.sql("SELECT array(1F, NULL, 3F) AS vector")
+    assert tables.vector_to_columns(vectors, 4).first() == (1, None, 3, 0)
+    with pytest.raises(SparkRuntimeException, match="3 numbers does not fit 2 columns"):
+        tables.vector_to_columns(vectors, 2).select("f0").collect()
+
+
 def test_feature_columns_are_gathered_in_numeric_order_and_spread_again(spark):
     wide = spark.sql("SELECT 3F AS f10, 'x' AS file, 2F AS f2, 'y' AS f1x, 1F AS f0")
     vectors = tables.columns_to_vector(wide)

@@ -20,10 +20,12 @@ from versekin.operators.ordering import number_rows, top_k
 from versekin.operators.sampling import draw_sample
 from versekin.operators.shuffles import lookup
 from versekin.sources.csv_files import OK, read_deliveries, split_records
+from versekin.sources.releases import Published, new_release
 from versekin.sources.tables import ITEMS, SONGS, publish_table, read_table, write_table
 from versekin.sources.workspace import checkpoint, new_folder
 
 REJECTED_RECORDS = "rejected_records"
+FILE_NUMBERS = "file_numbers"
 
 
 def read_corpus(spark: SparkSession, folder: str, max_chars: int | None = None) -> DataFrame:
@@ -34,18 +36,24 @@ def read_corpus(spark: SparkSession, folder: str, max_chars: int | None = None)
 def ingest_deliveries(spark: SparkSession, landing_dir: str, output_dir: str) -> DataFrame:
     """Turn a folder of delivered CSV files into a corpus table and a table of rejected records.
 
-    Returns every record with its status. A good record's id is made of its file's place among the
-    deliveries and its own place in the file, so neither a rerun nor a later delivery changes it.
+    Returns every record with its status. A good record's id is made of its file's number and its
+    own place in the file. The numbers are published with the tables, and a new file gets the next
+    one, so neither a rerun nor a late delivery changes an id that ``output_dir`` has given.
     """
     records = checkpoint(split_records(read_deliveries(spark, landing_dir)))
-    places = number_rows(records.select("file_id").distinct(), ["file_id"], "file_no")
+    tables = Published(spark, output_dir)
+    known = spark.range(0).selectExpr("id AS file_id", "id AS file_no").limit(0)
+    known = tables.read(FILE_NUMBERS) if tables.has(FILE_NUMBERS) else known
+    new = records.select("file_id").distinct().join(known, "file_id", "left_anti")
+    new = number_rows(new, ["file_id"], "file_no")
+    numbers = known.union(new.withColumn("file_no", F.col("file_no") + known.count()))
     is_ok = F.col("status") == OK
     song_id = F.when(is_ok, F.shiftleft("file_no", 31) + F.col("record_no")).alias("song_id")
-    records = lookup(records, places, ["file_id"]).select(
-        "file_id", "record_no", song_id, *REQUIRED_COLUMNS, "status"
-    )
-    corpus = write_table(records.where(is_ok).drop("status"), output_dir, SONGS)
-    rejected = write_table(records.where(~is_ok).drop("song_id"), output_dir, REJECTED_RECORDS)
+    with new_release(spark, output_dir) as release:
+        records = lookup(records, write_table(numbers, release, FILE_NUMBERS), ["file_id"])
+        records = records.select("file_id", "record_no", song_id, *REQUIRED_COLUMNS, "status")
+        corpus = write_table(records.where(is_ok).drop("status"), release, SONGS)
+        rejected = write_table(records.where(~is_ok).drop("song_id"), release, REJECTED_RECORDS)
     return corpus.withColumn("status", F.lit(OK)).unionByName(rejected, allowMissingColumns=True)
 
 

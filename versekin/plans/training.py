@@ -20,8 +20,8 @@ from versekin.operators.lsa import LsaModel
 from versekin.operators.sampling import draw_sample
 from versekin.operators.sparse_search import ARITY, SparseSearch
 from versekin.operators.tfidf import HashedModel, Vocabulary
-from versekin.plans.corpus import read_corpus
-from versekin.sources.csv_files import read_corpus_csv
+from versekin.plans.corpus import REJECTED_RECORDS, read_corpus
+from versekin.sources.csv_files import OK, read_csv_records
 from versekin.sources.releases import Published, new_release
 from versekin.sources.tables import (
     ITEMS,
@@ -33,10 +33,12 @@ from versekin.sources.tables import (
     vector_to_columns,
     write_table,
 )
-from versekin.sources.workspace import checkpoint_counted, new_folder
+from versekin.sources.workspace import checkpoint, checkpoint_counted, new_folder
 
 log = logging.getLogger(__name__)
 
+ORIGINS = "song_origins"
+
 
 @dataclass(frozen=True)
 class TrainingSettings:
@@ -112,19 +114,25 @@ def train(
 ) -> TrainingReport:
     """Train both models on (song_id, artist, song, text) and publish their tables as one release.
 
-    The models are built side by side, so each uses the cluster while the other is between jobs.
     The new tables replace the old ones together, and only once all of them are complete.
     """
-    spark = songs.sparkSession
+    with new_release(songs.sparkSession, model_dir) as release:
+        return write_models(songs, stop_words, release, settings)
+
+
+def write_models(
+    songs: DataFrame, stop_words: Sequence[str], folder: str, settings: TrainingSettings
+) -> TrainingReport:
+    """Build both models side by side, so each uses the cluster while the other is between jobs."""
     corpus, n_cleaned = checkpoint_counted(prepare_corpus(songs, settings.max_chars))
-    with new_release(spark, model_dir) as release, ThreadPoolExecutor() as side_by_side:
-        arguments = (corpus, stop_words, release, settings)
+    with ThreadPoolExecutor() as side_by_side:
+        in_session = inheritable_thread_target(songs.sparkSession)
         builds = [
-            side_by_side.submit(inheritable_thread_target(spark)(write), *arguments)
+            side_by_side.submit(in_session(write), corpus, stop_words, folder, settings)
             for write in (write_neighbours, write_vectors)
         ]
-        report = TrainingReport(release, n_cleaned, *(build.result().count() for build in builds))
-    log.info("Published %s", report)
+        report = TrainingReport(folder, n_cleaned, *(build.result().count() for build in builds))
+    log.info("Trained %s", report)
     return report
 
 
@@ -135,15 +143,25 @@ def train_from_csv(
     stop_words: Sequence[str],
     settings: TrainingSettings = TrainingSettings(),
 ) -> TrainingReport:
-    """Read the corpus CSV and publish the neighbour table, the item list and the vector table."""
-    return train(read_corpus_csv(spark, csv_path), stop_words, model_dir, settings)
+    """Train on a CSV file or folder, and publish the neighbour table, item list and vector table.
+
+    The release also says which file and record each song came from, and which were rejected.
+    """
+    records = checkpoint(read_csv_records(spark, csv_path))
+    songs, rejected = (records.where((F.col("status") == OK) == good) for good in (True, False))
+    origins = songs.select("song_id", "file", "record_no", F.length("text").alias("text_length"))
+    with new_release(spark, model_dir) as release:
+        write_table(origins, release, ORIGINS)
+        write_table(rejected.drop("song_id"), release, REJECTED_RECORDS)
+        return write_models(songs, stop_words, release, settings)
 
 
 def release_summary(spark: SparkSession, model_dir: str) -> DataFrame:
-    """Each published item with its number of neighbours, nearest distance and vector length."""
+    """Each published item with its number of neighbours, nearest song and vector length."""
     tables = Published(spark, model_dir)
     lists = tables.read(NEIGHBOURS).groupBy("song_id").agg(
         F.count("*").cast("int").alias("n_neighbours"),
+        F.min_by("similar_id", "rank").alias("nearest_id"),
         F.min_by("distance", "rank").alias("nearest_distance"),
     )
     lengths = columns_to_vector(tables.read(VECTORS)).select(
