@@ -30,6 +30,8 @@ def test_from_a_csv_file_to_recommendations(run, tmp_path):
     models = tmp_path / "models"
     status, output = run("train", tmp_path / "lyrics.csv", models, "--whole-texts")
     assert status == 0 and "n_cleaned=3" in output and "n_vectorised=3" in output
+    assert brute_force.read(models, "rejected_records").record_no.tolist() == [4]
+    assert run("songs", models) == (0, "Ann - Rain - Live\nBob - Drizzle\nCy - Desert\n")
 
     stored = run("recommend", models, "Ann - Rain - Live")
     assert stored == (0, " 1. Bob - Drizzle (64%, precomputed)\n")

@@ -1,4 +1,4 @@
-"""The command line: train, ask for recommendations, serve a request table, or run any job."""
+"""The command line: train, list songs, ask for recommendations, serve requests, or run any job."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from versekin import defaults, plans, streaming
 from versekin.operators.recommender import Recommender
-from versekin.plans.serving import serve
+from versekin.plans.serving import list_songs, serve
 from versekin.plans.training import TrainingSettings, train_from_csv
 from versekin.session import build_session
 from versekin.sources import files
@@ -78,6 +78,12 @@ def _recommend(options: argparse.Namespace) -> int:
     return 0 if found else 1
 
 
+def _list_songs(options: argparse.Namespace) -> None:
+    songs = list_songs(build_session(options.master), options.model_dir).orderBy("position")
+    for row in songs.select("display_name").toLocalIterator():
+        print(row.display_name)
+
+
 def _serve(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
     requests = spark.read.parquet(files.require(spark, options.requests))
@@ -136,6 +142,9 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--dimensions", type=int, default=defaults.DIMENSIONS)
     train.add_argument("--seed", type=int, default=defaults.SEED)
 
+    songs = add_command("songs", _list_songs, "print the names that can be asked for")
+    songs.add_argument("model_dir")
+
     recommend = add_command("recommend", _recommend, "print the recommendations for one song")
     recommend.add_argument("model_dir")
     recommend.add_argument("name", help='the display name, "artist - song"')

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from versekin.operators.dense_scan import DenseScan
 from versekin.operators.dense_search import nearest
 from versekin.operators.shuffles import fan_out, lookup
 from versekin.sources.releases import Published
-from versekin.sources.tables import NEIGHBOURS, VECTORS, columns_to_vector
+from versekin.sources.tables import LIVE_LISTS, NEIGHBOURS, VECTORS, columns_to_vector
 from versekin.sources.workspace import checkpoint
 
 PRECOMPUTED, LIVE, UNKNOWN = "precomputed", "live", "unknown"
@@ -69,23 +69,36 @@ def with_stored_scores(lists: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Recommender:
-    """The neighbour table and the vector table (song_id, artist, song, vector) of one release."""
+    """The neighbour table and the vector table (song_id, artist, song, vector) of one release.
+
+    ``backfilled`` holds live lists that were worked out in advance from these very vectors.
+    """
 
     neighbours: DataFrame
     vectors: DataFrame
+    backfilled: DataFrame | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> Recommender:
         """Open a folder's current tables, or stop with an error that names the missing one."""
-        tables = Published(spark, model_dir)
-        return cls(tables.read(NEIGHBOURS), columns_to_vector(tables.read(VECTORS)))
+        return cls.of(Published(spark, model_dir))
+
+    @classmethod
+    def of(cls, tables: Published) -> Recommender:
+        """Open the given state of a folder."""
+        neighbours, vectors = tables.read(NEIGHBOURS), columns_to_vector(tables.read(VECTORS))
+        if not tables.has(LIVE_LISTS):
+            return cls(neighbours, vectors)
+        is_current = F.col("vectors_version") == tables.version_of(VECTORS)
+        return cls(neighbours, vectors, tables.read(LIVE_LISTS).where(is_current))
 
     def routes(self) -> DataFrame:
         """Every display name with its song, its ``n_stored`` rows and the path that serves it."""
         listed = self.neighbours.groupBy(NAME_COLUMNS).agg(F.count("*").alias("n_stored"))
         path = F.when(F.col("n_stored") > 0, PRECOMPUTED).otherwise(LIVE).alias("served_by")
         songs = name_catalog(self.vectors).join(listed, NAME_COLUMNS, "left")
-        return songs.select("display_name", "song_id", *NAME_COLUMNS, "n_stored", path)
+        n_songs = F.col("n_rows").alias("n_songs")
+        return songs.select("display_name", "song_id", *NAME_COLUMNS, n_songs, "n_stored", path)
 
     def answer(
         self, requests: DataFrame, routes: DataFrame | None = None
@@ -103,6 +116,11 @@ class Recommender:
         unknown = lookup(requests, songs, ["display_name"], "left_anti")
         return answers.select("request_id", *ANSWER_COLUMNS), unknown
 
+    def answer_names(self, names: DataFrame) -> DataFrame:
+        """One row for each distinct ``display_name`` that is known, and each recommendation."""
+        asked = names.select("display_name").distinct()
+        return self._lists_for(checkpoint(self.routes().join(asked, "display_name")))
+
     def answer_one(self, name: str) -> DataFrame:
         """The recommendations for one display name, in the order in which they are shown.
 
@@ -112,7 +130,7 @@ class Recommender:
         is_named = F.col("artist").isin([name[:at] for at in cuts]) & (display_name() == name)
         stored = self.neighbours.where(is_named)
         song = checkpoint(Recommender(stored, self.vectors.where(is_named)).routes())
-        answers = Recommender(stored, self.vectors)._lists_for(song)
+        answers = replace(self, neighbours=stored)._lists_for(song)
         return checkpoint(answers).orderBy("rank", "song_id")
 
     def _lists_for(self, songs: DataFrame) -> DataFrame:
@@ -123,10 +141,19 @@ class Recommender:
         stored = lookup(self.neighbours, songs.drop("song_id"), NAME_COLUMNS)
         stored = with_stored_scores(stored).withColumn("distance", reported("distance"))
         unlisted = songs.where(F.col("served_by") == LIVE)
-        live = with_live_scores(live_lists(unlisted, self.vectors)).join(unlisted, "song_id")
+        live = self._live_lists(unlisted.select("song_id")).join(unlisted, "song_id")
         columns = ["display_name", *ANSWER_COLUMNS]
         return stored.select(columns).union(label_similar(live, self.vectors).select(columns))
 
+    def _live_lists(self, songs: DataFrame) -> DataFrame:
+        """Only the songs without a backfilled list are searched for."""
+        if self.backfilled is None:
+            return with_live_scores(live_lists(songs, self.vectors))
+        ready = self.backfilled.join(songs, "song_id", "left_semi")
+        others = songs.join(ready, "song_id", "left_anti")
+        found = with_live_scores(live_lists(others, self.vectors))
+        return found.union(ready.select(found.columns))
+
 
 def route(requests: DataFrame, routes: DataFrame) -> DataFrame:
     """Add each request's song and ``served_by``, which is "unknown" for names without a route."""
