@@ -27,6 +27,7 @@ SCHEMAS = {
         "changed_at": _TIME,
         "received_at": _TIME,
     },
+    "change_vectors": {"change_id": _ID, "vector": pa.list_(pa.float32())},
     "song_vectors": {
         "song_id": _ID,
         "artist": _TEXT,
@@ -122,6 +123,7 @@ def awkward() -> dict[str, list[tuple]]:
         "song_vectors": vectors,
         "song_neighbours": _neighbours(dice, vectors),
         "song_requests": _requests(dice, vectors),
+        "change_vectors": _change_vectors(vectors),
     }
     return {name: dice.sample(rows, len(rows)) for name, rows in tables.items()}
 
@@ -204,3 +206,11 @@ def _changes(dice: random.Random, songs: list[tuple]) -> list[tuple]:
         for number in range(90)
     ]
     return rows + rows[::7]
+
+
+def _change_vectors(vectors: list[tuple]) -> list[tuple]:
+    points = np.random.default_rng(5).normal(scale=0.1, size=(85, 100)).tolist()
+    good, stored = points[0], list(vectors[0][3:])
+    odd = [None, [], good[1:], good * 2, [0.0] * 100, stored]
+    odd += [[value, *good[1:]] for value in (None, float("nan"), float("inf"))]
+    return [(i, odd[i // 3 % len(odd)] if i % 3 == 0 else point) for i, point in enumerate(points)]

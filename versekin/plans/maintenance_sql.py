@@ -1,5 +1,6 @@
 """The exact maintenance results in DuckDB SQL, each computed afresh from the changed corpus."""
 
+from versekin.plans import serving_sql
 from versekin.plans.shared_sql import (
     CORPUS,
     HASHED_WEIGHTS,
@@ -20,6 +21,27 @@ SELECT * REPLACE ({ranked("song_id", "rank")} AS rank) FROM song_neighbours
 WHERE song_id NOT IN (FROM removed) AND similar_id NOT IN (FROM removed)
 """
 
+REFRESH_THEN_SERVE = f"""
+WITH {WINNERS}, refreshed_lists AS MATERIALIZED (
+    SELECT * REPLACE ({ranked("song_id", "rank")} AS rank) FROM song_neighbours
+    WHERE song_id NOT IN (SELECT song_id FROM winners)
+        AND similar_id NOT IN (SELECT song_id FROM winners)),
+refreshed_vectors AS MATERIALIZED (
+    FROM song_vectors ANTI JOIN winners USING (song_id)
+    UNION ALL
+    SELECT song_id, artist, song, {", ".join(f"vector[{i + 1}]" for i in range(100))}
+    FROM winners JOIN change_vectors USING (change_id)
+    WHERE change_type = 'upsert' AND artist IS NOT NULL AND song IS NOT NULL AND len(vector) = 100
+        AND len([x FOR x IN vector IF isfinite(x)]) = 100),
+asked AS MATERIALIZED (
+    SELECT min(request_id) AS request_id, display_name FROM song_requests GROUP BY display_name)
+SELECT display_name, answers.* EXCLUDE (request_id, artist, song)
+FROM asked JOIN (
+    WITH song_neighbours AS (FROM refreshed_lists), song_vectors AS (FROM refreshed_vectors),
+        song_requests AS (FROM asked)
+    FROM ({serving_sql.RECOMMEND})) answers USING (request_id)
+"""
+
 NEIGHBOUR_UPSERT = f"""
 WITH {HASHED_WEIGHTS}, {MERGED}, {hashed_weights_of("new_corpus")},
 {close_pairs("new_corpus", "new_corpus")}
