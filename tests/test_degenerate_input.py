@@ -3,7 +3,17 @@
 import pytest
 
 from tests import made_up_tables
-from versekin.plans import artists, audits, browsing, corpus, graph, hashing, serving, training
+from versekin.plans import (
+    artists,
+    audits,
+    browsing,
+    corpus,
+    graph,
+    hashing,
+    indexing,
+    serving,
+    training,
+)
 from versekin.streaming import requests
 
 
@@ -12,6 +22,8 @@ from versekin.streaming import requests
     [
         serving.train_then_serve,
         serving.approx_live_recommend,
+        indexing.index_upsert,
+        indexing.quantised_recommend,
         browsing.song_clusters,
         browsing.catalog_map,
         graph.neighbour_components,
@@ -37,7 +49,7 @@ def test_a_corpus_without_words_gives_zero_vectors(spark, tmp_path):
     )
     training.train(songs, ["the"], str(tmp_path))
     summary = sorted(training.release_summary(spark, str(tmp_path)).collect())
-    assert summary == [(1, "Ann", "Hum", 0, None, 0), (2, "Bob", "Rest", 0, None, 0)]
+    assert summary == [(1, "Ann", "Hum", 0, None, None, 0), (2, "Bob", "Rest", 0, None, None, 0)]
 
 
 @pytest.mark.parametrize(

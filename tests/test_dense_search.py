@@ -3,13 +3,15 @@ import pyarrow as pa
 import pytest
 
 from tests import brute_force
-from tests.comparing import entries, run_sql
+from tests.comparing import entries, run_sql, shuffled_rows
 from versekin.kernels.arrays import to_lists
+from versekin.operators import dense_scan
+from versekin.operators.copies import reachable
 from versekin.operators.dense_scan import DenseScan
 from versekin.operators.dense_search import build_index, load_index, nearest
 from versekin.operators.layered_index import LayeredIndex
 from versekin.operators.vector_index import VectorIndex
-from versekin.plans import browsing, discovery, serving, serving_sql
+from versekin.plans import browsing, discovery, indexing, serving, serving_sql
 from versekin.plans.shared_sql import REQUESTED, live_lists
 from versekin.sources.workspace import checkpoint
 
@@ -25,15 +27,16 @@ def as_rows(spark, points: np.ndarray, tags: np.ndarray):
     return spark.createDataFrame(pa.table(columns))
 
 
-@pytest.mark.parametrize("block_rows", [40, 4], ids=["tiles", "index"])
-def test_every_plan_is_exact_with_copies_zeros_and_bars(spark, block_rows):
+@pytest.mark.parametrize("block_rows", [40, 12], ids=["one pass", "several passes"])
+def test_every_plan_is_exact_with_copies_zeros_and_bars(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(dense_scan, "_BARS_PER_ROW", 3)
     points, tags = clustered(270, 9, 0.2), np.maximum(0, np.arange(270) // 2 - 45)
     points[::3], points[[4, 100]] = points[0], 0
     allowed = tags[:20, None] != tags
     allowed[1, tags < 87] = False
     barred = spark.range(87).selectExpr("1L AS id", "id AS tag")
     rows = as_rows(spark, points, tags)
-    lists = nearest(rows.where("id < 20"), rows, DenseScan(barred=barred, block_rows=block_rows))
+    lists = nearest(rows.where("id < 20"), rows, DenseScan(block_rows=block_rows), barred)
     assert entries(lists) == brute_force.best_matches(points[:20] @ points.T, allowed, 10)
 
 
@@ -54,20 +57,35 @@ def test_few_queries_go_to_the_candidates_instead_of_shuffling_them(spark, capsy
     assert entries(lists) == brute_force.best_matches(cosines, allowed, 10)
 
 
-def test_setting_unreachable_copies_aside_changes_no_list(spark):
-    points, tags = clustered(150, 5, 0.2), np.maximum(0, np.arange(150) - 60)
+def test_the_rows_that_are_shuffled_do_not_grow_with_the_catalog(spark):
+    def shuffled(n_queries, n_candidates):
+        rows = as_rows(spark, clustered(n_candidates, 9, 1), np.arange(n_candidates))
+        rows = checkpoint(rows.repartition(8))
+        queries = rows.where(rows.id < n_queries)
+        return shuffled_rows(nearest(queries, rows, DenseScan(block_rows=200)))
+
+    assert shuffled(60, 600) == shuffled(60, 6000) == 60 * 10 * 8
+    assert shuffled(600, 6000) <= 600 * 10 * 8
+
+
+@pytest.mark.parametrize("n_bars, n_left", [(0, 170), (200, 280)])
+def test_setting_unreachable_copies_aside_changes_no_list(spark, n_bars, n_left):
+    points, tags = clustered(300, 5, 0.2), np.maximum(0, np.arange(300) - 59)
     points[::2] = points[0]
-    rows = as_rows(spark, points, tags)
-    lists = nearest(rows, rows, DenseScan(block_rows=60))
-    assert entries(lists) == brute_force.best_matches(points @ points.T, tags[:, None] != tags, 10)
+    rows, allowed = as_rows(spark, points, tags), tags[:, None] != tags
+    allowed[0, tags < n_bars] = False
+    barred = spark.range(n_bars).selectExpr("0L AS id", "id AS tag") if n_bars else None
+    assert reachable(rows, 300, None if n_bars else 10, per_tag=10)[1] == n_left
+    lists = nearest(rows, rows, barred=barred)
+    assert entries(lists) == brute_force.best_matches(points @ points.T, allowed, 10)
 
 
-def test_one_match_per_tag_holds_across_tiles(spark):
+def test_one_match_per_tag_holds_across_blocks(spark):
     points, tags = clustered(120, 4, 0.5), np.arange(120) % 15
     cosines = points @ points.T
     best_of_tag = cosines == np.tile(cosines.reshape(120, 8, 15).max(axis=1), 8)
     rows = as_rows(spark, points, tags)
-    lists = nearest(rows, rows, DenseScan(one_per_tag=True, block_rows=40))
+    lists = nearest(rows, rows.coalesce(1), DenseScan(one_per_tag=True, block_rows=40))
     allowed = best_of_tag & (tags[:, None] != tags)
     assert entries(lists) == brute_force.best_matches(cosines, allowed, 10)
 
@@ -106,6 +124,21 @@ def test_lists_are_completed_when_the_probed_cells_hold_too_few(spark, kind):
     assert entries(lists) == brute_force.best_matches(points @ points.T, others, 10)
 
 
+def test_the_kind_of_index_is_the_callers_choice(spark):
+    rows = as_rows(spark, clustered(60, 3, 0.2), np.arange(60))
+    assert isinstance(build_index(rows, kind="layered"), LayeredIndex)
+
+
+def test_codes_choose_the_shortlist_and_full_vectors_the_answer(spark, sample_dir):
+    exact = run_sql(serving_sql.LIVE_RECOMMEND, sample_dir).to_pandas().groupby("display_name")
+    found = indexing.quantised_recommend(spark, sample_dir).toPandas().sort_values("rank")
+    lists = found.groupby("display_name")
+    assert lists.similar_id.nunique().to_dict() == exact.size().to_dict()
+    assert (found.cosine >= 1 - found.display_name.map(exact.distance.max()) - 2e-6).mean() >= 0.97
+    assert lists.cosine.is_monotonic_decreasing.all()
+    assert 0.001 < (found.cosine - found.code_cosine).abs().mean() <= 0.2
+
+
 def test_the_index_leaves_out_copies_that_no_query_can_reach(spark):
     points = np.repeat(clustered(1, 1, 0), 200, axis=0)
     index = build_index(as_rows(spark, points, np.arange(200) // 100))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from versekin.defaults import SEED
 from versekin.kernels import kmeans
-from versekin.kernels.arrays import to_lists, to_matrix
+from versekin.kernels.arrays import positions_by_value, to_lists, to_matrix
 from versekin.operators.sampling import draw_sample
 from versekin.operators.totals import sum_over_rows
 
@@ -86,6 +86,23 @@ class Codebooks:
 
         return quantised("vector")
 
+    def decoded(self, code: Column) -> Column:
+        """The vector that a code of one byte per slice stands for."""
+
+        @F.arrow_udf("array<float>")
+        def decode(codes: pa.Array) -> pa.Array:
+            labels = np.frombuffer(b"".join(codes.to_pylist()), np.uint8).reshape(len(codes), -1)
+            return to_lists(self.decode(labels).astype(np.float32))
+
+        return decode(code)
+
+    @classmethod
+    def from_frame(cls, saved: DataFrame) -> Codebooks:
+        """The codebooks that ``to_frame`` listed."""
+        rows = saved.toArrow().sort_by("code")
+        blocks = positions_by_value(rows["block"].to_numpy()).values()
+        return cls([to_matrix(rows["centre"].take(places)) for places in blocks])
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per centre: (block, code, centre)."""
         books = [

@@ -18,7 +18,7 @@ from versekin.kernels.kmeans import nearest_centre, starting_centres
 from versekin.operators.codebooks import Codebooks
 from versekin.operators.dense_scan import NO_FLOOR, DenseScan
 from versekin.operators.sampling import TRIAL_ROWS, trial_rows
-from versekin.operators.shuffles import cores
+from versekin.operators.shuffles import broadcast_if_small, cores
 from versekin.operators.totals import by_number
 from versekin.sources.releases import Published
 from versekin.sources.tables import write_table
@@ -72,7 +72,7 @@ class VectorIndex:
         return cls(members, centres, sizes.astype(np.int64), probes)
 
     def updated(self, leaving: DataFrame, n_leaving: int, joining: DataFrame) -> VectorIndex:
-        """Take the ids in ``leaving`` out and put the rows of ``joining`` into the existing cells."""
+        """Take the ids in ``leaving`` out, and put the rows of ``joining`` into the same cells."""
         staying = self.members.join(broadcast_if_small(leaving, n_leaving), "id", "left_anti")
         members = checkpoint(staying.unionByName(_placed(joining, self.centres)))
         return self.of_members(members, self.centres, self.probes)
@@ -167,7 +167,8 @@ class VectorIndex:
 def true_matches(members: DataFrame, count: int, scan: DenseScan) -> tuple[DataFrame, DataFrame]:
     """A fixed number of members, and their exact lists less the matches of zero vectors."""
     trial = trial_rows(members.select("id", "tag", "vector"))
-    return trial, scan.everywhere(trial, members, TRIAL_ROWS, count).where("cosine != 0")
+    lists = scan.everywhere(trial, members, TRIAL_ROWS, count)
+    return trial, checkpoint(lists.where("cosine != 0"))
 
 
 def _placed(vectors: DataFrame, centres: np.ndarray) -> DataFrame:

@@ -14,7 +14,9 @@ from versekin.kernels.arrays import to_matrix, unit_rows
 from versekin.kernels.layout import lay_out, place_among
 from versekin.operators.codebooks import Codebooks, settle
 from versekin.operators.dense_search import approximate_neighbours
+from versekin.operators.recommender import tagged_by_name
 from versekin.operators.shuffles import spread
+from versekin.sources.releases import new_release
 from versekin.sources.tables import read_vectors, write_table
 from versekin.sources.workspace import checkpoint, checkpoint_counted, new_folder
 
@@ -24,6 +26,9 @@ N_LANDMARKS = 400
 CODE_BYTES = 20
 CODEBOOK_PASSES = 2
 
+CODEBOOKS = "codebooks"
+CODES = "song_codes"
+
 
 def approx_vector_neighbours(
     spark: SparkSession,
@@ -69,23 +74,24 @@ def quantised_vectors(
     spark: SparkSession, data_dir: str, *, n_bytes: int = CODE_BYTES, output_dir: str | None = None
 ) -> DataFrame:
     """Compress each vector to a few bytes by product quantisation, to keep the catalog light."""
-    folder = output_dir or new_folder(spark, "codes")
-    points = checkpoint(_points(spark, data_dir))
+    points = checkpoint(spread(tagged_by_name(read_vectors(spark, data_dir)), "id"))
     books = Codebooks.start(points, n_centres=256, n_slices=n_bytes)
     for _ in range(CODEBOOK_PASSES):
         books, _ = books.improve(points)
-    write_table(books.to_frame(spark).coalesce(1), folder, "codebooks")
 
     digits = F.transform("coded.codes", lambda code: F.lpad(F.hex(code), 2, "0"))
-    coded = points.select("id", books.quantise().alias("coded")).select(
+    coded = points.withColumn("coded", books.quantise()).select(
         F.col("id").alias("song_id"),
+        "tag",
         F.lower(F.array_join(digits, "")).alias("code"),
         "coded.decoded",
         reported("coded.squared_error").alias("squared_error"),
     )
     coded = checkpoint(coded)
-    write_table(coded.select("song_id", "code"), folder, "song_codes")
-    return coded
+    with new_release(spark, output_dir or new_folder(spark, "codes")) as release:
+        write_table(books.to_frame(spark).coalesce(1), release, CODEBOOKS)
+        write_table(coded.select("song_id", "tag", "code"), release, CODES)
+    return coded.drop("tag")
 
 
 def catalog_map(spark: SparkSession, data_dir: str, *, n_landmarks: int = N_LANDMARKS) -> DataFrame:
