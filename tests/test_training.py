@@ -1,13 +1,27 @@
 import hashlib
+import inspect
 
 import numpy as np
 import pytest
 
 from tests import brute_force, made_up_tables
 from tests.comparing import assert_same_rows, run_sql
+from versekin.cli import find_jobs
 from versekin.operators.lsa import truncated_svd
 from versekin.operators.tfidf import HashedModel, Vocabulary
-from versekin.plans import features, serving, serving_sql, steps, training, training_sql
+from versekin.plans import (
+    comparisons,
+    features,
+    features_sql,
+    maintenance_sql,
+    serving,
+    serving_sql,
+    similarity_sql,
+    steps,
+    training,
+    training_sql,
+)
+from versekin.plans.shared_sql import CLEANED, STRIPPED
 from versekin.sources.releases import Published
 from versekin.sources.tables import read_table
 
@@ -116,3 +130,51 @@ def test_the_whole_system_serves_what_it_published_and_survives_a_failed_run(
     assert len(summary) == len(brute_force.corpus(awkward_dir))
     assert (summary.n_neighbours.sum(), set(summary.vector_length)) == (len(exact), {0, 1})
     assert_same_rows(serving.train_then_serve(spark, awkward_dir, output_dir=folder), answers)
+
+
+@pytest.mark.parametrize(
+    "name, sql",
+    [
+        ("word_tokens", features_sql.WORD_TOKENS),
+        ("hashed_tfidf", features_sql.HASHED_TFIDF),
+        ("document_neighbours", similarity_sql.DOCUMENT_NEIGHBOURS),
+        ("vocabulary_drift", maintenance_sql.VOCABULARY_DRIFT),
+    ],
+    ids=lambda value: value if value.isidentifier() else "",
+)
+def test_jobs_read_whole_texts_when_asked_to(spark, awkward_dir, name, sql):
+    found = find_jobs()[name](spark, awkward_dir, max_chars=None)
+    assert_same_rows(found, run_sql(sql.replace(CLEANED, STRIPPED), awkward_dir))
+
+
+def test_no_job_cuts_texts_other_than_by_a_parameter():
+    for name, job in find_jobs().items():
+        assert "MAX_CHARS" not in inspect.getsource(job).partition('"""')[2], name
+
+
+def test_saved_models_cut_later_texts_as_they_cut_their_corpus(spark, tmp_path):
+    corpus, folder = spark.createDataFrame(VERSES, "id int, text string"), str(tmp_path)
+    HashedModel.fit_transform(corpus, [], max_chars=10)[0].save(spark, folder)
+    Vocabulary.fit(corpus, [], max_chars=10).save(spark, folder)
+    later = spark.createDataFrame([("rain river",), ("rain river sky",)], "text string")
+    for kind in (HashedModel, Vocabulary):
+        assert kind.load(spark, folder).transform(later).distinct().count() == 1
+
+
+def test_lists_are_compared_by_their_ids_in_rank_order(spark):
+    def table(lists):
+        rows = [(song, other, rank) for song in lists for rank, other in enumerate(lists[song], 1)]
+        return spark.createDataFrame(rows, ["song_id", "similar_id", "rank"])
+
+    old = table({2: [1], 3: [1, 2], 4: [1, 2, 3], 5: [1, 2, 3], 9: [1]})
+    new = table({1: [5], 3: [1, 2], 4: [2, 1, 3], 5: [2, 4]})
+    songs = spark.range(6).toDF("song_id")
+    assert sorted(comparisons.compare_lists(old, new, songs).collect()) == [
+        (0, [], [], 0, 0, 0, "no_list"),
+        (1, [], [5], 1, 0, 0, "list_gained"),
+        (2, [1], [], 0, 1, 0, "list_lost"),
+        (3, [1, 2], [1, 2], 0, 0, 0, "same"),
+        (4, [1, 2, 3], [2, 1, 3], 0, 0, 2, "reordered"),
+        (5, [1, 2, 3], [2, 4], 1, 2, 1, "changed"),
+        (9, [1], [], 0, 1, 0, "song_gone"),
+    ]

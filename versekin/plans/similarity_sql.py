@@ -1,6 +1,6 @@
 """The exact similarity results in DuckDB SQL."""
 
-from versekin.plans.shared_sql import CLEANED, CORPUS, TERM_WEIGHTS, ranked
+from versekin.plans.shared_sql import CLEANED, CORPUS, STRIPPED, TERM_WEIGHTS, ranked, terms_of
 
 DOCUMENT_NEIGHBOURS = f"""
 WITH corpus AS (SELECT doc_id AS id, {CLEANED} AS text FROM documents WHERE text IS NOT NULL),
@@ -20,3 +20,19 @@ SELECT song_id, similar_id,
     a.term, a.weight * b.weight AS contribution
 FROM own a JOIN weights b ON b.id = similar_id AND b.term = a.term QUALIFY position <= 3
 """
+
+LYRICS_SEARCH = f"""
+WITH {CORPUS.replace(CLEANED, STRIPPED)}, {TERM_WEIGHTS}, searches AS (
+    SELECT DISTINCT display_name AS id, display_name AS text FROM song_requests
+    WHERE display_name NOT IN (SELECT artist || ' - ' || song FROM corpus)),
+{terms_of("searches")}, asked AS (
+    SELECT id, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY id)) AS weight
+    FROM (SELECT id, term, (1 + ln(tf)) * idf AS raw
+          FROM searches_terms JOIN corpus_counts USING (term) WHERE place <= 5000)),
+products AS (
+    SELECT a.id AS display_name, b.id AS song_id, sum(a.weight * b.weight) AS product
+    FROM asked a JOIN weights b USING (term) GROUP BY ALL)
+SELECT display_name, {ranked("display_name", "round(product, 9) DESC, song_id")} AS rank, song_id,
+    artist, song, round(product, 6) AS cosine
+FROM products JOIN corpus USING (song_id) QUALIFY rank <= 10
+"""
