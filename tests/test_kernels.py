@@ -9,7 +9,7 @@ from versekin.kernels import kmeans
 from versekin.kernels.arrays import SparseRows
 from versekin.kernels.dense_best import contenders
 from versekin.kernels.pairs import Pairs
-from versekin.kernels.sparse_pairs import close_pairs
+from versekin.kernels.sparse_pairs import close_pairs, row_products
 
 generated = settings(max_examples=60, deadline=None, database=None, derandomize=True)
 generators = st.integers(0, 2**32).map(np.random.default_rng)
@@ -33,11 +33,21 @@ def test_close_pairs_are_exactly_those_above_the_threshold(random, n_left, n_rig
     matrix = with_copies(random, random.random(shape) ** 4 * (random.random(shape) < 0.03))
     left = matrix[:n_left]
     right = left if same else matrix[n_left:]
-    found = Pairs.joined(close_pairs(sparse(left), sparse(right), floor, same))
+    floors = floor + np.where(random.random(n_left) < 0.3, 0.15, 0)
+    parts = close_pairs(sparse(left), sparse(right), floors)
+    found = [pair for part in parts for pair in zip(*part)]
 
-    cosines = np.triu(left @ right.T, 1) if same else left @ right.T
-    np.testing.assert_array_equal(found[:2], np.nonzero(cosines > floor))
-    np.testing.assert_allclose(found.cosines, cosines[cosines > floor], atol=1e-14)
+    cosines = left @ right.T
+    close = cosines > floors[:, None]
+    assert [pair[:2] for pair in found] == list(zip(*close.nonzero()))
+    np.testing.assert_allclose([pair[2] for pair in found], cosines[close], atol=1e-14)
+
+
+@generated
+@given(generators, sizes)
+def test_rows_are_multiplied_pair_by_pair(random, count):
+    left, right = random.random((2, count, 40)) * (random.random((2, count, 40)) < 0.1)
+    np.testing.assert_allclose(row_products(sparse(left), sparse(right)), np.vecdot(left, right))
 
 
 @generated

@@ -10,10 +10,11 @@ import pytest
 
 from tests import brute_force, made_up_tables
 from tests.comparing import assert_same_rows, run_sql
+from versekin.operators.codebooks import settle
 from versekin.operators.ranker import NextPickRanker
 from versekin.plans import artists, audits, browsing, evaluation, training
-from versekin.plans.shared_sql import MOVES, live_lists
-from versekin.sources.tables import vector_to_columns, write_table
+from versekin.plans.shared_sql import MOVES, ROUTED, live_lists
+from versekin.sources.tables import read_vectors, vector_to_columns, write_table
 
 
 def by_song(rows) -> pd.DataFrame:
@@ -43,6 +44,12 @@ def test_clusters_are_settled_and_explain_part_of_the_spread(spark, request, tmp
     np.testing.assert_allclose(np.stack(saved["mean"]), means, atol=1e-9)
 
 
+def test_clusters_that_have_not_settled_are_not_returned(spark, sample_dir):
+    points = read_vectors(spark, sample_dir).withColumnRenamed("song_id", "id")
+    with pytest.raises(RuntimeError, match="not settled after 1 passes"):
+        settle(points, points.count(), 5, tolerance=-1, max_passes=1)
+
+
 def test_clusters_do_not_depend_on_the_layout_of_the_table(spark, sample_dir, tmp_path):
     vectors = spark.read.parquet(f"{sample_dir}/song_vectors.parquet")
     vectors.repartition(7).write.parquet(f"{tmp_path}/song_vectors.parquet")
@@ -148,6 +155,22 @@ def test_the_ranker_learns_a_habit_and_never_sees_the_test_period(spark, tmp_pat
     assert any(NextPickRanker.load(spark, folder).weights)
 
 
+def test_the_ranker_beats_the_stored_order_by_a_tenth_on_later_moves(spark, sample_dir, tmp_path):
+    for name in ("song_requests", "song_vectors", "song_neighbours"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{sample_dir}/{name}.parquet")
+    evaluation.next_pick_ranker(spark, sample_dir, output_dir=str(tmp_path))
+    gain = f"""
+        WITH {ROUTED}, later AS (
+            SELECT song_id, lead(song_id) OVER visits AS similar_id FROM routed
+            WHERE song_id IS NOT NULL AND visitor_id IS NOT NULL AND requested_at IS NOT NULL
+            WINDOW visits AS (PARTITION BY visitor_id ORDER BY requested_at, request_id)
+            QUALIFY epoch_us(requested_at) >= max(epoch_us(requested_at)) OVER () - 96 * 3600000000)
+        SELECT count(*) AS n_moves, avg(1 / new_rank) / avg(1 / rank) AS ratio
+        FROM later JOIN reordered_lists USING (song_id, similar_id)"""
+    (found,) = run_sql(gain, str(tmp_path)).to_pylist()
+    assert found["n_moves"] >= 100 and found["ratio"] >= 1.1
+
+
 def test_a_setting_is_scored_as_a_system_trained_with_it_would_serve(spark, awkward_dir, tmp_path):
     grid = {"vocabulary_sizes": [30], "dimensions": [4, 8], "thresholds": [0.7, 1.1]}
     found = evaluation.model_selection(spark, awkward_dir, **grid).toPandas().sort_values("rank")
@@ -156,7 +179,7 @@ def test_a_setting_is_scored_as_a_system_trained_with_it_would_serve(spark, awkw
 
     folder = str(tmp_path)
     shutil.copy(f"{awkward_dir}/song_requests.parquet", folder)
-    settings = training.TrainingSettings(vocabulary_size=30, dimensions=4, max_distance=0.7)
+    settings = training.TrainingSettings(None, vocabulary_size=30, dimensions=4, max_distance=0.7)
     training.neighbour_table(spark, awkward_dir, settings=settings, output_dir=folder)
     vectors = training.lsa_vectors(spark, awkward_dir, settings=settings)
     write_table(vector_to_columns(vectors), folder, "song_vectors")

@@ -1,17 +1,23 @@
-"""Small blocks make a thousand songs take the plans that a large corpus would."""
+"""Small blocks make a few songs take as many passes and tiles as a large corpus would."""
 
 import logging
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.comparing import entries
+from tests.comparing import entries, shuffled_rows
 from versekin.defaults import MAX_CHARS
 from versekin.functions.vectors import is_nonzero
-from versekin.operators.signatures import Signature, heaviest_slots
+from versekin.kernels.arrays import SparseRows, to_lists
+from versekin.kernels.sparse_pairs import bounded_pairs, on_shared_slots
+from versekin.operators.lsh import SignHash, collisions_overall
+from versekin.operators.sampling import assured_recall
+from versekin.operators.signatures import HEAD_SLOTS, Signature, heaviest_slots, signature_join
+from versekin.operators.sparse_scan import SparseScan
 from versekin.operators.sparse_search import SparseSearch
 from versekin.plans import hashing, similarity
 from versekin.plans.features import hashed_vectors
@@ -39,59 +45,88 @@ def true_lists(cosines, floor=0.395) -> list:
 
 def test_a_crowd_of_copies_gets_exact_lists_though_most_are_not_searched(awkward):
     vectors, cosines = awkward
-    lists = SparseSearch.within_distance(block_rows=16).neighbours(vectors)
+    lists = SparseSearch.within_distance(block_rows=40).neighbours(vectors)
     assert entries(lists) == true_lists(cosines)
 
 
 def test_queries_meet_every_block_of_candidates(awkward):
     vectors, cosines = awkward
     tagged = vectors.withColumn("tag", F.col("id"))
-    lists = SparseSearch.within_distance(block_rows=40).matches(tagged, tagged)
+    lists = SparseSearch.within_distance(block_rows=40).matches(tagged, tagged.coalesce(1))
     assert entries(lists) == true_lists(cosines)
 
 
-def test_a_handful_of_queries_is_broadcast_to_the_candidates(sample, capsys):
+def test_a_search_shuffles_its_matches_and_no_vector(sample):
     vectors, cosines = sample
-    search = SparseSearch.within_distance(block_rows=100)
-    lists = search.neighbours_of(vectors.where("id < 50"), vectors)
-    lists.explain()
-    assert "MapInArrow" in capsys.readouterr().out
-    assert entries(lists) == [entry for entry in true_lists(cosines) if entry[0] < 50]
+    stored = checkpoint(vectors.withColumn("tag", F.col("id")).repartition(8))
+    lists = SparseSearch.within_distance().matches(stored, stored)
+    assert shuffled_rows(lists) <= len(brute_force.pairs_above(cosines, 0.395)) - len(cosines)
+    assert entries(lists) == true_lists(cosines)
 
 
 def test_some_rows_get_exact_lists_with_copies_set_aside_on_both_sides(awkward):
     vectors, cosines = awkward
-    search = SparseSearch.within_distance(block_rows=16)
+    search = SparseSearch.within_distance(block_rows=40)
     lists = search.neighbours_of(vectors.where("id > 99"), vectors)
     assert entries(lists) == [entry for entry in true_lists(cosines) if entry[0] > 99]
 
 
 def test_pairs_across_tags_are_repeated_for_the_copies_of_both_ends(awkward):
     vectors, cosines = awkward
-    pairs = SparseSearch(0.8, block_rows=16).pairs(vectors.selectExpr("*", "pmod(id, 3) AS tag"))
+    pairs = SparseSearch(0.8, block_rows=40).pairs(vectors.selectExpr("*", "pmod(id, 3) AS tag"))
     expected = [(a, b) for a, b in brute_force.pairs_above(cosines, 0.8) if a < b and (a - b) % 3]
     assert sorted(pairs.select("id", "similar_id").collect()) == expected
 
 
-def test_the_slot_join_skips_most_pairs_and_misses_none(sample, caplog):
+@pytest.mark.parametrize("floor", [0.395, 0.8])
+def test_the_index_leaves_few_candidates_and_misses_none(sample, floor):
     vectors, cosines = sample
-    with caplog.at_level(logging.INFO, "versekin"):
-        lists = SparseSearch.within_distance(block_rows=18).neighbours(vectors)
-        pairs = SparseSearch(0.8, block_rows=18).pairs(vectors)
-    assert [record.args[1] < 0.4 for record in caplog.records] == [True, True]
-    assert entries(lists) == true_lists(cosines)
-    true_pairs = [(a, b) for a, b in brute_force.pairs_above(cosines, 0.8) if a < b]
-    assert sorted(row[:2] for row in pairs.collect()) == true_pairs
+    table = vectors.toArrow()
+    block = SparseRows.from_arrow(table["slots"], table["weights"])
+    candidates = bounded_pairs(*on_shared_slots(block, block), np.full(len(block), floor))
+    assert sum(len(pairs.rows) for pairs in candidates) < 0.02 * len(block) ** 2
+    true_pairs = [(a, b) for a, b in brute_force.pairs_above(cosines, floor) if a < b]
+    assert sorted(row[:2] for row in SparseSearch(floor).pairs(vectors).collect()) == true_pairs
 
 
-def test_signatures_reach_the_wanted_recall_whatever_the_partitioning(sample, caplog):
+def test_signatures_reach_the_wanted_recall_whatever_the_blocks(sample, caplog):
     vectors, cosines = sample
-    search = SparseSearch.within_distance(recall=0.96, block_rows=128)
     with caplog.at_level(logging.INFO, "versekin"):
-        found = entries(search.neighbours(vectors))
-    assert "Signature(" in caplog.text
-    assert brute_force.recall(found, true_lists(cosines)) >= 0.95
-    assert entries(search.neighbours(vectors.repartition(3))) == found
+        found = entries(SparseSearch.within_distance(recall=0.96).neighbours(vectors))
+    assert "Signature(" in caplog.text and "searching exactly" not in caplog.text
+    assert brute_force.recall(found, true_lists(cosines)) >= 0.96
+    in_small_blocks = SparseSearch.within_distance(recall=0.96, block_rows=500)
+    assert entries(in_small_blocks.neighbours(vectors.repartition(3))) == found
+
+
+@pytest.mark.parametrize("n_pairs", [10, 400], ids=["rare pairs", "many pairs"])
+def test_pairs_that_signatures_miss_are_found_all_the_same(spark, n_pairs):
+    # Made-up vectors: the two of a pair share 150 light slots, but none of their 24 heaviest.
+    random, count = np.random.default_rng(0), 2500
+    slots = random.random((count, 5000)).argsort()[:, :198]
+    slots[1 : 2 * n_pairs : 2, :174] = np.delete(slots[: 2 * n_pairs : 2], range(150, 174), axis=1)
+    order = slots[:, :174].argsort()
+    weights = brute_force.unit(np.where(order < 150, 1, 1.1))
+    slots = np.take_along_axis(slots, order, axis=1).astype(np.int32)
+    table = pa.table({"id": range(count), "slots": to_lists(slots), "weights": to_lists(weights)})
+    pairs = SparseSearch(0.8, recall=0.95).pairs(spark.createDataFrame(table))
+    planted = [(2 * i, 2 * i + 1) for i in range(n_pairs)]
+    assert sorted(row[:2] for row in pairs.collect()) == planted
+
+
+def test_recall_is_assured_only_by_many_queries(spark):
+    def pairs(count, queries):
+        return spark.range(count).selectExpr(f"id % {queries} AS id", "id AS similar_id")
+
+    assert assured_recall(pairs(0, 1)) == 0
+    assert assured_recall(pairs(3000, 3)) < 0.4
+    assert 0.87 < assured_recall(pairs(1000, 1000), pairs(900, 1000)) < 0.88
+
+
+def test_a_signature_join_sends_only_heads_and_few_of_them(sample):
+    vectors = sample[0].where(is_nonzero("weights")).withColumn("tag", F.col("id"))
+    filed = Signature(2, 12).file(vectors, 1000).toPandas()
+    assert filed.id.value_counts().max() <= 12 and filed.slots.map(len).max() == HEAD_SLOTS
 
 
 def test_reported_signature_recall_is_that_of_the_heaviest_slots(spark, sample_dir, sample):
@@ -109,7 +144,9 @@ def test_reported_signature_recall_is_that_of_the_heaviest_slots(spark, sample_d
 
 @pytest.mark.parametrize("signature", [Signature(2, 8), Signature(3, 12)])
 def test_vectors_share_a_bucket_when_they_share_enough_heavy_slots(awkward, signature):
-    filed = signature.file(awkward[0].where(is_nonzero("weights")), 2**40).toPandas().groupby("id")
+    vectors = awkward[0].where(is_nonzero("weights")).withColumn("tag", F.col("id"))
+    filed = signature.file(vectors, 5000).select("id", "bucket", F.explode("keys").alias("key"))
+    filed = filed.withColumn("bucket", F.concat_ws(" ", "bucket", "key")).toPandas().groupby("id")
     heavy = dict(awkward[0].select("id", heaviest_slots(signature.width)).collect())
     for (a, own), (b, other) in combinations(filed.bucket.agg(set).items(), 2):
         if min(len(heavy[a]), len(heavy[b])) == signature.width:
@@ -120,7 +157,9 @@ def test_vectors_share_a_bucket_when_they_share_enough_heavy_slots(awkward, sign
 
 def test_a_pair_that_shares_several_oversized_buckets_is_reported_once(sample):
     vectors, cosines = sample
-    pairs = SparseSearch.within_distance(recall=0.96, block_rows=8).pairs(vectors).collect()
+    vectors = vectors.where(is_nonzero("weights")).withColumn("tag", F.col("id"))
+    pairs = signature_join(vectors, 20, Signature(2, 12), SparseScan(0.395, 2e9, None, 200))
+    pairs = pairs.where("id < similar_id").collect()
     found = {(row.id, row.similar_id): row.cosine for row in pairs}
     true = {(a, b): c for (a, b), c in brute_force.pairs_above(cosines, 0.395).items() if a < b}
     assert len(pairs) == len(found) >= 0.95 * len(true)
@@ -175,3 +214,11 @@ def test_measured_collision_rates_follow_the_angles(spark, sample_dir, sample):
         assert row.true_pairs == (cosines > 0.395).sum()
         assert row.recall == pytest.approx(chance[cosines > 0.395].mean(), abs=0.07)
         assert row.candidate_share == pytest.approx(chance.mean(), abs=0.02)
+
+
+def test_collisions_are_counted_over_all_pairs(spark):
+    setting = SignHash(bits=4, n_tables=2)
+    keys = np.random.default_rng(0).integers(16, size=(700, 2), dtype=np.int32)
+    keyed = spark.createDataFrame(pa.table({"id": range(700), setting.column: to_lists(keys)}))
+    counts = collisions_overall(keyed, 700, [setting]).groupBy().sum("n_pairs", "n_candidates")
+    assert counts.first() == (700 * 699 // 2, np.triu((keys[:, None] == keys).any(axis=2), 1).sum())

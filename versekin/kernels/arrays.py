@@ -122,7 +122,8 @@ class SparseRows:
 
     def lists(self, values: np.ndarray) -> pa.ListArray:
         """A value for each entry, as one list per row."""
-        return pa.ListArray.from_arrays(np.append(self.starts, len(values)).astype(np.int32), values)
+        offsets = np.append(self.starts, len(values)).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, values)
 
     def dense(self, width: int) -> np.ndarray:
         """The rows as a full matrix."""

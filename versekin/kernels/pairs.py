@@ -25,10 +25,6 @@ class Pairs(NamedTuple):
         """The pairs picked out by a mask or by positions."""
         return self._make(values[chosen] for values in self)
 
-    def flipped(self) -> Pairs:
-        """The same pairs as the right block sees them."""
-        return self._replace(rows=self.columns, columns=self.rows)
-
     def renumbered(self, rows: np.ndarray, columns: np.ndarray) -> Pairs:
         """Pairs found among some rows and columns, in the numbering of the whole blocks."""
         return self._replace(rows=rows[self.rows], columns=columns[self.columns])
@@ -80,7 +76,7 @@ def distinct(values: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def lowest_connected(ends: np.ndarray, n_nodes: int) -> np.ndarray:
-    """For each node, the lowest one that a chain of the pairs in the two rows of ``ends`` reaches."""
+    """For each node, the lowest that a chain of the pairs in the two rows of ``ends`` reaches."""
     root = np.arange(n_nodes)
     while (ends := ends[:, ends[0] != ends[1]]).size:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))

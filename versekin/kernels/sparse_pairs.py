@@ -98,7 +98,7 @@ def pair_products(
 
 
 def _remainders(block: SparseRows, holders: np.ndarray, energy: float) -> np.ndarray:
-    """Mark each row's least useful entries, as far as their squared weights stay below ``energy``."""
+    """Mark each row's least useful entries, while their squared weights stay below ``energy``."""
     if not energy:
         return np.zeros(len(block.slots), bool)
     numbered = SparseRows(block.lengths, np.arange(len(block.slots)), block.weights**2)

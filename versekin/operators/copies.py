@@ -49,9 +49,9 @@ def reachable(
 ) -> tuple[DataFrame, int]:
     """The candidates that top-``k`` queries could return, and their number.
 
-    Of identical rows a query can want only the first ``per_tag`` of each tag. If it bars one tag, it
-    can want only ``k`` of those beyond the ones it bars; without ``k`` it may bar any number. For a
-    few queries the table is returned as it is, since searching the copies is cheaper than this.
+    Of identical rows a query can want only the first ``per_tag`` of each tag. If it bars one tag,
+    it can want only ``k`` of those beyond the ones it bars; without ``k`` it may bar any number.
+    For a few queries the table is returned as it is, since searching the copies is cheaper.
     """
     if n_queries <= _FEW_QUERIES:
         return candidates, candidates.count()

@@ -22,7 +22,12 @@ from pyspark.sql import functions as F
 from versekin.kernels.arrays import SparseRows, chunks
 from versekin.kernels.pairs import Pairs, gathered
 from versekin.kernels.postings import Postings
-from versekin.kernels.sparse_pairs import PAIRS_AT_ONCE, on_shared_slots, pair_products, row_products
+from versekin.kernels.sparse_pairs import (
+    PAIRS_AT_ONCE,
+    on_shared_slots,
+    pair_products,
+    row_products,
+)
 from versekin.operators import tiles
 from versekin.operators.ordering import closest_first, top_k
 from versekin.operators.shuffles import broadcast_if_small, lookup
@@ -62,7 +67,7 @@ class Signature:
         """(id, tag, bucket, keys) and the vector's head, for each bucket that has some of its keys.
 
         Keys that start with the same slot share a bucket, so a head is sent to at most ``width`` of
-        them. Only when there are more buckets than that could fill are those keys dealt out further.
+        them. Only if there are more buckets than that could fill are those keys dealt out further.
         """
 
         def file_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,7 +76,8 @@ class Signature:
                     yield self._filed(batch[part], n_buckets)
 
         added = "bucket bigint, keys array<bigint>, slots array<int>, weights array<float>"
-        return vectors.mapInArrow(file_all, f"{vectors.select('id', 'tag').schema.toDDL()}, {added}")
+        carried = vectors.select("id", "tag").schema.toDDL()
+        return vectors.mapInArrow(file_all, f"{carried}, {added}")
 
     def _filed(self, vectors: pa.RecordBatch, n_buckets: int) -> pa.RecordBatch:
         heads = _heads(vectors["slots"], vectors["weights"], max(HEAD_SLOTS, self.width))
@@ -81,7 +87,8 @@ class Signature:
         slots[top.owners(), top.places()] = top.slots
         picked = np.sort(slots)[:, list(combinations(range(self.width), self.arity))]
         rows, _ = usable = np.nonzero(picked[:, :, 0] != filler)
-        firsts, keys = picked[usable][:, 0], picked[usable] @ _KEY_BASE ** np.arange(self.arity)[::-1]
+        picked = picked[usable]
+        firsts, keys = picked[:, 0], picked @ _KEY_BASE ** np.arange(self.arity)[::-1]
 
         shares = math.ceil(n_buckets / _FIRST_SLOTS)
         homes = rows * n_buckets + (firsts * shares + keys % shares) % n_buckets
@@ -120,7 +127,8 @@ def signature_join(
     sizes = filed.groupBy("bucket").agg(F.ceil(F.count("*") / scan.block_rows).alias("blocks"))
     oversized, blocks = sizes.where("blocks > 1"), F.lit(1)
     if extra_blocks := oversized.selectExpr("sum(blocks * blocks)").first()[0]:
-        filed = lookup(filed, broadcast_if_small(*checkpoint_counted(oversized)), ["bucket"], "left")
+        oversized = broadcast_if_small(*checkpoint_counted(oversized))
+        filed = lookup(filed, oversized, ["bucket"], "left")
         blocks, copies = F.coalesce("blocks", blocks), copies + extra_blocks * scan.block_rows
     search, schema = partial(_close_heads, scan=scan), tiles.match_schema(vectors, vectors)
     pairs = tiles.search_tiles(tiles.triangle(filed, blocks), search, schema, copies)
@@ -186,7 +194,8 @@ def _heads(slots: pa.Array, weights: pa.Array, size: int) -> SparseRows:
 
 def _close_heads(tile: pa.Table, scan: SparseScan) -> Iterator[pa.Table]:
     """The pairs of a tile that share a key and have close heads: all, or each row's shortlist."""
-    both, left, right = (tiles.side_of(tile, s, "id") for s in (tiles.BOTH, tiles.LEFT, tiles.RIGHT))
+    sides = tiles.BOTH, tiles.LEFT, tiles.RIGHT
+    both, left, right = (tiles.side_of(tile, side, "id") for side in sides)
     meetings = [(both, both), (left, right), *([(right, left)] if scan.k else [])]
     for asking, offered in filter(all, meetings):
         own, other, width = on_shared_slots(

@@ -26,7 +26,7 @@ _SLOTS_PER_ROW = 128
 
 @dataclass(frozen=True)
 class SparseScan:
-    """Finds (id, similar_id, cosine) above ``min_cosine``: all, or each query's ``k`` best per task.
+    """Finds (id, similar_id, cosine) above ``min_cosine``: all, or each query's best ``k`` or so.
 
     Rows that have no slot in common are never paired, and neither are those with equal ``tag``.
     """
@@ -71,7 +71,8 @@ class SparseScan:
                 pairs = pairs.select(rule(own[pairs.rows], other[pairs.columns]))
             return pairs
 
-        blocks = (SparseRows.from_arrow(side["slots"], side["weights"]) for side in (asking, offered))
+        sides = asking, offered
+        blocks = (SparseRows.from_arrow(side["slots"], side["weights"]) for side in sides)
         # A match that ties with a query's floor may still win by its id.
         floors = np.maximum(floors - 2 / self.steps, max(self.min_cosine, 0))
         for pairs in close_pairs(*blocks, floors, allowed):

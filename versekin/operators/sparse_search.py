@@ -30,11 +30,11 @@ _TRIAL_GROWTH = 8
 class SparseSearch:
     """A search for vectors whose cosine exceeds ``min_cosine``. Zero vectors take no part.
 
-    Every cosine reported is exact, and identical vectors are searched once. ``recall`` alone decides
-    whether a match may be missed, at every size. Without it, the search goes through an inverted
-    index and misses none. With it, vectors are joined on ``arity`` of their heaviest slots, and that
-    result stands only if an exact trial shows with 99% confidence that it holds this share of the
-    true matches. Otherwise the exact search answers after all.
+    Every cosine reported is exact, and identical vectors are searched once. ``recall`` alone
+    decides whether a match may be missed, at every size. Without it, the search goes through an
+    inverted index and misses none. With it, vectors are joined on ``arity`` of their heaviest
+    slots, and that result stands only if an exact trial shows with 99% confidence that it holds
+    this share of the true matches. Otherwise the exact search answers after all.
 
     If the rows have a ``tag`` column, those with equal tags never match.
     """
@@ -105,11 +105,11 @@ class SparseSearch:
             log.info("%s finds at least %.3f of the true matches", signature, assured)
             if assured >= self.recall:
                 return found if k else found.where("id < similar_id")
-        log.info("No signature is shown to find %.3f of the matches; searching exactly", self.recall)
+        log.info("No signature is shown to have a recall of %s; searching exactly", self.recall)
         return None
 
     def _trial(self, vectors: DataFrame, count: int, k: int | None) -> DataFrame | None:
-        """The true matches of a sample, which grows until finding them all would be evidence enough.
+        """The true matches of a sample, which grows until finding them all would be evidence.
 
         Identical vectors are always found and would flatter the result, so they are left out.
         """

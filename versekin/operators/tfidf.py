@@ -2,7 +2,7 @@
 
 Both replace a ``text`` column by the parallel arrays ``slots``, ``counts`` and ``weights``. A
 fitted model is a few thousand numbers whatever the size of the corpus, and applying it involves no
-shuffle. A model that was fitted on the first ``max_chars`` of each text reads no more of later ones.
+shuffle. A model that was fitted on the first ``max_chars`` of each text cuts later ones likewise.
 """
 
 from __future__ import annotations
