@@ -55,6 +55,9 @@ def test_without_any_hint_the_distribution_alone_finds_the_story():
         (f"<div>{FIRST}</div><div>So.</div><div>{SECOND}</div>", f"{FIRST}\n\nSo.\n\n{SECOND}"),
         (f"<div>{STORY}</div>" + "<article><p>A teaser.</p></article>" * 2, STORY_TEXT),
         (f"<form><nav>{MENU}</nav><main>{STORY}</main></form>", STORY_TEXT),
+        (STORY.replace("<p>", "<div class=text><p>").replace("</p>", "</div>"), STORY_TEXT),
+        ("<div>" + STORY.replace("</h1>", "</h1></div><div>"), STORY_TEXT),
+        (f"<table><tr><td>{MENU}<td>{STORY}<td>Cloudy, 12 degrees</table>", STORY_TEXT),
         ("<p>kept<script>never closed", "kept"),
         ("<p>x &#" + "9" * 5000 + ";", "x �"),
         ("plain text", "plain text"),

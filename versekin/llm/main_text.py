@@ -8,7 +8,7 @@ surges where the main text starts and dives to nothing where that ends.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, pairwise, repeat
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -69,14 +69,25 @@ def _lay_out(lines: list[Line], block_lines: int) -> tuple[list[str], list[int]]
     in_one_piece = scope is not lines and len(articles) <= 1
 
     texts, lengths = [""] * block_lines, [0] * block_lines
-    for earlier, line in zip(scope[:1] + scope, scope):
-        # Text that stands bare in a box makes that box its block, and not a part of the layout.
-        gap = 0 if in_one_piece else line.gap - (not line.in_prose and not earlier.in_prose)
+    for line, gap in zip(scope, repeat(0) if in_one_piece else _gaps(scope)):
         texts += [""] * min(gap, block_lines) + [line.text] * (line.length > 0)
         lengths += [0] * min(gap, block_lines) + [line.length] * (line.length > 0)
     return texts + [""] * block_lines, lengths + [0] * block_lines
 
 
+def _gaps(lines: list[Line]) -> Iterator[int]:
+    """The empty lines before each line: one for every layout box that is left or entered.
+
+    There are none after a heading, which belongs to what follows. Nor are there any between boxes
+    of one kind that each hold a single line, since those merely stand in for paragraphs.
+    """
+    alone = [a.entered and b.left for a, b in pairwise(lines)] + [True]
+    yield 0
+    for (earlier, line), both_alone in zip(pairwise(lines), map(all, pairwise(alone))):
+        together = earlier.in_heading or (both_alone and earlier.box == line.box)
+        yield 0 if together else line.left + line.entered
+
+
 def _surges_to_dives(blocks: list[int], threshold: int) -> Iterator[tuple[int, int]]:
     """The stretches from the foot of each rise to the threshold, up to the next empty block."""
     foot, surged = 0, False

@@ -16,10 +16,10 @@ UNPARSED = frozenset("script style title textarea noscript iframe noembed nofram
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE = HEADINGS | {"p", "pre"}
-LAYOUT = frozenset("html body main article div center nav aside footer form".split())
+LAYOUT = frozenset("html body main article section div center td nav aside footer form".split())
 BLOCKS = (PROSE | LAYOUT).union(
     "address blockquote caption dd details dialog dl dt fieldset figcaption figure header hgroup "
-    "hr li menu ol section summary table tbody td tfoot th thead tr ul".split()
+    "hr li menu ol summary table tbody tfoot th thead tr ul".split()
 )
 
 # What marks an element as furniture: its name, its ARIA role, or a word of its class or id.
@@ -66,13 +66,16 @@ _OVERLONG_REFERENCE = re.compile(r"&#0*+([0-9]{1,8})[0-9]*+|&#0++")
 class Line:
     """A block's text and its place in the page.
 
-    ``gap`` counts the layout boxes left and entered since the line before. ``article`` numbers the
-    outermost article around the line, and is 0 outside all of them.
+    ``left`` and ``entered`` count layout boxes since the line before, and ``box`` is the name and
+    class of the innermost. ``article`` numbers the outermost article around the line, or is 0.
     """
 
     text: str
     link_chars: int
-    gap: int
+    left: int
+    entered: int
+    box: str
+    in_heading: bool
     in_prose: bool
     in_main: bool
     article: int
@@ -89,6 +92,7 @@ class Line:
 class _Element:
     name: str
     boxes: int = 0
+    box: str = ""
     furniture: bool = False
     header: bool = False
     main: bool = False
@@ -127,7 +131,7 @@ class _Stripper:
     def text(self, raw: str) -> None:
         """Take in the characters between two tags."""
         top = self.stack[-1]
-        if top.furniture or top.header and not any(self.open[name] for name in HEADINGS):
+        if top.furniture or top.header and not self._within(HEADINGS):
             return
         if "&" in raw:
             raw = html.unescape(_OVERLONG_REFERENCE.sub(lambda found: f"&#{found[1] or 0}", raw))
@@ -169,12 +173,24 @@ class _Stripper:
             return
         if text := " ".join("".join(self.parts).split()):
             top = self.stack[-1]
-            gap = self.last_boxes + top.boxes - 2 * self.shared_boxes
-            in_prose = any(self.open[name] for name in PROSE)
-            self.lines.append(Line(text, self.link_chars, gap, in_prose, top.main, top.article))
+            line = Line(
+                text,
+                self.link_chars,
+                left=self.last_boxes - self.shared_boxes,
+                entered=top.boxes - self.shared_boxes,
+                box=top.box,
+                in_heading=self._within(HEADINGS),
+                in_prose=self._within(PROSE),
+                in_main=top.main,
+                article=top.article,
+            )
+            self.lines.append(line)
             self.last_boxes = self.shared_boxes = top.boxes
         self.parts, self.link_chars, self.after_break = [], 0, False
 
+    def _within(self, names: frozenset[str]) -> bool:
+        return any(map(self.open.get, names))
+
 
 def _child(parent: _Element, name: str, attributes: str, number: int) -> _Element:
     """An element with what it inherits.
@@ -203,6 +219,7 @@ def _child(parent: _Element, name: str, attributes: str, number: int) -> _Elemen
     return _Element(
         name,
         parent.boxes + (name in LAYOUT),
+        " ".join([name, *sorted(words)]) if name in LAYOUT else parent.box,
         (parent.furniture and not main) or furniture,
         (parent.header and not main) or header,
         parent.main or main,
