@@ -100,7 +100,7 @@ def test_held_out_quality_is_predicted_without_looking_at_its_labels(spark, samp
 
 def test_every_labelled_row_is_in_a_few_pairs_of_a_good_and_a_bad_one(spark):
     label = "if(id = 22, NULL, int(id > 4)) AS label"
-    rows = spark.range(23).selectExpr("array(float(id)) AS features", label)
+    rows = spark.range(23).selectExpr("id AS doc_id", "array(float(id)) AS features", label)
     pairs = [(winner, loser) for [winner], [loser] in quality.preference_pairs(rows, 2).collect()]
     assert Counter(winner for winner, _ in set(pairs)) == dict.fromkeys(range(5, 22), 2)
     assert {loser for _, loser in pairs} == set(range(5))

@@ -95,5 +95,10 @@ def test_what_cannot_work_is_refused(spark):
         pack_pieces(spark.range(10).selectExpr("id AS doc_id", "0 AS piece", "id AS length"), 8)
 
 
+def test_texts_without_any_word_are_the_end_id_alone(spark):
+    pieces = queries.training_pieces(documents(spark, [(1, None), (2, " ")]))
+    assert [bytes(piece.ids) for piece in pieces.collect()] == [b"\1\0\0\0"] * 2
+
+
 def test_no_rows_give_no_rows(spark):
     assert pack_pieces(queries.training_pieces(documents(spark, []))).collect() == []

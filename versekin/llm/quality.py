@@ -58,14 +58,14 @@ def quality_features(text: Column | str) -> Column:
 
 
 def preference_pairs(labelled: DataFrame, per_document: int = PAIRS_PER_DOCUMENT) -> DataFrame:
-    """Rows of (winner, loser) features, from (features, label): label 1 is preferred to label 0.
+    """(winner, loser) features from (doc_id, features, label): label 1 is preferred to label 0.
 
     Both classes are numbered in a shuffled order, and each row of the larger one meets the next
     ``per_document`` rows of the smaller one, going round. So every row takes part, and the number
     of pairs is linear. With only one class there are no pairs.
     """
-    rows = labelled.select("features", "label").dropna()
-    rows = number_rows(rows, ["label", F.xxhash64("features")], "number")
+    rows = labelled.select("features", "label", F.xxhash64("doc_id").alias("lot")).dropna()
+    rows = number_rows(rows, ["label", "lot", "features"], "number")
     sizes = {0: 0, 1: 0} | dict(rows.groupBy("label").count().collect())
     rare, common = sorted(sizes, key=sizes.get)
     role, seats = {0: "loser", 1: "winner"}, max(sizes[rare], 1)
