@@ -187,6 +187,7 @@ def _requests(dice: random.Random, vectors: list[tuple]) -> list[tuple]:
     ]
     picks += [(50, "Opposites - Up", at(0)), (50, "Opposites - Down", at(30))]
     picks += [(51, name, at(-30_000_000)) for name in sorted(set(names[: len(vectors)]))[:-3]]
+    picks += [(None, typed, None) for typed in ("Theme1word2, the COMMON3 common3", "beyond cut")]
     rows = [(number, *pick, at(number)) for number, pick in enumerate(picks)]
     return rows + rows[::9]
 

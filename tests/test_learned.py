@@ -1,6 +1,7 @@
 """Estimates and learned models, held to error bounds and to held-out accuracy."""
 
 import logging
+import os
 import random
 import shutil
 
@@ -155,10 +156,11 @@ def test_the_ranker_learns_a_habit_and_never_sees_the_test_period(spark, tmp_pat
     assert any(NextPickRanker.load(spark, folder).weights)
 
 
-def test_the_ranker_beats_the_stored_order_by_a_tenth_on_later_moves(spark, sample_dir, tmp_path):
+def test_the_ranker_beats_the_stored_order_by_a_tenth_on_later_moves(spark, tmp_path):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     for name in ("song_requests", "song_vectors", "song_neighbours"):
-        (tmp_path / f"{name}.parquet").symlink_to(f"{sample_dir}/{name}.parquet")
-    evaluation.next_pick_ranker(spark, sample_dir, output_dir=str(tmp_path))
+        (tmp_path / f"{name}.parquet").symlink_to(f"{data_dir}/{name}.parquet")
+    evaluation.next_pick_ranker(spark, data_dir, output_dir=str(tmp_path))
     gain = f"""
         WITH {ROUTED}, later AS (
             SELECT song_id, lead(song_id) OVER visits AS similar_id FROM routed

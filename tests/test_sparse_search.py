@@ -15,7 +15,7 @@ from versekin.functions.vectors import is_nonzero
 from versekin.kernels.arrays import SparseRows, to_lists
 from versekin.kernels.sparse_pairs import bounded_pairs, on_shared_slots
 from versekin.operators.lsh import SignHash, collisions_overall
-from versekin.operators.sampling import assured_recall
+from versekin.operators.sampling import Trial
 from versekin.operators.signatures import HEAD_SLOTS, Signature, heaviest_slots, signature_join
 from versekin.operators.sparse_scan import SparseScan
 from versekin.operators.sparse_search import SparseSearch
@@ -118,9 +118,9 @@ def test_recall_is_assured_only_by_many_queries(spark):
     def pairs(count, queries):
         return spark.range(count).selectExpr(f"id % {queries} AS id", "id AS similar_id")
 
-    assert assured_recall(pairs(0, 1)) == 0
-    assert assured_recall(pairs(3000, 3)) < 0.4
-    assert 0.87 < assured_recall(pairs(1000, 1000), pairs(900, 1000)) < 0.88
+    assert Trial.of(pairs(0, 1), pairs(9, 1)).assured == 0
+    assert Trial.of(pairs(3000, 3), pairs(3000, 3)).assured < 0.4
+    assert 0.87 < Trial.of(pairs(1000, 1000), pairs(900, 1000)).assured < 0.88
 
 
 def test_a_signature_join_sends_only_heads_and_few_of_them(sample):
@@ -166,6 +166,13 @@ def test_a_pair_that_shares_several_oversized_buckets_is_reported_once(sample):
     assert found == pytest.approx({pair: true[pair] for pair in found})
 
 
+def test_a_crowd_that_is_searched_once_still_has_all_its_pairs(awkward):
+    vectors, cosines = awkward
+    pairs = SparseSearch(0.8, block_rows=100).pairs(vectors).collect()
+    true = {(a, b): c for (a, b), c in brute_force.pairs_above(cosines, 0.8).items() if a < b}
+    assert len(pairs) == len(true) and {row[:2]: row.cosine for row in pairs} == pytest.approx(true)
+
+
 def test_the_similarity_join_lists_both_orders_and_self_pairs(spark, awkward_dir, awkward):
     rows = similarity.similarity_join(spark, awkward_dir).collect()
     true = brute_force.pairs_above(awkward[1], 0.395)

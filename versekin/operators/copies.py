@@ -31,15 +31,19 @@ class Copies:
     """Splits rows that differ only in ``id`` into the first ``keep`` and the surplus.
 
     ``surplus`` holds (id, stand_in), where the stand-in is the last of the copies that were kept.
+    Groups of up to ``spared`` copies are cheaper to search than to split, and are kept whole.
     """
 
-    def __init__(self, rows: DataFrame, count: int, keep: int):
-        content = [name for name in rows.columns if name != "id"]
-        marks = checkpoint(rows.select("id", *fingerprint(content)))
-        last_kept = top_k(marks, _MARK, ["id"], keep).where(F.col("rank") == keep)
-        crowds = lookup(marks, last_kept.selectExpr(*_MARK, "id AS stand_in"), _MARK)
-        surplus = crowds.where("id > stand_in").select("id", "stand_in")
-        self.surplus, self.n_surplus = checkpoint_counted(surplus)
+    def __init__(self, rows: DataFrame, count: int, keep: int, spared: int = 0):
+        marks = rows.select("id", *fingerprint([name for name in rows.columns if name != "id"]))
+        crowds = marks.groupBy(_MARK).count().where(F.col("count") > max(keep, spared))
+        self.surplus, self.n_surplus = rows.selectExpr("id", "id AS stand_in").limit(0), 0
+        if not crowds.isEmpty():
+            marks = checkpoint(lookup(marks, crowds, _MARK, "left_semi"))
+            last_kept = top_k(marks, _MARK, ["id"], keep).where(F.col("rank") == keep)
+            marks = lookup(marks, last_kept.selectExpr(*_MARK, "id AS stand_in"), _MARK)
+            surplus = marks.where("id > stand_in").select("id", "stand_in")
+            self.surplus, self.n_surplus = checkpoint_counted(surplus)
         self.kept = _without(rows, self.surplus, self.n_surplus)
         self.n_kept = count - self.n_surplus
 
@@ -69,13 +73,15 @@ def reachable(
     return _without(candidates, surplus, n_surplus), count - n_surplus
 
 
-def lists_for_all(rows: DataFrame, count: int, k: int, search: Search) -> DataFrame:
+def lists_for_all(
+    rows: DataFrame, count: int, k: int, search: Search, spared: int = 0
+) -> DataFrame:
     """Give all rows their top-``k`` list while searching only ``k + 1`` copies of each.
 
     Ties go to the lower id, so later copies appear in nobody's list, and each has the same list as
     copy number ``k + 1``.
     """
-    copies = Copies(rows, count, keep=k + 1)
+    copies = Copies(rows, count, k + 1, spared)
     if not copies.n_surplus:
         return search(rows, count)
     lists = checkpoint(search(copies.kept, copies.n_kept))
@@ -83,12 +89,12 @@ def lists_for_all(rows: DataFrame, count: int, k: int, search: Search) -> DataFr
     return lists.unionByName(copied.drop("stand_in"))
 
 
-def pairs_for_all(rows: DataFrame, count: int, search: Search) -> DataFrame:
+def pairs_for_all(rows: DataFrame, count: int, search: Search, spared: int = 0) -> DataFrame:
     """Search one copy of each row and repeat its pairs for the others, the lower id first.
 
     Copies are paired with each other too, at cosine 1, unless the rows have a ``tag``.
     """
-    copies = Copies(rows, count, keep=1)
+    copies = Copies(rows, count, 1, spared)
     pairs = search(copies.kept, copies.n_kept)
     if not copies.n_surplus:
         return pairs

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,21 +53,35 @@ def trial_rows(rows: DataFrame, size: int = TRIAL_ROWS) -> DataFrame:
     return checkpoint(draw_sample(rows, "id", size, seed=-SEED))
 
 
-def assured_recall(wanted: DataFrame, found: DataFrame | None = None) -> float:
-    """A lower confidence bound on the share of all true matches that a search has ``found``.
+class Trial(NamedTuple):
+    """The share of a sample's true matches that a search found, and the observations behind it."""
 
-    ``wanted`` holds the true (id, similar_id) of a trial. Without ``found``, this is the most that
-    the trial could show; for a trial without matches that is 0. The bound is Wilson's (1927). One
-    query's matches tend to be found or missed together, so they count as one weighted observation.
-    """
-    pair, is_found = ["id", "similar_id"], F.lit(1).alias("hit")
-    if found is None:
-        outcomes = wanted.select(*pair, is_found)
-    else:
-        outcomes = wanted.join(found.select(*pair, is_found), pair, "left")
-    queries = outcomes.groupBy("id").agg(F.count("*").alias("n"), F.count("hit").alias("hits"))
-    total, squares, hits = queries.selectExpr("sum(n)", "sum(double(n) * n)", "sum(hits)").first()
-    if not total:
-        return 0.0
-    share, doubt = hits / total, _CONFIDENCE**2 * squares / total**2
-    return (share + doubt / 2 - math.sqrt(doubt * share * (1 - share) + doubt**2 / 4)) / (1 + doubt)
+    share: float
+    observations: float
+
+    @classmethod
+    def of(cls, wanted: DataFrame, found: DataFrame) -> Trial:
+        """Look for the ``wanted`` (id, similar_id) among those ``found``.
+
+        One query's matches tend to be found or missed together, so they count as a single
+        observation, weighted by their number.
+        """
+        pair = ["id", "similar_id"]
+        outcomes = wanted.join(found.select(*pair, F.lit(1).alias("hit")), pair, "left")
+        queries = outcomes.groupBy("id").agg(F.count("*").alias("n"), F.count("hit").alias("hits"))
+        sums = queries.selectExpr("sum(n)", "sum(double(n) * n)", "sum(hits)")
+        total, squares, hits = sums.first()
+        return cls(hits / total, total**2 / squares) if total else cls(0, 0)
+
+    @property
+    def assured(self) -> float:
+        """A lower confidence bound (Wilson 1927) on the share of all true matches."""
+        if not self.observations:
+            return 0.0
+        doubt = _CONFIDENCE**2 / self.observations
+        margin = math.sqrt(doubt * self.share * (1 - self.share) + doubt**2 / 4)
+        return (self.share + doubt / 2 - margin) / (1 + doubt)
+
+    def could_assure(self, recall: float) -> bool:
+        """Whether there are observations enough to assure this recall, if no match is missed."""
+        return self._replace(share=1).assured >= recall

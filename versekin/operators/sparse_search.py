@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from versekin.defaults import LIST_LENGTH, MAX_DISTANCE
+from versekin.defaults import LIST_LENGTH, MAX_DISTANCE, SEED
 from versekin.functions.scores import COSINE_STEPS, SQUARED_DISTANCE_STEPS, euclidean_to_cosine
 from versekin.functions.vectors import is_nonzero
 from versekin.operators.copies import counted_pairs, lists_for_all, pairs_for_all, reachable
 from versekin.operators.ordering import closest_first, top_k
-from versekin.operators.sampling import TRIAL_ROWS, assured_recall, trial_rows
+from versekin.operators.sampling import TRIAL_ROWS, Trial
 from versekin.operators.signatures import JOIN_WIDTHS, Signature, signature_join
 from versekin.operators.sparse_scan import SparseScan
 from versekin.sources.workspace import checkpoint, checkpoint_counted
@@ -30,7 +31,7 @@ _TRIAL_GROWTH = 8
 class SparseSearch:
     """A search for vectors whose cosine exceeds ``min_cosine``. Zero vectors take no part.
 
-    Every cosine reported is exact, and identical vectors are searched once. ``recall`` alone
+    Every cosine reported is exact, and a crowd of copies is searched once. ``recall`` alone
     decides whether a match may be missed, at every size. Without it, the search goes through an
     inverted index and misses none. With it, vectors are joined on ``arity`` of their heaviest
     slots, and that result stands only if an exact trial shows with 99% confidence that it holds
@@ -52,7 +53,7 @@ class SparseSearch:
 
     def pairs(self, vectors: DataFrame) -> DataFrame:
         """All close pairs of different rows as (id, similar_id, cosine), the lower id first."""
-        return pairs_for_all(*_searchable(vectors), self._self_join)
+        return pairs_for_all(*_searchable(vectors), self._self_join, self._spared_copies)
 
     def pair_counts(self, vectors: DataFrame) -> DataFrame:
         """The close pairs as (id, similar_id, n_pairs), one id standing for identical vectors."""
@@ -60,7 +61,8 @@ class SparseSearch:
 
     def neighbours(self, vectors: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
         """Each row's ``k`` closest other rows as (id, similar_id, cosine, rank)."""
-        return lists_for_all(*_searchable(vectors), k, lambda *rows: self._self_join(*rows, k))
+        search = partial(self._self_join, k=k)
+        return lists_for_all(*_searchable(vectors), k, search, self._spared_copies)
 
     def matches(self, queries: DataFrame, candidates: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
         """Each query's ``k`` closest candidates, exactly, as (id, similar_id, cosine, rank).
@@ -78,12 +80,16 @@ class SparseSearch:
         def search(rows: DataFrame, _: int) -> DataFrame:
             return self.matches(_tagged(rows), _tagged(vectors), k)
 
-        return lists_for_all(*_searchable(some), k, search)
+        return lists_for_all(*_searchable(some), k, search, self._spared_copies)
 
     def rank(self, matches: DataFrame, k: int) -> DataFrame:
         """Keep and number the ``k`` best matches of each id."""
         return top_k(matches, ["id"], closest_first(self.steps), k)
 
+    @property
+    def _spared_copies(self) -> int:
+        return self.block_rows // 64
+
     def _scan(self, k: int | None) -> SparseScan:
         return SparseScan(self.min_cosine, self.steps, k, self.block_rows)
 
@@ -96,33 +102,30 @@ class SparseSearch:
 
     def _approximate(self, vectors: DataFrame, count: int, k: int | None) -> DataFrame | None:
         """The join on the narrowest signature whose recall a trial assures, if there is one."""
-        wanted = self._trial(vectors, count, k)
-        for width in JOIN_WIDTHS[self.arity] if wanted else ():
+        size = TRIAL_ROWS
+        for width in JOIN_WIDTHS[self.arity] if Trial(1, count).could_assure(self.recall) else ():
             signature = Signature(self.arity, width)
             found = signature_join(_tagged(vectors), count, signature, self._scan(k))
             found = checkpoint(self.rank(found, k) if k else found)
-            assured = assured_recall(wanted, found)
-            log.info("%s finds at least %.3f of the true matches", signature, assured)
-            if assured >= self.recall:
+            trial = Trial.of(self._true_matches(vectors, count, k, size), found)
+            while not trial.could_assure(self.recall) and (size := size * _TRIAL_GROWTH) < count:
+                trial = Trial.of(self._true_matches(vectors, count, k, size), found)
+            log.info("%s finds at least %.3f of the true matches", signature, trial.assured)
+            if trial.assured >= self.recall:
                 return found if k else found.where("id < similar_id")
+            if not trial.could_assure(self.recall):
+                break
         log.info("No signature is shown to have a recall of %s; searching exactly", self.recall)
         return None
 
-    def _trial(self, vectors: DataFrame, count: int, k: int | None) -> DataFrame | None:
-        """The true matches of a sample, which grows until finding them all would be evidence.
+    def _true_matches(self, vectors: DataFrame, count: int, k: int | None, size: int) -> DataFrame:
+        """The exact matches of about ``size`` rows that are drawn by lot.
 
-        Identical vectors are always found and would flatter the result, so they are left out.
+        Identical vectors are always found and would flatter a trial, so they are left out.
         """
-        size = TRIAL_ROWS
-        while True:
-            found = self._scan(k).run(_tagged(trial_rows(vectors, size)), _tagged(vectors), count)
-            found = self.rank(found, k) if k else found
-            wanted = checkpoint(found.where(F.col("cosine") < 1 - 1 / self.steps))
-            if assured_recall(wanted) >= self.recall:
-                return wanted
-            size *= _TRIAL_GROWTH
-            if size >= count:
-                return None
+        drawn = vectors.where(F.pmod(F.xxhash64(F.lit(SEED), "id"), F.lit(count)) < size)
+        found = self._scan(k).run(_tagged(drawn), _tagged(vectors), count)
+        return (self.rank(found, k) if k else found).where(F.col("cosine") < 1 - 1 / self.steps)
 
 
 def _tagged(vectors: DataFrame) -> DataFrame:
