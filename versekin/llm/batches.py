@@ -19,6 +19,24 @@ SLICE_BYTES = 2**17
 # Even an empty text costs a kernel some memory.
 _BYTES_PER_ROW = 32
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 6 * 2**20
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a few megabytes at a time, unless the session says otherwise.
+
+    Its own default of 64 MB is held several times over, outside the heap, by every running task.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def release_memory() -> None:
+    """Give back what Arrow and NumPy have freed, since a worker lives on through later stages."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive runs of texts of at most ``max_bytes``. A longer text is a run by itself."""
@@ -36,6 +54,7 @@ def map_texts(
 
     def over_slices(texts: pa.Array) -> pa.Array:
         parts = [kernel(texts[part]).cast(result) for part in slices(texts, max_bytes)]
+        release_memory()
         return pa.chunked_array(parts, result).combine_chunks()
 
     return F.arrow_udf(over_slices, from_arrow_type(result))(text)

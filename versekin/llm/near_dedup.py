@@ -159,7 +159,8 @@ class _Linker:
             broadcast_if_small(placed, count + n_copies), "doc_id"
         )
         placed = placed.withColumnRenamed("key", "bucket")
-        return search_tiles(placed, search, "doc_id bigint, label bigint", count + n_copies)
+        # Saving the links keeps a task from needing a second Python worker for the next step.
+        return stage(search_tiles(placed, search, "doc_id bigint, label bigint", count + n_copies))
 
     def _sets_of(self, members: DataFrame, count: int) -> DataFrame:
         chosen = among(self.docs, members, count)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from versekin.llm import quality, warc
+from versekin.llm.batches import limit_batches
 from versekin.llm.decontamination import find_benchmark_passages
 from versekin.llm.exact_dedup import find_exact_copies, normalised
 from versekin.llm.language import LanguageProfiles
@@ -134,16 +135,19 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents' pieces under the standard tokenizer, each with a checksum of its ids."""
+    limit_batches(docs.sparkSession)
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = token_pieces(docs, path, END_ID, SEQUENCE_TOKENS, by_word=True)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def _documents(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
+    limit_batches(spark)
     return spread(read_table(spark, data_dir, DOCUMENTS).select("doc_id", "text", *more), "doc_id")
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    limit_batches(spark)
     return spread(read_table(spark, data_dir, PAGES).select("page_id", "url", "html"), "page_id")
 
 

@@ -16,11 +16,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import AddedToken, Tokenizer
 
 from versekin.kernels.arrays import chunks
-from versekin.llm.batches import grouped, share, slices
+from versekin.llm.batches import grouped, release_memory, share, slices
 from versekin.llm.rows import id_and_text
 
 _SLICE_BYTES = 2**23
-_MEMORY_BYTES = 80 * 2**20
+_MEMORY_BYTES = 48 * 2**20
 _WORDS_PER_CALL = 256
 
 _PIECES = pa.schema(
@@ -70,6 +70,7 @@ def token_pieces(
         for batch in batches:
             for part in slices(batch["text"], _SLICE_BYTES):
                 yield pa.record_batch(list(zip(*pieces_of(batch[part]))), schema=_PIECES)
+                release_memory()
 
     return id_and_text(docs, id_col, text_col).mapInArrow(cut, from_arrow_schema(_PIECES))
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from versekin.llm.batches import grouped, map_texts, slices
+from versekin.llm.batches import grouped, map_texts, release_memory, slices
 from versekin.llm.linear import fit_logistic, probability
 from versekin.llm.ngrams import Tally, count_grams
 from versekin.llm.rows import whole_text
@@ -124,6 +124,7 @@ def _count_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if tally.size > _TALLY_SIZE:
                 yield as_rows(tally)
                 tally = Tally()
+        release_memory()
     yield as_rows(tally)
 
 
