@@ -123,6 +123,14 @@ def test_recall_is_assured_only_by_many_queries(spark):
     assert 0.87 < Trial.of(pairs(1000, 1000), pairs(900, 1000)).assured < 0.88
 
 
+def test_one_dominant_slot_is_enough_for_a_signature_join(spark):
+    rows = [(i, i, [0, *range(20 * i, 20 * i + 16)], [0.8, *[0.15] * 16]) for i in (1, 2)]
+    schema = "id bigint, tag bigint, slots array<int>, weights array<double>"
+    scan = SparseScan(0.395, 2e9, None, 200)
+    pairs = signature_join(spark.createDataFrame(rows, schema), 2, Signature(2, 12), scan)
+    assert sorted(pairs.collect()) == [pytest.approx((1, 2, 0.64)), pytest.approx((2, 1, 0.64))]
+
+
 def test_a_signature_join_sends_only_heads_and_few_of_them(sample):
     vectors = sample[0].where(is_nonzero("weights")).withColumn("tag", F.col("id"))
     filed = Signature(2, 12).file(vectors, 1000).toPandas()

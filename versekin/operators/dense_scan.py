@@ -70,7 +70,8 @@ class DenseScan:
 
         found = passes.run_passes(
             blocks if barred is None or not blocks else self._with_bars(blocks, barred),
-            passes.in_place(candidates, n_queries * n_candidates),
+            candidates,
+            n_queries * n_candidates,
             task,
             _match_schema(queries, candidates),
             self.block_rows,

@@ -22,7 +22,7 @@ from versekin.kernels.arrays import in_blocks
 from versekin.kernels.pairs import Pairs
 from versekin.operators.shuffles import cores, partitions
 from versekin.operators.tiles import block_of
-from versekin.sources.workspace import scratch_folder
+from versekin.sources.workspace import checkpoint, scratch_folder
 
 # Takes a block of queries and a task's blocks of candidates, and yields the task's results.
 Task = Callable[[pa.Table, Iterator[pa.Table]], Iterable[pa.Table]]
@@ -44,21 +44,24 @@ def query_blocks(queries: DataFrame, n_blocks: int) -> list[Pass]:
     return [Pass(queries.where(block == number)) for number in range(n_blocks)]
 
 
-def in_place(candidates: DataFrame, n_pairs: int) -> DataFrame:
-    """A stored table in a number of tasks that suits the cluster, whatever the table's size.
+def run_passes(
+    passes: Sequence[Pass],
+    candidates: DataFrame,
+    n_pairs: int,
+    task: Task,
+    schema: str,
+    block_rows: int,
+) -> DataFrame:
+    """What ``task`` yields in all passes over a stored table, which compare ``n_pairs`` together.
 
-    Only a table with too few splits to occupy the cluster is shuffled.
+    Each pass is saved before the next block is fetched. The number of tasks suits the cluster, and
+    only a table with too few splits for that is shuffled, once.
     """
     if partitions(candidates) >= 2 * cores(candidates):
-        return candidates.coalesce(_TASKS_PER_CORE * cores(candidates))
-    tasks = min(cores(candidates), math.ceil(n_pairs / _MIN_PAIRS_PER_TASK))
-    return candidates.repartition(tasks, "id") if tasks > 1 else candidates
-
-
-def run_passes(
-    passes: Sequence[Pass], candidates: DataFrame, task: Task, schema: str, block_rows: int
-) -> DataFrame:
-    """What ``task`` yields in all passes. Each is saved before the next block is fetched."""
+        candidates = candidates.coalesce(_TASKS_PER_CORE * cores(candidates))
+    elif (tasks := min(cores(candidates), math.ceil(n_pairs / _MIN_PAIRS_PER_TASK))) > 1:
+        candidates = candidates.repartition(tasks, "id")
+        candidates = checkpoint(candidates) if len(passes) > 1 else candidates
     spark = candidates.sparkSession
 
     def start(one: Pass) -> tuple[Broadcast, DataFrame]:

@@ -63,23 +63,25 @@ class Signature:
         """The number of keys that a vector is filed under."""
         return math.comb(self.width, self.arity)
 
-    def file(self, vectors: DataFrame, n_buckets: int) -> DataFrame:
+    def file(self, vectors: DataFrame, n_buckets: int, min_cosine: float = 1) -> DataFrame:
         """(id, tag, bucket, keys) and the vector's head, for each bucket that has some of its keys.
 
         Keys that start with the same slot share a bucket, so a head is sent to at most ``width`` of
         them. Only if there are more buckets than that could fill are those keys dealt out further.
+
+        A slot that weighs more than ``min_cosine`` can make a match alone, so it is a key alone.
         """
 
         def file_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for part in chunks(len(batch), max(1, _KEYS_AT_ONCE // self.copies)):
-                    yield self._filed(batch[part], n_buckets)
+                    yield self._filed(batch[part], n_buckets, min_cosine)
 
         added = "bucket bigint, keys array<bigint>, slots array<int>, weights array<float>"
         carried = vectors.select("id", "tag").schema.toDDL()
         return vectors.mapInArrow(file_all, f"{carried}, {added}")
 
-    def _filed(self, vectors: pa.RecordBatch, n_buckets: int) -> pa.RecordBatch:
+    def _filed(self, vectors: pa.RecordBatch, n_buckets: int, min_cosine: float) -> pa.RecordBatch:
         heads = _heads(vectors["slots"], vectors["weights"], max(HEAD_SLOTS, self.width))
         # A filler makes up for missing slots, so that the shortest vectors still have a key.
         filler, top = np.iinfo(np.int32).max, heads.only(heads.places() < self.width)
@@ -87,7 +89,11 @@ class Signature:
         slots[top.owners(), top.places()] = top.slots
         picked = np.sort(slots)[:, list(combinations(range(self.width), self.arity))]
         rows, _ = usable = np.nonzero(picked[:, :, 0] != filler)
-        picked = picked[usable]
+        whole = SparseRows.from_arrow(vectors["slots"], vectors["weights"])
+        dominant = whole.only(whole.weights > min_cosine)
+        alone = np.full((len(dominant.slots), self.arity), filler)
+        alone[:, 0] = dominant.slots
+        rows, picked = np.append(rows, dominant.owners()), np.vstack([picked[usable], alone])
         firsts, keys = picked[:, 0], picked @ _KEY_BASE ** np.arange(self.arity)[::-1]
 
         shares = math.ceil(n_buckets / _FIRST_SLOTS)
@@ -123,7 +129,8 @@ def signature_join(
     only then are the whole vectors fetched, once, for the exact cosine.
     """
     copies = count * signature.width
-    filed = checkpoint(signature.file(vectors, math.ceil(2 * copies / scan.block_rows)))
+    n_buckets = math.ceil(2 * copies / scan.block_rows)
+    filed = checkpoint(signature.file(vectors, n_buckets, scan.min_cosine))
     sizes = filed.groupBy("bucket").agg(F.ceil(F.count("*") / scan.block_rows).alias("blocks"))
     oversized, blocks = sizes.where("blocks > 1"), F.lit(1)
     if extra_blocks := oversized.selectExpr("sum(blocks * blocks)").first()[0]:

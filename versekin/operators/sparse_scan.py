@@ -53,7 +53,8 @@ class SparseScan:
 
         return passes.run_passes(
             passes.query_blocks(queries, n_blocks),
-            passes.in_place(candidates, count * n_candidates),
+            candidates,
+            count * n_candidates,
             task,
             tiles.match_schema(queries, candidates),
             self.block_rows,
