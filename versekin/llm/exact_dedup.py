@@ -82,7 +82,7 @@ def find_exact_copies(
 
 
 def drop_exact_copies(docs: DataFrame, **options) -> DataFrame:
-    """The rows that ``find_exact_copies`` keeps, with all their columns."""
+    """The (doc_id, text) rows that ``find_exact_copies`` keeps, with all their columns."""
     docs = one_row_per_id(docs)
     copies = find_exact_copies(docs, **options).where("NOT kept").select("doc_id")
     return without(docs, *stage_counted(copies))

@@ -88,7 +88,7 @@ def find_near_copies(
 
 
 def drop_near_copies(docs: DataFrame, **options) -> DataFrame:
-    """The rows that ``find_near_copies`` keeps, with all their columns."""
+    """The (doc_id, text) rows that ``find_near_copies`` keeps, with all their columns."""
     docs = one_row_per_id(docs)
     copies = find_near_copies(docs, **options).where("NOT kept").select("doc_id")
     return without(docs, *stage_counted(copies))
