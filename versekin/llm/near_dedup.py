@@ -5,8 +5,8 @@
 3. The full sets in each group are compared, which gives the links.
 
 Both comparisons run in tiles of bounded size, and a tile reports what is connected instead of
-listing pairs. As one bucket may hold a third of the corpus, crowded buckets are first thinned out
-with linear work, in a way that loses no link.
+listing pairs. As one bucket may hold a third of the corpus, crowded buckets and groups are first
+thinned out with linear work, in a way that loses no link.
 """
 
 from __future__ import annotations
@@ -115,15 +115,20 @@ class _Linker:
         labels = members.select("doc_id", F.col("doc_id").alias("label")).limit(0)
         if not count:
             return labels
-        crowded = members.groupBy("key").count().where(F.col("count") > 2 * self.block_rows)
-        crowded, n_crowded = stage_counted(crowded.select("key"))
-        if n_crowded:
-            crowded = broadcast_if_small(crowded, n_crowded)
-            labels, rest = self._thinned(members.join(crowded, "key", "left_semi"), labels)
-            members = members.join(crowded, "key", "left_anti").union(rest.select(members.columns))
+        labels, members = self._without_crowds(members, labels)
         groups = self._close_groups(_labelled(members, labels), count)
+        labels, groups = self._without_crowds(groups, labels)
         return _merged(labels, self._links_within(_labelled(groups, labels)))
 
+    def _without_crowds(self, members: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The labels and (key, doc_id) members, once keys too large for a tile are thinned out."""
+        crowded = members.groupBy("key").count().where(F.col("count") > 2 * self.block_rows)
+        if not (n_crowded := crowded.count()):
+            return labels, members
+        crowded = broadcast_if_small(stage(crowded.select("key")), n_crowded)
+        labels, rest = self._thinned(members.join(crowded, "key", "left_semi"), labels)
+        return labels, members.join(crowded, "key", "left_anti").union(rest.select(members.columns))
+
     def _close_groups(self, members: DataFrame, count: int) -> DataFrame:
         """(key, doc_id) of groups that hold every close pair. Small buckets share tiles."""
         max_distance = self.max_distance
