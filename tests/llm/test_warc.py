@@ -1,6 +1,7 @@
 """All pages and archives here are made up, and so is the damage done to them."""
 
 import io
+import random
 from collections import Counter
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.errors import PythonException
 
 from tests.llm.made_up_documents import ODD_TEXTS, documents, prose, with_clashes
 from versekin.llm import warc
-from versekin.llm.warc_format import DICTIONARY_MAGIC, read_records, skippable_frame
+from versekin.llm.warc_format import DICTIONARY_MAGIC, FRAME_START, read_records, skippable_frame
 
 
 def record(block: bytes, more: bytes = b"") -> bytes:
@@ -29,11 +30,11 @@ def test_the_leading_frame_supplies_the_dictionary(pack):
     dictionary = zstandard.train_dictionary(4096, list(map(record, blocks[:200])), k=64, d=8)
     frames = list(map(zstandard.ZstdCompressor(dict_data=dictionary).compress, map(record, blocks)))
     archive = skippable_frame(pack(dictionary.as_bytes()), DICTIONARY_MAGIC) + b"".join(frames)
-    found = list(read_records(archive))
+    found = list(read_records([archive]))
     assert [each.payload for each in found] == blocks
     assert [archive[each.offset :][: each.length] for each in found] == frames
     assert found[0].headers["warc-date"] == "2020-01-01T00:00:00Z"
-    assert all(each.error for each in read_records(b"".join(frames)))
+    assert all(each.error for each in read_records(frames))
 
 
 @pytest.mark.parametrize(
@@ -54,7 +55,7 @@ def test_the_leading_frame_supplies_the_dictionary(pack):
 )
 def test_a_faulty_frame_is_reported_and_its_neighbours_are_read(frame, error):
     good = zstandard.compress(record(b"good"))
-    first, faulty, last = read_records(good + frame + skippable_frame(b"note") + good)
+    first, faulty, last = read_records([good + frame + skippable_frame(b"note") + good])
     assert (first.payload, faulty.offset, last.payload) == (b"good", len(good), b"good")
     assert error in faulty.error
 
@@ -62,7 +63,42 @@ def test_a_faulty_frame_is_reported_and_its_neighbours_are_read(frame, error):
 def test_an_archive_that_is_cut_anywhere_never_passes_as_whole():
     frame = zstandard.ZstdCompressor(write_checksum=True).compress(record(prose(1, 20).encode()))
     for size in range(1, len(frame)):
-        assert [bool(each.error) for each in read_records(frame + frame[:size])] == [False, True]
+        assert [bool(each.error) for each in read_records([frame + frame[:size]])] == [False, True]
+
+
+@pytest.mark.parametrize("step", [1, 3, 1000])
+def test_it_makes_no_difference_where_the_stream_is_cut(step):
+    good = zstandard.compress(record(b"good"))
+    archive = good + b"?" * (2**16 - 1) + good + skippable_frame(FRAME_START) + good + good[:-1]
+    found = list(read_records(archive[at : at + step] for at in range(0, len(archive), step)))
+    assert found == list(read_records([archive]))
+    assert [each.payload for each in found] == [b"good", None, b"good", b"good", None]
+
+
+def test_a_record_is_given_before_the_rest_of_the_archive_is_fetched():
+    frames = iter([zstandard.compress(record(b"good"))] * 100)
+    assert next(read_records(frames)).payload == b"good"
+    assert len(list(frames)) == 99
+
+
+def test_an_unusable_dictionary_condemns_the_whole_archive():
+    parts = [skippable_frame(FRAME_START + b"\xff" * 20, DICTIONARY_MAGIC), b"x" * 200_000]
+    [found] = read_records(parts)
+    assert found.length == sum(map(len, parts)) and "Unusable dictionary" in found.error
+
+
+def test_markers_inside_payloads_and_at_the_end_of_a_file_are_not_lost(spark, tmp_path):
+    noise = random.Random(1).randbytes
+    blocks = [noise(40_000) + FRAME_START * n + noise(40_000) for n in [1, 2] * 80]
+    frames = [zstandard.compress(record(block)) for block in blocks]
+    archive = b"".join(frames)
+    assert archive.count(FRAME_START) > len(frames)
+    (tmp_path / "a.warc.zst").write_bytes(archive + FRAME_START)
+    (tmp_path / "a.cdx").write_text("an index")
+    *found, last = warc.read_archives(spark, str(tmp_path), strict=False).collect()
+    assert [row.payload for row in found] == blocks
+    assert [archive[row.offset : row.offset + row.length] for row in found] == frames
+    assert (last.offset, last.length, bool(last.error)) == (len(archive), 4, True)
 
 
 def test_a_strict_read_stops_and_a_lenient_one_lists_the_fault(spark, tmp_path):

@@ -11,7 +11,8 @@ import string
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -36,6 +37,13 @@ _BATCH_BYTES = 2**22
 _TRAINING_BYTES = 2**21
 _SAMPLE_BYTES_PER_DICTIONARY_BYTE = 32
 
+# Hadoop's settings for reading compressed files as they are. Its shaded client renames the second.
+_PASS_THROUGH = {
+    "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+    "io.compress.passthrough.extension": ".zst",
+    "org.apache.hadoop.shaded.io.compress.passthrough.extension": ".zst",
+}
+
 _RECORDS = pa.schema(
     {
         "archive": pa.string(),
@@ -56,26 +64,25 @@ def read_archives(spark: SparkSession, path: str, strict: bool = True) -> DataFr
     lower case, (http_headers, payload, error) and (record_type, record_id, refers_to_id, url). The
     version, required fields, lengths, checksums and digests are validated. A fault stops a
     ``strict`` read; otherwise it gives a row with an error, and reading goes on at the next frame.
-    Empty files give no rows.
+    Empty files give no rows, and neither do those that do not end in ".zst", such as indexes.
 
-    A task holds one compressed archive, which must be under 2 GB, and a few decoded records.
+    Each archive streams through a task a few records at a time, so it may be of any size.
     """
 
     def records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            for archive, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for record in warc_format.read_records(content.as_buffer()):
-                    if record.error and strict:
-                        raise ArchiveError(f"{archive}, byte {record.offset}: {record.error}")
-                    yield {"archive": archive, **vars(record)}
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for (archive, size), group in groupby(rows, itemgetter(0, 1)):
+            for record in warc_format.read_records(_rejoined(map(itemgetter(2), group), size)):
+                if record.error and strict:
+                    raise ArchiveError(f"{archive}, byte {record.offset}: {record.error}")
+                yield {"archive": archive, **vars(record)}
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = records(batches)
         while group := _take(rows, _BATCH_BYTES, lambda r: r["length"] + len(r["payload"] or "")):
             yield pa.RecordBatch.from_pylist(group, _RECORDS)
 
-    archives = spark.read.format("binaryFile").load(path).select("path", "content")
-    return archives.mapInArrow(decode, from_arrow_schema(_RECORDS)).withColumns(
+    return _scan(spark, path).mapInArrow(decode, from_arrow_schema(_RECORDS)).withColumns(
         {
             "record_type": F.col("headers")["warc-type"],
             "record_id": F.col("headers")["warc-record-id"],
@@ -137,6 +144,28 @@ def write_archives(
     files.change_suffix(pages.sparkSession, path, ".txt", ".warc.zst")
 
 
+def _scan(spark: SparkSession, path: str) -> DataFrame:
+    """(file, size of the file, bytes) for the stretches between a file's frame markers, in order.
+
+    The text reader streams, where the binary one loads a file whole. The pass-through codec keeps
+    it from decompressing or splitting a file, and Latin-1 spells the marker byte for byte.
+    """
+    reader = spark.read.options(**_PASS_THROUGH, pathGlobFilter="*.zst", encoding="ISO-8859-1")
+    stretches = reader.text(path, lineSep=warc_format.FRAME_START.decode("latin-1"))
+    return stretches.selectExpr("_metadata.file_path", "_metadata.file_size", "binary(value)")
+
+
+def _rejoined(stretches: Iterable[bytes], size: int) -> Iterator[bytes]:
+    """A file's bytes with the markers put back. Only its size tells of one at the very end."""
+    marker = b""
+    for stretch in stretches:
+        yield marker + stretch
+        size -= len(marker) + len(stretch)
+        marker = warc_format.FRAME_START
+    if size:
+        yield marker
+
+
 def _record(page: dict, date: str) -> bytes:
     payload, stored = page["payload"], page["stored"] or page
     fields = {

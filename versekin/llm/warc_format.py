@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 import zstandard
 
 # The magic numbers of Zstandard frames, and the fields that every WARC record must have.
-FRAME_MAGIC = 0xFD2FB528
+FRAME_START = (0xFD2FB528).to_bytes(4, "little")
 SKIPPABLE_MAGICS = range(0x184D2A50, 0x184D2A60)
 DICTIONARY_MAGIC = 0x184D2A5D
 VERSIONS = ("WARC/1.0", "WARC/1.1")
@@ -24,6 +24,8 @@ REQUIRED_FIELDS = ("warc-record-id", "content-length", "warc-date", "warc-type")
 MAX_RECORD_BYTES = 2**30
 MAX_DICTIONARY_BYTES = 2**24
 
+_MAX_FRAME_HEADER_BYTES = 18
+_SEARCH_BYTES = 2**16
 _BLANK_LINE = b"\r\n\r\n"
 _FIELD = re.compile(r"([\w!#$%&'*+.^`|~-]+):[ \t]*([^\r\n]*)", re.ASCII)
 _DIGESTS = ("md5", "sha1", "sha256", "sha512")
@@ -62,61 +64,96 @@ def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     return "\r\n".join([VERSIONS[-1], *lines]).encode() + _BLANK_LINE + block + _BLANK_LINE
 
 
-def read_records(archive: bytes | memoryview) -> Iterator[Record]:
-    """Decode and validate one frame at a time. After damage, go on at the next frame."""
-    archive = memoryview(archive)
+def read_records(parts: Iterable[bytes]) -> Iterator[Record]:
+    """Decode and validate one frame at a time. After damage, go on at the next frame.
+
+    ``parts`` are the archive's bytes in order, cut anywhere. Only the current frame is held.
+    """
+    archive = _Cursor(parts)
     try:
         decoder = zstandard.ZstdDecompressor(dict_data=_dictionary(archive))
     except (ArchiveError, zstandard.ZstdError) as fault:
-        yield Record(0, len(archive), error=f"Unusable dictionary: {fault}")
+        while rest := archive.peek(_SEARCH_BYTES):
+            archive.advance(len(rest))
+        yield Record(0, archive.offset, error=f"Unusable dictionary: {fault}")
         return
-    next_frame = re.compile(re.escape(FRAME_MAGIC.to_bytes(4, "little")))
-    start = 0
-    while start < len(archive):
-        content = None
+    while archive.peek(1):
+        start = archive.offset
         try:
-            end = _frame_end(archive, start)
-            if _number(archive, start) == FRAME_MAGIC:
-                content = _decompress(decoder, archive[start:end], MAX_RECORD_BYTES)
-                yield Record(start, end - start, *_parse_record(content))
+            frame = _next_frame(archive)
+            if not frame.startswith(FRAME_START):
+                archive.advance(len(frame))
+                continue
+            content = _decompress(decoder, frame, MAX_RECORD_BYTES)
+            archive.advance(len(frame))
+            yield Record(start, len(frame), *_parse_record(content))
         except (ArchiveError, zstandard.ZstdError) as fault:
-            if content is None:
-                found = next_frame.search(archive, start + 1)
-                end = found.start() if found else len(archive)
-            yield Record(start, end - start, error=str(fault))
-        start = end
+            if archive.offset == start:
+                archive.advance(1)
+                archive.advance_to(FRAME_START)
+            yield Record(start, archive.offset - start, error=str(fault))
+
+
+class _Cursor:
+    """A place in a stream of bytes, which fetches what lies ahead only when it is looked at."""
+
+    def __init__(self, parts: Iterable[bytes]):
+        self.parts, self.ahead, self.offset = iter(parts), bytearray(), 0
+
+    def peek(self, size: int, after: int = 0) -> bytes:
+        """The ``size`` bytes that follow the next ``after``, or fewer at the stream's end."""
+        while len(self.ahead) < after + size and (part := next(self.parts, None)) is not None:
+            self.ahead += part
+        return bytes(self.ahead[after : after + size])
+
+    def advance(self, size: int) -> None:
+        """Let go of bytes that have been looked at."""
+        del self.ahead[:size]
+        self.offset += size
+
+    def advance_to(self, marker: bytes) -> None:
+        """Move on to where the marker next begins, or else to the end."""
+        while window := self.peek(_SEARCH_BYTES + len(marker)):
+            if marker in window:
+                self.advance(window.index(marker))
+                return
+            self.advance(min(len(window), _SEARCH_BYTES))
 
 
-def _dictionary(archive: memoryview) -> zstandard.ZstdCompressionDict | None:
+def _dictionary(archive: _Cursor) -> zstandard.ZstdCompressionDict | None:
     """The dictionary in the leading skippable frame, where it may itself be compressed."""
-    if _number(archive, 0) != DICTIONARY_MAGIC:
+    if _number(archive.peek(4)) != DICTIONARY_MAGIC:
         return None
-    content = archive[8 : _frame_end(archive, 0)]
-    if _number(content, 0) == FRAME_MAGIC:
+    content = _next_frame(archive)[8:]
+    if content.startswith(FRAME_START):
         content = _decompress(zstandard.ZstdDecompressor(), content, MAX_DICTIONARY_BYTES)
-    return zstandard.ZstdCompressionDict(bytes(content))
-
-
-def _frame_end(archive: memoryview, start: int) -> int:
-    """Where a frame ends, found by stepping over the headers of its blocks (RFC 8878)."""
-    magic = _number(archive, start)
-    if magic in SKIPPABLE_MAGICS:
-        end = start + 8 + _number(archive, start + 4)
-    elif magic == FRAME_MAGIC:
-        end, last = start + zstandard.frame_header_size(archive[start:]), False
-        while not last and end <= len(archive):
-            header = _number(archive, end, size=3)
+    return zstandard.ZstdCompressionDict(content)
+
+
+def _next_frame(archive: _Cursor) -> bytes:
+    """The frame at the cursor, measured by stepping over the headers of its blocks (RFC 8878)."""
+    head = archive.peek(_MAX_FRAME_HEADER_BYTES)
+    if _number(head[:4]) in SKIPPABLE_MAGICS:
+        size = 8 + _number(head[4:8])
+    elif head.startswith(FRAME_START):
+        size, last = zstandard.frame_header_size(head), False
+        while not last and size <= MAX_RECORD_BYTES:
+            if len(block_head := archive.peek(3, after=size)) < 3:
+                raise ArchiveError("The frame is cut short")
+            header = _number(block_head)
             last, one_byte_repeated = header & 1, header >> 1 & 3 == 1
-            end += 3 + (1 if one_byte_repeated else header >> 3)
-        end += 4 * zstandard.get_frame_parameters(archive[start:]).has_checksum
+            size += 3 + (1 if one_byte_repeated else header >> 3)
+        size += 4 * zstandard.get_frame_parameters(head).has_checksum
     else:
         raise ArchiveError("Not a Zstandard frame")
-    if end > len(archive):
+    if size > MAX_RECORD_BYTES:
+        raise ArchiveError(f"The frame takes over {MAX_RECORD_BYTES} bytes")
+    if len(frame := archive.peek(size)) < size:
         raise ArchiveError("The frame is cut short")
-    return end
+    return frame
 
 
-def _decompress(decoder: zstandard.ZstdDecompressor, frame: memoryview, max_bytes: int) -> bytes:
+def _decompress(decoder: zstandard.ZstdDecompressor, frame: bytes, max_bytes: int) -> bytes:
     """A frame's content. The decoder checks the frame's own size and checksum."""
     content = bytearray()
     for part in decoder.read_to_iter(frame):
@@ -170,5 +207,5 @@ def _check_digest(headers: Mapping[str, str], name: str, content: bytes) -> None
             raise ArchiveError(f"The content does not match its {name}")
 
 
-def _number(data: bytes | memoryview, start: int, size: int = 4) -> int:
-    return int.from_bytes(data[start : start + size], "little")
+def _number(data: bytes) -> int:
+    return int.from_bytes(data, "little")
