@@ -1,5 +1,7 @@
 """The jobs on whole tables, and the pipeline. The planted documents are made up."""
 
+import hashlib
+
 import pandas as pd
 import pytest
 
@@ -40,6 +42,13 @@ def test_job_equals_its_sql(spark, small_dir, job, sql, decision):
     assert_same_rows(job(spark, small_dir), expected)
 
 
+def test_a_document_without_an_id_has_a_digest_too(spark, tmp_path):
+    documents(spark, [(None, "a b"), (1, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.exact_copies(spark, str(tmp_path)).select("doc_id", "text_sha256")
+    digests = {None: hashlib.sha256(b"ab").hexdigest(), 1: hashlib.sha256().hexdigest()}
+    assert dict(found.collect()) == digests
+
+
 def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, sample_dir):
     sample = brute_force.read(sample_dir, "documents")
     sample = sample.query("n_chars > 3000").drop_duplicates("lang")

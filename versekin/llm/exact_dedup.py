@@ -47,13 +47,17 @@ def find_exact_copies(
     ignored: str = WHITE_SPACE,
     chunk_bytes: int = CHUNK_BYTES,
     primes: Sequence[int] = PRIMES,
+    carried: Sequence[Column] = (),
 ) -> DataFrame:
-    """Each document as (doc_id, keep_id, group_size, kept).
+    """Each document as (doc_id, keep_id, group_size, kept), followed by the ``carried`` columns.
 
     Texts are equal if they are identical without the ``ignored`` ASCII characters. Of equal texts,
     the one with the most code points stays, then the one with the smallest id. A null text is
     empty, and empty texts are equal. Rows that share an id are one document, that with the longest
     text. A row without an id is compared with nothing and stays. No rows give no rows.
+
+    ``carried`` are expressions over ``text``. They are worked out where the text is read, so only
+    their values are shuffled.
     """
     docs = one_row_per_id(id_and_text(docs, id_col, text_col))
     named = docs.where("doc_id IS NOT NULL")
@@ -73,11 +77,13 @@ def find_exact_copies(
         undecided = among(claims, refuted, n_refuted).drop("keep_id", "count")
 
     copies = reduce(DataFrame.unionByName, confirmed)
+    docs = docs.select("doc_id", F.struct(*carried).alias("carried"))
     return docs.join(copies, "doc_id", "left").selectExpr(
         "doc_id",
         "coalesce(keep_id, doc_id) AS keep_id",
         "coalesce(count, 1L) AS group_size",
         "coalesce(keep_id = doc_id, true) AS kept",
+        "carried.*",
     )
 
 

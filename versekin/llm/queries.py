@@ -19,7 +19,7 @@ from versekin.llm.language import LanguageProfiles
 from versekin.llm.main_text import main_text
 from versekin.llm.near_dedup import find_near_copies
 from versekin.llm.packing import SEQUENCE_TOKENS, pack_pieces
-from versekin.llm.rows import id_and_text, one_row_per_id, with_labels
+from versekin.llm.rows import with_labels
 from versekin.llm.sharding import assign_shards, shard_names
 from versekin.llm.tokens import token_pieces
 from versekin.llm.toxicity import ToxicityModel
@@ -101,9 +101,8 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that differ only in white space, and give each text's digest."""
-    docs = one_row_per_id(id_and_text(_documents(spark, data_dir)))
     digest = F.sha2(normalised(F.col("text")), 256).alias("text_sha256")
-    return find_exact_copies(docs).join(docs.select("doc_id", digest), "doc_id", "left")
+    return find_exact_copies(_documents(spark, data_dir), carried=[digest])
 
 
 def sharded_documents(spark: SparkSession, data_dir: str, shards: int = SHARDS) -> DataFrame:
