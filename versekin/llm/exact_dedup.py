@@ -17,7 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from versekin.llm.batches import map_texts
-from versekin.llm.rows import among, id_and_text, one_row_per_id, stage_counted, without
+from versekin.llm.rows import (
+    among,
+    id_and_text,
+    one_row_per_id,
+    possibly_among,
+    stage_counted,
+    without,
+)
 from versekin.operators.shuffles import broadcast_if_small, lookup
 from versekin.sources.workspace import stage
 
@@ -65,7 +72,7 @@ def find_exact_copies(
     confirmed = []
     while True:
         claims, n_claims = stage_counted(_nominate(undecided))
-        claimants = named.join(
+        claimants = possibly_among(named, claims, n_claims).join(
             broadcast_if_small(claims.select("doc_id", "keep_id"), n_claims), "doc_id"
         )
         refuted, n_refuted = stage_counted(_unlike_keeper(claimants, ignored, chunk_bytes))

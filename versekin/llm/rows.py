@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from versekin.operators.shuffles import broadcast_if_small
+from versekin.operators.shuffles import MAX_BROADCAST_ROWS, broadcast_if_small
 from versekin.sources.workspace import stage
 
+# A sieve has at most MAX_BROADCAST_ROWS words of 64 bits. With this many ids it would let half of
+# all other documents through, and no longer repay its cost.
+_MAX_SIEVED_IDS = 32 * MAX_BROADCAST_ROWS
+_BITS_PER_ID = 3
+
 
 def whole_text(text: Column | str) -> Column:
     """The text as valid UTF-8. Null becomes empty."""
@@ -29,12 +36,23 @@ def stage_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 def among(docs: DataFrame, ids: DataFrame, count: int) -> DataFrame:
     """The documents whose doc_id is one of the ``count`` in ``ids``."""
-    return _by_id(docs, ids, count, "left_semi")
+    return _by_id(possibly_among(docs, ids, count), ids, count, "left_semi")
 
 
 def without(docs: DataFrame, ids: DataFrame, count: int) -> DataFrame:
     """The documents whose doc_id is none of the ``count`` in ``ids``."""
-    return _by_id(docs, ids, count, "left_anti") if count else docs
+    if not _worth_sieving(count):
+        return _by_id(docs, ids, count, "left_anti") if count else docs
+    cleared, in_doubt = (_by_sieve(docs, ids, how) for how in ("left_anti", "left_semi"))
+    return cleared.union(_by_id(in_doubt, ids, count, "left_anti"))
+
+
+def possibly_among(docs: DataFrame, ids: DataFrame, count: int) -> DataFrame:
+    """All documents with one of the ``count`` ``ids``, and some others. No text is shuffled.
+
+    This goes before a join with ids that are too many to broadcast, and spares it most texts.
+    """
+    return _by_sieve(docs, ids, "left_semi") if _worth_sieving(count) else docs
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
@@ -62,9 +80,25 @@ def with_labels(docs: DataFrame, labels: DataFrame, label_col: str) -> DataFrame
     known = labels.select("doc_id", (F.col(label_col).cast("int") > 0).cast("int").alias("label"))
     known = known.dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
     known, count = stage_counted(known)
-    return docs.drop("label").join(broadcast_if_small(known, count), "doc_id")
+    docs = possibly_among(docs.drop("label"), known, count)
+    return docs.join(broadcast_if_small(known, count), "doc_id")
 
 
 def _by_id(docs: DataFrame, ids: DataFrame, count: int, how: str) -> DataFrame:
     listed = broadcast_if_small(ids.select(F.col("doc_id").alias("listed")), count)
     return docs.join(listed, docs["doc_id"] == listed["listed"], how)
+
+
+def _worth_sieving(count: int) -> bool:
+    return MAX_BROADCAST_ROWS < count <= _MAX_SIEVED_IDS
+
+
+def _by_sieve(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """Join with a Bloom filter of the ids, in which all bits of an id lie in one word."""
+    lot, one = F.xxhash64(F.col("doc_id").try_cast("bigint")), F.lit(1).cast("bigint")
+    places = (F.shiftright(lot, 58 - 6 * i).bitwiseAND(63).cast("int") for i in range(_BITS_PER_ID))
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, at) for at in places))
+    word = F.pmod(lot, F.lit(MAX_BROADCAST_ROWS))
+    sieve = ids.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+    passes = (F.col("sieve.word") == word) & (F.col("sieve.bits").bitwiseAND(bits) == bits)
+    return docs.join(F.broadcast(sieve.alias("sieve")), passes, how)
