@@ -5,9 +5,12 @@ import pyarrow as pa
 import pytest
 
 from tests import brute_force
+from tests.comparing import entries
 from versekin.kernels.arrays import to_lists
+from versekin.operators import passes
 from versekin.operators.signatures import Signature, signature_join
 from versekin.operators.sparse_scan import SparseScan
+from versekin.operators.sparse_search import SparseSearch
 from versekin.sources.workspace import checkpoint
 
 
@@ -41,3 +44,20 @@ def test_a_signature_join_shuffles_no_vector_for_each_pair(spark):
     assert len(pairs) == len(cosines)
     assert {row[:2]: row.cosine for row in pairs} == pytest.approx(cosines)
     assert n_bytes < 200 * len(pairs)
+
+
+def test_a_search_within_a_table_compares_two_blocks_once(spark, monkeypatch):
+    compared, run_passes = [], passes.run_passes
+
+    def counting(blocks, candidates, *rest):
+        compared.extend(one.queries.count() * candidates.where(one.meets).count() for one in blocks)
+        return run_passes(blocks, candidates, *rest)
+
+    monkeypatch.setattr(passes, "run_passes", counting)
+    matrix = brute_force.unit(np.random.default_rng(0).random((120, 20)) ** 6)
+    search = SparseSearch(0.395, block_rows=40)
+    lists = search.neighbours(spark.createDataFrame(sparse_table(matrix)))
+    cosines = matrix @ matrix.T
+    allowed = (cosines > 0.395) & ~np.eye(120, dtype=bool)
+    assert entries(lists) == brute_force.best_matches(cosines, allowed, 10)
+    assert sum(compared) < 0.7 * 120**2
