@@ -6,7 +6,9 @@ import pytest
 
 from tests import brute_force
 from tests.comparing import entries
-from versekin.kernels.arrays import to_lists
+from versekin.kernels.arrays import SparseRows, to_lists
+from versekin.kernels.pairs import Pairs
+from versekin.kernels.sparse_pairs import bounded_pairs, close_pairs
 from versekin.operators import passes
 from versekin.operators.signatures import Signature, signature_join
 from versekin.operators.sparse_scan import SparseScan
@@ -61,3 +63,14 @@ def test_a_search_within_a_table_compares_two_blocks_once(spark, monkeypatch):
     allowed = (cosines > 0.395) & ~np.eye(120, dtype=bool)
     assert entries(lists) == brute_force.best_matches(cosines, allowed, 10)
     assert sum(compared) < 0.7 * 120**2
+
+
+def test_texts_that_share_many_common_words_leave_few_pairs_to_confirm():
+    random = np.random.default_rng(0)
+    matrix = brute_force.unit(random.random((400, 300)) * (random.random((400, 300)) < 0.4))
+    table, cosines = sparse_table(matrix), matrix @ matrix.T
+    block, floors = SparseRows.from_arrow(table["slots"], table["weights"]), np.full(400, 0.395)
+    found = Pairs.joined(close_pairs(block, block, floors))
+    np.testing.assert_array_equal(found[:2], (cosines > 0.395).nonzero())
+    np.testing.assert_allclose(found.cosines, cosines[cosines > 0.395], atol=1e-14)
+    assert len(Pairs.joined(bounded_pairs(block, block, 300, floors)).rows) < 2 * len(found.rows)
