@@ -1,5 +1,7 @@
 """What the searches shuffle and hold in memory, on vectors that are made up for these tests."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -10,9 +12,11 @@ from versekin.kernels.arrays import SparseRows, to_lists
 from versekin.kernels.pairs import Pairs
 from versekin.kernels.sparse_pairs import bounded_pairs, close_pairs
 from versekin.operators import passes
+from versekin.operators.dense_scan import DenseScan
 from versekin.operators.signatures import Signature, signature_join
 from versekin.operators.sparse_scan import SparseScan
 from versekin.operators.sparse_search import SparseSearch
+from versekin.operators.vector_index import VectorIndex
 from versekin.sources.workspace import checkpoint
 
 
@@ -74,3 +78,26 @@ def test_texts_that_share_many_common_words_leave_few_pairs_to_confirm():
     np.testing.assert_array_equal(found[:2], (cosines > 0.395).nonzero())
     np.testing.assert_allclose(found.cosines, cosines[cosines > 0.395], atol=1e-14)
     assert len(Pairs.joined(bounded_pairs(block, block, 300, floors)).rows) < 2 * len(found.rows)
+
+
+def dense_table(points: np.ndarray) -> pa.Table:
+    ids = np.arange(len(points))
+    return pa.table({"id": ids, "tag": ids, "vector": to_lists(points.astype(np.float32))})
+
+
+@pytest.mark.parametrize("probes", [12, 20], ids=["without floors", "with floors"])
+def test_a_large_index_is_searched_without_a_copy_of_each_query_per_probe(
+    spark, monkeypatch, probes
+):
+    monkeypatch.setattr(DenseScan, "completed", lambda self, lists, *_: lists)
+    points = brute_force.unit(np.random.default_rng(0).normal(size=(600, 400)))
+    rows = checkpoint(spark.createDataFrame(dense_table(points)))
+    index = replace(VectorIndex.build(rows, 600, cell_rows=15, passes=0), probes=probes)
+    lists, n_bytes = with_shuffled_bytes(index.approximate(rows, DenseScan(3, block_rows=199)))
+
+    points = points.astype(np.float32).astype(float)
+    cells = index.members.toArrow().sort_by("id")["cell"].to_numpy()
+    probed = (-points @ index.centres.T).argsort().argsort() < probes
+    best = brute_force.best_matches(points @ points.T, probed[:, cells] > np.eye(600), 3)
+    assert sorted((row.id, row.similar_id, row.rank) for row in lists) == sorted(best)
+    assert n_bytes < 2 * 4 * points.size
