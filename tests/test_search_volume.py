@@ -1,5 +1,6 @@
 """What the searches shuffle and hold in memory, on vectors that are made up for these tests."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -101,3 +102,23 @@ def test_a_large_index_is_searched_without_a_copy_of_each_query_per_probe(
     best = brute_force.best_matches(points @ points.T, probed[:, cells] > np.eye(600), 3)
     assert sorted((row.id, row.similar_id, row.rank) for row in lists) == sorted(best)
     assert n_bytes < 2 * 4 * points.size
+
+
+def with_peak_memory(results) -> tuple[pa.Table, int]:
+    """The tables that a generator yields, and the most bytes that it allocated at once."""
+    tracemalloc.start()
+    try:
+        return pa.concat_tables(list(results)), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_dense_block_is_searched_without_copying_it_in_double_precision():
+    points = brute_force.unit(np.random.default_rng(0).normal(size=(32768, 100)))
+    block, points = dense_table(points), points.astype(np.float32).astype(float)
+    no_bars = SparseRows(np.zeros(300), np.zeros(0), np.zeros(0))
+    search = DenseScan()._search_block(block[:300], no_bars, block, np.full(300, -np.inf))
+    found, peak = with_peak_memory(search)
+    best = np.argsort(-points[:300] @ points.T)[:, :10]
+    np.testing.assert_array_equal(found["similar_id"].to_numpy().reshape(300, 10), best)
+    assert peak < 4 * block.nbytes
