@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tests import brute_force
-from tests.comparing import entries
+from tests.comparing import entries, shuffled_rows
 from versekin.kernels.arrays import SparseRows, to_lists
 from versekin.kernels.pairs import Pairs
 from versekin.kernels.sparse_pairs import bounded_pairs, close_pairs
@@ -122,3 +122,12 @@ def test_a_dense_block_is_searched_without_copying_it_in_double_precision():
     best = np.argsort(-points[:300] @ points.T)[:, :10]
     np.testing.assert_array_equal(found["similar_id"].to_numpy().reshape(300, 10), best)
     assert peak < 4 * block.nbytes
+
+
+def test_a_catalog_of_many_splits_sends_on_two_lists_per_query_and_core(spark):
+    points = brute_force.unit(np.random.default_rng(0).normal(size=(2000, 8)))
+    rows = checkpoint(spark.createDataFrame(dense_table(points)).repartition(32))
+    lists = DenseScan(50).everywhere(rows.where("id < 20"), rows, 20, 2000)
+    assert shuffled_rows(lists) <= 20 * 50 * 2 * spark.sparkContext.defaultParallelism
+    points, others = points.astype(np.float32).astype(float), ~np.eye(20, 2000, dtype=bool)
+    assert entries(lists) == brute_force.best_matches(points[:20] @ points.T, others, 50)
