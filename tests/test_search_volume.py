@@ -131,3 +131,21 @@ def test_a_catalog_of_many_splits_sends_on_two_lists_per_query_and_core(spark):
     assert shuffled_rows(lists) <= 20 * 50 * 2 * spark.sparkContext.defaultParallelism
     points, others = points.astype(np.float32).astype(float), ~np.eye(20, 2000, dtype=bool)
     assert entries(lists) == brute_force.best_matches(points[:20] @ points.T, others, 50)
+
+
+def test_long_candidates_are_indexed_a_few_at_a_time(spark, monkeypatch):
+    tasks, sizes = [], []
+
+    def measuring(left, right, *rest):
+        sizes.append(len(right.slots))
+        return close_pairs(left, right, *rest)
+
+    monkeypatch.setattr(passes, "run_passes", lambda *arguments: tasks.append(arguments[3]))
+    monkeypatch.setattr("versekin.operators.sparse_scan.close_pairs", measuring)
+    matrix = brute_force.unit(np.random.default_rng(0).random((100, 2000)))
+    table = sparse_table(matrix).drop_columns("tag")
+    rows = spark.createDataFrame(table)
+    SparseScan(0, 1e9, 1, 100).run(rows, rows, 100)
+    found = pa.concat_tables(tasks[0](table[40:43], iter([table]))).to_pandas()
+    assert found.loc[found.groupby("id").cosine.idxmax()].similar_id.tolist() == [40, 41, 42]
+    assert sum(sizes) == matrix.size and max(sizes) <= 10000
