@@ -12,7 +12,7 @@ from tests.comparing import entries, shuffled_rows
 from versekin.kernels.arrays import SparseRows, to_lists
 from versekin.kernels.pairs import Pairs
 from versekin.kernels.sparse_pairs import bounded_pairs, close_pairs
-from versekin.operators import passes
+from versekin.operators import lsh, passes
 from versekin.operators.dense_scan import DenseScan
 from versekin.operators.signatures import Signature, signature_join
 from versekin.operators.sparse_scan import SparseScan
@@ -149,3 +149,12 @@ def test_long_candidates_are_indexed_a_few_at_a_time(spark, monkeypatch):
     found = pa.concat_tables(tasks[0](table[40:43], iter([table]))).to_pandas()
     assert found.loc[found.groupby("id").cosine.idxmax()].similar_id.tolist() == [40, 41, 42]
     assert sum(sizes) == matrix.size and max(sizes) <= 10000
+
+
+def test_collisions_are_counted_once_across_blocks_that_overlap():
+    keys = np.random.default_rng(0).integers(16, size=(1500, 3)) << 20
+    ids = np.arange(1500)
+    meetings = [(ids[ids % 3 == block], ids[ids % 3 >= block]) for block in range(3)]
+    counts = [n for a, b in meetings for n in lsh.count_collisions(a, b, keys[a], keys[b])]
+    colliding = np.triu((keys[:, None] == keys).any(axis=2), 1).sum()
+    assert np.sum(counts, axis=0).tolist() == [1500 * 1499 // 2, colliding]
