@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def current_tables(folder: str | Path) -> dict[str, Path]:
@@ -52,6 +53,16 @@ def shuffled_rows(rows: DataFrame) -> int:
     return below(rows._jdf.queryExecution().executedPlan().executedPlan())
 
 
+def shuffle_files(spark: SparkSession) -> dict[Path, int]:
+    """The size of every shuffle file that a local session has on disk."""
+    folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+    sizes = {}
+    for path in (path for folder in folders for path in Path(str(folder)).glob("*/shuffle*.data")):
+        with suppress(FileNotFoundError):
+            sizes[path] = path.stat().st_size
+    return sizes
+
+
 def _comparable(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     types = [pa.timestamp("us") if pa.types.is_timestamp(t) else t for t in table.schema.types]
