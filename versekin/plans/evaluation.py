@@ -26,7 +26,7 @@ from versekin.operators.totals import summary_rows
 from versekin.operators.visits import count_moves, moves_between, ordered_picks
 from versekin.plans.corpus import read_corpus
 from versekin.sources.tables import REQUESTS, read_stop_words, read_table, write_table
-from versekin.sources.workspace import checkpoint, new_folder
+from versekin.sources.workspace import checkpoint, checkpoint_freeing, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -119,7 +119,7 @@ def model_selection(
     picks = ordered_picks(read_table(spark, data_dir, REQUESTS), hashed)
     recent = F.col("left_at") >= _start_of_last(picks, test_period)
     moves = count_moves(moves_between(picks), recent.alias("recent"))
-    moves = checkpoint(_with_stored_ranks(moves, hashed, max(thresholds)))
+    moves = checkpoint_freeing(_with_stored_ranks(moves, hashed, max(thresholds)))
     ever_live = moves.where(~_has_stored_list(min(thresholds))).select("song_id").distinct()
 
     vocabulary, scores = Vocabulary.fit(corpus, stop_words, max(vocabulary_sizes)), []
@@ -131,7 +131,7 @@ def model_selection(
             ranked = moves.join(live.selectExpr(*PAIR, "rank AS live_rank"), PAIR, "left")
             setting = [F.lit(size).alias("vocabulary_size"), F.lit(width).alias("dimensions")]
             outcomes = summary_rows(ranked, map(_serving_quality, thresholds))
-            scores.append(checkpoint(outcomes.select(*setting, "*")))
+            scores.append(checkpoint_freeing(outcomes.select(*setting, "*")))
     order = [F.desc("mean_reciprocal_rank"), "vocabulary_size", "dimensions", F.desc("threshold")]
     ranking = number_rows(reduce(DataFrame.unionByName, scores), order, "rank")
     return ranking.withColumns({"rank": F.col("rank").cast("int"), "chosen": F.col("rank") == 1})
