@@ -6,6 +6,7 @@ import pytest
 from tests.comparing import shuffle_files
 from versekin.operators.lsa import LsaModel
 from versekin.operators.tfidf import HashedModel, Vocabulary
+from versekin.plans import training
 
 TEXT_BYTES = 200 * 1000 * 6
 
@@ -28,3 +29,11 @@ def test_repeated_fits_leave_no_shuffled_copies_of_the_lyrics(spark, songs):
     assert bytes_left_by(spark, lambda: HashedModel.fit_transform(songs, [])) < TEXT_BYTES / 20
     left = bytes_left_by(spark, lambda: LsaModel.fit_transform(songs, vocabulary, 2))
     assert left < TEXT_BYTES / 20
+
+
+def test_the_shuffled_lyrics_are_released_before_the_models_are_built(spark, songs, monkeypatch):
+    for build in ("write_neighbours", "write_vectors"):
+        monkeypatch.setattr(training, build, lambda corpus, *_: corpus)
+    settings = training.TrainingSettings(max_chars=None)
+    left = bytes_left_by(spark, lambda: training.write_models(songs, [], "unused", settings))
+    assert left < TEXT_BYTES / 20
