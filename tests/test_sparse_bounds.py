@@ -10,7 +10,9 @@ from versekin.kernels.sparse_pairs import bounded_pairs, pair_products
 
 def test_one_heavy_word_in_common_seldom_makes_a_pair_worth_confirming():
     random, shape = np.random.default_rng(0), (1000, 5000)
-    matrix = brute_force.unit(random.random(shape) ** 4 * (random.random(shape) < 0.01))
+    matrix = brute_force.unit(random.random(shape) * (random.random(shape) < 0.01))
+    matrix[np.arange(1000), np.arange(1000) // 10] = 0.5
+    matrix = brute_force.unit(matrix)
     block, cosines = sparse(matrix), matrix @ matrix.T
     found = Pairs.joined(bounded_pairs(block, block, 5000, np.full(1000, 0.395)))
     assert (found.cosines > cosines[found.rows, found.columns] - 1e-5).all()
