@@ -1,12 +1,19 @@
 """What training leaves on the executors' disks, with lyrics that are made up for these tests."""
 
+import threading
+from pathlib import Path
+
 import numpy as np
 import pytest
 
 from tests.comparing import shuffle_files
+from versekin.operators.corpus import prepare_corpus
 from versekin.operators.lsa import LsaModel
 from versekin.operators.tfidf import HashedModel, Vocabulary
+from versekin.operators.totals import sum_over_rows
 from versekin.plans import training
+from versekin.sources.tables import write_table
+from versekin.sources.workspace import scratch_scope, set_aside, shared_folder
 
 TEXT_BYTES = 200 * 1000 * 6
 
@@ -37,3 +44,54 @@ def test_the_shuffled_lyrics_are_released_before_the_models_are_built(spark, son
     settings = training.TrainingSettings(max_chars=None)
     left = bytes_left_by(spark, lambda: training.write_models(songs, [], "unused", settings))
     assert left < TEXT_BYTES / 20
+
+
+def tables_aside(spark) -> set[Path]:
+    return set(Path(shared_folder(spark)).glob("aside-*"))
+
+
+def test_a_large_total_is_kept_once_per_core_and_its_shuffle_is_released(spark):
+    size, totals = 2**21 + 1, []
+
+    def mark(_, total):
+        total[:] = np.random.default_rng(0).random(size)
+        total[0] = 1
+
+    rows = spark.range(64, numPartitions=16)
+    assert bytes_left_by(spark, lambda: totals.append(sum_over_rows(rows, mark, size))) < size
+    assert totals[0][0] == spark.sparkContext.defaultParallelism
+
+
+def test_lyrics_in_a_file_per_core_are_not_shuffled(spark, songs, tmp_path):
+    songs = songs.repartition(spark.sparkContext.defaultParallelism)
+    stored = write_table(songs, str(tmp_path), "songs")
+    assert bytes_left_by(spark, prepare_corpus(stored).collect) == 0
+
+
+def test_a_scope_removes_its_own_tables_even_after_an_error(spark):
+    with scratch_scope():
+        outer = set_aside(spark.range(5))
+        with pytest.raises(KeyError), scratch_scope():
+            set_aside(spark.range(3))
+            assert len(tables_aside(spark)) == 2
+            raise KeyError
+        assert len(tables_aside(spark)) == 1
+        assert sorted(row.id for row in outer.collect()) == list(range(5))
+    assert not tables_aside(spark)
+
+
+def test_large_models_are_built_and_cleared_away_in_turn(spark, songs, monkeypatch, tmp_path):
+    songs = songs.repartition(spark.sparkContext.defaultParallelism)
+    songs, seen = write_table(songs, str(tmp_path), "songs"), []
+
+    def build(corpus, *_):
+        set_aside(corpus)
+        seen.append((threading.get_ident(), len(tables_aside(spark))))
+        return corpus
+
+    monkeypatch.setattr(training, "SIDE_BY_SIDE_SONGS", 100)
+    for name in ("write_neighbours", "write_vectors"):
+        monkeypatch.setattr(training, name, build)
+    training.write_models(songs, [], "unused", training.TrainingSettings())
+    assert seen == [(seen[0][0], 2)] * 2
+    assert not tables_aside(spark)
