@@ -4,10 +4,11 @@ import numpy as np
 import pyarrow.dataset as ds
 
 from tests import brute_force
-from tests.comparing import entries
+from tests.comparing import entries, shuffle_files
 from tests.test_search_volume import dense_table
 from versekin.operators import passes
 from versekin.operators.dense_scan import DenseScan
+from versekin.operators.dense_search import nearest
 from versekin.sources.workspace import checkpoint
 
 
@@ -19,3 +20,16 @@ def test_a_pass_saves_one_list_per_query_however_many_tasks_it_has(spark, monkey
     points, others = points.astype(np.float32).astype(float), ~np.eye(60, 400, dtype=bool)
     assert entries(lists) == brute_force.best_matches(points[:60] @ points.T, others, 5)
     assert set(ds.dataset(tmp_path).to_table().to_pandas().id.value_counts()) == {5}
+
+
+def test_a_search_of_several_passes_leaves_no_shuffled_vectors_on_disk(spark, monkeypatch):
+    monkeypatch.setattr(passes, "_MIN_PAIRS_PER_TASK", 1)
+    points = brute_force.unit(np.random.default_rng(0).normal(size=(200, 1000)))
+    table = dense_table(points)
+    rows = checkpoint(spark.createDataFrame(table))
+    before = shuffle_files(spark)
+    lists = nearest(rows.repartition(2), rows, DenseScan(1, block_rows=100))
+    points, others = points.astype(np.float32).astype(float), ~np.eye(200, dtype=bool)
+    assert entries(lists) == brute_force.best_matches(points @ points.T, others, 1)
+    left = sum(size for path, size in shuffle_files(spark).items() if path not in before)
+    assert left < table.nbytes / 4
