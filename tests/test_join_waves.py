@@ -5,8 +5,9 @@ import pytest
 
 from tests import brute_force
 from tests.comparing import entries, shuffle_files
+from tests.test_distribution import executed_plan
 from tests.test_search_volume import sparse_table
-from versekin.operators import tiles
+from versekin.operators import buckets, tiles
 from versekin.operators.signatures import Signature, signature_join
 from versekin.operators.sparse_scan import SparseScan
 from versekin.operators.sparse_search import SparseSearch
@@ -50,3 +51,18 @@ def test_a_pair_with_many_shared_keys_is_proposed_once(spark, monkeypatch):
     close = {(a, b): c for (a, b), c in np.ndenumerate(matrix @ matrix.T) if a != b and c > 0.395}
     assert {row[:2]: row.cosine for row in pairs.collect()} == pytest.approx(close)
     assert sum(rows.count() for rows in proposals) == len(close) // 2
+
+
+@pytest.mark.parametrize("is_small", [True, False])
+def test_vectors_are_shuffled_to_learn_their_homes_only_if_those_are_many(
+    spark, monkeypatch, capsys, is_small
+):
+    if not is_small:
+        monkeypatch.setattr(buckets, "MAX_BROADCAST_ROWS", 5)
+    matrix = families(10, 3)
+    vectors = checkpoint(spark.createDataFrame(sparse_table(matrix)))
+    proposed = spark.range(29).selectExpr("id", "id + 1 AS similar_id", "id % 4 AS home")
+    pairs = buckets.confirmed_pairs(proposed, vectors, 0.395, 60, 100)
+    assert ("SortMergeJoin" in executed_plan(pairs, capsys)) != is_small
+    close = {(i, i + 1): matrix[i] @ matrix[i + 1] for i in range(29) if i % 3 < 2}
+    assert {row[:2]: row.cosine for row in pairs.collect()} == pytest.approx(close)

@@ -95,3 +95,15 @@ def test_large_models_are_built_and_cleared_away_in_turn(spark, songs, monkeypat
     training.write_models(songs, [], "unused", training.TrainingSettings())
     assert seen == [(seen[0][0], 2)] * 2
     assert not tables_aside(spark)
+
+
+def test_written_lists_leave_no_vectors_in_the_shared_folder(spark, tmp_path):
+    words = np.random.default_rng(0).integers(10**6, size=(50, 500)).astype(str).repeat(2, axis=0)
+    rows = [(i, "Artist", f"Song {i}", " ".join(text)) for i, text in enumerate(words)]
+    corpus = spark.createDataFrame(rows, "song_id bigint, artist string, song string, text string")
+    shared = Path(shared_folder(spark))
+    before = set(shared.rglob("*part-*"))
+    lists = training.write_neighbours(corpus, [], str(tmp_path), training.TrainingSettings())
+    left = sum(path.stat().st_size for path in set(shared.rglob("*part-*")) - before)
+    assert left < words.size
+    assert sorted(row[:2] for row in lists.collect()) == [(i, i ^ 1) for i in range(100)]
