@@ -70,6 +70,23 @@ def test_a_search_within_a_table_compares_two_blocks_once(spark, monkeypatch):
     assert sum(compared) < 0.7 * 120**2
 
 
+def test_a_few_candidates_come_to_many_queries_in_one_pass(spark, monkeypatch):
+    sent, run_passes = [], passes.run_passes
+
+    def counting(blocks, *rest):
+        sent.extend(one.queries.count() for one in blocks)
+        return run_passes(blocks, *rest)
+
+    monkeypatch.setattr(passes, "run_passes", counting)
+    matrix = brute_force.unit(np.random.default_rng(0).random((60, 20)) ** 6).repeat(2, axis=0)
+    rows = checkpoint(spark.createDataFrame(sparse_table(matrix)))
+    lists = SparseSearch(0.395, block_rows=40).matches(rows, rows.where("id < 30"), 3)
+    cosines = matrix @ matrix[:30].T
+    allowed = (cosines > 0.395) & ~np.eye(120, 30, dtype=bool)
+    assert entries(lists) == brute_force.best_matches(cosines, allowed, 3)
+    assert sent == [30]
+
+
 def test_texts_that_share_many_common_words_leave_few_pairs_to_confirm():
     random = np.random.default_rng(0)
     matrix = brute_force.unit(random.random((400, 300)) * (random.random((400, 300)) < 0.4))
