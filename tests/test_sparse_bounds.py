@@ -1,11 +1,13 @@
 """The bounds of the exact text search, on vectors that are made up for these tests."""
 
 import numpy as np
+import pytest
 
 from tests import brute_force
 from tests.test_kernels import sparse
 from versekin.kernels.pairs import Pairs
-from versekin.kernels.sparse_pairs import bounded_pairs, pair_products
+from versekin.kernels.postings import Postings
+from versekin.kernels.sparse_pairs import bounded_pairs, close_pairs, pair_products
 
 
 def test_one_heavy_word_in_common_seldom_makes_a_pair_worth_confirming():
@@ -27,3 +29,29 @@ def test_listed_pairs_are_multiplied_across_empty_rows_and_several_tables():
     rows, columns = (random.random((300, 300)) < 0.05).nonzero()
     found = pair_products(sparse(matrix), sparse(matrix), 9000, rows, columns)
     np.testing.assert_allclose(found, (matrix @ matrix.T)[rows, columns], atol=1e-13)
+
+
+def test_short_texts_are_bounded_from_an_index_of_four_bytes_an_entry(monkeypatch):
+    indexes = []
+
+    def recording(*arguments):
+        indexes.append(Postings(*arguments))
+        return indexes[-1]
+
+    monkeypatch.setattr("versekin.kernels.sparse_pairs.Postings", recording)
+    random, shape = np.random.default_rng(0), (500, 2000)
+    matrix = brute_force.unit(random.normal(size=shape) ** 3 * (random.random(shape) < 0.005))
+    block, cosines = sparse(matrix), matrix @ matrix.T
+    floors = np.maximum(np.sort(cosines)[:, -2] - 1e-9, 0.2)
+    found = Pairs.joined(close_pairs(block, block, floors))
+    np.testing.assert_array_equal(found[:2], (cosines > floors[:, None]).nonzero())
+    assert [index.rows.itemsize + index.weights.itemsize for index in indexes] == [4]
+
+
+@pytest.mark.parametrize("length", [1, 2, 1000, 4096, 4097])
+def test_the_rounded_bound_of_equal_texts_does_not_overflow(length):
+    matrix = np.eye(200, 200 + length)
+    matrix[0] = np.arange(200 + length) >= 200
+    block = sparse(brute_force.unit(matrix))
+    found = Pairs.joined(close_pairs(block, block, np.full(200, 0.999)))
+    assert found.rows.tolist() == found.columns.tolist() == list(range(200))
