@@ -1,13 +1,17 @@
 """The bounds of the exact text search, on vectors that are made up for these tests."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests import brute_force
 from tests.test_kernels import sparse
+from tests.test_search_volume import sparse_table
 from versekin.kernels.pairs import Pairs
 from versekin.kernels.postings import Postings
 from versekin.kernels.sparse_pairs import bounded_pairs, close_pairs, pair_products
+from versekin.operators import passes
+from versekin.operators.sparse_scan import SparseScan
 
 
 def test_one_heavy_word_in_common_seldom_makes_a_pair_worth_confirming():
@@ -55,3 +59,25 @@ def test_the_rounded_bound_of_equal_texts_does_not_overflow(length):
     block = sparse(brute_force.unit(matrix))
     found = Pairs.joined(close_pairs(block, block, np.full(200, 0.999)))
     assert found.rows.tolist() == found.columns.tolist() == list(range(200))
+
+
+def test_a_task_indexes_the_passing_block_once_for_all_its_rows(spark, monkeypatch):
+    tasks, indexes = [], []
+
+    def recording(*arguments):
+        indexes.append(Postings(*arguments))
+        return indexes[-1]
+
+    monkeypatch.setattr(passes, "run_passes", lambda *arguments: tasks.append(arguments[3]))
+    monkeypatch.setattr("versekin.kernels.sparse_pairs.Postings", recording)
+    random, shape = np.random.default_rng(0), (400, 300)
+    matrix = random.random(shape) ** 4 * (random.random(shape) < 0.05)
+    matrix[:100, 250:] = matrix[:100, ::7] = 0
+    matrix = brute_force.unit(matrix)
+    table = sparse_table(matrix)
+    SparseScan(0.395, 2e9, 400, 100).within(spark.createDataFrame(table))
+    found = pa.concat_tables(tasks[0](table[:100], (table[i : i + 100] for i in (100, 200, 300))))
+    found = found.to_pandas().query("id < 100").sort_values(["id", "similar_id"])
+    close = (matrix[:100] @ matrix[100:].T > 0.395).nonzero()
+    np.testing.assert_array_equal([found.id, found.similar_id - 100], close)
+    assert len(indexes) == 1
