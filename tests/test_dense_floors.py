@@ -74,3 +74,14 @@ def test_a_large_search_starts_from_floors_and_stays_exact(spark, floors_used):
     allowed = tags[:150, None] != tags
     assert entries(lists) == brute_force.best_matches(points[:150] @ points.T, allowed, 3)
     assert np.median(floors_used[0]) > 0.9
+
+
+def test_a_floor_counts_each_tag_once_if_the_list_does(spark, floors_used):
+    points, tags = clustered(800, 20, 0.2), np.arange(800) % 40
+    cosines = points[:130] @ points.T
+    best_of_tag = cosines == np.tile(cosines.reshape(130, 20, 40).max(axis=1), 20)
+    rows = checkpoint(as_rows(spark, points, tags))
+    lists = nearest(rows.where("id < 130"), rows, DenseScan(2, one_per_tag=True, block_rows=120))
+    allowed = best_of_tag & (tags[:130, None] != tags)
+    assert entries(lists) == brute_force.best_matches(cosines, allowed, 2)
+    assert len(floors_used[0]) == 130
