@@ -85,3 +85,14 @@ def test_a_floor_counts_each_tag_once_if_the_list_does(spark, floors_used):
     allowed = best_of_tag & (tags[:130, None] != tags)
     assert entries(lists) == brute_force.best_matches(cosines, allowed, 2)
     assert len(floors_used[0]) == 130
+
+
+def test_barred_matches_do_not_raise_a_floor(spark, floors_used):
+    points, tags = clustered(800, 9, 0.3), np.arange(800)
+    cosines = points[:130] @ points.T
+    allowed = (-cosines).argsort().argsort() > np.arange(130)[:, None] % 8
+    barred = spark.createDataFrame(pa.table(list((~allowed).nonzero()), names=["id", "tag"]))
+    rows = checkpoint(as_rows(spark, points, tags))
+    lists = nearest(rows.where("id < 130"), rows, DenseScan(3, block_rows=120), barred)
+    assert entries(lists) == brute_force.best_matches(cosines, allowed, 3)
+    assert 0 < np.isfinite(floors_used[0]).sum() < 130
